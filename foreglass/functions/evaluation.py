@@ -1,0 +1,13 @@
+"""Control over how often Spark evaluates an expression."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once(expensive: Column) -> Column:
+    """Compute a column a single time per row, however often later steps use it.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, which
+    repeats a parse for every mention. It does not do so for the output of a generator.
+    """
+    return F.explode(F.array(expensive))
