@@ -16,6 +16,7 @@ from foreglass.plans import (
     preparation,
     provider,
     release,
+    steps,
     training,
     weather,
 )
@@ -26,59 +27,28 @@ from foreglass.streaming import classification, forecasts, models, observations
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
-        evaluation.classification_metrics,
-        evaluation.roc_auc,
-        evaluation.roc_auc_binned,
-        evaluation.roc_curve,
-        evaluation.best_threshold,
-        evaluation.compare_runs_pairwise,
-        experiments.classifier_comparison,
-        experiments.tuning_grid_report,
-        experiments.tuned_random_forest,
-        experiments.tuned_logistic_regression,
-        experiments.tuned_boosted_trees,
-        experiments.tuned_naive_bayes,
-        experiments.tree_ensemble_report,
-        experiments.naive_bayes_scores,
-        experiments.logistic_coefficients,
-        experiments.score_unlabelled_pairs,
-        experiments.balancing_effect,
-        forecasting.model_forecast_documents,
-        forecasting.forecast_stored_models,
-        forecasting.paired_hourly_forecast,
-        forecasting.next_day_forecast,
-        forecasting.auto_arima_forecast,
-        forecasting.auto_arima_backtest,
-        forecasting.rolling_origin_backtest,
-        forecasting.stored_model_errors,
+        release.daily_forecast_release,
+        weather.daily_weather_load,
+        weather.unpivot_wide_csv,
+        weather.archive_manifest,
+        weather.export_city_csv,
+        weather.align_by_position,
+        weather.delivery_changes,
+        weather.upsert_observations,
+        weather.export_history_csv,
+        imports.load_collections,
+        imports.infer_csv_schema,
+        imports.reload_collections,
+        imports.collections_as_json,
         history.align_measures,
-        history.daily_weather_summary,
         history.clean_series,
         history.series_profile,
         history.series_gaps,
+        history.daily_weather_summary,
         history.series_autocorrelation,
         history.approx_reading_quantiles,
         history.approx_delivery_coverage,
-        imports.load_collections,
-        imports.reload_collections,
-        imports.infer_csv_schema,
-        preparation.scan_labelled_csv,
-        preparation.prepare_training_sets,
-        preparation.class_counts,
-        preparation.encode_categoricals,
-        preparation.balance_classes,
-        preparation.approx_balance_classes,
-        preparation.cap_rows,
-        preparation.train_test_split,
-        preparation.feature_profile_by_class,
-        preparation.feature_auc_ranking,
-        provider.provider_forecast_documents,
-        provider.flatten_provider_hours,
-        provider.validate_provider_responses,
-        provider.answer_provider_requests,
-        provider.provider_forecast_error,
-        provider.model_vs_provider,
-        release.daily_forecast_release,
+        history.observed_series,
         training.train_forecast_models,
         training.scan_series_csv,
         training.differencing_order,
@@ -89,22 +59,81 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         training.publish_model_store,
         training.advance_stored_models,
         training.model_coverage_report,
-        weather.daily_weather_load,
-        weather.unpivot_wide_csv,
-        weather.archive_manifest,
-        weather.export_city_csv,
-        weather.align_by_position,
-        weather.delivery_changes,
-        weather.upsert_observations,
-        classification.stream_score_pairs,
-        classification.stream_confusion_matrix,
+        training.train_baseline_models,
+        forecasting.model_forecast_documents,
+        forecasting.forecast_stored_models,
+        forecasting.paired_hourly_forecast,
+        forecasting.next_day_forecast,
+        forecasting.auto_arima_forecast,
+        forecasting.auto_arima_backtest,
+        forecasting.rolling_origin_backtest,
+        forecasting.stored_model_errors,
+        provider.provider_forecast_documents,
+        provider.flatten_provider_hours,
+        provider.validate_provider_responses,
+        provider.answer_provider_requests,
+        provider.provider_forecast_error,
+        provider.model_vs_provider,
+        preparation.prepare_training_sets,
+        preparation.scan_labelled_csv,
+        preparation.class_counts,
+        preparation.encode_categoricals,
+        preparation.balance_classes,
+        preparation.cap_rows,
+        preparation.train_test_split,
+        preparation.feature_profile_by_class,
+        preparation.feature_auc_ranking,
+        preparation.approx_balance_classes,
+        experiments.classifier_comparison,
+        experiments.tuned_random_forest,
+        experiments.tuned_logistic_regression,
+        experiments.tuned_boosted_trees,
+        experiments.tuned_naive_bayes,
+        experiments.naive_bayes_scores,
+        experiments.logistic_coefficients,
+        experiments.tuning_grid_report,
+        experiments.score_unlabelled_pairs,
+        experiments.balancing_effect,
+        experiments.tree_ensemble_report,
+        experiments.smoothing_report,
+        experiments.compare_algorithms,
+        evaluation.classification_metrics,
+        evaluation.roc_auc,
+        evaluation.roc_curve,
+        evaluation.best_threshold,
+        evaluation.compare_runs_pairwise,
+        evaluation.roc_auc_binned,
+        observations.refresh_observations,
+        observations.stream_align_measures,
+        observations.stream_delivery_monitor,
         forecasts.stream_latest_provider_forecast,
         forecasts.stream_model_requests,
         models.stream_ar_refit,
         models.stream_model_retraining,
-        observations.refresh_observations,
-        observations.stream_align_measures,
-        observations.stream_delivery_monitor,
+        classification.stream_score_pairs,
+        classification.stream_confusion_matrix,
+        steps.cached_models,
+        steps.city_observations,
+        steps.features_and_label,
+        steps.examples_of_class,
+        steps.response_days,
+        steps.forecasts_by_step,
+        steps.minority_size,
+        steps.sample_per_class,
+        steps.balanced_examples,
+        steps.whole_classes,
+        steps.request_origins,
+        steps.requested_hours,
+        steps.demand_by_hour,
+        steps.served_hours,
+        steps.served_day_counts,
+        steps.model_documents_as_json,
+        steps.fixed_order_fits,
+        steps.automatic_models,
+        steps.forecasts_from_midnight,
+        steps.model_horizons,
+        steps.provider_horizons,
+        steps.feature_vectors,
     )
 }
 

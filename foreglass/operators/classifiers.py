@@ -15,6 +15,26 @@ from foreglass.runtime import in_parallel
 from foreglass.sources import filesystem
 
 
+class _ForestModel(ml.RandomForestClassificationModel):
+    # PySpark evaluates a cached property whenever it lists a model's parameters, and wrapping every
+    # tree takes thousands of calls into the JVM. A plain property is left alone until it is used.
+    trees = property(ml.RandomForestClassificationModel.trees.func)
+
+
+class _BoostedModel(ml.GBTClassificationModel):
+    trees = property(ml.GBTClassificationModel.trees.func)
+
+
+class _Forest(ml.RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
+class _Boosting(ml.GBTClassifier):
+    def _create_model(self, java_model) -> _BoostedModel:
+        return _BoostedModel(java_model)
+
+
 @dataclass(frozen=True)
 class Algorithm:
     """An estimator, the MLlib names of the parameters that are tuned, and the settings that are not."""
@@ -23,20 +43,23 @@ class Algorithm:
     model: type
     tuned: dict[str, str]
     fixed: dict[str, object]
+    is_ensemble: bool = False
 
 
 ALGORITHMS = {
     "random_forest": Algorithm(
-        ml.RandomForestClassifier,
+        _Forest,
         ml.RandomForestClassificationModel,
         tuned={"trees": "numTrees", "depth": "maxDepth"},
         fixed={"seed": 1},
+        is_ensemble=True,
     ),
     "boosted_trees": Algorithm(
-        ml.GBTClassifier,
+        _Boosting,
         ml.GBTClassificationModel,
         tuned={"rounds": "maxIter", "depth": "maxDepth"},
         fixed={"seed": 10},
+        is_ensemble=True,
     ),
     "logistic_regression": Algorithm(
         ml.LogisticRegression,
@@ -78,10 +101,11 @@ class Grid:
     def fit_all(self, rows: DataFrame) -> list[Model]:
         """Fit all grid points, several at a time.
 
-        Boosting only ever adds trees, so the longest run at each depth contains the shorter ones.
+        The first trees of an ensemble are themselves an ensemble: boosting only ever adds trees, and
+        those of a forest are independent draws. So only the largest is fitted at each depth.
         """
         spark = rows.sparkSession
-        if self.algorithm != "boosted_trees":
+        if not ALGORITHMS[self.algorithm].is_ensemble:
             return in_parallel(spark, lambda point: self.fit(point, rows), self.points[::-1])[::-1]
         longest = max(n_trees for n_trees, _ in self.points)
         depths = sorted({depth for _, depth in self.points}, reverse=True)
@@ -188,8 +212,12 @@ def tree_nodes(classifier: Classifier, saved_at: str) -> DataFrame:
     )
 
 
-def _first_trees(spark: SparkSession, model: ml.GBTClassificationModel, n_trees: int) -> Model:
-    """Cut a boosted model short. The constructor is public, but PySpark does not wrap it."""
+def _first_trees(spark: SparkSession, model: Model, n_trees: int) -> Model:
+    """Cut an ensemble short, through the constructor of its JVM class, which PySpark does not wrap."""
     whole = model._java_obj
-    build = getattr(spark._jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
-    return ml.GBTClassificationModel(build(model.uid, whole.trees()[:n_trees], whole.treeWeights()[:n_trees]))
+    trees = whole.trees()
+    if n_trees == len(trees):
+        return model
+    build = getattr(spark._jvm, whole.getClass().getName())
+    weights = [whole.treeWeights()[:n_trees]] if isinstance(model, _BoostedModel) else []
+    return type(model)(build(model.uid, trees[:n_trees], *weights, whole.numFeatures(), whole.numClasses()))

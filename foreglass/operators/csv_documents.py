@@ -1,6 +1,6 @@
 """CSV files with any header as documents, and the types of their fields."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreglass.functions.clock import MINUTE_FORMAT, SECOND_FORMAT, parse_time
@@ -35,6 +35,16 @@ def document_fields(documents: DataFrame) -> DataFrame:
     return documents.select(*key, F.posexplode("document")).selectExpr(*key, "pos + 1 AS field_no", "col.*")
 
 
+def document_json() -> Column:
+    """A document as one JSON object, with numbers as JSON numbers and its fields in their order."""
+
+    def scalar(value: str) -> str:
+        return f"trim(BOTH '[]' FROM to_json(array({value})))"
+
+    value = f"nvl2(f.number_value, {scalar('f.number_value')}, {scalar('f.text_value')})"
+    return F.expr(f"'{{' || array_join(transform(document, f -> {scalar('f.field')} || ':' || {value}), ',') || '}}'")
+
+
 def count_documents(files: DataFrame) -> DataFrame:
     """One row per file, with its header as ``fields`` and its number of documents."""
     records = explode_records(split_files(files), keep_empty_files=True)

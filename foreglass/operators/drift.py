@@ -49,7 +49,8 @@ def assess_models(models: DataFrame, series: DataFrame, trial: int, tolerance: f
     challengers = as_stored_models(feed_models(auto_arima(training), "trial"))
     decision = "CASE WHEN rmse < incumbent_rmse THEN 'replaced' WHEN drifted THEN 'kept' ELSE 'healthy' END"
     return (
-        challengers.withColumn("decision", F.expr(decision))
+        challengers.withColumn("rmse", F.expr("if(status = 'fitted', rmse, NULL)"))
+        .withColumn("decision", F.expr(decision))
         .selectExpr("*", f"if(decision = 'replaced', struct({', '.join(MODEL_COLUMNS)}), incumbent) AS winner")
         .selectExpr(
             "winner.*",

@@ -63,10 +63,9 @@ def with_horizons(rows: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFr
     return rows.withColumn("periods", F.explode(F.lit(list(horizons))))
 
 
-def model_documents(models: DataFrame, first_hour: Column, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """One document per city and horizon. The longest is computed once, and the others are its prefixes."""
-    longest = pair_by_step(models, max(horizons)).withColumn("prediction", prediction_list(first_hour))
-    documents = with_horizons(longest, horizons)
+def horizon_documents(paired: DataFrame, first_hour: Column, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """One document per city and horizon, all prefixes of the city's one paired forecast."""
+    documents = with_horizons(paired.withColumn("prediction", prediction_list(first_hour)), horizons)
     return documents.selectExpr("city", "periods", "slice(prediction, 1, periods) AS prediction")
 
 

@@ -39,7 +39,7 @@ def training_vectors(
     MLlib's trees draw their samples per partition, so a seed only repeats a model if the layout
     repeats too. ``n_rows``, exact or not, sizes the partitions.
     """
-    n_partitions = max(1, math.ceil(math.sqrt(n_rows / 40_000)), math.ceil(n_rows / _ROWS_PER_TASK))
+    n_partitions = max(1, math.ceil(math.sqrt(n_rows) / 50), math.ceil(n_rows / _ROWS_PER_TASK))
     return (
         encoder.assemble(rows, max_categories=n_rows // 8)
         .withColumnRenamed(label, "label")

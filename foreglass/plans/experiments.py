@@ -1,6 +1,7 @@
 """Tuning, comparing and applying classifiers. Without both classes to train on, results are empty."""
 
 import time
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,17 +58,33 @@ def classifier_comparison(
         examples = store_examples(spark, data_dir, version)
         if max_rows is not None:
             examples = sampling.first_rows(examples, RECORD_KEY, max_rows)
-        with tuning.training_data(examples, FEATURES, LABEL, RECORD_KEY, seed) as data:
+        return compare_runs(examples, RECORD_KEY, runs, version, seed)
 
-            def run(run_id: int) -> tuple:
-                started, grid = time.perf_counter(), runs[run_id]
-                tuned, accuracy, auc = _tune_and_test(grid, data, version, f"run_{run_id}")
-                seconds = round(time.perf_counter() - started, 2)
-                return run_id, grid.algorithm, data.n_balanced, data.n_test, *tuned.point, accuracy, auc, seconds
 
-            rows = sorted(in_parallel(spark, run, reversed(runs))) if data else []
-        comparison = small_frame(spark, rows, _RUN_SCHEMA)
-        version.write(comparison=comparison.coalesce(1))
+def compare_algorithms(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Compare all four algorithms, naive Bayes included, on the typed examples and with small grids."""
+    runs = dict(enumerate([FOREST_GRID, BAYES_GRID, LOGISTIC_GRID, BOOSTING_GRID], start=1))
+    with Store(spark, output_dir).new_version() as version:
+        return compare_runs(usable_pairs(spark, data_dir), PAIR_KEY, runs, version, seed)
+
+
+def compare_runs(
+    usable: DataFrame, keys: list[str], runs: dict[int, Grid], version: Version, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Tune and test any runs on one shared split, and write them and their ``comparison`` into a version."""
+    with _training_data(usable, keys, runs.values(), seed) as data:
+
+        def run(run_id: int) -> tuple:
+            started, grid = time.perf_counter(), runs[run_id]
+            tuned, *metrics = _tune_and_test(grid, data, version, f"run_{run_id}")
+            seconds = round(time.perf_counter() - started, 2)
+            return run_id, grid.algorithm, data.n_balanced, data.n_test, *_as_pair(tuned.point), *metrics, seconds
+
+        rows = sorted(in_parallel(version.spark, run, reversed(runs))) if data else []
+    comparison = small_frame(version.spark, rows, _RUN_SCHEMA)
+    version.write(comparison=comparison.coalesce(1))
     return comparison.drop("seconds")
 
 
@@ -75,14 +92,14 @@ def tuning_grid_report(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, runs: dict[int, Grid] = RUNS
 ) -> DataFrame:
     """List the validation AUC of every candidate in the six runs, and mark each run's winner."""
-    with tuning.training_data(usable_pairs(spark, data_dir), FEATURES, LABEL, PAIR_KEY, seed) as data:
+    with _training_data(usable_pairs(spark, data_dir), PAIR_KEY, runs.values(), seed) as data:
 
         def report(run_id: int) -> list[tuple]:
             grid = runs[run_id]
             aucs = tuning.validate(grid, data)
             best = tuning.best_point(grid, aucs)
             return [
-                (run_id, grid.algorithm, *point, data.n_validation, auc, point == best)
+                (run_id, grid.algorithm, *_as_pair(point), data.n_validation, auc, point == best)
                 for point, auc in zip(grid.points, aucs)
             ]
 
@@ -90,6 +107,13 @@ def tuning_grid_report(
     return small_frame(spark, (row for rows in reversed(reports) for row in rows), _GRID_SCHEMA)
 
 
+def smoothing_report(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """List the validation AUC of each naive Bayes candidate, which the six runs leave out."""
+    return tuning_grid_report(spark, data_dir, seed, {1: BAYES_GRID}).selectExpr(
+        "param_1 AS smoothing", "n_validation", "validation_auc", "chosen"
+    )
+
+
 def tuned_random_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -125,8 +149,7 @@ def tune_and_score(usable: DataFrame, grid: Grid, output_dir: str | None, seed:
     and in ``metrics`` the test accuracy and AUC.
     """
     spark = usable.sparkSession
-    non_negative = grid.algorithm == "naive_bayes"
-    with tuning.training_data(usable, FEATURES, LABEL, PAIR_KEY, seed, non_negative) as data:
+    with _training_data(usable, PAIR_KEY, [grid], seed) as data:
         if data is None:
             scored, point = small_frame(spark, [], _SCORED_SCHEMA), grid.points[0]
         else:
@@ -144,7 +167,8 @@ def tree_ensemble_report(
 
     Each classifier is also saved under its algorithm's name, and the rows as ``nodes``.
     """
-    with tuning.training_data(usable_pairs(spark, data_dir), FEATURES, LABEL, PAIR_KEY, seed) as data:
+    grids = [FOREST_GRID, BOOSTING_GRID]
+    with _training_data(usable_pairs(spark, data_dir), PAIR_KEY, grids, seed) as data:
         if data is None:
             return small_frame(spark, [], NODE_SCHEMA)
         with Store(spark, output_dir).new_version() as version:
@@ -154,7 +178,7 @@ def tree_ensemble_report(
                 classifier.save(version.path(grid.algorithm))
                 return tree_nodes(classifier, version.path(grid.algorithm))
 
-            forest, boosted = in_parallel(spark, export, [FOREST_GRID, BOOSTING_GRID])
+            forest, boosted = in_parallel(spark, export, grids)
             version.write(nodes=forest.unionByName(boosted))
     return version.read("nodes")
 
@@ -227,6 +251,15 @@ def balancing_effect(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     return small_frame(spark, in_parallel(spark, assess, ["natural", "balanced"]), _EFFECT_SCHEMA)
 
 
+def _training_data(usable: DataFrame, keys: list[str], grids: Iterable[Grid], seed: int):
+    non_negative = any(grid.algorithm == "naive_bayes" for grid in grids)
+    return tuning.training_data(usable, FEATURES, LABEL, keys, seed, non_negative)
+
+
+def _as_pair(point: tuple) -> tuple:
+    return (*point, None)[:2]
+
+
 def _tune_and_test(
     grid: Grid, data: tuning.TrainingData, version: Version, folder: str
 ) -> tuple[tuning.Tuned, float | None, float | None]:

@@ -46,7 +46,8 @@ def model_forecast_documents(
 
 def write_model_documents(current: DataFrame, run_day: str, version: Version) -> DataFrame:
     """Write a version's ``documents``, check them as written, and return them."""
-    documents = forecasts.model_documents(current, day_start(time_literal(run_day)))
+    paired = forecasts.pair_by_step(current, LONGEST_HORIZON)
+    documents = forecasts.horizon_documents(paired, day_start(time_literal(run_day)))
     written = write_json(documents, version.path("documents"))
     forecasts.check_documents(written.where("size(prediction) = periods"), forecasts.documents_due(current))
     return written

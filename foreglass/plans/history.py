@@ -32,7 +32,7 @@ def clean_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observed_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest value of every city, measure and hour, with missing values dropped."""
+    """Give the newest value of every city, measure and hour, with missing values dropped."""
     return series.hourly_series(read_table(spark, data_dir, "readings"))
 
 

@@ -13,6 +13,8 @@ SELECT city, hour_start::DATE::TIMESTAMP AS day_start, count(temp)::INT AS temp_
   max(temp) AS temp_max, avg(temp) AS temp_mean, avg(hum) AS hum_mean
 FROM ({ALIGN_MEASURES}) WHERE coalesce(temp, hum) IS NOT NULL GROUP BY ALL"""
 
+OBSERVED_SERIES = f"WITH {SERIES} SELECT city, measure, hour_start, val FROM series"
+
 CLEAN_SERIES = f"""WITH {SERIES}
 SELECT city, measure, seq, hour_start, val, val - previous AS diff_1,
   diff_1 - lag(val - previous) OVER (PARTITION BY city, measure ORDER BY seq) AS diff_2

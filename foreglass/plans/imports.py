@@ -12,6 +12,7 @@ from foreglass.operators.csv_documents import (
     DOCUMENT_SCHEMA,
     count_documents,
     document_fields,
+    document_json,
     infer_field_types,
     to_documents,
 )
@@ -29,12 +30,13 @@ def load_collections(spark: SparkSession, data_dir: str, output_dir: str | None
     Field names come from each file's own header. Returns every stored field; ragged records go to
     ``quarantined_records``.
     """
-    store = Store(spark, output_dir)
-    catalog = _catalog(store)
-    files = read_table(spark, data_dir, "import_files").join(catalog, "file_id", "left_anti")
-    with store.new_version("append") as version:
-        version.write(**_import_tables(files, catalog, version))
-    return document_fields(read_documents(store))
+    return document_fields(_append_new_files(Store(spark, output_dir), data_dir))
+
+
+def collections_as_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append files as ``load_collections`` does, and give each document as JSON for a document database."""
+    documents = _append_new_files(Store(spark, output_dir), data_dir)
+    return documents.withColumn("document", document_json())
 
 
 def reload_collections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,6 +80,14 @@ def read_documents(store: Store) -> DataFrame:
     return written.select("collection_name", "file_id", "record_no", "document")
 
 
+def _append_new_files(store: Store, data_dir: str) -> DataFrame:
+    catalog = _catalog(store)
+    files = read_table(store.spark, data_dir, "import_files").join(catalog, "file_id", "left_anti")
+    with store.new_version("append") as version:
+        version.write(**_import_tables(files, catalog, version))
+    return read_documents(store)
+
+
 def _catalog(store: Store) -> DataFrame:
     return store.read_appended("catalog", _CATALOG_SCHEMA, store.versions()[-1:])
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from foreglass.functions.clock import MINUTE_FORMAT, minutes_between, parse_time
 from foreglass.operators import accuracy
-from foreglass.operators.forecasts import HORIZONS, LONGEST_HORIZON, check_documents
+from foreglass.operators.forecasts import HORIZONS, LONGEST_HORIZON, check_documents, with_horizons
 from foreglass.operators.models import current_models
 from foreglass.operators.observations import is_paired_measure
+from foreglass.operators.ordering import latest_per_key
 from foreglass.operators.requests import answer_from_responses
 from foreglass.plans.history import observed_series
 from foreglass.runtime import balance_work, cached, materialize, spread, together
@@ -47,6 +48,12 @@ def parsed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_responses(spread(read_table(spark, data_dir, "provider_responses"), "response_id"))
 
 
+def newest_documents(readable: DataFrame) -> DataFrame:
+    """One document per city and horizon, cut from the city's newest readable response."""
+    newest = latest_per_key(readable.select("city", "response_id", "days"), ["city"], ["response_id"])
+    return with_horizons(newest).select("city", "periods", served_entries().alias("prediction"))
+
+
 def flatten_provider_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all responses into one table of forecast hours, each with its lead time."""
     return _entries(spark, data_dir).select(

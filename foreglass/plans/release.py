@@ -16,14 +16,13 @@ from foreglass.operators import models
 from foreglass.operators.arima import auto_arima
 from foreglass.operators.forecasts import ReleaseCheckError, check_documents, with_horizons
 from foreglass.operators.observations import is_paired_measure
-from foreglass.operators.ordering import latest_per_key
 from foreglass.plans.forecasting import write_model_documents
-from foreglass.plans.provider import parsed_responses
+from foreglass.plans.provider import newest_documents, parsed_responses
 from foreglass.plans.training import file_histories
 from foreglass.plans.weather import load_history
 from foreglass.runtime import cached, together
 from foreglass.sources.model_store import load_models
-from foreglass.sources.provider import readable_responses, served_entries, unreadable_responses
+from foreglass.sources.provider import readable_responses, unreadable_responses
 from foreglass.sources.store import Store, Version
 from foreglass.sources.tables import read_table
 from foreglass.sources.text_files import scan_json, write_json
@@ -114,13 +113,11 @@ def _train_missing(data_dir: str, run_day: str, version: Version) -> None:
 
 def _write_provider(data_dir: str, version: Version) -> None:
     with cached(parsed_responses(version.spark, data_dir)) as parsed:
-        readable = readable_responses(parsed).select("city", "response_id", "days")
-        newest = with_horizons(latest_per_key(readable, ["city"], ["response_id"]))
-        documents = newest.select("city", "periods", served_entries().alias("prediction"))
-        written = write_json(documents, version.path("documents"))
+        readable = readable_responses(parsed)
+        written = write_json(newest_documents(readable), version.path("documents"))
         together(
             version.spark,
-            lambda: check_documents(written, newest.select("city", "periods")),
+            lambda: check_documents(written, with_horizons(readable.select("city").distinct())),
             lambda: version.write(quarantine=unreadable_responses(parsed)),
         )
 

@@ -6,8 +6,13 @@ from pyspark.sql import functions as F
 from foreglass.functions.clock import time_literal
 from foreglass.functions.equation import forecast_path
 from foreglass.operators import arima, models
-from foreglass.operators.autoregression import fit_autoregression
-from foreglass.operators.forecasts import HORIZONS
+from foreglass.operators.autoregression import (
+    baseline_as_models,
+    fit_autoregression,
+    fit_baseline,
+    summarise_pairs_by_day,
+)
+from foreglass.operators.forecasts import LONGEST_HORIZON
 from foreglass.operators.observations import SERIES
 from foreglass.operators.ordering import latest_per_key
 from foreglass.operators.series import gather_histories, hourly_series
@@ -62,6 +67,14 @@ def fit_ar_models(spark: SparkSession, data_dir: str, p: int = 3, d: int = 1) ->
     return fit_autoregression(observed_series(spark, data_dir), p, d)
 
 
+def train_baseline_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fill a model store cheaply, with the first-order baseline of every series of readings."""
+    baselines = fit_baseline(summarise_pairs_by_day(observed_series(spark, data_dir)))
+    store = Store(spark, output_dir)
+    store.publish(models=models.as_stored_models(baseline_as_models(baselines)))
+    return load_models(store).select(*SERIES, "last_hour", "intercept", "ar", "tail_values")
+
+
 def fit_arima_models(spark: SparkSession, data_dir: str, p: int = 1, d: int = 1, q: int = 1) -> DataFrame:
     """Fit ARIMA(p, d, q) to every trainable series; ``css`` is its conditional sum of squares."""
     return arima.fit_arima(observed_histories(spark, data_dir), p, d, q).selectExpr(
@@ -151,4 +164,4 @@ def advance_stored_models(
 def model_coverage_report(spark: SparkSession, data_dir: str, model_store: str | None = None) -> DataFrame:
     """Show which series need training, and which models are orphaned or older than the longest horizon."""
     stored = read_models(spark, data_dir, model_store)
-    return models.model_coverage(stored, observed_series(spark, data_dir), stale_after=max(HORIZONS))
+    return models.model_coverage(stored, observed_series(spark, data_dir), stale_after=LONGEST_HORIZON)

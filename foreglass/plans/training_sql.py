@@ -1,12 +1,16 @@
 """The results of the jobs on training files and the model store, in DuckDB SQL."""
 
-from foreglass.plans.shared_sql import MODELS, ONE_STEP, SERIES, csv_records, number
+from foreglass.plans.shared_sql import BASELINE_FIT, MODELS, ONE_STEP, SERIES, csv_records, number
 
 SCAN_SERIES_CSV = f"""WITH {csv_records("series_files")}
 SELECT file_id, city, measure, row_number() OVER (PARTITION BY file_id ORDER BY record_no) AS seq, record_no,
   {number("cells[1]")} AS val
 FROM records WHERE len(cells) = 1 AND val IS NOT NULL"""
 
+TRAIN_BASELINE_MODELS = f"""WITH {SERIES}
+SELECT city, measure, last_hour, intercept, [ar_1] AS ar, [last_val] AS tail_values
+FROM (SELECT city, measure, {BASELINE_FIT} FROM series GROUP BY city, measure)"""
+
 PUBLISH_MODEL_STORE = f"""WITH {MODELS},
 versions AS (
   SELECT city, measure, count(*) AS n_versions,

@@ -8,6 +8,7 @@ from foreglass.operators import deliveries
 from foreglass.operators.observations import (
     HOURLY_KEY,
     align_cells,
+    align_readings,
     classify_updates,
     hourly_values,
     is_paired_measure,
@@ -58,10 +59,7 @@ def load_history(archives: DataFrame, version: Version) -> None:
 
     def load() -> None:
         aligned = align_cells(sheet_cells(records), ["archive_id", "sheet_no", "record_no", "column_no"])
-        exported = write_csv(aligned.withColumnsRenamed(_CSV_NAMES), version.path("csv"))
-        # CSV reads an empty text as null, and a header cell may be empty.
-        columns = ["coalesce(city, '') AS city", *(f"`{csv}` AS {own}" for own, csv in _CSV_NAMES.items())]
-        version.write(collection=exported.selectExpr(*columns))
+        version.write(collection=_through_csv(aligned, version))
 
     def quarantine() -> None:
         problems = checked.where("problem IS NOT NULL").select("archive_id", "problem")
@@ -105,6 +103,13 @@ def export_city_csv(
     return running_sums(by_day, [], ["date_text"], line_no="one").select("line_no", "date_text", "temp", "hum")
 
 
+def export_history_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export all cities' paired hourly readings as CSV, and return them as read back."""
+    aligned = align_readings(read_table(spark, data_dir, "readings")).withColumnRenamed("hour_start", "observed_at")
+    with Store(spark, output_dir).new_version() as version:
+        return _through_csv(aligned, version)
+
+
 def align_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each day's temperature and humidity sheets by row position.
 
@@ -139,5 +144,11 @@ def upsert_observations(spark: SparkSession, data_dir: str, output_dir: str | No
     return HOURLY_HISTORY.read(store).selectExpr(*HOURLY_KEY, "val", action)
 
 
+def _through_csv(aligned: DataFrame, version: Version) -> DataFrame:
+    exported = write_csv(aligned.withColumnsRenamed(_CSV_NAMES), version.path("csv"))
+    # CSV reads an empty text as null, but a city's name can only be empty.
+    return exported.toDF(*aligned.columns).fillna("", "city")
+
+
 def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "weather_files"), "file_id").select("file_id", "measure", "body")

@@ -1,11 +1,12 @@
 """Labelled examples: do two residues of a protein touch?"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreglass.functions.evaluation import once
-from foreglass.functions.numbers import parse_number
+from foreglass.functions.numbers import finite_or_null, parse_number
 from foreglass.sources.csv_records import csv_records
+from foreglass.sources.text_files import scan_csv
 
 # The columns of a labelled CSV file, in order: six features, then the class.
 LABELLED_SCHEMA = {
@@ -23,6 +24,17 @@ RECORD_KEY = ["file_id", "record_no"]
 PAIR_KEY = ["pair_id"]
 
 
+def scan_labelled_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read labelled files of any size with Spark's own, splittable CSV reader.
+
+    A record that does not fit the schema has its text in ``malformed``. Unlike ``typed_records`` this
+    numbers no records and takes Spark's word for what a number is, except that it must be finite.
+    """
+    schema = ", ".join(f"{name} {kind}" for name, kind in (LABELLED_SCHEMA | {"malformed": "string"}).items())
+    records = scan_csv(spark, folder, schema, columnNameOfCorruptRecord="malformed")
+    return records.withColumns({name: finite_or_null(F.col(name)) for name in [*NUMERIC_FEATURES, LABEL]})
+
+
 def typed_records(files: DataFrame, schema: dict[str, str] = LABELLED_SCHEMA) -> DataFrame:
     """Read records by position under a schema of double and string columns, ignoring the header.
 

@@ -14,6 +14,17 @@ from pyspark.sql.types import StructType
 from foreglass.sources import filesystem
 
 _RAW_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_STEM = "regexp_extract(path, '/([^/.]*)[^/]*$')"
+# What a column of a raw file is, if no folder states it.
+_UNSTATED = {
+    "measure": _FILE_STEM,
+    "collection_name": _FILE_STEM,
+    "city": "''",
+    "feed_id": "'0'",
+    "periods": "'72'",
+    "delivered_at": "string(modificationTime)",
+    "fetched_at": "string(modificationTime)",
+}
 _BYTES_PER_MICRO_BATCH = 256 << 30
 
 
@@ -72,10 +83,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a folder of CSV, zip or JSON files as the named table, one row per file.
 
-    Columns other than the id and the content come from ``column=value`` folders, as in
-    ``feed_id=3/measure=humidity/17.zip``. Times that no folder gives are the file's modification
-    time. A file named with a number has that id; any other gets one from its path, led by its
-    modification time where newer files supersede older ones.
+    A file named with a number has that id. Any other gets one from its path, led by its modification
+    time where newer files supersede older ones. The other columns come from ``column=value`` folders, as
+    in ``feed_id=3/measure=humidity/17.zip``. Without such a folder, a measure or collection is named by
+    the file, as in ``humidity.csv.zip``, and a time is the file's modification time.
     """
     return _raw_files(spark, spark.read, folder, TABLES[name])
 
@@ -109,23 +120,19 @@ def _is_raw_folder(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def _raw_files(spark: SparkSession, reader, folder: str, table: Table) -> DataFrame:
     identifier, *described, content = StructType.fromDDL(table.schema).fields
-    schema = ", ".join([_RAW_FILE_SCHEMA, *(f"{field.name} string" for field in described)])
-    files = reader.format("binaryFile").schema(schema).load(folder, pathGlobFilter=f"*.{table.file_suffix}")
-
     columns = [_file_id(filesystem.qualified(spark, folder), table.superseding).alias(identifier.name)]
     for field in described:
-        value = F.col(field.name).cast(field.dataType)
-        if field.dataType.typeName() == "timestamp_ntz":
-            value = F.coalesce(value, F.col("modificationTime").cast(field.dataType))
-        columns.append(value.alias(field.name))
-    payload = F.col("content")
-    if content.dataType.typeName() == "string":
-        payload = F.make_valid_utf8(payload.cast("string"))
-    return files.select(*columns, payload.alias(content.name))
+        written = f"get(regexp_extract_all(path, '/{field.name}=([^/]*)/'), 0)"
+        value = f"coalesce(try_url_decode(replace({written}, '+', '%2B')), {written}, {_UNSTATED[field.name]})"
+        columns.append(F.expr(value).cast(field.dataType).alias(field.name))
+    is_text = content.dataType.typeName() == "string"
+    columns.append(F.expr("make_valid_utf8(string(content))" if is_text else "content").alias(content.name))
+    options = {"pathGlobFilter": f"*.{table.file_suffix}", "recursiveFileLookup": True}
+    return reader.load(folder, "binaryFile", _RAW_FILE_SCHEMA, **options).select(*columns)
 
 
 def _file_id(folder: str, superseding: bool) -> Column:
     derived = F.xxhash64(F.substr("path", F.lit(len(folder) + 1)))
     if superseding:
         derived = F.shiftleft(F.unix_seconds("modificationTime"), 31) + F.shiftrightunsigned(derived, 33)
-    return F.coalesce(F.regexp_extract("path", r"/([0-9]+)\.\w+$", 1).try_cast("bigint"), derived)
+    return F.coalesce(F.regexp_extract("path", r"/(-?[0-9]+)\.\w+$", 1).try_cast("bigint"), derived)

@@ -1,5 +1,7 @@
 """Scoring examples and tallying predictions as they arrive."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from foreglass.sources.store import Store, Version
 from foreglass.sources.tables import stream_table
 from foreglass.streaming.runner import drain
 
+_log = logging.getLogger(__name__)
+
 SCORING_FOREST = Grid("random_forest", trees=[64], depth=[8])
 CONFUSION = KeyedTable("confusion", "run_name string, tp bigint, fp bigint, tn bigint, fn bigint", ["run_name"])
 
@@ -31,14 +35,15 @@ def stream_score_pairs(
 ) -> DataFrame:
     """Score each record of newly arriving CSV files once, with a saved random forest.
 
-    The first run trains the forest on the balanced typed examples, and all later runs reload it.
-    Records without six good features are ``rejected``. Returns all scores so far.
+    The first run trains the forest on the balanced typed examples, and all later runs reload it. Until
+    there are examples of both classes, the files are left waiting. Records without six good features
+    are ``rejected``. Returns all scores so far.
     """
     store = Store(spark, output_dir)
-    trained = store.part("model").latest()
+    trained = store.part("model").latest() or _train_forest(usable_pairs(spark, data_dir), store.part("model"), seed)
     if trained is None:
-        with store.part("model").new_version() as trained:
-            _train_forest(usable_pairs(spark, data_dir), seed).save(trained.path("classifier"))
+        _log.warning("Nothing is scored: the examples in %s lack a class.", data_dir)
+        return store.read_appended("scores", _SCORE_SCHEMA)
     classifier = Classifier.load(spark, trained.path("classifier"))
 
     def score(files: DataFrame, version: Version) -> None:
@@ -61,12 +66,15 @@ def stream_confusion_matrix(
     return metrics.confusion_matrix(CONFUSION.read(store), CONFUSION.keys)
 
 
-def _train_forest(usable: DataFrame, seed: int) -> Classifier:
+def _train_forest(usable: DataFrame, store: Store, seed: int) -> Version | None:
     encoder, sizes = together(
-        usable.sparkSession, lambda: FeatureEncoder.fit(usable, FEATURES), lambda: sampling.class_sizes(usable, LABEL)
+        store.spark, lambda: FeatureEncoder.fit(usable, FEATURES), lambda: sampling.class_sizes(usable, LABEL)
     )
     if not min(sizes):
-        raise ValueError("A classifier cannot be trained without examples of both classes.")
+        return None
     balanced = usable.where(sampling.within_class_limit(usable, LABEL, PAIR_KEY, seed=seed, sizes=sizes))
     vectors = training_vectors(balanced, encoder, LABEL, PAIR_KEY, 2 * min(sizes))
-    return Classifier(SCORING_FOREST.algorithm, encoder, SCORING_FOREST.fit(SCORING_FOREST.points[0], vectors))
+    model = SCORING_FOREST.fit(SCORING_FOREST.points[0], vectors)
+    with store.new_version() as version:
+        Classifier(SCORING_FOREST.algorithm, encoder, model).save(version.path("classifier"))
+    return version

@@ -37,6 +37,11 @@ def inputs(tmp_path):
     return Inputs(tmp_path / "in")
 
 
+@pytest.fixture
+def other_inputs(tmp_path):
+    return Inputs(tmp_path / "other")
+
+
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")

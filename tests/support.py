@@ -4,16 +4,19 @@ import io
 import json
 import math
 import zipfile
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foreglass.sources import filesystem
 from foreglass.sources.tables import TABLES
 
 START = datetime(2024, 3, 10)
@@ -40,6 +43,21 @@ class Inputs:
         return self
 
 
+@contextmanager
+def stopped_before_publishing(marker_part: str = ""):
+    """Expect a job to be stopped at the worst moment: its tables are written, but not yet published."""
+    write_text = filesystem.write_text
+
+    def failing(spark, location, text=""):
+        if "/_published/" in location and marker_part in location:
+            raise OSError("stopped by the test")
+        write_text(spark, location, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(filesystem, "write_text", failing)
+        yield
+
+
 def readings_of(series: dict[tuple[str, str], list], first_hour: int = 0, first_id: int = 1) -> list[tuple]:
     """One reading per hour for each (city, measure)."""
     rows = [(*key, hour(first_hour + i), value) for key, values in series.items() for i, value in enumerate(values)]

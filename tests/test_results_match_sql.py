@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state is compared with DuckDB."""
+"""Every job whose result SQL can state is compared with DuckDB, and every job must survive bad input."""
 
 import importlib
 import pkgutil
@@ -7,17 +7,47 @@ import pytest
 
 from foreglass import plans, streaming
 from foreglass.cli import JOBS
-from tests.support import assert_matches_sql
+from foreglass.sources.tables import TABLES
+from tests.odd_tables import add_odd_tables
+from tests.support import Inputs, assert_matches_sql
 
 SQL_MODULES = [
-    importlib.import_module(f"{package.__name__}.{module.name}")
+    vars(importlib.import_module(f"{package.__name__}.{module.name}"))
     for package in (plans, streaming)
     for module in pkgutil.iter_modules(package.__path__)
     if module.name.endswith("_sql")
 ]
-STATEMENTS = {name: vars(module)[name.upper()] for name in JOBS for module in SQL_MODULES if name.upper() in vars(module)}
+STATEMENTS = {name: module[name.upper()] for name in JOBS for module in SQL_MODULES if name.upper() in module}
+ONE_ROW_REPORTS = ("class_counts", "minority_size")
+
+
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory):
+    return add_odd_tables(Inputs(tmp_path_factory.mktemp("odd")))
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    inputs = Inputs(tmp_path_factory.mktemp("empty"))
+    for table in TABLES:
+        inputs.add(table, [])
+    return inputs.dir
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_sample_tables(spark, sample_dir, name):
     assert_matches_sql(JOBS[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_odd_rows(spark, odd_dir, name):
+    result = JOBS[name](spark, odd_dir)
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], odd_dir)
+    else:
+        assert result.toArrow().num_rows > 0
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).toArrow().num_rows == (name in ONE_ROW_REPORTS)
