@@ -5,8 +5,6 @@ and ``timestampdiff`` pass such times through the session's zone, which moves th
 saving skips. The functions here do not, so results are the same in any session.
 """
 
-from datetime import date, datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,9 +21,9 @@ def parse_time(text: Column, *formats: str) -> Column:
     return F.when(text.rlike(rf"\A(?:{shapes})\z"), text.try_cast("timestamp_ntz"))
 
 
-def time_literal(moment: str | date | datetime) -> Column:
-    """Turn a parameter into a wall-clock time."""
-    return F.lit(str(moment)).cast("timestamp_ntz")
+def time_literal(text: str | None) -> Column:
+    """Turn a parameter, a day or a time in ISO form, into a wall-clock time."""
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def day_start(moment: Column | str) -> Column:

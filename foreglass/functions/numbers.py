@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMERAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# Nearly every numeral has this form, which is quicker to match and cannot overflow.
+_PLAIN_NUMERAL = r"\A-?+[0-9]{1,300}+\.?+[0-9]{0,8}+\z"
 
 
 def is_finite(value: Column | str) -> Column:
@@ -21,7 +23,8 @@ def parse_number(cell: Column) -> Column:
 
     A plain cast would also accept ``NaN``, ``inf``, ``1d`` and hexadecimal floats.
     """
-    return F.when(cell.rlike(_NUMERAL), finite_or_null(cell.try_cast("double")))
+    value = cell.try_cast("double")
+    return F.when(cell.rlike(_PLAIN_NUMERAL), value).when(cell.rlike(_NUMERAL), finite_or_null(value))
 
 
 def round_to_float(value: Column | str) -> Column:

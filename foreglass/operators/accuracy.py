@@ -1,4 +1,8 @@
-"""Forecasts set against what was observed."""
+"""Forecasts set against what was observed.
+
+Forecast hours are exploded from far fewer rows, so Spark underestimates their size. Both sides of
+these joins grow with the data, and the merge hints keep either from being broadcast on such a guess.
+"""
 
 from collections.abc import Sequence
 
@@ -20,7 +24,7 @@ def model_errors(models: DataFrame, series: DataFrame, horizons: Sequence[int])
         "model_id", *SERIES, "forecast_at AS hour_start", "step", "forecast"
     )
     return (
-        with_horizons(lookup_join(steps, series, HOURLY_KEY, "left"), horizons)
+        with_horizons(lookup_join(steps, series.hint("merge"), HOURLY_KEY, "left"), horizons)
         .where("step <= periods")
         .groupBy("model_id", *SERIES, "periods")
         .agg(F.expr("int(count(val)) AS n_hours"), *_error_measures())
@@ -35,7 +39,7 @@ def provider_errors(entries: DataFrame, series: DataFrame) -> DataFrame:
         F.datediff("forecast_at", "fetched_at").alias("lead_days"),
         "forecast",
     )
-    pairs = lookup_join(forecasts, series, HOURLY_KEY)
+    pairs = lookup_join(forecasts, series.hint("merge"), HOURLY_KEY)
     return pairs.groupBy(*SERIES, "lead_days").agg(F.count("*").alias("n_pairs"), *_error_measures())
 
 
@@ -47,8 +51,8 @@ def compare_services(models: DataFrame, entries: DataFrame, series: DataFrame, p
     )
     modelled = forecast(models, periods).selectExpr(*SERIES, "forecast_at AS hour_start", "forecast")
     return (
-        modelled.join(latest_per_key(offered, HOURLY_KEY, newest), HOURLY_KEY)
-        .join(series, HOURLY_KEY)
+        modelled.join(latest_per_key(offered, HOURLY_KEY, newest).hint("merge"), HOURLY_KEY)
+        .join(series.hint("merge"), HOURLY_KEY)
         .groupBy(*SERIES)
         .agg(
             F.expr("int(count(*)) AS n_hours"),

@@ -21,6 +21,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.withColumn("lookup_key", packed).join(right, "lookup_key", how).drop("lookup_key")
 
 
+def within_range_of(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """A condition that each column lies between its extremes in ``rows``.
+
+    Put on the other side of a join, it discards at the scan what could never match. The extremes
+    travel as text, which keeps wall-clock times out of any time zone.
+    """
+    extremes = rows.selectExpr(*(f"array(string(min({name})), string(max({name})))" for name in columns)).first()
+    inside = F.lit(True)
+    for name, bounds in zip(columns, extremes):
+        inside &= F.col(name).between(*(F.lit(bound).cast(rows.schema[name].dataType) for bound in bounds))
+    return inside
+
+
 def as_of_join(
     requests: DataFrame, offers: DataFrame, keys: Sequence[str], asked_at: str, offered_at: str, **best: Column
 ) -> DataFrame:

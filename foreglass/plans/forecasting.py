@@ -13,7 +13,7 @@ from foreglass.operators.arima import auto_arima
 from foreglass.operators.forecasts import HORIZONS, LONGEST_HORIZON
 from foreglass.operators.models import as_stored_models, broken_models, current_models, whole_models
 from foreglass.operators.observations import SERIES, is_paired_measure
-from foreglass.plans.history import observed_series
+from foreglass.plans.history import observed_series, series_since
 from foreglass.plans.training import observed_histories
 from foreglass.runtime import balance_work, spread, together
 from foreglass.sources.model_store import read_models
@@ -105,8 +105,9 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_model_errors(spark: SparkSession, data_dir: str, model_store: str | None = None) -> DataFrame:
     """Score every version of every whole model against what was observed afterwards, at each horizon."""
-    stored = whole_models(spread(read_models(spark, data_dir, model_store), "model_id"))
-    return accuracy.model_errors(stored, observed_series(spark, data_dir), HORIZONS)
+    stored = read_models(spark, data_dir, model_store)
+    observed = series_since(data_dir, stored, "last_hour")
+    return accuracy.model_errors(whole_models(spread(stored, "model_id")), observed, HORIZONS)
 
 
 def _paired_steps(models: DataFrame, periods: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foreglass.functions.clock import hour_start, time_literal
 from foreglass.functions.numbers import is_finite
 from foreglass.operators import series
 from foreglass.operators.observations import SERIES, align_readings, hourly_values, summarise_days
@@ -36,6 +37,13 @@ def observed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.hourly_series(read_table(spark, data_dir, "readings"))
 
 
+def series_since(data_dir: str, rows: DataFrame, time_column: str) -> DataFrame:
+    """The observed series from the earliest hour in a column on; older readings are dropped at the scan."""
+    (earliest,) = rows.selectExpr(f"string(min({time_column}))").first()
+    readings = read_table(rows.sparkSession, data_dir, "readings")
+    return series.hourly_series(readings.where(F.col("observed_at") >= hour_start(time_literal(earliest))))
+
+
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each series' size and range, and whether it is empty, short, constant or ready to train on."""
     return series.profile_series(read_table(spark, data_dir, "readings"))

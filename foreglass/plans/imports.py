@@ -89,7 +89,7 @@ def _append_new_files(store: Store, data_dir: str) -> DataFrame:
 
 
 def _catalog(store: Store) -> DataFrame:
-    return store.read_appended("catalog", _CATALOG_SCHEMA, store.versions()[-1:])
+    return store.read_latest("catalog", _CATALOG_SCHEMA)
 
 
 def _import_tables(files: DataFrame, catalog: DataFrame, version: Version) -> dict[str, DataFrame]:

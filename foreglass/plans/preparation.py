@@ -8,7 +8,7 @@ from foreglass.functions.randomness import DEFAULT_SEED
 from foreglass.operators import sampling
 from foreglass.operators.features import FeatureEncoder, is_usable, profile_features, rank_features
 from foreglass.operators.tuning import balanced_subset
-from foreglass.runtime import cached, spread, together
+from foreglass.runtime import spread, together
 from foreglass.sources.labelled import FEATURES, LABEL, NUMERIC_FEATURES, PAIR_KEY, RECORD_KEY, typed_records
 from foreglass.sources.store import Store, Version
 from foreglass.sources.tables import read_table
@@ -20,12 +20,11 @@ ROW_LIMIT = 150_000
 def scan_labelled_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the labelled CSV files under their declared schema, and mark every bad record.
 
-    Good records go to the typed table ``records``, and the others to ``quarantine`` with their text.
+    Good records become the typed table ``records/part=accepted``. The others go to
+    ``records/part=quarantine`` with their text.
     """
-    with cached(_typed_records(spark, data_dir)) as records:
-        good = records.where("status = 'ok'").drop("text")
-        version = Store(spark, output_dir).publish(records=good, quarantine=records.where("status <> 'ok'"))
-    return version.read("records").unionByName(version.read("quarantine").drop("text"))
+    with Store(spark, output_dir).new_version() as version:
+        return _store_records(spark, data_dir, version, F.col("status") == "ok").drop("text", "part")
 
 
 def prepare_training_sets(
@@ -53,12 +52,9 @@ def prepare_training_sets(
 
 
 def store_examples(spark: SparkSession, data_dir: str, version: Version) -> DataFrame:
-    """Parse the labelled files once, into ``examples`` that can be trained on and a ``quarantine``."""
-    with cached(_typed_records(spark, data_dir)) as records:
-        usable = is_usable(FEATURES, LABEL)
-        examples = records.where(usable).select(*RECORD_KEY, *FEATURES, F.col(LABEL).cast("int"))
-        version.write(examples=examples, quarantine=records.where(~usable).select(*RECORD_KEY, "status", "text"))
-    return version.read("examples")
+    """Parse the labelled files once, quarantine the records that cannot be trained on, and return the rest."""
+    records = _store_records(spark, data_dir, version, is_usable(FEATURES, LABEL))
+    return records.where("part = 'accepted'").select(*RECORD_KEY, *FEATURES, F.col(LABEL).cast("int"))
 
 
 def usable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +129,9 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "residue_pairs")
 
 
-def _typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_records(spread(read_table(spark, data_dir, "pair_files"), "file_id"))
+def _store_records(spark: SparkSession, data_dir: str, version: Version, accepted: Column) -> DataFrame:
+    records = typed_records(spread(read_table(spark, data_dir, "pair_files"), "file_id"))
+    return version.write_screened("records", records.withColumn("text", F.when(~accepted, F.col("text"))), accepted)
 
 
 def _store_balanced(pairs: DataFrame, kept: Column, output_dir: str | None) -> DataFrame:

@@ -10,7 +10,7 @@ from foreglass.operators.models import current_models
 from foreglass.operators.observations import is_paired_measure
 from foreglass.operators.ordering import latest_per_key
 from foreglass.operators.requests import answer_from_responses
-from foreglass.plans.history import observed_series
+from foreglass.plans.history import series_since
 from foreglass.runtime import balance_work, cached, materialize, spread, together
 from foreglass.sources.model_store import read_models
 from foreglass.sources.provider import (
@@ -95,17 +95,21 @@ def answer_provider_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the provider's accuracy for each city and measure by how many days ahead it forecast."""
-    observed = observed_series(spark, data_dir).where(is_paired_measure())
-    return accuracy.provider_errors(_entries(spark, data_dir), observed)
+    return accuracy.provider_errors(_entries(spark, data_dir), _observed(spark, data_dir))
 
 
 def model_vs_provider(spark: SparkSession, data_dir: str, model_store: str | None = None) -> DataFrame:
     """Compare the two forecast services on the same cities and hours, against what was observed."""
     stored = read_models(spark, data_dir, model_store).where(is_paired_measure())
     current = balance_work(current_models(stored), "model_id")
-    observed = observed_series(spark, data_dir).where(is_paired_measure())
+    observed = _observed(spark, data_dir)
     return accuracy.compare_services(current, _entries(spark, data_dir), observed, LONGEST_HORIZON)
 
 
+def _observed(spark: SparkSession, data_dir: str) -> DataFrame:
+    responses = read_table(spark, data_dir, "provider_responses")
+    return series_since(data_dir, responses, "fetched_at").where(is_paired_measure())
+
+
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_entries(readable_responses(parsed_responses(spark, data_dir)))

@@ -16,7 +16,7 @@ from foreglass.operators.forecasts import LONGEST_HORIZON
 from foreglass.operators.observations import SERIES
 from foreglass.operators.ordering import latest_per_key
 from foreglass.operators.series import gather_histories, hourly_series
-from foreglass.plans.history import observed_series
+from foreglass.plans.history import observed_series, series_since
 from foreglass.runtime import balance_work, cached, spread
 from foreglass.sources.model_store import load_models, read_models
 from foreglass.sources.series_files import series_histories, series_values
@@ -33,9 +33,10 @@ def train_forecast_models(
     ``last_hour`` says when they end. Forecast documents do not depend on it.
     """
     histories = file_histories(read_table(spark, data_dir, "series_files"))
-    with cached(arima.search_candidates(histories.withColumn("last_hour", time_literal(last_hour)))) as searched:
-        fitted = models.as_stored_models(arima.choose_models(searched))
-        version = Store(spark, output_dir).publish(models=fitted, trace=arima.tried_candidates(searched))
+    search = arima.search_candidates(histories.withColumn("last_hour", time_literal(last_hour)))
+    with Store(spark, output_dir).new_version() as version, cached(search) as searched:
+        version.write(models=models.as_stored_models(arima.choose_models(searched)))
+        version.write(trace=arima.tried_candidates(searched))
     return version.read("models").select(
         *SERIES, "n_values", "status", "p", "d", "q", "intercept", "ar", "ma", "sigma2"
     )
@@ -43,8 +44,8 @@ def train_forecast_models(
 
 def file_histories(files: DataFrame) -> DataFrame:
     """The ``history`` in each series' newest training file, spread out for fitting."""
-    newest = latest_per_key(files, SERIES, ["file_id"]).drop("file_id")
-    return series_histories(balance_work(newest, *SERIES))
+    newest = latest_per_key(files, SERIES, ["file_id"])
+    return series_histories(balance_work(newest, "file_id")).drop("file_id")
 
 
 def observed_histories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +149,8 @@ def advance_stored_models(
 
     Reports how well each predicted those readings one step ahead, and its next forecast.
     """
-    current = models.current_models(read_models(spark, data_dir, model_store))
-    advanced = models.advance_models(current, observed_series(spark, data_dir))
+    stored = read_models(spark, data_dir, model_store)
+    advanced = models.advance_models(models.current_models(stored), series_since(data_dir, stored, "last_hour"))
     version = Store(spark, output_dir).publish(models=advanced)
     return version.read("models").select(
         *SERIES,

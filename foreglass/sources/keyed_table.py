@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foreglass.operators.ordering import latest_per_key
+from foreglass.runtime import small_frame
 from foreglass.sources.store import Store, Version
 
 
@@ -18,7 +19,9 @@ class KeyedTable:
     An upsert writes only its own rows, and reading keeps the winner of each key: the highest in
     ``order``, so that late arrivals lose, or without an order the one written last. In that second
     case, upserting a row that meets the condition ``removed_if`` removes its key. After ``max_changes``
-    upserts the next one writes a new full copy, which bounds what a reader merges.
+    upserts the next one also writes a new full copy, which bounds what a reader merges.
+
+    Files are sorted by ``day_column``, if there is one, so that a reader can skip the other days.
     """
 
     name: str
@@ -26,30 +29,39 @@ class KeyedTable:
     keys: list[str]
     order: list[str] | None = None
     removed_if: str = "false"
+    day_column: str | None = None
     max_changes: int = 15
 
-    def read(self, store: Store, pending: Version | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that match a row of ``only``, a frame of key columns.
-
-        ``pending`` includes the upsert of a version that is not yet published.
-        """
-        paths = self._live_paths([*store.versions(), *filter(None, [pending])])
-        if not paths:
-            return store.read_appended(self.name, self.schema, versions=[])
-        parts = [self._scan(store, path) for path in paths]
-        if only is not None:
-            parts = [part.join(only, only.columns, "left_semi").select(*part.columns) for part in parts]
-        return self._merge(parts)
+    def read(self, store: Store) -> DataFrame:
+        """The current rows."""
+        parts = [self._scan(store, path) for path in self._live_paths(store.versions())]
+        return self._merge(parts) if parts else small_frame(store.spark, [], self.schema)
 
     def upsert(self, store: Store, version: Version, rows: DataFrame) -> DataFrame:
         """Add or replace rows, whose keys must be distinct, as part of ``version``; return them as stored."""
         earlier = self._live_paths(store.versions())
         path = version.path(f"{self.name}_changes" if earlier else self.name)
-        rows.select(*StructType.fromDDL(self.schema).names).write.parquet(path)
+        self._write(rows.select(*StructType.fromDDL(self.schema).names), path)
         if len(earlier) > self.max_changes:
-            self._merge([self._scan(store, part) for part in [*earlier, path]]).write.parquet(version.path(self.name))
+            self._write(self._merge([self._scan(store, part) for part in [*earlier, path]]), version.path(self.name))
         return self._scan(store, path)
 
+    def read_touched(self, store: Store, version: Version, touched: DataFrame) -> DataFrame:
+        """After an upsert in ``version``, the current rows of the groups that it touched.
+
+        ``touched`` is the upserted rows, cut down to the key columns that define a group.
+        """
+        parts = [self._scan(store, path) for path in self._live_paths([*store.versions(), version])]
+        if store.versions():
+            if self.day_column in touched.columns:
+                days = [day for (day,) in touched.select(self.day_column).distinct().collect()]
+                parts = [part.where(F.col(self.day_column).isin(days)) for part in parts]
+            parts = [part.join(touched, touched.columns, "left_semi").select(*part.columns) for part in parts]
+        return self._merge(parts)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        (rows.sortWithinPartitions(self.day_column) if self.day_column else rows).write.parquet(path)
+
     def _scan(self, store: Store, path: str) -> DataFrame:
         return store.spark.read.schema(self.schema).parquet(path)
 

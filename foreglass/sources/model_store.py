@@ -11,7 +11,7 @@ MODEL_SCHEMA = TABLES["arima_models"].schema
 def load_models(store: Store, extra_columns: str | None = None) -> DataFrame:
     """The ``models`` table of a store's newest version, under the declared schema; empty if there is none."""
     schema = f"{MODEL_SCHEMA}, {extra_columns}" if extra_columns else MODEL_SCHEMA
-    return store.read_appended("models", schema, store.versions()[-1:])
+    return store.read_latest("models", schema)
 
 
 def read_models(spark: SparkSession, data_dir: str, model_store: str | None = None) -> DataFrame:

@@ -12,11 +12,12 @@ time may write to an output folder.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foreglass.runtime import in_parallel, scratch_path, small_frame
@@ -52,6 +53,13 @@ class Version:
         self._schemas.update({table: rows.schema for table, rows in tables.items()})
         in_parallel(self.spark, lambda table: tables[table].write.parquet(self.path(table)), tables)
 
+    def write_screened(self, table: str, rows: DataFrame, accepted: Column) -> DataFrame:
+        """Write rows in one pass to ``<table>/part=accepted`` or ``<table>/part=quarantine``, and return them."""
+        parted = rows.withColumn("part", F.when(accepted, "accepted").otherwise("quarantine"))
+        self._schemas[table] = parted.schema
+        parted.write.parquet(self.path(table), partitionBy="part")
+        return self.read(table)
+
     def read(self, table: str) -> DataFrame:
         """Read one of this version's Parquet tables."""
         reader = self.spark.read.schema(self._schemas[table]) if table in self._schemas else self.spark.read
@@ -101,15 +109,15 @@ class Store:
             raise FileNotFoundError(f"Nothing has been published in {self.root}.")
         return latest.read(table)
 
-    def read_appended(
-        self,
-        table: str,
-        schema: str | StructType,
-        versions: Sequence[Version] | None = None,
-        file_format: str = "parquet",
-    ) -> DataFrame:
+    def read_latest(self, table: str, schema: str | StructType) -> DataFrame:
+        """The same under a declared schema; empty before the first version."""
+        return self._read(self.versions()[-1:], table, schema, "parquet")
+
+    def read_appended(self, table: str, schema: str | StructType, file_format: str = "parquet") -> DataFrame:
         """A table that each version adds to; empty before the first one."""
-        paths = [version.path(table) for version in (self.versions() if versions is None else versions)]
-        if not paths:
+        return self._read(self.versions(), table, schema, file_format)
+
+    def _read(self, versions: list[Version], table: str, schema: str | StructType, file_format: str) -> DataFrame:
+        if not versions:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.load(paths, file_format, schema)
+        return self.spark.read.load([version.path(table) for version in versions], file_format, schema)

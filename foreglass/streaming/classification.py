@@ -10,19 +10,20 @@ from foreglass.operators import metrics, sampling
 from foreglass.operators.classifiers import Classifier, Grid
 from foreglass.operators.features import FeatureEncoder, has_all
 from foreglass.operators.tuning import training_vectors
+from foreglass.plans.evaluation import RUN
 from foreglass.plans.preparation import usable_pairs
 from foreglass.runtime import spread, together
-from foreglass.sources.keyed_table import KeyedTable
 from foreglass.sources.labelled import FEATURES, LABEL, PAIR_KEY, RECORD_KEY, typed_records
 from foreglass.sources.store import Store, Version
 from foreglass.sources.tables import stream_table
+from foreglass.streaming.ledger import first_sightings
 from foreglass.streaming.runner import drain
 
 _log = logging.getLogger(__name__)
 
 SCORING_FOREST = Grid("random_forest", trees=[64], depth=[8])
-CONFUSION = KeyedTable("confusion", "run_name string, tp bigint, fp bigint, tn bigint, fn bigint", ["run_name"])
 
+_CONFUSION_SCHEMA = "run_name string, tp bigint, fp bigint, tn bigint, fn bigint"
 _SCORE_SCHEMA = "file_id bigint, record_no bigint, status string, score double, prediction int"
 
 
@@ -59,11 +60,15 @@ def stream_confusion_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep every run's confusion matrix current while its test predictions are still being logged."""
-    predictions = metrics.logged_predictions(stream_table(spark, data_dir, "holdout_scores", files_per_batch))
-    counts = metrics.confusion_counts(predictions, CONFUSION.keys)
     store = Store(spark, output_dir)
-    drain(counts, store, lambda batch, version: CONFUSION.upsert(store, version, batch), mode="update")
-    return metrics.confusion_matrix(CONFUSION.read(store), CONFUSION.keys)
+
+    def count(log: DataFrame, version: Version) -> None:
+        new = first_sightings(metrics.logged_predictions(log), ["run_name", "example_id"], store, version)
+        counts = metrics.confusion_counts(new, RUN).unionByName(store.read_latest("confusion", _CONFUSION_SCHEMA))
+        version.write(confusion=counts.groupBy(*RUN).sum().toDF(*counts.columns))
+
+    drain(stream_table(spark, data_dir, "holdout_scores", files_per_batch).drop("score"), store, count)
+    return metrics.confusion_matrix(store.read_latest("confusion", _CONFUSION_SCHEMA), RUN)
 
 
 def _train_forest(usable: DataFrame, store: Store, seed: int) -> Version | None:

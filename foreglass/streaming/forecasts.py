@@ -1,17 +1,25 @@
 """The two forecast services as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foreglass.operators.forecasts import document_steps
 from foreglass.operators.ordering import latest_per_key
 from foreglass.operators.requests import answer_from_models, match_models
-from foreglass.runtime import cached, spread, together
+from foreglass.runtime import cached, spread
 from foreglass.sources.keyed_table import KeyedTable
 from foreglass.sources.model_store import read_models
-from foreglass.sources.provider import forecast_entries, parse_responses, readable_responses, unreadable_responses
+from foreglass.sources.provider import (
+    ENTRY_TYPE,
+    forecast_entries,
+    parse_responses,
+    readable_responses,
+    unreadable_responses,
+)
 from foreglass.sources.store import Store, Version
 from foreglass.sources.tables import stream_table
 from foreglass.sources.text_files import write_json
+from foreglass.streaming.ledger import first_sightings
 from foreglass.streaming.runner import drain
 
 LATEST_FORECASTS = KeyedTable(
@@ -21,7 +29,7 @@ LATEST_FORECASTS = KeyedTable(
     keys=["city", "forecast_at"],
     order=["fetched_at", "response_id"],
 )
-_ANSWER_SCHEMA = "request_id bigint, periods int, prediction array<struct<hour: string, temp: double, hum: double>>"
+_ANSWER_SCHEMA = f"request_id bigint, periods int, prediction array<{ENTRY_TYPE}>"
 
 
 def stream_latest_provider_forecast(
@@ -38,11 +46,8 @@ def stream_latest_provider_forecast(
             entries = forecast_entries(readable_responses(parsed)).where("forecast_at IS NOT NULL")
             order = [*LATEST_FORECASTS.order, "entry_no"]
             winners = latest_per_key(entries.drop("periods", "day_no", "hour"), LATEST_FORECASTS.keys, order)
-            together(
-                spark,
-                lambda: LATEST_FORECASTS.upsert(store, version, winners),
-                lambda: version.write(quarantine=unreadable_responses(parsed)),
-            )
+            LATEST_FORECASTS.upsert(store, version, winners)
+            version.write(quarantine=unreadable_responses(parsed))
 
     drain(stream_table(spark, data_dir, "provider_responses", files_per_batch), store, upsert)
     return LATEST_FORECASTS.read(store)
@@ -57,23 +62,17 @@ def stream_model_requests(
 ) -> DataFrame:
     """Answer each call to the model service once, from the models that existed when it was made.
 
-    Writes one JSON document per answer to ``answers``, and the other calls to ``rejected`` with a
-    reason. Returns the steps of all answers so far.
+    Writes one JSON document per answer to ``answers``, and rejected calls with a reason to
+    ``requests/part=quarantine``. Returns the steps of all answers so far.
     """
     store = Store(spark, output_dir)
 
     def answer(batch: DataFrame, version: Version) -> None:
-        # A stateful query runs without adaptive execution. Read back, its rows get skew handling again.
-        version.write(requests=batch)
         models = read_models(spark, data_dir, model_store)
-        version.write(matched=match_models(version.read("requests"), models))
-        matched = version.read("matched")
-        together(
-            spark,
-            lambda: write_json(answer_from_models(matched.where("reason IS NULL"), models), version.path("answers")),
-            lambda: version.write(rejected=matched.where("reason IS NOT NULL")),
-        )
+        matched = match_models(first_sightings(batch, ["request_id"], store, version), models)
+        accepted = version.write_screened("requests", matched, F.isnull("reason")).where("part = 'accepted'")
+        write_json(answer_from_models(accepted, models), version.path("answers"))
 
-    calls = stream_table(spark, data_dir, "forecast_requests", files_per_batch).where("service = 'model'")
-    drain(calls.dropDuplicates(["request_id"]), store, answer)
+    calls = stream_table(spark, data_dir, "forecast_requests", files_per_batch)
+    drain(calls.where("service = 'model'").drop("service"), store, answer)
     return document_steps(store.read_appended("answers", _ANSWER_SCHEMA, file_format="json"))

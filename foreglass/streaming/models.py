@@ -18,6 +18,7 @@ HOURS = KeyedTable(
     "city string, measure string, hour_start timestamp_ntz, day date, val double, reading_id bigint",
     keys=[*HOURLY_KEY, "day"],
     order=["reading_id"],
+    day_column="day",
 )
 DAYS = KeyedTable("days", autoregression.DAY_SUMMARY_SCHEMA, autoregression.SERIES_DAY, removed_if="n_values IS NULL")
 BASELINES = KeyedTable(
@@ -42,11 +43,11 @@ def stream_ar_refit(
 
     def refit(readings: DataFrame, version: Version) -> None:
         touched_days = _upsert_hours(readings, store, version).select(*DAYS.keys).distinct()
-        hours = HOURS.read(store, version, only=touched_days).where("val IS NOT NULL")
+        hours = HOURS.read_touched(store, version, touched_days).where("val IS NOT NULL")
         summaries = touched_days.join(autoregression.summarise_pairs_by_day(hours), DAYS.keys, "left")
 
         touched_series = DAYS.upsert(store, version, summaries).select(*SERIES).distinct()
-        fits = autoregression.fit_baseline(DAYS.read(store, version, only=touched_series))
+        fits = autoregression.fit_baseline(DAYS.read_touched(store, version, touched_series))
         fits = fits.selectExpr("*", "intercept + ar_1 * last_val AS next_val")
         BASELINES.upsert(store, version, touched_series.join(fits, SERIES, "left"))
 
@@ -78,7 +79,7 @@ def stream_model_retraining(
 
     def retrain(readings: DataFrame, version: Version) -> None:
         touched = _upsert_hours(readings, store, version).select(*SERIES).distinct()
-        series = HOURS.read(store, version, only=touched).where("val IS NOT NULL")
+        series = HOURS.read_touched(store, version, touched).where("val IS NOT NULL")
         models = in_use()
         version.write(assessments=assess_models(models.select(*MODEL_COLUMNS), series, trial, tolerance))
         assessed = version.read("assessments")

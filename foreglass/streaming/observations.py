@@ -15,6 +15,7 @@ from foreglass.sources.keyed_table import KeyedTable
 from foreglass.sources.sheets import CELL_ORDER, rejected_records, sheet_cells, sheet_records
 from foreglass.sources.store import Store, Version
 from foreglass.sources.tables import stream_table
+from foreglass.streaming.ledger import first_sightings
 from foreglass.streaming.runner import drain
 
 OBSERVATIONS = KeyedTable(
@@ -29,12 +30,8 @@ PAIRS = KeyedTable(
     keys=["city", "hour_start"],
     removed_if="temp IS NULL OR hum IS NULL",
 )
-DAILY_COUNTS = KeyedTable(
-    "daily_counts",
-    """delivery_day date, measure string, n_readings bigint, n_undated bigint, n_missing bigint,
-       n_late bigint, max_delay_days int""",
-    keys=["delivery_day", "measure"],
-)
+_DAILY_COUNTS_SCHEMA = """delivery_day date, measure string, n_readings bigint, n_undated bigint, n_missing bigint,
+    n_late bigint, max_delay_days int"""
 
 
 def refresh_observations(
@@ -95,17 +92,23 @@ def stream_delivery_monitor(
         F.datediff("delivered_at", "observed_at").alias("delay"),
         finite_or_null(F.col("val")).isNull().alias("missing"),
     )
-    counts = (
-        readings.dropDuplicates(["reading_id"])
-        .groupBy(*DAILY_COUNTS.keys)
-        .agg(
-            F.count("*").alias("n_readings"),
-            F.expr("count_if(delay IS NULL) AS n_undated"),
-            F.count_if("missing").alias("n_missing"),
-            F.expr("count_if(delay > 1) AS n_late"),
-            F.max("delay").alias("max_delay_days"),
-        )
-    )
     store = Store(spark, output_dir)
-    drain(counts, store, lambda batch, version: DAILY_COUNTS.upsert(store, version, batch), mode="update")
-    return DAILY_COUNTS.read(store)
+
+    def count(batch: DataFrame, version: Version) -> None:
+        new = first_sightings(spread(batch, "reading_id"), ["delivery_day", "reading_id"], store, version)
+        ones = new.selectExpr(
+            "delivery_day",
+            "measure",
+            "1L AS n_readings",
+            "bigint(delay IS NULL) AS n_undated",
+            "bigint(missing) AS n_missing",
+            "if(delay > 1, 1L, 0L) AS n_late",
+            "delay AS max_delay_days",
+        )
+        so_far = store.read_latest("daily_counts", _DAILY_COUNTS_SCHEMA)
+        totals = ones.unionByName(so_far).groupBy("delivery_day", "measure")
+        sums = [F.sum(name).alias(name) for name in ("n_readings", "n_undated", "n_missing", "n_late")]
+        version.write(daily_counts=totals.agg(*sums, F.max("max_delay_days").alias("max_delay_days")))
+
+    drain(readings, store, count)
+    return store.read_latest("daily_counts", _DAILY_COUNTS_SCHEMA)

@@ -9,7 +9,7 @@ from foreglass.plans import preparation, steps
 from foreglass.plans.preparation_sql import SCAN_LABELLED_CSV
 from foreglass.runtime import small_frame
 from foreglass.sources.store import Store
-from tests.support import query_sql, records, rows
+from tests.support import query_sql, rows
 
 
 def pairs_with_labels(labels):
@@ -102,5 +102,5 @@ def test_training_sets_are_encoded_balanced_and_stored(spark, sample_dir, out):
     version = Store(spark, out).latest()
     stored = sorted((row.label, row.features.toArray().tolist()) for row in version.read("test").collect())
     assert stored == sorted(row[2:4] for row in prepared if row[4] == "test")
-    assert len(records(version.read("quarantine"))) == len(scanned) - len(usable)
+    assert version.read("records").where("part = 'quarantine' AND text <> ''").count() == len(scanned) - len(usable)
     assert FeatureEncoder.load(spark, version.path("encoder")).sizes == {"predsa_r1_m2": len(frequency)}

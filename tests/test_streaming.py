@@ -86,7 +86,7 @@ def test_rejected_requests_are_recorded_with_a_reason(spark, inputs, out):
     calls = [("A", 24, 5), ("A", 24, 4), ("A", 25, 5), (None, 24, 5)]
     inputs.add("forecast_requests", [(i, city, "model", n, hour(at)) for i, (city, n, at) in enumerate(calls)])
     assert rows(forecasts.stream_model_requests(spark, inputs.dir, out), "request_id") == [(0,)] * 24
-    rejected = Store(spark, out).read_appended("rejected", "request_id bigint, reason string")
+    rejected = Store(spark, out).read_appended("requests/part=quarantine", "request_id bigint, reason string")
     assert rows(rejected) == [(1, "no_model"), (2, "bad_periods"), (3, "no_city")]
 
 
@@ -107,7 +107,7 @@ def test_each_record_is_scored_once_by_the_model_of_the_first_run(spark, sample_
 
 
 def test_only_a_drifting_model_is_replaced_and_the_new_one_is_served(spark, inputs, out):
-    values = brute_force.simulate(260, [0.8]).tolist()
+    values = brute_force.simulate(260, [0.8])
     true_model = {"d": 0, "ar": [0.8], "tail_values": values[:1]}
     inputs.add(
         "arima_models",
