@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 EQUATION_COLUMNS = ("d", "intercept", "ar", "ma", "tail_values", "tail_residuals")
 
+_STRETCH = 8
+
 
 def model_defect() -> Column:
     """The first reason why a model cannot forecast, or null if it is whole."""
@@ -31,18 +33,22 @@ def model_defect() -> Column:
 def forecast_path(periods: int, skipped: str = "0") -> Column:
     """The next ``periods`` point forecasts, oldest first, with future errors zero.
 
-    ``skipped`` names a column of hours to run through first. Only the values that are still needed
-    are kept along the way, so a long run-up takes no more memory than a short one.
+    ``skipped`` names a column of hours to run through first. Spark copies a list to extend it, so the
+    hours are run in short stretches that carry only the tail, and the path is extended once per stretch.
     """
     if periods < 1:
         raise ValueError(f"A forecast needs at least one period, not {periods}.")
-    upcoming = _next_value("known", "if(j >= k, tail_residuals[j - k], 0D)")
+    last = f"int({skipped}) + {periods - 1}"
+    stretch = f"""aggregate(
+        sequence(start, least(start + {_STRETCH - 1}, {last})),
+        slice(so_far, 1, size(ar) + d),
+        (known, k) -> array_prepend(known, {_next_value("known", "if(j >= k, tail_residuals[j - k], 0D)")}))"""
     return F.expr(
         f"""aggregate(
-              sequence(0, int({skipped}) + {periods - 1}),
+              sequence(0, {last}, {_STRETCH}),
               tail_values,
-              (known, k) -> slice(concat(array({upcoming}), known), 1, {periods} + size(ar) + d),
-              known -> reverse(slice(known, 1, {periods})))"""
+              (so_far, start) -> concat({stretch}, slice(so_far, size(ar) + d + 1, {periods})),
+              so_far -> reverse(slice(so_far, 1, {periods})))"""
     )
 
 
@@ -69,5 +75,5 @@ def _next_value(tail: str, error_j: str) -> str:
     change, change_before = f"({tail}[i] - {tail}[i + 1])", f"({tail}[i + 1] - {tail}[i + 2])"
     differenced = f"CASE d WHEN 0 THEN {tail}[i] WHEN 1 THEN {change} ELSE {change} - {change_before} END"
     level = f"CASE d WHEN 0 THEN 0D WHEN 1 THEN {tail}[0] ELSE {tail}[0] + ({tail}[0] - {tail}[1]) END"
-    terms = f"concat(transform(ar, (a, i) -> a * {differenced}), transform(ma, (m, j) -> m * {error_j}))"
-    return f"aggregate({terms}, intercept, (total, term) -> total + term) + {level}"
+    ar_part = f"aggregate(transform(ar, (a, i) -> a * {differenced}), intercept, (total, term) -> total + term)"
+    return f"aggregate(transform(ma, (m, j) -> m * {error_j}), {ar_part}, (total, term) -> total + term) + {level}"

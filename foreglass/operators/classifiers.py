@@ -193,6 +193,7 @@ def tree_nodes(classifier: Classifier, saved_at: str) -> DataFrame:
         .agg(F.sort_array(F.collect_list("category")).alias("categories"))
     )
     share_of_ones = "try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])"
+    leaf_value = share_of_ones if classifier.algorithm == "random_forest" else "prediction"
     return nodes.join(left_categories, ["treeID", "id"], "left").selectExpr(
         f"'{classifier.algorithm}' AS algorithm",
         "treeID + 1 AS tree_no",
@@ -208,7 +209,7 @@ def tree_nodes(classifier: Classifier, saved_at: str) -> DataFrame:
         f"{goes_left('unseen_code')} AS unseen_left",
         "nullif(leftChild, -1) AS left_child",
         "nullif(rightChild, -1) AS right_child",
-        f"if(leftChild < 0, {share_of_ones if classifier.algorithm == 'random_forest' else 'prediction'}, NULL) AS value",
+        f"if(leftChild < 0, {leaf_value}, NULL) AS value",
     )
 
 

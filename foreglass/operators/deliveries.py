@@ -58,22 +58,18 @@ def pair_sheets_by_position(files: DataFrame) -> DataFrame:
     """
     day = ["feed_id", "delivery_day"]
     sheets = files.where(is_paired_measure()).withColumn("delivery_day", F.to_date("delivered_at"))
+    shared_cities = """transform(array_intersect(temp_cities, hum_cities), name -> named_struct(
+        'city', name,
+        'temp_column', int(array_position(temp_cities, name)),
+        'hum_column', int(array_position(hum_cities, name))))"""
     paired = (
         split_files(spread(sheets, *day))
         .groupBy(*day)
         .agg(*latest_of_each_measure(F.struct("header", "records"), F.col("file_id")))
         .withColumns({f"{side}_cities": after_first(f"{side}.header") for side in PAIRED_MEASURES})
-        .selectExpr(
-            *day,
-            "array_size(temp.header) AS temp_width",
-            "array_size(hum.header) AS hum_width",
-            "temp.records AS temp_text",
-            "hum.records AS hum_text",
-            """transform(array_intersect(temp_cities, hum_cities), name -> named_struct(
-                 'city', name,
-                 'temp_column', int(array_position(temp_cities, name)),
-                 'hum_column', int(array_position(hum_cities, name)))) AS shared""",
-        )
+        .withColumns({f"{side}_width": F.array_size(f"{side}.header") for side in PAIRED_MEASURES})
+        .withColumns({f"{side}_text": F.col(f"{side}.records") for side in PAIRED_MEASURES})
+        .withColumn("shared", once(F.expr(shared_cities)))
     )
     records = paired.selectExpr(
         *day, "temp_width", "hum_width", "shared", "posexplode(arrays_zip(temp_text, hum_text)) AS (pos, pair)"

@@ -12,9 +12,9 @@ from foreglass.operators.series import MIN_TRAINING_VALUES, gather_histories
 def assess_models(models: DataFrame, series: DataFrame, trial: int, tolerance: float) -> DataFrame:
     """Assess each model that has at least ``trial`` values after its ``last_hour``; others give no row.
 
-    The model is judged by ``rmse``, its one-step error on the newest ``trial`` values. Above
+    The model is measured by ``rmse``, its one-step error on the newest ``trial`` values. Above
     ``tolerance`` times the error that it had in training, it has drifted. A challenger is then trained on
-    everything before those values and judged on them too, as ``challenger_rmse``. ``decision`` is:
+    everything before those values and measured on them too, as ``challenger_rmse``. ``decision`` is:
 
     * ``healthy``: no drift;
     * ``kept``: drift, but no challenger that does better;
@@ -32,7 +32,7 @@ def assess_models(models: DataFrame, series: DataFrame, trial: int, tolerance: f
         }
     )
     expected = "if(sigma2 >= 0 AND sigma2 < double('Infinity'), sqrt(sigma2), NULL)"
-    judged = feed_models(feed_models(due, "run_up"), "trial").selectExpr(
+    measured = feed_models(feed_models(due, "run_up"), "trial").selectExpr(
         *SERIES,
         "last_hour",
         "history",
@@ -45,7 +45,7 @@ def assess_models(models: DataFrame, series: DataFrame, trial: int, tolerance: f
 
     before_trial = f"slice(history, 1, size(history) - {trial})"
     challenged = f"drifted AND size(history) - {trial} >= {MIN_TRAINING_VALUES}"
-    training = judged.withColumn("history", F.expr(f"if({challenged}, {before_trial}, NULL)"))
+    training = measured.withColumn("history", F.expr(f"if({challenged}, {before_trial}, NULL)"))
     challengers = as_stored_models(feed_models(auto_arima(training), "trial"))
     decision = "CASE WHEN rmse < incumbent_rmse THEN 'replaced' WHEN drifted THEN 'kept' ELSE 'healthy' END"
     return (

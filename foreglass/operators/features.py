@@ -18,6 +18,7 @@ from foreglass.sources import filesystem
 
 _DICTIONARY_SCHEMA = "feature string, category string, code bigint"
 _LOCAL_DICTIONARY_LIMIT = 10_000
+_CATEGORIES_PER_FILE = 5_000_000
 # MLlib's trees can split a feature by category only if it has no more values than they have bins.
 _TREE_BINS = 32
 
@@ -110,7 +111,8 @@ class FeatureEncoder:
 
     def save(self, path: str) -> None:
         """Write the dictionary and settings to a new folder."""
-        self.dictionary.write.parquet(f"{path}/dictionary")
+        n_files = sum(self.sizes.values()) // _CATEGORIES_PER_FILE + 1
+        self.dictionary.coalesce(n_files).write.parquet(f"{path}/dictionary")
         settings = {"features": self.features, "sizes": self.sizes, "offsets": self.offsets}
         filesystem.write_text(self.dictionary.sparkSession, f"{path}/settings.json", json.dumps(settings))
 
@@ -152,5 +154,7 @@ def rank_features(encoded: DataFrame, features: Sequence[str], label: str) -> Da
     strengths = statistics.where("auc IS NOT NULL").selectExpr(
         "feature", "auc", "double(greatest(points, full_points - points)) / double(full_points) AS strength"
     )
-    # One row per feature is left, so this window needs no partitions.
-    return strengths.withColumn("place", F.row_number().over(Window.orderBy(F.desc("strength"), "feature")))
+    ranking = strengths.agg(F.expr("sort_array(collect_list(struct(-strength AS weakness, feature, auc))) AS ranking"))
+    return ranking.select(F.posexplode("ranking")).selectExpr(
+        "col.feature", "col.auc", "-col.weakness AS strength", "pos + 1 AS place"
+    )

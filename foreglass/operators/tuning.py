@@ -136,7 +136,7 @@ class Evaluation(NamedTuple):
 
 
 def evaluate(scored: DataFrame, n_rows: int) -> Evaluation:
-    """Judge one model by the ``label`` and ``score`` of its ``n_rows`` test rows."""
+    """Measure one model on the ``label`` and ``score`` of its ``n_rows`` test rows."""
     counts = confusion_counts(scored.withColumn("predicted", predicted_class()), by=[])
     (tp, fp, tn, fn), (auc,) = together(scored.sparkSession, counts.first, exact_auc(scored, [], n_rows).first)
     return Evaluation(tp, fp, tn, fn, (tp + tn) / n_rows if n_rows else None, auc)

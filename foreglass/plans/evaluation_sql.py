@@ -15,13 +15,13 @@ thresholds AS (
   FROM scored WINDOW run AS (PARTITION BY run_name), above AS (PARTITION BY run_name ORDER BY score DESC))"""
 
 CLASSIFICATION_METRICS = f"""WITH {PREDICTIONS}
-SELECT run_name, judged AS label, count(*) FILTER (actual = judged) AS n_actual,
-  count(*) FILTER (predicted = judged) AS n_predicted,
-  count(*) FILTER (actual = judged AND predicted = judged) AS n_correct,
+SELECT run_name, target AS label, count(*) FILTER (actual = target) AS n_actual,
+  count(*) FILTER (predicted = target) AS n_predicted,
+  count(*) FILTER (actual = target AND predicted = target) AS n_correct,
   n_correct / nullif(n_predicted, 0) AS precision, n_correct / nullif(n_actual, 0) AS recall,
   2 * n_correct / nullif(n_actual + n_predicted, 0) AS f1, avg((actual = predicted)::INT) AS accuracy
-FROM (SELECT run_name, label AS actual, predicted, unnest([0, 1]) AS judged FROM predictions)
-GROUP BY run_name, judged"""
+FROM (SELECT run_name, label AS actual, predicted, unnest([0, 1]) AS target FROM predictions)
+GROUP BY run_name, target"""
 
 ROC_AUC = f"""WITH {_SCORED},
 ranked AS (
@@ -43,9 +43,9 @@ FROM thresholds WHERE n_positive > 0
 QUALIFY row_number() OVER (PARTITION BY run_name ORDER BY f1 DESC, threshold DESC) = 1"""
 
 COMPARE_RUNS_PAIRWISE = f"""WITH {PREDICTIONS},
-judged AS (SELECT run_name, example_id, label = predicted AS hit FROM predictions)
+marked AS (SELECT run_name, example_id, label = predicted AS hit FROM predictions)
 SELECT a.run_name AS run_a, b.run_name AS run_b, count(*) FILTER (a.hit AND b.hit) AS both_right,
   count(*) FILTER (a.hit AND NOT b.hit) AS only_a, count(*) FILTER (b.hit AND NOT a.hit) AS only_b,
   count(*) FILTER (NOT a.hit AND NOT b.hit) AS both_wrong,
   pow(only_a - only_b, 2) / nullif(only_a + only_b, 0) AS mcnemar
-FROM judged a JOIN judged b USING (example_id) WHERE a.run_name < b.run_name GROUP BY run_a, run_b"""
+FROM marked a JOIN marked b USING (example_id) WHERE a.run_name < b.run_name GROUP BY run_a, run_b"""

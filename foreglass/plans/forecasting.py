@@ -5,9 +5,9 @@ the model cache among the input tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from foreglass.functions.clock import day_start, time_literal
+from foreglass.functions.evaluation import once
 from foreglass.operators import accuracy, autoregression, forecasts
 from foreglass.operators.arima import auto_arima
 from foreglass.operators.forecasts import HORIZONS, LONGEST_HORIZON
@@ -111,5 +111,5 @@ def stored_model_errors(spark: SparkSession, data_dir: str, model_store: str | N
 
 
 def _paired_steps(models: DataFrame, periods: int) -> DataFrame:
-    prediction = forecasts.prediction_list(F.col("first_hour")).alias("prediction")
+    prediction = once(forecasts.prediction_list("first_hour")).alias("prediction")
     return forecasts.document_steps(forecasts.pair_by_hour(models, periods).select("city", prediction))

@@ -7,7 +7,6 @@ from foreglass.functions.clock import hour_start, time_literal
 from foreglass.functions.numbers import is_finite
 from foreglass.operators import series
 from foreglass.operators.observations import SERIES, align_readings, hourly_values, summarise_days
-from foreglass.runtime import spread
 from foreglass.sources.tables import read_table
 
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -55,7 +54,7 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 24) -> DataFrame:
-    """Measure each series' autocorrelation, to judge ARIMA orders and the daily cycle that they leave out."""
+    """Measure each series' autocorrelation, which hints at ARIMA orders and shows the daily cycle they miss."""
     return series.autocorrelation(observed_series(spark, data_dir), max_lag)
 
 

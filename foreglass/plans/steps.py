@@ -44,7 +44,9 @@ def fixed_order_fits(spark: SparkSession, data_dir: str, p: int = 2, d: int = 1,
     return fits.select(*_FIT_COLUMNS, "aic", "converged")
 
 
-def automatic_models(spark: SparkSession, data_dir: str, max_p: int = arima.MAX_P, max_q: int = arima.MAX_Q) -> DataFrame:
+def automatic_models(
+    spark: SparkSession, data_dir: str, max_p: int = arima.MAX_P, max_q: int = arima.MAX_Q
+) -> DataFrame:
     """Show the model that automatic ARIMA chooses for every series of readings."""
     return arima.auto_arima(observed_histories(spark, data_dir), max_p, max_q).select(*_FIT_COLUMNS, "status")
 

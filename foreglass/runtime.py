@@ -68,7 +68,7 @@ def spread(rows: DataFrame, *keys: str | Column, size_of: DataFrame | None = Non
     """Share an input that is too small for one split per core among all cores.
 
     Larger inputs are returned as they are, so this never adds a shuffle at scale. ``size_of`` names
-    the scan to judge by, where ``rows`` has been derived from it.
+    the scan to measure, where ``rows`` has been derived from it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if _estimated_bytes(rows if size_of is None else size_of) < cores * _SMALLEST_SPLIT_BYTES // 2:

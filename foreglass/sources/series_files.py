@@ -26,8 +26,8 @@ def series_values(files: DataFrame) -> DataFrame:
 
 def series_histories(files: DataFrame) -> DataFrame:
     """One row per file that holds a number, with its numbers in order as ``history``."""
-    histories = _with_numbers(files).withColumn("history", F.array_compact("numbers")).drop("numbers")
-    return histories.where("size(history) > 0")
+    histories = _with_numbers(files).withColumn("history", once(F.array_compact("numbers")))
+    return histories.drop("numbers").where("size(history) > 0")
 
 
 def _with_numbers(files: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ BASELINES = KeyedTable(
     keys=SERIES,
     removed_if="n_values IS NULL",
 )
-_ASSESSMENT_SCHEMA = "assessed_model_id bigint, decision string, expected_rmse double, rmse double, challenger_rmse double"
+_ASSESSMENT_SCHEMA = """assessed_model_id bigint, decision string, expected_rmse double, rmse double,
+    challenger_rmse double"""
 
 
 def stream_ar_refit(

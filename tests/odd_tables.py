@@ -128,6 +128,7 @@ def add_odd_tables(inputs: Inputs) -> str:
 
     labels = [0.0, 1.0, 0.9999999, 0.5, -0.5, -0.4, 1.5, 2.0, NAN, None, 0.49999999999999994]
     scores = [0.0, -0.0, 0.5, 0.5, NAN, None, INF, 1e-300, -7.0]
-    log = [(i, run, labels[i % 11], labels[i * k % 7], scores[i * k % 9]) for k, run in enumerate("AaÄ", 1) for i in range(40)]
+    runs = enumerate("AaÄ", 1)
+    log = [(i, run, labels[i % 11], labels[i * k % 7], scores[i * k % 9]) for k, run in runs for i in range(40)]
     inputs.add("holdout_scores", [*log, *log[:9], (1, "one class", 0.0, 0.0, 0.3), (1, "unusable", 2.0, 0.0, 0.3)])
     return inputs.dir

@@ -91,7 +91,7 @@ def test_a_series_is_fitted_the_same_alone_and_among_others():
 
 def test_differencing_order_equals_plain_least_squares(spark, sample_dir, sample_series):
     expected = [
-        (*key, len(x), brute_force.dickey_fuller(x), brute_force.dickey_fuller(np.diff(x)), brute_force.differences_needed(x))
+        (*key, len(x), *(brute_force.dickey_fuller(np.diff(x, d)) for d in (0, 1)), brute_force.differences_needed(x))
         for key, x in sample_series.items()
         if len(x) >= 30
     ]
@@ -127,7 +127,8 @@ def test_a_fixed_order_fit_is_a_minimum_within_its_bounds(spark, inputs, sample_
         values, point = series[key], [fit["intercept"], fit["ar_1"], fit["ma_1"]]
         noise = 1e-24 * np.abs(values).max() ** 2
         assert max(map(abs, point[1:])) <= 0.999
-        assert fit["css"] == pytest.approx(squared_error(values, 1, point[0], point[1:2], point[2:], 1), abs=noise, rel=1e-8)
+        recomputed = squared_error(values, 1, point[0], point[1:2], point[2:], 1)
+        assert fit["css"] == pytest.approx(recomputed, abs=noise, rel=1e-8)
         assert fit["css"] <= 1.0001 * brute_force.best_first_order_sse(values, 1, 0.999, 1) + noise
         for intercept, ar, ma in nudged(point, 0.001):
             if max(abs(ar), abs(ma)) <= 0.999:
@@ -196,7 +197,7 @@ def test_training_stores_models_that_forecast_their_series(spark, sample_dir, ou
 
 def test_awkward_series_get_sound_models_and_finite_forecasts(spark, inputs):
     series = {(name, "m"): values for name, values in AWKWARD_SERIES.items()}
-    hopeless = {("constant", "m"): [2.5] * 50, ("short", "m"): [1.0, 2.0], ("overflowing", "m"): [1e308, 0, -1e308] * 20}
+    hopeless = {("constant", "m"): [2.5] * 50, ("short", "m"): [1.0, 2.0], ("overflow", "m"): [1e308, 0, -1e308] * 20}
     inputs.add("readings", readings_of({key: list(values) for key, values in (series | hopeless).items()}))
     forecasts = by_series(forecasting.auto_arima_forecast(spark, inputs.dir).orderBy("step"))
     assert forecasts.keys() == (series | hopeless).keys()

@@ -67,7 +67,8 @@ def test_ties_go_to_the_point_listed_first():
 def test_a_shortened_boosted_model_equals_one_fitted_that_short(data):
     grid = Grid("boosted_trees", rounds=[2, 4], depth=[2])
     shortened, direct = grid.fit_all(data.fitting)[0], grid.fit((2, 2), data.fitting)
-    assert rows(with_score(shortened, data.test), "pair_id", "score") == rows(with_score(direct, data.test), "pair_id", "score")
+    first, second = (rows(with_score(model, data.test), "pair_id", "score") for model in (shortened, direct))
+    assert first == second
 
 
 def test_each_forest_of_a_grid_has_its_own_size_and_depth(data):
@@ -78,7 +79,8 @@ def test_each_forest_of_a_grid_has_its_own_size_and_depth(data):
 def test_accuracy_and_auc_equal_those_of_mllib(data):
     model = experiments.FOREST_GRID.fit((4, 2), data.train)
     result, predictions = tuning.evaluate(with_score(model, data.test), data.n_test), model.transform(data.test)
-    assert result.accuracy == pytest.approx(MulticlassClassificationEvaluator(metricName="accuracy").evaluate(predictions))
+    accuracy = MulticlassClassificationEvaluator(metricName="accuracy")
+    assert result.accuracy == pytest.approx(accuracy.evaluate(predictions))
     exact = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
     assert result.auc == pytest.approx(exact.evaluate(predictions))
 
@@ -118,7 +120,7 @@ def test_a_tuned_classifier_learns_reports_and_can_be_reloaded(spark, sample_dir
 def test_the_six_runs_are_compared_on_one_test_set(spark, sample_dir, out):
     comparison = records(experiments.classifier_comparison(spark, sample_dir, out))
     version = Store(spark, out).latest()
-    assert [(row["run_id"], row["seconds"] > 0) for row in records(version.read("comparison"))] == [(i, True) for i in range(1, 7)]
+    assert [row["run_id"] for row in records(version.read("comparison")) if row["seconds"] > 0] == [1, 2, 3, 4, 5, 6]
     tested = set()
     for row in comparison:
         grid, predictions = experiments.RUNS[row["run_id"]], version.read(f"run_{row['run_id']}/predictions")

@@ -109,7 +109,8 @@ def test_provider_documents_echo_periods_keep_nulls_and_quarantine_the_rest(spar
     inputs.add("provider_responses", [(1, "A", hour(0), 72, repeated_key), (2, "A", hour(0), 24, '{"error": 1}')])
     provider.provider_forecast_documents(spark, inputs.dir, out)
     prediction = [{"hour": "2024-03-10 00:00", "temp": None, "hum": 50.0}]
-    assert written_documents(Store(spark, out)) == [{"response_id": 1, "city": "A", "periods": 72, "prediction": prediction}]
+    expected = {"response_id": 1, "city": "A", "periods": 72, "prediction": prediction}
+    assert written_documents(Store(spark, out)) == [expected]
     assert rows(Store(spark, out).read("quarantine"), "body", "problem") == [('{"error": 1}', "provider_error")]
 
 

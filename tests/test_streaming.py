@@ -102,8 +102,8 @@ def test_each_record_is_scored_once_by_the_model_of_the_first_run(spark, sample_
     scanned = sorted(zip(*query_sql(SCAN_LABELLED_CSV, sample_dir).to_pydict().values()), key=lambda row: row[:2])
     assert [row[:3] for row in scores] == [(*r[:2], "rejected" if None in r[3:9] else "scored") for r in scanned]
     assert all((row[2] == "rejected") == (row[3] is None) == (row[4] is None) for row in scores)
-    judged = [(record[9], row[3]) for record, row in zip(scanned, scores) if row[3] is not None and record[9] in (0, 1)]
-    assert brute_force.auc(*zip(*judged)) >= 0.82
+    known = [(record[9], row[3]) for record, row in zip(scanned, scores) if row[3] is not None and record[9] in (0, 1)]
+    assert brute_force.auc(*zip(*known)) >= 0.82
 
 
 def test_only_a_drifting_model_is_replaced_and_the_new_one_is_served(spark, inputs, out):
