@@ -33,7 +33,7 @@ def search_orders(series: Sequence[np.ndarray], max_p: int, max_q: int) -> list[
     for group in _groups_of_like_length(series):
         searching = {i: _Differenced(series[i], None, max_p) for i in group}
         while steps := {i: step for i in searching if (step := _next_step(traces[i], max_p, max_q))}:
-            fits = _fit([searching[i] for i in steps], list(steps.values()), _SEARCH_ROOT_BOUND)
+            fits = _fit([searching[i] for i in steps], list(steps.values()), max_q, _SEARCH_ROOT_BOUND)
             for i, candidate in zip(steps, fits):
                 traces[i].append(candidate)
             searching = {i: searching[i] for i in steps}
@@ -45,7 +45,7 @@ def fit_order(series: Sequence[np.ndarray], p: int, d: int, q: int) -> list[dict
     fits = {}
     for group in _groups_of_like_length(series):
         prepared = [_Differenced(series[i], d, p) for i in group]
-        fits.update(zip(group, _fit(prepared, [(p, q, [])] * len(group), _FIXED_ORDER_ROOT_BOUND)))
+        fits.update(zip(group, _fit(prepared, [(p, q, [])] * len(group), q, _FIXED_ORDER_ROOT_BOUND)))
     return [fits[i] for i in range(len(series))]
 
 
@@ -97,11 +97,14 @@ def _next_step(trace: list[dict], max_p: int, max_q: int) -> tuple[int, int, lis
     return None
 
 
-def _fit(series: list[_Differenced], steps: list[tuple], bound: float) -> list[dict]:
+def _fit(series: list[_Differenced], steps: list[tuple], max_q: int, bound: float) -> list[dict]:
     """Fit one order per series and report the result on the series' own scale."""
     ps, qs, _ = zip(*steps)
-    design = np.stack([one.design[[*range(max(ps) + 1), -1]] for one in series])
-    start = np.zeros((len(series), max(*qs, 1)))
+    # All series try the first orders together, so those need no room for higher ones. Later the shapes
+    # are fixed, as shapes that followed a series' neighbours would change its last digits.
+    columns, width = ([*range(ps[0] + 1), -1], 1) if max(ps + qs) <= 1 else (slice(None), max(max_q, 1))
+    design = np.stack([one.design[columns] for one in series])
+    start = np.zeros((len(series), width))
     for i, (p, _, ma) in enumerate(steps):
         design[i, 1 + p : -1] = 0
         start[i, : len(ma)] = ma

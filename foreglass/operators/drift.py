@@ -4,60 +4,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreglass.operators.arima import auto_arima
-from foreglass.operators.models import MODEL_COLUMNS, as_stored_models, feed_models
+from foreglass.operators.models import MODEL_COLUMNS, as_stored_models, feed_models, unseen_histories
 from foreglass.operators.observations import SERIES
-from foreglass.operators.series import MIN_TRAINING_VALUES, gather_histories
+from foreglass.operators.series import gather_histories
 
+ASSESSMENT_SCHEMA = """assessed_model_id bigint, decision string, expected_rmse double, rmse double,
+    challenger_rmse double"""
 
-def assess_models(models: DataFrame, series: DataFrame, trial: int, tolerance: float) -> DataFrame:
-    """Assess each model that has at least ``trial`` values after its ``last_hour``; others give no row.
 
-    The model is measured by ``rmse``, its one-step error on the newest ``trial`` values. Above
-    ``tolerance`` times the error that it had in training, it has drifted. A challenger is then trained on
-    everything before those values and measured on them too, as ``challenger_rmse``. ``decision`` is:
+def measure_drift(models: DataFrame, series: DataFrame, trial: int, tolerance: float) -> DataFrame:
+    """Advance each model that has at least ``trial`` values after its ``last_hour``; others give no row.
 
-    * ``healthy``: no drift;
-    * ``kept``: drift, but no challenger that does better;
-    * ``replaced``: the challenger takes over.
-
-    The model columns of the result are the winner's, advanced to the end of the series.
+    ``rmse`` is its one-step error on the newest ``trial`` values. It has ``drifted`` unless that is
+    within ``tolerance`` times ``expected_rmse``, the error that it had in training.
     """
-    marked = series.join(models.selectExpr(*SERIES, "last_hour AS seen_until"), SERIES)
-    histories = gather_histories(marked, F.expr("int(count_if(hour_start > seen_until)) AS n_unseen"))
-    due = models.drop("last_hour").join(histories.where(f"n_unseen >= {trial}"), SERIES)
-    due = due.withColumns(
-        {
-            "run_up": F.expr(f"slice(history, -n_unseen, n_unseen - {trial})"),
-            "trial": F.slice("history", -trial, trial),
-        }
-    )
-    expected = "if(sigma2 >= 0 AND sigma2 < double('Infinity'), sqrt(sigma2), NULL)"
-    measured = feed_models(feed_models(due, "run_up"), "trial").selectExpr(
-        *SERIES,
-        "last_hour",
-        "history",
-        "trial",
-        f"struct({', '.join(MODEL_COLUMNS)}) AS incumbent",
-        f"{expected} AS expected_rmse",
-        "rmse AS incumbent_rmse",
-        f"NOT coalesce(rmse <= {tolerance} * {expected}, false) AS drifted",
+    unseen = unseen_histories(models, series).where(f"size(history) >= {trial}")
+    due = models.drop("last_hour").join(_split_off_trial(unseen, trial), SERIES)
+    return feed_models(feed_models(due, "history"), "trial").selectExpr(
+        *MODEL_COLUMNS,
+        "if(sigma2 >= 0 AND sigma2 < double('Infinity'), sqrt(sigma2), NULL) AS expected_rmse",
+        "rmse",
+        f"(rmse <= {tolerance} * expected_rmse) IS NOT TRUE AS drifted",
     )
 
-    before_trial = f"slice(history, 1, size(history) - {trial})"
-    challenged = f"drifted AND size(history) - {trial} >= {MIN_TRAINING_VALUES}"
-    training = measured.withColumn("history", F.expr(f"if({challenged}, {before_trial}, NULL)"))
-    challengers = as_stored_models(feed_models(auto_arima(training), "trial"))
-    decision = "CASE WHEN rmse < incumbent_rmse THEN 'replaced' WHEN drifted THEN 'kept' ELSE 'healthy' END"
+
+def challenge_drifted(measured: DataFrame, series: DataFrame, trial: int) -> DataFrame:
+    """Let a new model compete with each drifted one, and return the winners with their assessment.
+
+    The challenger is trained on everything before the newest ``trial`` values and measured on those,
+    as ``challenger_rmse``. ``decision`` is ``healthy`` without drift, ``replaced`` if the challenger
+    does better, and otherwise ``kept``.
+    """
+    drifted = series.join(measured.where("drifted"), SERIES, "left_semi")
+    fitted = auto_arima(_split_off_trial(gather_histories(drifted), trial)).where("status = 'fitted'")
+    model = f"struct({', '.join(MODEL_COLUMNS)})"
+    challengers = as_stored_models(feed_models(fitted, "trial")).selectExpr(
+        *SERIES, f"{model} AS challenger", "rmse AS challenger_rmse"
+    )
     return (
-        challengers.withColumn("rmse", F.expr("if(status = 'fitted', rmse, NULL)"))
-        .withColumn("decision", F.expr(decision))
-        .selectExpr("*", f"if(decision = 'replaced', struct({', '.join(MODEL_COLUMNS)}), incumbent) AS winner")
+        measured.join(challengers, SERIES, "left")
+        .selectExpr("*", f"if(challenger_rmse < rmse, challenger, {model}) AS winner")
         .selectExpr(
             "winner.*",
-            "incumbent.model_id AS assessed_model_id",
-            "decision",
+            "model_id AS assessed_model_id",
+            "CASE WHEN challenger_rmse < rmse THEN 'replaced' WHEN drifted THEN 'kept' ELSE 'healthy' END AS decision",
             "expected_rmse",
-            "incumbent_rmse AS rmse",
-            "rmse AS challenger_rmse",
+            "rmse",
+            "challenger_rmse",
         )
     )
+
+
+def _split_off_trial(histories: DataFrame, trial: int) -> DataFrame:
+    before = F.expr(f"slice(history, 1, greatest(size(history) - {trial}, 0))")
+    return histories.withColumns({"trial": F.slice("history", -trial, trial), "history": before})

@@ -4,11 +4,12 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreglass.operators.features import FeatureEncoder
-from foreglass.runtime import cached, in_parallel
+from foreglass.runtime import in_parallel, materialize
 
 _TOLERANCE = 1e-12
 _MAX_ITERATIONS = 500
@@ -26,27 +27,28 @@ def fit_elastic_nets(
     Equal rows are first merged into one weighted row. The features take few values, so the many
     passes of the optimiser run over a table that stops growing with the input.
     """
-    distinct = rows.groupBy(*encoder.features, label).agg(F.expr("double(count(*)) AS weight"))
-    vectors = encoder.assemble(distinct).select("features", F.col(label).alias("label"), "weight")
-    with cached(vectors):
-        both_classes, total, squares = vectors.selectExpr(
-            "min(label) < max(label)", "sum(weight)", "sum(weight * weight)"
-        ).first()
-        if not both_classes:
-            return []
-        # MLlib takes weights for reliabilities and not for counts, which widens its deviations by this factor.
-        widening = math.sqrt((total - 1) / (total - squares / total))
-
-        def fit(point: tuple[float, float]) -> LogisticRegressionModel:
-            penalty, mix = point
-            lasso, ridge = penalty * mix / widening, penalty * (1 - mix) / 2 / widening**2
-            return LogisticRegression(
-                family="binomial",
-                weightCol="weight",
-                regParam=lasso + ridge,
-                elasticNetParam=lasso / (lasso + ridge) if penalty else 0.0,
-                tol=_TOLERANCE,
-                maxIter=_MAX_ITERATIONS,
-            ).fit(vectors)
-
-        return in_parallel(rows.sparkSession, fit, points)
+    merged = rows.groupBy(*encoder.features, label).agg(F.expr("double(count(*)) AS weight"))
+    distinct = materialize(encoder.encode(merged), "weighted-examples")
+    both_classes, total, squares = distinct.selectExpr(
+        f"min({label}) < max({label})", "sum(weight)", "sum(weight * weight)"
+    ).first()
+    if not both_classes:
+        return []
+    # MLlib takes weights for reliabilities and not for counts, which widens its deviations by this factor.
+    widening = math.sqrt((total - 1) / (total - squares / total))
+    vectors = distinct.select(array_to_vector(F.array(*encoder.features)).alias("features"), label, "weight")
+
+    def fit(point: tuple[float, float]) -> LogisticRegressionModel:
+        penalty, mix = point
+        lasso, ridge = penalty * mix / widening, penalty * (1 - mix) / 2 / widening**2
+        return LogisticRegression(
+            family="binomial",
+            labelCol=label,
+            weightCol="weight",
+            regParam=lasso + ridge,
+            elasticNetParam=lasso / (lasso + ridge) if penalty else 0.0,
+            tol=_TOLERANCE,
+            maxIter=_MAX_ITERATIONS,
+        ).fit(vectors)
+
+    return in_parallel(rows.sparkSession, fit, points)

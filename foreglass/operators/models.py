@@ -73,14 +73,19 @@ def add_trained(stored: DataFrame, fitted: DataFrame) -> DataFrame:
     return stored.selectExpr(*MODEL_COLUMNS, "'stored' AS origin").unionByName(new)
 
 
+def unseen_histories(models: DataFrame, series: DataFrame) -> DataFrame:
+    """The ``history`` of each series after its model's last hour, where there is any."""
+    unseen = series.join(models.select(*SERIES, "last_hour"), SERIES).where("hour_start > last_hour")
+    return gather_histories(unseen.drop("last_hour"))
+
+
 def advance_models(models: DataFrame, series: DataFrame) -> DataFrame:
     """Feed each series' model the values after its ``last_hour``; the coefficients stay.
 
     The tails and ``last_hour`` move on. ``n_new`` counts the values fed, and ``rmse`` is the root of
     their mean squared one-step error.
     """
-    unseen = series.join(models.select(*SERIES, "last_hour"), SERIES).where("hour_start > last_hour")
-    feeds = gather_histories(unseen.drop("last_hour")).withColumnRenamed("last_hour", "fed_until")
+    feeds = unseen_histories(models, series).withColumnRenamed("last_hour", "fed_until")
     paired = models.join(feeds, SERIES, "left").withColumns(
         {"last_hour": F.coalesce("fed_until", "last_hour"), "history": F.expr("coalesce(history, array())")}
     )

@@ -37,7 +37,8 @@ def slice_by_quantile(rows: DataFrame, column: str, like: DataFrame) -> DataFram
     n_slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     borders = like.approxQuantile(column, [i / n_slices for i in range(1, n_slices)], 0.25 / n_slices)
     splits = sorted({float("-inf"), 0.0, *borders, float("inf")})
-    return Bucketizer(splits=splits, inputCol=column, outputCol="slice").transform(rows)
+    sliced = Bucketizer(splits=splits, inputCol=column, outputCol="slice").transform(rows)
+    return sliced.withColumn("slice", F.expr("zeroifnull(int(slice))"))
 
 
 def slice_by_range(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
@@ -106,7 +107,8 @@ def _within_slice(group: Sequence[str], order: Sequence[str | Column]):
 def _carried(rows: DataFrame, group: Sequence[str], columns: dict[str, str], combine) -> DataFrame:
     earlier = Window.partitionBy(*group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     per_slice = [combine(column).alias(name) for name, column in columns.items()]
-    summaries = rows.groupBy(*group, "slice").agg(*per_slice)
+    # The join puts this filter on its other side. With it on both, the shuffles below them are shared.
+    summaries = rows.where("slice IS NOT NULL").groupBy(*group, "slice").agg(*per_slice)
     carried = {name: combine(name).over(earlier) for name in columns}
     overall = {f"all_{name}": combine(name).over(Window.partitionBy(*group)) for name in columns}
     return summaries.withColumns(carried | overall)

@@ -14,7 +14,7 @@ from foreglass.sources.provider import served_entries
 
 
 def answer_from_responses(requests: DataFrame, readable: DataFrame) -> DataFrame:
-    """Answer distinct requests from their city's newest response of that day that is long enough.
+    """Answer each request once, from its city's newest response of that day that is long enough.
 
     ``readable`` is read twice, once for its keys and once for its entries, so it should be a stored
     table and not a fresh parse.
@@ -35,7 +35,7 @@ def answer_from_responses(requests: DataFrame, readable: DataFrame) -> DataFrame
         .when(F.col("periods").isin(*HORIZONS), "no_response")
         .otherwise("bad_periods")
     )
-    answers = matched.select("request_id", "periods", status.alias("status"), "newest.response_id")
+    answers = matched.select("request_id", "periods", status.alias("status"), "newest.response_id").distinct()
     return lookup_join(answers, readable.select("response_id", "days"), ["response_id"], "left").select(
         *answers.columns, served_entries().alias("prediction")
     )

@@ -46,15 +46,15 @@ def with_differences(series: DataFrame) -> DataFrame:
     )
 
 
-def gather_histories(series: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per series, with its ``last_hour``, its values in order as ``history``, and any aggregates.
+def gather_histories(series: DataFrame) -> DataFrame:
+    """One row per series, with its ``last_hour`` and its values in order as ``history``.
 
     A series has at most one value per hour, so a century of history is a 7 MB list, whatever share
     of the raw readings its city holds.
     """
     history = F.sort_array(F.collect_list(F.struct("hour_start", "val"))).val
     by_series = balance_work(series, *SERIES).groupBy(*SERIES)
-    return by_series.agg(F.max("hour_start").alias("last_hour"), history.alias("history"), *aggregates)
+    return by_series.agg(F.max("hour_start").alias("last_hour"), history.alias("history"))
 
 
 def profile_series(readings: DataFrame) -> DataFrame:

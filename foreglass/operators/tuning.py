@@ -31,6 +31,11 @@ def balanced_subset(
     return F.when(kept, train_or_test(keys, seed=seed)).otherwise("spare"), 2 * min(sizes)
 
 
+def training_partitions(n_rows: int) -> int:
+    """How many tasks each pass of an iterative fit gets: few for few rows, as every task has a fixed cost."""
+    return max(1, math.ceil(math.sqrt(n_rows) / 50), math.ceil(n_rows / _ROWS_PER_TASK))
+
+
 def training_vectors(
     rows: DataFrame, encoder: FeatureEncoder, label: str, keys: Sequence[str], n_rows: int
 ) -> DataFrame:
@@ -39,13 +44,12 @@ def training_vectors(
     MLlib's trees draw their samples per partition, so a seed only repeats a model if the layout
     repeats too. ``n_rows``, exact or not, sizes the partitions.
     """
-    n_partitions = max(1, math.ceil(math.sqrt(n_rows) / 50), math.ceil(n_rows / _ROWS_PER_TASK))
     return (
         encoder.assemble(rows, max_categories=n_rows // 8)
         .withColumnRenamed(label, "label")
         .withMetadata("label", _BINARY_LABEL)
         .drop(*encoder.features)
-        .repartition(n_partitions, *keys)
+        .repartition(training_partitions(n_rows), *keys)
         .sortWithinPartitions(*keys)
     )
 
@@ -118,10 +122,12 @@ def training_data(
 
 def exact_auc(scored: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame:
     """The AUC of each run of at most ``n_rows`` rows; runs too large for a task are sliced."""
-    counts = count_by_score(scored, by)
     if n_rows <= _ROWS_PER_TASK:
-        return rank_statistics(counts.withColumn("slice", F.lit(0)), by).select(*by, "auc")
-    return rank_statistics(slice_by_range(counts, [*by, "score"]), by).select(*by, "auc")
+        by_run = scored.repartition(*by) if by else scored.repartition(1)
+        sliced = count_by_score(by_run, by).withColumn("slice", F.lit(0))
+    else:
+        sliced = slice_by_range(count_by_score(scored, by), [*by, "score"])
+    return rank_statistics(sliced, by).select(*by, "auc")
 
 
 class Evaluation(NamedTuple):

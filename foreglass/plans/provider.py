@@ -88,7 +88,7 @@ def validate_provider_responses(spark: SparkSession, data_dir: str) -> DataFrame
 
 def answer_provider_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged call to the provider service from the newest response it could have used."""
-    calls = read_table(spark, data_dir, "forecast_requests").where("service = 'provider'").distinct()
+    calls = read_table(spark, data_dir, "forecast_requests").where("service = 'provider'")
     readable = materialize(readable_responses(parsed_responses(spark, data_dir)), "responses")
     return answer_from_responses(calls, readable)
 

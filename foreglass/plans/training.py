@@ -19,7 +19,7 @@ from foreglass.operators.series import gather_histories, hourly_series
 from foreglass.plans.history import observed_series, series_since
 from foreglass.runtime import balance_work, cached, spread
 from foreglass.sources.model_store import load_models, read_models
-from foreglass.sources.series_files import series_histories, series_values
+from foreglass.sources.series_files import series_lists, series_values
 from foreglass.sources.store import Store
 from foreglass.sources.tables import read_table
 
@@ -45,7 +45,7 @@ def train_forecast_models(
 def file_histories(files: DataFrame) -> DataFrame:
     """The ``history`` in each series' newest training file, spread out for fitting."""
     newest = latest_per_key(files, SERIES, ["file_id"])
-    return series_histories(balance_work(newest, "file_id")).drop("file_id")
+    return series_lists(balance_work(newest, "file_id"), "history").drop("file_id")
 
 
 def observed_histories(spark: SparkSession, data_dir: str) -> DataFrame:

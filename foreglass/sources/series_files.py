@@ -9,8 +9,8 @@ from foreglass.functions.numbers import parse_number
 from foreglass.sources.csv_records import split_files
 
 
-def series_values(files: DataFrame) -> DataFrame:
-    """One row per record that is a single number, whatever the header says.
+def series_values(files: DataFrame, name: str = "val") -> DataFrame:
+    """One row per record that is a single number, in the column ``name`` whatever the header says.
 
     ``record_no`` counts all records of the file and ``seq`` only these, so gaps close. Both come
     from positions in the file's own list, which needs no shuffle.
@@ -20,14 +20,14 @@ def series_values(files: DataFrame) -> DataFrame:
     return (
         _with_numbers(files)
         .selectExpr(*kept, f"posexplode(filter({numbered}, item -> item.val IS NOT NULL))")
-        .selectExpr(*kept, "pos + 1L AS seq", "col.record_no", "col.val")
+        .selectExpr(*kept, "pos + 1L AS seq", "col.record_no", f"col.val AS `{name}`")
     )
 
 
-def series_histories(files: DataFrame) -> DataFrame:
-    """One row per file that holds a number, with its numbers in order as ``history``."""
-    histories = _with_numbers(files).withColumn("history", once(F.array_compact("numbers")))
-    return histories.drop("numbers").where("size(history) > 0")
+def series_lists(files: DataFrame, name: str) -> DataFrame:
+    """One row per file that holds a number, with its numbers in order as the list ``name``."""
+    histories = _with_numbers(files).withColumn(name, once(F.array_compact("numbers")))
+    return histories.drop("numbers").where(F.size(name) > 0)
 
 
 def _with_numbers(files: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Keeping forecast models current as readings arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foreglass.operators import autoregression
-from foreglass.operators.drift import assess_models
+from foreglass.operators.drift import ASSESSMENT_SCHEMA, challenge_drifted, measure_drift
 from foreglass.operators.models import MODEL_COLUMNS, current_models, without_model
 from foreglass.operators.observations import HOURLY_KEY, SERIES, dated_readings
 from foreglass.operators.ordering import latest_per_key
@@ -28,8 +29,6 @@ BASELINES = KeyedTable(
     keys=SERIES,
     removed_if="n_values IS NULL",
 )
-_ASSESSMENT_SCHEMA = """assessed_model_id bigint, decision string, expected_rmse double, rmse double,
-    challenger_rmse double"""
 
 
 def stream_ar_refit(
@@ -67,14 +66,15 @@ def stream_model_retraining(
 ) -> DataFrame:
     """Watch the models' errors as readings arrive, retrain those that drift, and swap in the better ones.
 
-    A model is assessed whenever ``trial`` values have arrived that it has not seen; see
-    ``assess_models``. The output is itself a model store that the forecast jobs can read. Returns
-    each series' model now in use and its last assessment, or ``waiting`` before the first.
+    A model is assessed whenever ``trial`` values have arrived that it has not seen, and has drifted if its
+    error on them exceeds ``tolerance`` times its training error. Only then is its whole history needed.
+    The output is itself a model store that the forecast jobs can read. Returns each series' model now
+    in use and its last assessment, or ``waiting`` before the first.
     """
     store = Store(spark, output_dir)
 
     def in_use() -> DataFrame:
-        stored = load_models(store, _ASSESSMENT_SCHEMA)
+        stored = load_models(store, ASSESSMENT_SCHEMA)
         new = without_model(current_models(read_models(spark, data_dir, model_store)), stored)
         return stored.unionByName(new.selectExpr("*", "'waiting' AS decision"), allowMissingColumns=True)
 
@@ -82,9 +82,11 @@ def stream_model_retraining(
         touched = _upsert_hours(readings, store, version).select(*SERIES).distinct()
         series = HOURS.read_touched(store, version, touched).where("val IS NOT NULL")
         models = in_use()
-        version.write(assessments=assess_models(models.select(*MODEL_COLUMNS), series, trial, tolerance))
-        assessed = version.read("assessments")
-        version.write(models=without_model(models, assessed).unionByName(assessed))
+        watched = models.select(*MODEL_COLUMNS).join(touched, SERIES, "left_semi")
+        (first_day,) = watched.selectExpr("min(to_date(last_hour))").first()
+        version.write(measured=measure_drift(watched, series.where(F.col("day") >= first_day), trial, tolerance))
+        measured = version.read("measured")
+        version.write(models=without_model(models, measured).unionByName(challenge_drifted(measured, series, trial)))
 
     drain(stream_table(spark, data_dir, "readings", files_per_batch).drop("delivered_at"), store, retrain)
     return in_use().selectExpr(
