@@ -10,19 +10,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foreglass.functions.numbers import binary_class, is_finite
-from foreglass.operators.ordering import latest_per_key, running_sums, slice_by_quantile
+from foreglass.operators.ordering import latest_per_key, running_sums
 
 
 def logged_predictions(log: DataFrame) -> DataFrame:
-    """The distinct rows of a test log whose class and prediction both round to 0 or 1."""
+    """The rows of a test log whose class and prediction both round to 0 or 1, repeats included."""
     classes = {"label": binary_class(F.col("class_label")), "predicted": binary_class(F.col("prediction"))}
-    return log.withColumns(classes).select("run_name", "example_id", *classes).dropna().distinct()
+    return log.withColumns(classes).select("run_name", "example_id", *classes).dropna()
 
 
 def logged_scores(log: DataFrame) -> DataFrame:
-    """The distinct rows of a test log with a finite score and a class that rounds to 0 or 1."""
+    """The rows of a test log with a finite score and a class that rounds to 0 or 1, repeats included."""
     rows = log.where(is_finite("score")).withColumn("label", binary_class(F.col("class_label")))
-    return rows.select("run_name", "example_id", "label", "score").dropna().distinct()
+    return rows.select("run_name", "example_id", "label", "score").dropna()
 
 
 def confusion_counts(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -67,11 +67,6 @@ def count_by_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def sliced_score_counts(scored: DataFrame, by: Sequence[str], like: DataFrame) -> DataFrame:
-    """``count_by_score``, cut into slices at the quantiles of the scores in ``like``."""
-    return slice_by_quantile(count_by_score(scored, by), "score", like)
-
-
 def rank_statistics(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
     """The exact ``auc`` and class sizes of each run, from sliced score counts.
 
@@ -151,7 +146,7 @@ def best_cutoffs(thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def paired_outcomes(predictions: DataFrame, run: str, example: str) -> DataFrame:
-    """McNemar's test for every two runs, over the examples that they share.
+    """McNemar's test for every two runs, over the examples that they share. Repeated rows count once.
 
     An example is first reduced to its pattern: the runs that saw it, and which were right. Equal
     patterns are counted, and only those counts are spread over pairs of runs; examples never are.
@@ -159,7 +154,7 @@ def paired_outcomes(predictions: DataFrame, run: str, example: str) -> DataFrame
     outcome = F.struct(F.col(run).alias("run"), F.expr("label = predicted AS correct"))
     patterns = (
         predictions.groupBy(example)
-        .agg(F.sort_array(F.collect_list(outcome)).alias("pattern"))
+        .agg(F.sort_array(F.collect_set(outcome)).alias("pattern"))
         .groupBy("pattern")
         .agg(F.count("*").alias("n"))
     )

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from foreglass.operators import metrics
+from foreglass.operators.ordering import slice_by_quantile
+from foreglass.runtime import spread
 from foreglass.sources.tables import read_table
 
 RUN = ["run_name"]
@@ -10,7 +12,7 @@ RUN = ["run_name"]
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute accuracy, and each class's precision, recall and F-measure, for every run."""
-    predictions = metrics.logged_predictions(read_table(spark, data_dir, "holdout_scores"))
+    predictions = metrics.logged_predictions(_log(spark, data_dir)).distinct()
     return metrics.class_metrics(metrics.confusion_counts(predictions, RUN), RUN)
 
 
@@ -22,7 +24,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_binned(spark: SparkSession, data_dir: str, bins: int = 1000) -> DataFrame:
     """Estimate every run's AUC from about ``bins`` score ranges, without sorting the scores."""
-    return metrics.binned_auc(metrics.logged_scores(read_table(spark, data_dir, "holdout_scores")), RUN, bins)
+    return metrics.binned_auc(metrics.logged_scores(_log(spark, data_dir)).distinct(), RUN, bins)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +39,13 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_runs_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every two runs on the examples they share, to tell a real difference from chance."""
-    predictions = metrics.logged_predictions(read_table(spark, data_dir, "holdout_scores"))
-    return metrics.paired_outcomes(predictions, "run_name", "example_id")
+    return metrics.paired_outcomes(metrics.logged_predictions(_log(spark, data_dir)), "run_name", "example_id")
+
+
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "holdout_scores"), "example_id")
 
 
 def _score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = read_table(spark, data_dir, "holdout_scores")
-    return metrics.sliced_score_counts(metrics.logged_scores(log), RUN, like=log)
+    counts = metrics.count_by_score(metrics.logged_scores(_log(spark, data_dir)).distinct(), RUN)
+    return slice_by_quantile(counts, "score", like=read_table(spark, data_dir, "holdout_scores"))

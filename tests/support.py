@@ -125,8 +125,11 @@ def query_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+    assert_same_table(frame.toArrow(), query_sql(sql, data_dir))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names, order and types, and the same rows."""
-    actual, expected = frame.toArrow(), query_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     assert [_type_name(t) for t in actual.schema.types] == [_type_name(t) for t in expected.schema.types]
     assert_same_rows(zip(*actual.to_pydict().values()), zip(*expected.to_pydict().values()))

@@ -59,6 +59,16 @@ def test_a_damaged_archive_is_quarantined_and_the_one_before_it_is_loaded(spark,
     assert set(csv_lines(version.path("csv"))) == {"city,DATE,TEMP,HUM", f"A,{hour(1)},1.0,", f"A,{hour(2)},,"}
 
 
+def test_no_damage_to_an_archive_fails_the_manifest(spark, inputs):
+    # Made-up damage: each byte in turn is overwritten, under every compression method.
+    methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    intact = [zipped({"é.csv": sheet("time,A", (1, 1))}, method) for method in methods]
+    damaged = [z[:i] + byte + z[i + 1 :] for z in intact for i in range(len(z)) for byte in (b"\x00", b"\xff")]
+    inputs.add("weather_archives", [(i, 1, "humidity", hour(0), data) for i, data in enumerate(damaged)])
+    statuses = rows(weather.archive_manifest(spark, inputs.dir), "archive_id", "status")
+    assert [status == "unreadable" for _, status in statuses] == [brute_force.members_of(d) is None for d in damaged]
+
+
 def test_a_stopped_load_leaves_the_earlier_one_and_a_rerun_replaces_it(spark, inputs, out):
     inputs.add("weather_archives", [(1, 1, "humidity", hour(0), zipped({"a.csv": sheet("time,A", (1, 1))}))])
     first = rows(weather.daily_weather_load(spark, inputs.dir, out))

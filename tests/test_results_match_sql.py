@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,7 +10,7 @@ from foreglass import plans, streaming
 from foreglass.cli import JOBS
 from foreglass.sources.tables import TABLES
 from tests.odd_tables import add_odd_tables
-from tests.support import Inputs, assert_matches_sql
+from tests.support import Inputs, assert_same_table, query_sql
 
 SQL_MODULES = [
     vars(importlib.import_module(f"{package.__name__}.{module.name}"))
@@ -22,32 +23,39 @@ ONE_ROW_REPORTS = ("class_counts", "minority_size")
 
 
 @pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory):
-    return add_odd_tables(Inputs(tmp_path_factory.mktemp("odd")))
+def folders(spark, sample_dir, tmp_path_factory):
+    empty = Inputs(tmp_path_factory.mktemp("empty"))
+    for table in TABLES:
+        empty.add(table, [])
+    return {"sample": sample_dir, "odd": add_odd_tables(Inputs(tmp_path_factory.mktemp("odd"))), "empty": empty.dir}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    inputs = Inputs(tmp_path_factory.mktemp("empty"))
-    for table in TABLES:
-        inputs.add(table, [])
-    return inputs.dir
+def results(request, spark, folders):
+    """The result of each selected case. On small input a job mostly waits, so several run at once."""
+
+    def run(name: str, tables: str):
+        return JOBS[name](spark, folders[tables]).toArrow()
 
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+def test_the_result_is_what_sql_states(results, folders, name, tables):
+    assert_same_table(results[name, tables].result(), query_sql(STATEMENTS[name], folders[tables]))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_odd_rows(spark, odd_dir, name):
-    result = JOBS[name](spark, odd_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], odd_dir)
-    else:
-        assert result.toArrow().num_rows > 0
+@pytest.mark.parametrize("tables", ["odd"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])
+def test_the_other_jobs_survive_odd_rows(results, name, tables):
+    assert results[name, tables].result().num_rows > 0
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).toArrow().num_rows == (name in ONE_ROW_REPORTS)
+def test_empty_tables_give_an_empty_result(results, name, tables):
+    assert results[name, tables].result().num_rows == (name in ONE_ROW_REPORTS)
