@@ -57,8 +57,8 @@ class _Differenced:
         self.d = differences_needed(values / magnitude) if d is None else d
         changes = np.diff(values / magnitude, self.d)
         self.has_intercept = self.d < 2
-        centre = changes.mean() if self.has_intercept else 0.0
-        deviation = np.sqrt(np.mean((changes - centre) ** 2)) or 1.0
+        centre = changes[lags:].mean() if self.has_intercept else 0.0
+        deviation = np.sqrt(np.mean((changes[lags:] - centre) ** 2)) or 1.0
         self.centre, self.scale = float(centre) * float(magnitude), float(deviation) * float(magnitude)
 
         unit = (changes - centre) / deviation

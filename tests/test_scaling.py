@@ -73,7 +73,12 @@ def test_filters_and_column_choices_reach_the_scan(spark, tiny_dir):
 
 @pytest.mark.parametrize(
     ("name", "work"),
-    [("flatten_provider_hours", "from_json("), ("auto_arima_search_trace", "ArrowEvalPython")],
+    [
+        ("flatten_provider_hours", "from_json(StructField(found,ArrayType(StructType"),
+        ("flatten_provider_hours", "from_json(StructField(found,ArrayType(StringType"),
+        ("flatten_provider_hours", "from_json(StructField(_time"),
+        ("auto_arima_search_trace", "ArrowEvalPython"),
+    ],
 )
 def test_expensive_work_appears_once_in_a_plan(spark, tiny_dir, name, work):
     assert plan_of(JOBS[name](spark, tiny_dir)).count(work) == 1
