@@ -16,6 +16,7 @@ from foreglass.plans import (
     preparation,
     provider,
     release,
+    scoring,
     steps,
     training,
     weather,
@@ -97,6 +98,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         experiments.tree_ensemble_report,
         experiments.smoothing_report,
         experiments.compare_algorithms,
+        scoring.train_random_forest,
+        scoring.train_naive_bayes,
+        scoring.train_logistic_regression,
+        scoring.train_boosted_trees,
+        scoring.score_pair_files,
         evaluation.classification_metrics,
         evaluation.roc_auc,
         evaluation.roc_curve,

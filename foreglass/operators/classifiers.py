@@ -92,6 +92,7 @@ class Grid:
             raise ValueError(f"{algorithm} needs values for {' and '.join(self.names)}, and for nothing else.")
         self.points = list(itertools.product(*(values[name] for name in self.names)))
         self.fixed = ALGORITHMS[algorithm].fixed | (fixed or {})
+        self.needs_non_negative = algorithm == "naive_bayes"
 
     def fit(self, point: tuple, rows: DataFrame) -> Model:
         """Fit one grid point to rows of ``features`` and ``label``."""

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreglass.functions.clock import MINUTE_FORMAT, SECOND_FORMAT, parse_time
-from foreglass.functions.evaluation import once
 from foreglass.functions.numbers import parse_number
+from foreglass.functions.reuse import once
 from foreglass.sources.csv_records import explode_records, split_files
 
 # Fields are a list and not a map, because a header may repeat a name and its order matters.

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreglass.functions.csv_text import after_first, csv_cells
-from foreglass.functions.evaluation import once
 from foreglass.functions.numbers import parse_number
+from foreglass.functions.reuse import once
 from foreglass.operators.observations import PAIRED_MEASURES, is_paired_measure, latest_of_each_measure
 from foreglass.operators.ordering import highest_before, slice_by_quantile
 from foreglass.runtime import materialize, spread

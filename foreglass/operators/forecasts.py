@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foreglass.functions.clock import add_hours, format_hour, hours_between
 from foreglass.functions.equation import forecast_path
-from foreglass.functions.evaluation import once
+from foreglass.functions.reuse import once
 from foreglass.operators.observations import is_paired_measure, latest_of_each_measure
 from foreglass.runtime import balance_work
 

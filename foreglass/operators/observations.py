@@ -79,4 +79,4 @@ def classify_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
     before = stored.selectExpr(*HOURLY_KEY, "val AS stored_val", "true AS is_stored")
     action = """CASE WHEN is_stored IS NULL THEN 'inserted'
         WHEN val <=> stored_val THEN 'unchanged' ELSE 'updated' END AS action"""
-    return updates.join(before, HOURLY_KEY, "left").selectExpr(*HOURLY_KEY, "val", action)
+    return updates.join(before, HOURLY_KEY, "left").selectExpr(*updates.columns, action)

@@ -159,7 +159,7 @@ def score_side_by_side(models: Sequence[Model], vectors: DataFrame) -> DataFrame
 
 def validate(grid: Grid, data: TrainingData) -> list[float | None]:
     """The validation AUC of each grid point; None if the validation rows lack a class."""
-    if grid.algorithm == "naive_bayes" and len(data.encoder.offsets | data.encoder.sizes) < len(data.encoder.features):
+    if grid.needs_non_negative and len(data.encoder.offsets | data.encoder.sizes) < len(data.encoder.features):
         raise ValueError("Naive Bayes takes no negative features; prepare the data with non_negative=True.")
     scored = score_side_by_side(grid.fit_all(data.fitting), data.validation)
     aucs = dict(exact_auc(scored, ["candidate"], data.n_validation).collect())

@@ -252,7 +252,7 @@ def balancing_effect(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 
 
 def _training_data(usable: DataFrame, keys: list[str], grids: Iterable[Grid], seed: int):
-    non_negative = any(grid.algorithm == "naive_bayes" for grid in grids)
+    non_negative = any(grid.needs_non_negative for grid in grids)
     return tuning.training_data(usable, FEATURES, LABEL, keys, seed, non_negative)
 
 

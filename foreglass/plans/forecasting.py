@@ -7,7 +7,7 @@ the model cache among the input tables.
 from pyspark.sql import DataFrame, SparkSession
 
 from foreglass.functions.clock import day_start, time_literal
-from foreglass.functions.evaluation import once
+from foreglass.functions.reuse import once
 from foreglass.operators import accuracy, autoregression, forecasts
 from foreglass.operators.arima import auto_arima
 from foreglass.operators.forecasts import HORIZONS, LONGEST_HORIZON

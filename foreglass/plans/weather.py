@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from foreglass.functions.clock import SECOND_FORMAT, format_time, hour_start
 from foreglass.operators import deliveries
+from foreglass.operators.joins import within_range_of
 from foreglass.operators.observations import (
     HOURLY_KEY,
     align_cells,
@@ -30,8 +31,9 @@ _CSV_NAMES = {"observed_at": "DATE", "temp": "TEMP", "hum": "HUM"}
 
 HOURLY_HISTORY = KeyedTable(
     "history",
-    "city string, measure string, hour_start timestamp_ntz, val double, action string, merged_in int",
-    HOURLY_KEY,
+    "city string, measure string, hour_start timestamp_ntz, day date, val double, action string, merged_in int",
+    keys=[*HOURLY_KEY, "day"],
+    day_column="day",
 )
 
 
@@ -127,18 +129,23 @@ def upsert_observations(spark: SparkSession, data_dir: str, output_dir: str | No
     """Merge delivered sheets into the stored hourly history, and say what happened to each row.
 
     The first run starts the history from the readings. A sheet's value always wins, even a missing
-    one, and nothing is deleted, so a merge can be repeated safely.
+    one, and nothing is deleted, so a merge can be repeated safely. A merge reads only the days that the
+    sheets span, and writes only their rows.
     """
     store = Store(spark, output_dir)
+    day = "to_date(hour_start) AS day"
     if store.latest("readings") is None:
         with store.new_version("readings") as version:
             history = hourly_values(read_table(spark, data_dir, "readings"))
-            HOURLY_HISTORY.upsert(store, version, history.selectExpr("*", "'kept' AS action", "0 AS merged_in"))
+            HOURLY_HISTORY.upsert(store, version, history.selectExpr("*", day, "'kept' AS action", "0 AS merged_in"))
 
-    records = sheet_records(_sheets(spark, data_dir)).withColumn("hour_start", hour_start("observed_at"))
-    updates = latest_per_key(sheet_cells(records).drop("observed_at"), HOURLY_KEY, CELL_ORDER)
+    records = sheet_records(_sheets(spark, data_dir))
+    cells = sheet_cells(records.withColumn("hour_start", hour_start("observed_at"))).drop("observed_at")
     with store.new_version("sheets") as version:
-        changes = classify_updates(updates, HOURLY_HISTORY.read(store))
+        winners = latest_per_key(cells, HOURLY_KEY, CELL_ORDER).selectExpr(*HOURLY_KEY, day, "val")
+        version.write(updates=winners, quarantine=rejected_records(records))
+        updates = version.read("updates")
+        changes = classify_updates(updates, HOURLY_HISTORY.read(store).where(within_range_of(updates, ["day"])))
         HOURLY_HISTORY.upsert(store, version, changes.withColumn("merged_in", F.lit(version.number)))
     action = f"if(merged_in = {version.number}, action, 'kept') AS action"
     return HOURLY_HISTORY.read(store).selectExpr(*HOURLY_KEY, "val", action)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreglass.functions.csv_text import after_first, csv_cells, csv_rows
-from foreglass.functions.evaluation import once
+from foreglass.functions.reuse import once
 
 
 def split_files(files: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foreglass.functions.evaluation import once
 from foreglass.functions.numbers import finite_or_null, parse_number
+from foreglass.functions.reuse import once
 from foreglass.sources.csv_records import csv_records
 from foreglass.sources.text_files import scan_csv
 

@@ -18,7 +18,4 @@ def read_models(spark: SparkSession, data_dir: str, model_store: str | None = No
     """The models that a training job wrote to ``model_store``, or else the cache among the input tables."""
     if model_store is None:
         return read_table(spark, data_dir, "arima_models")
-    store = Store(spark, model_store)
-    if store.latest() is None:
-        raise FileNotFoundError(f"No models have been published in {model_store}.")
-    return load_models(store)
+    return spark.read.schema(MODEL_SCHEMA).parquet(Store(spark, model_store).current().path("models"))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from foreglass.functions.clock import SECOND_FORMAT, parse_time
 from foreglass.functions.csv_text import after_first, csv_cells
-from foreglass.functions.evaluation import once
 from foreglass.functions.numbers import parse_number
+from foreglass.functions.reuse import once
 from foreglass.sources.csv_records import csv_records
 
 # Where a city and time repeat, the later file wins, then the later record, then the later column.

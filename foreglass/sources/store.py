@@ -87,6 +87,13 @@ class Store:
         """The newest published version, or the newest with the given label."""
         return next((v for v in reversed(self.versions()) if label in (None, v.label)), None)
 
+    def current(self) -> Version:
+        """The newest published version, which must exist."""
+        latest = self.latest()
+        if latest is None:
+            raise FileNotFoundError(f"Nothing has been published in {self.root}.")
+        return latest
+
     @contextmanager
     def new_version(self, label: str = "run") -> Iterator[Version]:
         """Open a version to write to. It is published only if the ``with`` block ends normally."""
@@ -104,10 +111,7 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """A table that each version replaces."""
-        latest = self.latest()
-        if latest is None:
-            raise FileNotFoundError(f"Nothing has been published in {self.root}.")
-        return latest.read(table)
+        return self.current().read(table)
 
     def read_latest(self, table: str, schema: str | StructType) -> DataFrame:
         """The same under a declared schema; empty before the first version."""

@@ -3,17 +3,17 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from foreglass.functions.randomness import DEFAULT_SEED
 from foreglass.operators import metrics, sampling
 from foreglass.operators.classifiers import Classifier, Grid
-from foreglass.operators.features import FeatureEncoder, has_all
+from foreglass.operators.features import FeatureEncoder
 from foreglass.operators.tuning import training_vectors
 from foreglass.plans.evaluation import RUN
 from foreglass.plans.preparation import usable_pairs
-from foreglass.runtime import spread, together
-from foreglass.sources.labelled import FEATURES, LABEL, PAIR_KEY, RECORD_KEY, typed_records
+from foreglass.plans.scoring import RECORD_SCORE_SCHEMA, score_records
+from foreglass.runtime import together
+from foreglass.sources.labelled import FEATURES, LABEL, PAIR_KEY
 from foreglass.sources.store import Store, Version
 from foreglass.sources.tables import stream_table
 from foreglass.streaming.ledger import first_sightings
@@ -24,7 +24,6 @@ _log = logging.getLogger(__name__)
 SCORING_FOREST = Grid("random_forest", trees=[64], depth=[8])
 
 _CONFUSION_SCHEMA = "run_name string, tp bigint, fp bigint, tn bigint, fn bigint"
-_SCORE_SCHEMA = "file_id bigint, record_no bigint, status string, score double, prediction int"
 
 
 def stream_score_pairs(
@@ -44,16 +43,11 @@ def stream_score_pairs(
     trained = store.part("model").latest() or _train_forest(usable_pairs(spark, data_dir), store.part("model"), seed)
     if trained is None:
         _log.warning("Nothing is scored: the examples in %s lack a class.", data_dir)
-        return store.read_appended("scores", _SCORE_SCHEMA)
+        return store.read_appended("scores", RECORD_SCORE_SCHEMA)
     classifier = Classifier.load(spark, trained.path("classifier"))
-
-    def score(files: DataFrame, version: Version) -> None:
-        status = F.when(has_all(FEATURES), "scored").otherwise("rejected")
-        records = typed_records(spread(files, "file_id")).select(*RECORD_KEY, status.alias("status"), *FEATURES)
-        version.write(scores=classifier.score(records))
-
-    drain(stream_table(spark, data_dir, "pair_files", files_per_batch), store, score)
-    return store.read_appended("scores", _SCORE_SCHEMA)
+    files = stream_table(spark, data_dir, "pair_files", files_per_batch)
+    drain(files, store, lambda batch, version: version.write(scores=score_records(classifier, batch)))
+    return store.read_appended("scores", RECORD_SCORE_SCHEMA)
 
 
 def stream_confusion_matrix(

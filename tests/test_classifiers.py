@@ -7,8 +7,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 
 from foreglass.operators import tuning
 from foreglass.operators.classifiers import Classifier, Grid, with_score
-from foreglass.plans import experiments, steps
+from foreglass.plans import experiments, scoring, steps
 from foreglass.plans.preparation import usable_pairs
+from foreglass.plans.preparation_sql import SCAN_LABELLED_CSV
 from foreglass.sources.labelled import FEATURES, LABEL, PAIR_KEY
 from foreglass.sources.store import Store
 from tests import brute_force
@@ -117,6 +118,23 @@ def test_a_tuned_classifier_learns_reports_and_can_be_reloaded(spark, sample_dir
     assert rows(reloaded, "pair_id", "score") == [(row[0], row[3]) for row in scored]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        scoring.train_random_forest,
+        scoring.train_boosted_trees,
+        scoring.train_logistic_regression,
+        scoring.train_naive_bayes,
+    ],
+)
+def test_a_saved_classifier_does_well_on_its_test_rows_and_on_files(spark, sample_dir, out, job):
+    assert brute_force.auc(*zip(*rows(job(spark, sample_dir, out), LABEL, "score"))) >= 0.78
+    scanned = query_sql(SCAN_LABELLED_CSV, sample_dir).to_pylist()
+    labels = {(row["file_id"], row["record_no"]): row[LABEL] for row in scanned}
+    scored = rows(scoring.score_pair_files(spark, sample_dir, out).where("status = 'scored'"))
+    assert brute_force.auc([labels[row[:2]] for row in scored], [row[3] for row in scored]) >= 0.78
+
+
 def test_the_six_runs_are_compared_on_one_test_set(spark, sample_dir, out):
     comparison = records(experiments.classifier_comparison(spark, sample_dir, out))
     version = Store(spark, out).latest()
