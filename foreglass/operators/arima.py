@@ -16,6 +16,7 @@ from foreglass.functions.unit_root import CRITICAL_VALUE, MAX_DIFFERENCES, adf_s
 from foreglass.operators.observations import SERIES
 from foreglass.operators.series import MIN_TRAINING_VALUES
 
+# The highest orders that the search tries.
 MAX_P = 3
 MAX_Q = 3
 

@@ -38,6 +38,7 @@ def fit_autoregression(series: DataFrame, p: int, d: int) -> DataFrame:
     moments = lagged.groupBy(*SERIES).agg(
         F.count("*").alias("n_values"),
         F.max("hour_start").alias("last_hour"),
+        F.max_by("val", "hour_start").alias("last_val"),
         *(F.expr(f"avg(w_{i}) {complete} AS mean_{i}") for i in terms),
         *(
             F.expr(f"covar_pop(w_{min(i, j)}, w_{max(i, j)}) {complete} AS s_{i}_{j}")
@@ -67,11 +68,27 @@ def fit_autoregression(series: DataFrame, p: int, d: int) -> DataFrame:
         *SERIES,
         "n_values",
         "last_hour",
+        "last_val",
         "status",
         *(f"if(status = 'fitted', {value}, NULL) AS {name}" for name, value in results.items()),
     )
 
 
+def baseline_models(series: DataFrame) -> DataFrame:
+    """The baseline of every series as an ARIMA(1, 0, 0) model row; without a fit it repeats the last value."""
+    return fit_autoregression(series, p=1, d=0).selectExpr(
+        *SERIES,
+        "last_hour",
+        "0 AS d",
+        "coalesce(intercept, 0D) AS intercept",
+        "array(coalesce(ar_1, 1D)) AS ar",
+        "cast(array() AS array<double>) AS ma",
+        "sigma2",
+        "array(last_val) AS tail_values",
+        "cast(array() AS array<double>) AS tail_residuals",
+    )
+
+
 def summarise_pairs_by_day(series: DataFrame) -> DataFrame:
     """Reduce each day of a series to what a fit of value ``y`` on previous value ``x`` needs.
 
@@ -139,27 +156,13 @@ def baseline_after_each_day(days: DataFrame) -> DataFrame:
     )
 
 
-def fit_baseline(days: DataFrame) -> DataFrame:
+def baseline_from_days(days: DataFrame) -> DataFrame:
     """The baseline fitted on the whole of each series, from its day summaries."""
     next_day = F.lead("day").over(Window.partitionBy(*SERIES).orderBy("day"))
     last_days = baseline_after_each_day(days).withColumn("next_day", next_day).where("next_day IS NULL")
     return last_days.selectExpr(*SERIES, "n_so_far AS n_values", "last_hour", "last_val", "intercept", "ar_1")
 
 
-def baseline_as_models(baselines: DataFrame) -> DataFrame:
-    """Restate baselines as ARIMA(1, 0, 0) model rows, which the forecast operators take."""
-    return baselines.selectExpr(
-        *SERIES,
-        "last_hour",
-        "0 AS d",
-        "intercept",
-        "array(ar_1) AS ar",
-        "cast(array() AS array<double>) AS ma",
-        "array(last_val) AS tail_values",
-        "cast(array() AS array<double>) AS tail_residuals",
-    )
-
-
 def replay_baseline(days: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """Refit the baseline at every midnight and score it, and the last known value, over each horizon."""
     by_day = Window.partitionBy(*SERIES).orderBy(F.unix_date("day"))

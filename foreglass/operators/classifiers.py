@@ -46,6 +46,7 @@ class Algorithm:
     is_ensemble: bool = False
 
 
+# Seeds are always given: PySpark's default is a string hash, which differs from process to process.
 ALGORITHMS = {
     "random_forest": Algorithm(
         _Forest,

@@ -13,6 +13,7 @@ from foreglass.functions.randomness import DEFAULT_SEED, draw, with_chance
 from foreglass.operators.ordering import among_lowest
 
 CLASSES = (0, 1)
+# The share of rows to train on, both in the test split and in the validation split inside it.
 TRAIN_SHARE = 0.75
 
 

@@ -106,27 +106,28 @@ def autocorrelation(series: DataFrame, max_lag: int = 24) -> DataFrame:
 
     Series too short to train on, and sequences that do not vary, give no rows.
     """
-    lags = range(1, max_lag + 1)
-    sequences = (
-        balance_work(series, *SERIES)
-        .withColumn("change", difference("val"))
-        .selectExpr(*HOURLY_KEY, "posexplode(array(val, change)) AS (d, w)")
-        .where("w IS NOT NULL")
-    )
-    ordered = Window.partitionBy(*SERIES, "d").orderBy("hour_start")
+    ordered = in_time_order()
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lagged = sequences.withColumn("c", F.col("w") - F.avg("w").over(whole)).withColumns(
-        {f"c_{lag}": F.lag("c", lag).over(ordered) for lag in lags}
-    )
-    sums = lagged.groupBy(*SERIES, "d").agg(
-        F.count("*").alias("n"),
-        F.expr("max(w) - min(w) AS extent"),
-        F.expr("sum(c * c) AS squares"),
-        F.expr(f"array({', '.join(f'sum(c * c_{lag})' for lag in lags)}) AS products"),
-    )
+    rise = F.last("val").over(whole) - F.first("val").over(whole)
+    means = {"mean_0": F.avg("val").over(whole), "mean_1": F.try_divide(rise, F.count("*").over(whole) - 1)}
+    earlier = {f"val_{lag}": F.lag("val", lag).over(ordered) for lag in range(max_lag + 2)}
+
+    def centred(d: int, lag: int) -> str:
+        return f"(val_{lag} - val_{lag + 1} - mean_1)" if d else f"(val_{lag} - mean_0)"
+
+    def sums(d: int) -> str:
+        now = centred(d, 0)
+        products = ", ".join(f"sum({now} * {centred(d, lag)})" for lag in range(max_lag + 1))
+        return f"struct({d} AS d, max({now}) - min({now}) AS extent, array({products}) AS products)"
+
     return (
-        sums.where(f"n + d >= {MIN_TRAINING_VALUES} AND extent > {_FLAT}")
-        .select("*", F.posexplode("products"))
-        .where("col IS NOT NULL")
-        .selectExpr(*SERIES, "d", "pos + 1 AS lag", "n - pos - 1 AS n_pairs", "col / squares AS acf")
+        balance_work(series, *SERIES)
+        .withColumns(means | earlier)
+        .groupBy(*SERIES)
+        .agg(F.count("*").alias("n"), F.expr(f"array({sums(0)}, {sums(1)}) AS sequences"))
+        .selectExpr(*SERIES, "n", "inline(sequences)")
+        .where(f"n >= {MIN_TRAINING_VALUES} AND extent > {_FLAT}")
+        .selectExpr("*", "posexplode(products) AS (lag, product)")
+        .where("lag > 0 AND product IS NOT NULL")
+        .selectExpr(*SERIES, "d", "lag", "n - d - lag AS n_pairs", "product / products[0] AS acf")
     )

@@ -75,8 +75,8 @@ def paired_hourly_forecast(
 
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw readings to a paired 24-hour forecast for every city, by first-order autoregression."""
-    days = autoregression.summarise_pairs_by_day(observed_series(spark, data_dir).where(is_paired_measure()))
-    return _paired_steps(autoregression.baseline_as_models(autoregression.fit_baseline(days)), periods=24)
+    series = observed_series(spark, data_dir).where(is_paired_measure())
+    return _paired_steps(autoregression.baseline_models(series), periods=24)
 
 
 def auto_arima_forecast(

@@ -6,12 +6,7 @@ from pyspark.sql import functions as F
 from foreglass.functions.clock import time_literal
 from foreglass.functions.equation import forecast_path
 from foreglass.operators import arima, models
-from foreglass.operators.autoregression import (
-    baseline_as_models,
-    fit_autoregression,
-    fit_baseline,
-    summarise_pairs_by_day,
-)
+from foreglass.operators.autoregression import baseline_models, fit_autoregression
 from foreglass.operators.forecasts import LONGEST_HORIZON
 from foreglass.operators.observations import SERIES
 from foreglass.operators.ordering import latest_per_key
@@ -65,14 +60,13 @@ def differencing_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_ar_models(spark: SparkSession, data_dir: str, p: int = 3, d: int = 1) -> DataFrame:
     """Fit ARIMA(p, d, 0) to every series by unconstrained least squares."""
-    return fit_autoregression(observed_series(spark, data_dir), p, d)
+    return fit_autoregression(observed_series(spark, data_dir), p, d).drop("last_val")
 
 
 def train_baseline_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill a model store cheaply, with the first-order baseline of every series of readings."""
-    baselines = fit_baseline(summarise_pairs_by_day(observed_series(spark, data_dir)))
     store = Store(spark, output_dir)
-    store.publish(models=models.as_stored_models(baseline_as_models(baselines)))
+    store.publish(models=models.as_stored_models(baseline_models(observed_series(spark, data_dir))))
     return load_models(store).select(*SERIES, "last_hour", "intercept", "ar", "tail_values")
 
 

@@ -47,7 +47,7 @@ def stream_ar_refit(
         summaries = touched_days.join(autoregression.summarise_pairs_by_day(hours), DAYS.keys, "left")
 
         touched_series = DAYS.upsert(store, version, summaries).select(*SERIES).distinct()
-        fits = autoregression.fit_baseline(DAYS.read_touched(store, version, touched_series))
+        fits = autoregression.baseline_from_days(DAYS.read_touched(store, version, touched_series))
         fits = fits.selectExpr("*", "intercept + ar_1 * last_val AS next_val")
         BASELINES.upsert(store, version, touched_series.join(fits, SERIES, "left"))
 
