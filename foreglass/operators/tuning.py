@@ -184,4 +184,9 @@ def tune(grid: Grid, data: TrainingData) -> Tuned:
     """Search a grid on the inner split and refit the winner."""
     aucs = validate(grid, data)
     point = best_point(grid, aucs)
-    return Tuned(aucs, point, Classifier(grid.algorithm, data.encoder, grid.fit(point, data.train)))
+    return Tuned(aucs, point, refit(grid, point, data))
+
+
+def refit(grid: Grid, point: tuple, data: TrainingData) -> Classifier:
+    """Fit one grid point on all training rows."""
+    return Classifier(grid.algorithm, data.encoder, grid.fit(point, data.train))

@@ -194,7 +194,7 @@ def naive_bayes_scores(spark: SparkSession, data_dir: str, smoothing: float = 1.
     if not min(sizes):
         return small_frame(spark, [], _SCORED_SCHEMA).drop("subset")
     rows = spread(usable, *PAIR_KEY)
-    model = BAYES_GRID.fit((smoothing,), encoder.assemble(rows).withColumnRenamed(LABEL, "label"))
+    model = BAYES_GRID.fit((smoothing,), _vectors(rows, encoder))
     return Classifier(BAYES_GRID.algorithm, encoder, model).score(rows)
 
 
@@ -243,8 +243,8 @@ def balancing_effect(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
         if variant == "balanced":
             rows = train.where(sampling.within_class_limit(train, LABEL, PAIR_KEY, seed=seed, sizes=sizes))
             n_train = 2 * min(sizes)
-        model = LOGISTIC_GRID.fit(FINAL_LOGISTIC, tuning.training_vectors(rows, encoder, LABEL, PAIR_KEY, n_train))
-        scored = with_score(model, encoder.assemble(test)).select(F.col(LABEL).alias("label"), "score")
+        model = LOGISTIC_GRID.fit(FINAL_LOGISTIC, _vectors(rows, encoder))
+        scored = with_score(model, _vectors(test, encoder)).drop("features")
         result = tuning.evaluate(materialize(scored, "test-scores"), n_test)
         return variant, sum(sizes) + n_test, n_train, result.tp, result.fp, result.tn, result.fn, result.auc
 
@@ -256,6 +256,10 @@ def _training_data(usable: DataFrame, keys: list[str], grids: Iterable[Grid], se
     return tuning.training_data(usable, FEATURES, LABEL, keys, seed, non_negative)
 
 
+def _vectors(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
+    return encoder.assemble(rows).select("features", F.col(LABEL).alias("label"))
+
+
 def _as_pair(point: tuple) -> tuple:
     return (*point, None)[:2]
 

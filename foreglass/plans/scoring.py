@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foreglass.operators.classifiers import Classifier, Grid
 from foreglass.operators.features import has_all
-from foreglass.operators.tuning import training_data
+from foreglass.operators.tuning import refit, training_data
 from foreglass.plans.preparation import usable_pairs
 from foreglass.runtime import small_frame, spread
 from foreglass.sources.labelled import FEATURES, LABEL, PAIR_KEY, RECORD_KEY, typed_records
@@ -72,7 +72,7 @@ def _train(spark: SparkSession, data_dir: str, output_dir: str | None, setting:
     with training_data(usable, FEATURES, LABEL, PAIR_KEY, non_negative=setting.needs_non_negative) as data:
         if data is None:
             return small_frame(spark, [], "pair_id bigint, class_label int, score double, prediction int")
-        classifier = Classifier(setting.algorithm, data.encoder, setting.fit(setting.points[0], data.train))
+        classifier = refit(setting, setting.points[0], data)
     with Store(spark, output_dir).new_version() as version:
         classifier.save(version.path("classifier"))
     return classifier.score(data.rows.where("subset = 'test'").drop("subset"))
