@@ -30,11 +30,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:
+    """Create a small text file, failing if it is there already."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file, failing if it is there already."""
     system, path = _resolve(spark, location)
     stream = system.create(path, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
