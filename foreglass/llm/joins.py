@@ -1,6 +1,6 @@
 """Looking rows up in a keyed table when any one key may hold most of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -13,17 +13,18 @@ _HASH_ENTRY_BYTES = 48
 
 
 class Lookup:
-    """A table with one row per key, stored in shared scratch space and measured once.
+    """A table with one row per key, stored in shared scratch space and measured as it is written.
 
     Up to ``BROADCAST_BYTES`` in memory it is broadcast, so the rows that look into it are not shuffled.
     A larger one is joined by shuffle, with every hot key spread over as many tasks as it needs.
     """
 
     def __init__(self, rows: DataFrame, purpose: str):
-        self.rows = materialize(rows, purpose)
-        widths = [_width(F.col(field.name), field.dataType) for field in rows.schema]
-        self.n_rows, n_bytes = self.rows.agg(F.count("*"), F.sum(sum(widths, F.lit(_HASH_ENTRY_BYTES)))).first()
-        self.is_small = (n_bytes or 0) <= BROADCAST_BYTES
+        width = sum((_width(F.col(field.name), field.dataType) for field in rows.schema), F.lit(_HASH_ENTRY_BYTES))
+        size = Observation()
+        self.rows = materialize(rows.observe(size, F.count("*").alias("rows"), F.sum(width).alias("bytes")), purpose)
+        self.n_rows = size.get["rows"]
+        self.is_small = (size.get["bytes"] or 0) <= BROADCAST_BYTES
 
     def join(
         self, rows: DataFrame, key: str, how: str = "inner", spread_by: str | None = None, **renamed: str

@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foreglass.llm import bpe, html_templates, language, line_frequency, neighbours, packing, quality, url_filter
+from foreglass.llm import (
+    bpe,
+    html_templates,
+    language,
+    line_dedup,
+    line_frequency,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    url_filter,
+)
 from foreglass.llm.tables import held_out, read_corpus
 from foreglass.llm.url_filter import ALLOW, BLOCK, Rule
 from foreglass.llm.vocabulary import Vocabulary
@@ -47,6 +58,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10, query_ev
     return neighbours.nearest_neighbours(embeddings.where(F.col("vec_id") % query_every == 0), embeddings, k)
 
 
+def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the class of its exact and near copies."""
+    return near_duplicates.near_duplicate_classes(read_corpus(spark, data_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL: by a rule, or else by its likeness to the URLs that have one."""
     judged = url_filter.filter_urls(read_corpus(spark, data_dir, "pages"), URL_RULES)
@@ -81,3 +97,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents")
     weights = quality.train(docs, read_corpus(spark, data_dir, "labels").where(~held_out()))
     return quality.score(docs, weights).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's text without the lines that are exact or near copies of earlier ones."""
+    deduplicated = line_dedup.remove_duplicate_lines(read_corpus(spark, data_dir, "documents"))
+    return deduplicated.select("doc_id", "text", "n_removed_lines")
