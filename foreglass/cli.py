@@ -77,6 +77,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         provider.model_vs_provider,
         preparation.prepare_training_sets,
         preparation.scan_labelled_csv,
+        preparation.features_by_header_name,
         preparation.class_counts,
         preparation.encode_categoricals,
         preparation.balance_classes,
@@ -146,11 +147,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 _OPTION_TYPES = (int, float, str)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable[..., DataFrame]] = JOBS) -> None:
     """Run one job and show the start of its result."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs).parse_args(arguments))
     name, data_dir, output_dir, n_shown = (options.pop(key) for key in ("job", "input", "output", "show"))
-    job, spark = JOBS[name], build_session(f"foreglass {name}")
+    job, spark = jobs[name], build_session(f"foreglass {name}")
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, data_dir, output_dir, **options)
     else:
@@ -161,20 +162,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(n_shown, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    """One sub-command per job, described by its docstring and with its plain parameters as options."""
+def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    """One sub-command per job, described by its docstring and with its plain and list parameters as options."""
     parser = argparse.ArgumentParser(prog="foreglass")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input", required=True, help="folder of input tables")
         command.add_argument("--output", help="folder to publish to; a report is stored there as 'result'")
         command.add_argument("--show", type=int, default=20, help="result rows to print (default: 20)")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
-            is_plain = kind in _OPTION_TYPES and isinstance(parameter.default, (kind, type(None)))
-            if is_plain and parameter.name != "output_dir":
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+            container = typing.get_origin(parameter.annotation)
+            if kind in _OPTION_TYPES and container is not dict and parameter.name != "output_dir":
+                command.add_argument(
+                    "--" + parameter.name.replace("_", "-"),
+                    type=kind,
+                    nargs="+" if container is Sequence else None,
+                    default=parameter.default,
+                    help="default: %(default)s",
+                )
     return parser

@@ -1,12 +1,14 @@
 """The four MLlib classifiers by name, their parameter grids, and saved classifiers."""
 
 import itertools
+import json
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.ml import classification as ml
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +75,10 @@ ALGORITHMS = {
     ),
 }
 
+_DEFAULT_BINS = 32
+# Every running fit holds its own copy of the training rows, so they are limited across all callers.
+_FITS_IN_FLIGHT = threading.BoundedSemaphore(8)
+
 NODE_SCHEMA = """algorithm string, tree_no int, tree_weight double, node_id int, kind string, n_rows bigint,
     feature string, feature_importance double, gain double, threshold double, left_categories array<string>,
     unseen_left boolean, left_child int, right_child int, value double"""
@@ -91,31 +97,83 @@ class Grid:
         self.names = list(ALGORITHMS[algorithm].tuned)
         if set(values) != set(self.names) or not all(values.values()):
             raise ValueError(f"{algorithm} needs values for {' and '.join(self.names)}, and for nothing else.")
+        self.values = values
         self.points = list(itertools.product(*(values[name] for name in self.names)))
         self.fixed = ALGORITHMS[algorithm].fixed | (fixed or {})
         self.needs_non_negative = algorithm == "naive_bayes"
 
+    def trying(self, **values: Sequence[float]) -> "Grid":
+        """This grid with other values for some parameters. One that is given none keeps its own."""
+        return Grid(self.algorithm, self.fixed, **{name: values.get(name) or own for name, own in self.values.items()})
+
+    @classmethod
+    def parse(cls, text: str) -> "Grid":
+        """Read ``random_forest:trees=4,8:depth=1,2``. Any other ``name=value``, such as ``seed=7``, is fixed."""
+        algorithm, *settings = text.split(":")
+        values = {name: json.loads(f"[{listed}]") for name, _, listed in (s.partition("=") for s in settings)}
+        tuned = ALGORITHMS[algorithm].tuned if algorithm in ALGORITHMS else {}
+        fixed = {name: listed[0] for name, listed in values.items() if name not in tuned and len(listed) == 1}
+        return cls(algorithm, fixed, **{name: listed for name, listed in values.items() if name not in fixed})
+
     def fit(self, point: tuple, rows: DataFrame) -> Model:
         """Fit one grid point to rows of ``features`` and ``label``."""
-        algorithm = ALGORITHMS[self.algorithm]
-        return algorithm.estimator(**self.fixed, **dict(zip(algorithm.tuned.values(), point))).fit(rows)
+        return self._fit([point], rows)[0]
 
     def fit_all(self, rows: DataFrame) -> list[Model]:
-        """Fit all grid points, several at a time.
+        """Fit every grid point, several at a time, starting with the last and usually slowest."""
+        return self._fit(self.points[::-1], rows)[::-1]
+
+    def _fit(self, points: list[tuple], rows: DataFrame) -> list[Model]:
+        algorithm = ALGORITHMS[self.algorithm]
+        rows, settings = _with_a_bin_per_category(rows) if algorithm.is_ensemble else (rows, {})
+
+        def fit(point: tuple) -> Model:
+            estimator = algorithm.estimator(**settings | self.fixed, **dict(zip(algorithm.tuned.values(), point)))
+            with _FITS_IN_FLIGHT:
+                return estimator.fit(rows)
+
+        return in_parallel(rows.sparkSession, fit, points)
+
+
+def _with_a_bin_per_category(rows: DataFrame) -> tuple[DataFrame, dict[str, object]]:
+    """The rows and settings with which MLlib's trees can split every text feature by category.
+
+    They need a bin for each category, and take no more bins than there are rows. Where rows are that few, copies
+    without weight make up the number and teach nothing.
+    """
+    nominal = rows.schema["features"].metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
+    n_categories = max((attribute["num_vals"] for attribute in nominal), default=0)
+    settings = {"maxBins": max(_DEFAULT_BINS, n_categories)}
+    if len(rows.select("label").head(n_categories)) == n_categories:
+        return rows, settings
+    filler = rows.limit(1).withColumn("weight", F.explode(F.array_repeat(F.lit(0.0), n_categories)))
+    return rows.withColumn("weight", F.lit(1.0)).unionByName(filler), settings | {"weightCol": "weight"}
 
-        The first trees of an ensemble are themselves an ensemble: boosting only ever adds trees, and
-        those of a forest are independent draws. So only the largest is fitted at each depth.
-        """
-        spark = rows.sparkSession
-        if not ALGORITHMS[self.algorithm].is_ensemble:
-            return in_parallel(spark, lambda point: self.fit(point, rows), self.points[::-1])[::-1]
-        longest = max(n_trees for n_trees, _ in self.points)
-        depths = sorted({depth for _, depth in self.points}, reverse=True)
-        fitted = dict(zip(depths, in_parallel(spark, lambda depth: self.fit((longest, depth), rows), depths)))
-        return [_first_trees(spark, fitted[depth], n_trees) for n_trees, depth in self.points]
 
+@dataclass(frozen=True)
+class ClassShare:
+    """All that can be learned from rows that lack a class: their share of class 1, which is one half of no rows."""
+
+    NAME = "class_share"
 
-def with_score(model: Model, rows: DataFrame, name: str = "score") -> DataFrame:
+    share: float
+
+    @classmethod
+    def fit(cls, rows: DataFrame) -> "ClassShare":
+        return cls(rows.selectExpr("coalesce(avg(label), 0.5D)").first()[0])
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("probability", array_to_vector(F.lit([1 - self.share, self.share])))
+
+    def save(self, path: str) -> None:
+        filesystem.write_text(SparkSession.active(), path, repr(self.share))
+
+    @classmethod
+    def load(cls, path: str) -> "ClassShare":
+        return cls(float(filesystem.read_text(SparkSession.active(), path)))
+
+
+def with_score(model: Model | ClassShare, rows: DataFrame, name: str = "score") -> DataFrame:
     """Add the model's probability of class 1 to rows of ``features``.
 
     Raw predictions would not do: those of naive Bayes are not normalised and rank rows wrongly.
@@ -134,7 +192,7 @@ class Classifier:
 
     algorithm: str
     encoder: FeatureEncoder
-    model: Model
+    model: Model | ClassShare
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace raw features by ``score`` and ``prediction``, which are null if a feature is missing."""
@@ -158,7 +216,7 @@ class Classifier:
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
         """Read what ``save`` wrote."""
         algorithm = filesystem.read_text(spark, f"{path}/algorithm.txt")
-        model = ALGORITHMS[algorithm].model.load(f"{path}/model")
+        model = (ClassShare if algorithm == ClassShare.NAME else ALGORITHMS[algorithm].model).load(f"{path}/model")
         return cls(algorithm, FeatureEncoder.load(spark, f"{path}/encoder"), model)
 
 
@@ -213,14 +271,3 @@ def tree_nodes(classifier: Classifier, saved_at: str) -> DataFrame:
         "nullif(rightChild, -1) AS right_child",
         f"if(leftChild < 0, {leaf_value}, NULL) AS value",
     )
-
-
-def _first_trees(spark: SparkSession, model: Model, n_trees: int) -> Model:
-    """Cut an ensemble short, through the constructor of its JVM class, which PySpark does not wrap."""
-    whole = model._java_obj
-    trees = whole.trees()
-    if n_trees == len(trees):
-        return model
-    build = getattr(spark._jvm, whole.getClass().getName())
-    weights = [whole.treeWeights()[:n_trees]] if isinstance(model, _BoostedModel) else []
-    return type(model)(build(model.uid, trees[:n_trees], *weights, whole.numFeatures(), whole.numClasses()))

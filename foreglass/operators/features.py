@@ -19,8 +19,6 @@ from foreglass.sources import filesystem
 _DICTIONARY_SCHEMA = "feature string, category string, code bigint"
 _LOCAL_DICTIONARY_LIMIT = 10_000
 _CATEGORIES_PER_FILE = 5_000_000
-# MLlib's trees can split a feature by category only if it has no more values than they have bins.
-_TREE_BINS = 32
 
 
 def has_all(features: Sequence[str]) -> Column:
@@ -96,16 +94,11 @@ class FeatureEncoder:
             rows = self._with_code(rows, name).withColumn("unseen", unseen).drop("category_code")
         return rows
 
-    def assemble(self, rows: DataFrame, max_categories: int = _TREE_BINS) -> DataFrame:
-        """Encode, and add the vector ``features``.
-
-        Trees split a text feature by category if it has at most ``max_categories`` values, the
-        unseen one included, and otherwise by rank.
-        """
+    def assemble(self, rows: DataFrame) -> DataFrame:
+        """Encode, and add the vector ``features``, in which every text feature is marked as categorical."""
         encoded = self.encode(rows)
         for name, size in self.sizes.items():
-            if size < min(max_categories, _TREE_BINS):
-                encoded = encoded.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": size + 1}})
+            encoded = encoded.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": size + 1}})
         assembler = VectorAssembler(inputCols=self.features, outputCol="features", handleInvalid="keep")
         return assembler.transform(encoded)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreglass.functions.randomness import DEFAULT_SEED, with_chance
-from foreglass.operators.classifiers import Classifier, Grid, predicted_class, with_score
+from foreglass.operators.classifiers import Classifier, ClassShare, Grid, predicted_class, with_score
 from foreglass.operators.features import FeatureEncoder
 from foreglass.operators.metrics import confusion_counts, count_by_score, rank_statistics
 from foreglass.operators.ordering import slice_by_range
@@ -45,7 +45,7 @@ def training_vectors(
     repeats too. ``n_rows``, exact or not, sizes the partitions.
     """
     return (
-        encoder.assemble(rows, max_categories=n_rows // 8)
+        encoder.assemble(rows)
         .withColumnRenamed(label, "label")
         .withMetadata("label", _BINARY_LABEL)
         .drop(*encoder.features)
@@ -59,7 +59,7 @@ class TrainingData:
     """What all runs of an experiment share.
 
     ``rows`` are the raw rows with their ``subset``. The other sets hold vectors; ``fitting`` and
-    ``validation`` are the inner split of ``train``.
+    ``validation`` are the inner split of ``train``, and never overlap.
     """
 
     rows: DataFrame
@@ -71,6 +71,8 @@ class TrainingData:
     n_balanced: int
     n_test: int
     n_validation: int
+    train_has_both_classes: bool
+    fitting_has_both_classes: bool
 
 
 @contextmanager
@@ -84,7 +86,7 @@ def training_data(
 ) -> Iterator[TrainingData | None]:
     """Encode, balance and split usable rows once, and cache the vectors for a ``with`` block.
 
-    Gives None if the training set lacks a class. ``non_negative`` shifts numeric features to start at
+    Gives None if the rows lack a class. ``non_negative`` shifts numeric features to start at
     zero, which naive Bayes needs.
     """
 
@@ -95,39 +97,35 @@ def training_data(
     encoder, (subset, n_balanced) = together(
         rows.sparkSession, fit_encoder, lambda: balanced_subset(rows, label, keys, seed)
     )
+    if not n_balanced:
+        yield None
+        return
     rows = rows.withColumn("subset", subset)
     inner = F.when(with_chance(TRAIN_SHARE, keys, "validate", seed), "fitting").otherwise("validation")
     balanced = rows.where("subset <> 'spare'").select(
         *keys, *features, label, F.when(F.col("subset") == "train", inner).otherwise("test").alias("part")
     )
-    with cached(training_vectors(balanced, encoder, label, keys, n_balanced)) as vectors:
+    vectors = training_vectors(balanced, encoder, label, keys, n_balanced)
+    with cached(vectors), cached(vectors.where("part = 'fitting'")) as fitting:
         sizes = {(part, value): n for part, value, n in vectors.groupBy("part", "label").count().collect()}
-        if not all(("fitting", value) in sizes or ("validation", value) in sizes for value in CLASSES):
-            yield None
-            return
-        train = vectors.where("part <> 'test'")
-        can_split = all(("fitting", value) in sizes for value in CLASSES)
         yield TrainingData(
             rows,
             encoder,
-            train=train,
+            train=vectors.where("part <> 'test'"),
             test=vectors.where("part = 'test'").drop("part"),
-            fitting=vectors.where("part = 'fitting'") if can_split else train,
+            fitting=fitting,
             validation=vectors.where("part = 'validation'"),
             n_balanced=n_balanced,
             n_test=sum(sizes.get(("test", value), 0) for value in CLASSES),
             n_validation=sum(sizes.get(("validation", value), 0) for value in CLASSES),
+            train_has_both_classes=all(("fitting", v) in sizes or ("validation", v) in sizes for v in CLASSES),
+            fitting_has_both_classes=all(("fitting", value) in sizes for value in CLASSES),
         )
 
 
-def exact_auc(scored: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame:
-    """The AUC of each run of at most ``n_rows`` rows; runs too large for a task are sliced."""
-    if n_rows <= _ROWS_PER_TASK:
-        by_run = scored.repartition(*by) if by else scored.repartition(1)
-        sliced = count_by_score(by_run, by).withColumn("slice", F.lit(0))
-    else:
-        sliced = slice_by_range(count_by_score(scored, by), [*by, "score"])
-    return rank_statistics(sliced, by).select(*by, "auc")
+def exact_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The AUC of each run, however large."""
+    return rank_statistics(slice_by_range(count_by_score(scored, by), [*by, "score"]), by).select(*by, "auc")
 
 
 class Evaluation(NamedTuple):
@@ -144,7 +142,7 @@ class Evaluation(NamedTuple):
 def evaluate(scored: DataFrame, n_rows: int) -> Evaluation:
     """Measure one model on the ``label`` and ``score`` of its ``n_rows`` test rows."""
     counts = confusion_counts(scored.withColumn("predicted", predicted_class()), by=[])
-    (tp, fp, tn, fn), (auc,) = together(scored.sparkSession, counts.first, exact_auc(scored, [], n_rows).first)
+    (tp, fp, tn, fn), (auc,) = together(scored.sparkSession, counts.first, exact_auc(scored, []).first)
     return Evaluation(tp, fp, tn, fn, (tp + tn) / n_rows if n_rows else None, auc)
 
 
@@ -158,11 +156,13 @@ def score_side_by_side(models: Sequence[Model], vectors: DataFrame) -> DataFrame
 
 
 def validate(grid: Grid, data: TrainingData) -> list[float | None]:
-    """The validation AUC of each grid point; None if the validation rows lack a class."""
+    """The validation AUC of each grid point; None if either side of the inner split lacks a class."""
     if grid.needs_non_negative and len(data.encoder.offsets | data.encoder.sizes) < len(data.encoder.features):
         raise ValueError("Naive Bayes takes no negative features; prepare the data with non_negative=True.")
+    if not data.fitting_has_both_classes:
+        return [None] * len(grid.points)
     scored = score_side_by_side(grid.fit_all(data.fitting), data.validation)
-    aucs = dict(exact_auc(scored, ["candidate"], data.n_validation).collect())
+    aucs = dict(exact_auc(scored, ["candidate"]).collect())
     return [aucs.get(i) for i in range(len(grid.points))]
 
 
@@ -188,5 +188,7 @@ def tune(grid: Grid, data: TrainingData) -> Tuned:
 
 
 def refit(grid: Grid, point: tuple, data: TrainingData) -> Classifier:
-    """Fit one grid point on all training rows."""
+    """Fit one grid point on all training rows. If the split left them without a class, all rows score alike."""
+    if not data.train_has_both_classes:
+        return Classifier(ClassShare.NAME, data.encoder, ClassShare.fit(data.train))
     return Classifier(grid.algorithm, data.encoder, grid.fit(point, data.train))

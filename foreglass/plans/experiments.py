@@ -1,7 +1,7 @@
 """Tuning, comparing and applying classifiers. Without both classes to train on, results are empty."""
 
 import time
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from foreglass.functions.randomness import DEFAULT_SEED
 from foreglass.operators import sampling, tuning
 from foreglass.operators.classifiers import NODE_SCHEMA, Classifier, Grid, predicted_class, tree_nodes, with_score
-from foreglass.operators.features import FeatureEncoder
+from foreglass.operators.features import FeatureEncoder, is_usable
 from foreglass.operators.logistic import fit_elastic_nets
-from foreglass.plans.preparation import store_examples, usable_pairs
+from foreglass.operators.metrics import class_metrics
+from foreglass.plans.preparation import feature_columns, store_examples, store_named_examples, usable_pairs
 from foreglass.runtime import in_parallel, materialize, small_frame, spread, together
 from foreglass.sources.labelled import FEATURES, LABEL, PAIR_KEY, RECORD_KEY
 from foreglass.sources.store import Store, Version
@@ -46,16 +47,30 @@ def classifier_comparison(
     output_dir: str | None = None,
     seed: int = DEFAULT_SEED,
     max_rows: int | None = None,
-    runs: dict[int, Grid] = RUNS,
+    grids: Sequence[str] = (),
+    features: Sequence[str] = (),
+    label: str = "class",
+    example_store: str | None = None,
 ) -> DataFrame:
     """Go from labelled CSV files to a table of each tuned run's held-out accuracy and AUC.
 
-    The data is encoded, balanced and split once, so the test set is balanced too. Runs proceed side
-    by side, and each keeps its classifier and test predictions in ``run_<id>``. The written
-    ``comparison`` also has each run's wall-clock seconds. All rows are used unless ``max_rows`` is given.
+    The data is encoded, balanced and split once, so the test set is balanced too. Each run keeps its classifier,
+    candidates, test predictions and per-class metrics in ``run_<id>``. The written ``comparison`` also has each
+    run's seconds. All rows are used unless ``max_rows`` is given.
+
+    ``grids``, each written like ``random_forest:trees=4,8:depth=1,2``, replace the six standard runs. Cells go by
+    position, unless ``features`` and ``label`` name columns of the files' headers, or ``example_store`` names the
+    output of ``features_by_header_name``.
     """
+    runs = dict(enumerate(map(Grid.parse, grids), start=1)) or RUNS
     with Store(spark, output_dir).new_version() as version:
-        examples = store_examples(spark, data_dir, version)
+        if example_store:
+            examples = Store(spark, example_store).read("examples")
+        elif features:
+            examples = store_named_examples(read_table(spark, data_dir, "pair_files"), features, label, version)
+        else:
+            examples = store_examples(spark, data_dir, version)
+        examples = examples.where(is_usable(feature_columns(examples), LABEL))
         if max_rows is not None:
             examples = sampling.first_rows(examples, RECORD_KEY, max_rows)
         return compare_runs(examples, RECORD_KEY, runs, version, seed)
@@ -73,16 +88,19 @@ def compare_algorithms(
 def compare_runs(
     usable: DataFrame, keys: list[str], runs: dict[int, Grid], version: Version, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Tune and test any runs on one shared split, and write them and their ``comparison`` into a version."""
-    with _training_data(usable, keys, runs.values(), seed) as data:
-
-        def run(run_id: int) -> tuple:
-            started, grid = time.perf_counter(), runs[run_id]
-            tuned, *metrics = _tune_and_test(grid, data, version, f"run_{run_id}")
-            seconds = round(time.perf_counter() - started, 2)
-            return run_id, grid.algorithm, data.n_balanced, data.n_test, *_as_pair(tuned.point), *metrics, seconds
+    """Tune and test any runs on one shared split, and write them and their ``comparison`` into a version.
 
-        rows = sorted(in_parallel(version.spark, run, reversed(runs))) if data else []
+    Runs take turns and are saved afterwards, so that each one's ``seconds`` are its own tuning and testing.
+    """
+    rows, finished = [], []
+    with _training_data(usable, keys, runs.values(), seed) as data:
+        for run_id, grid in runs.items() if data else ():
+            started, folder = time.perf_counter(), f"run_{run_id}"
+            tuned, result = _tune_and_test(grid, data, version, folder)
+            figures = result.accuracy, result.auc, round(time.perf_counter() - started, 2)
+            rows.append((run_id, grid.algorithm, data.n_balanced, data.n_test, *_as_pair(tuned.point), *figures))
+            finished.append((grid, tuned, result, version, folder))
+    in_parallel(version.spark, lambda run: _keep_run(*run), finished)
     comparison = small_frame(version.spark, rows, _RUN_SCHEMA)
     version.write(comparison=comparison.coalesce(1))
     return comparison.drop("seconds")
@@ -115,38 +133,61 @@ def smoothing_report(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 
 
 def tuned_random_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    trees: Sequence[int] = (),
+    depth: Sequence[int] = (),
 ) -> DataFrame:
     """Tune a random forest over tree count and depth on balanced data, and score all usable rows."""
-    return tune_and_score(usable_pairs(spark, data_dir), FOREST_GRID, output_dir, seed)
+    grid = FOREST_GRID.trying(trees=trees, depth=depth)
+    return tune_and_score(usable_pairs(spark, data_dir), grid, output_dir, seed)
 
 
 def tuned_logistic_regression(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    penalty: Sequence[float] = (),
+    mix: Sequence[float] = (),
 ) -> DataFrame:
     """Tune elastic-net logistic regression on balanced data, and score all usable rows."""
-    return tune_and_score(usable_pairs(spark, data_dir), LOGISTIC_GRID, output_dir, seed)
+    grid = LOGISTIC_GRID.trying(penalty=penalty, mix=mix)
+    return tune_and_score(usable_pairs(spark, data_dir), grid, output_dir, seed)
 
 
 def tuned_boosted_trees(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    rounds: Sequence[int] = (),
+    depth: Sequence[int] = (),
 ) -> DataFrame:
     """Tune gradient-boosted trees over their number and depth on balanced data, and score all usable rows."""
-    return tune_and_score(usable_pairs(spark, data_dir), BOOSTING_GRID, output_dir, seed)
+    grid = BOOSTING_GRID.trying(rounds=rounds, depth=depth)
+    return tune_and_score(usable_pairs(spark, data_dir), grid, output_dir, seed)
 
 
 def tuned_naive_bayes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    smoothing: Sequence[float] = (),
 ) -> DataFrame:
     """Tune multinomial naive Bayes over its smoothing on balanced data, and score all usable rows."""
-    return tune_and_score(usable_pairs(spark, data_dir), BAYES_GRID, output_dir, seed)
+    grid = BAYES_GRID.trying(smoothing=smoothing)
+    return tune_and_score(usable_pairs(spark, data_dir), grid, output_dir, seed)
 
 
 def tune_and_score(usable: DataFrame, grid: Grid, output_dir: str | None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Tune one grid and give every usable row its subset, its score and the winning parameters.
 
-    Under ``run`` it stores the classifier, each candidate's validation AUC and the test predictions,
-    and in ``metrics`` the test accuracy and AUC.
+    Under ``run`` it stores the classifier, each candidate's validation AUC, the test predictions and their
+    ``class_metrics``, and in ``metrics`` the test accuracy and AUC.
     """
     spark = usable.sparkSession
     with _training_data(usable, PAIR_KEY, [grid], seed) as data:
@@ -154,8 +195,9 @@ def tune_and_score(usable: DataFrame, grid: Grid, output_dir: str | None, seed:
             scored, point = small_frame(spark, [], _SCORED_SCHEMA), grid.points[0]
         else:
             with Store(spark, output_dir).new_version() as version:
-                tuned, *metrics = _tune_and_test(grid, data, version, "run")
-                version.write(metrics=small_frame(spark, [metrics], "accuracy double, auc double"))
+                tuned, result = _tune_and_test(grid, data, version, "run")
+                _keep_run(grid, tuned, result, version, "run")
+                version.write(metrics=small_frame(spark, [result[-2:]], "accuracy double, auc double"))
             scored, point = tuned.classifier.score(spread(data.rows, *PAIR_KEY)), tuned.point
     return scored.withColumns({name: F.lit(value) for name, value in zip(grid.names, point)})
 
@@ -169,7 +211,7 @@ def tree_ensemble_report(
     """
     grids = [FOREST_GRID, BOOSTING_GRID]
     with _training_data(usable_pairs(spark, data_dir), PAIR_KEY, grids, seed) as data:
-        if data is None:
+        if data is None or not data.train_has_both_classes:
             return small_frame(spark, [], NODE_SCHEMA)
         with Store(spark, output_dir).new_version() as version:
 
@@ -253,7 +295,7 @@ def balancing_effect(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 
 def _training_data(usable: DataFrame, keys: list[str], grids: Iterable[Grid], seed: int):
     non_negative = any(grid.needs_non_negative for grid in grids)
-    return tuning.training_data(usable, FEATURES, LABEL, keys, seed, non_negative)
+    return tuning.training_data(usable, feature_columns(usable), LABEL, keys, seed, non_negative)
 
 
 def _vectors(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
@@ -266,20 +308,23 @@ def _as_pair(point: tuple) -> tuple:
 
 def _tune_and_test(
     grid: Grid, data: tuning.TrainingData, version: Version, folder: str
-) -> tuple[tuning.Tuned, float | None, float | None]:
-    """Tune a grid, keep what it produced in ``folder``, and return it with its test accuracy and AUC."""
-    spark = version.spark
+) -> tuple[tuning.Tuned, tuning.Evaluation]:
+    """Tune a grid, and measure the winner on the test predictions that it writes to ``folder``."""
     tuned = tuning.tune(grid, data)
+    scored = with_score(tuned.classifier.model, data.test).drop("features")
+    version.write(**{f"{folder}/predictions": scored.withColumn("prediction", predicted_class())})
+    return tuned, tuning.evaluate(version.read(f"{folder}/predictions"), data.n_test)
 
-    def test() -> tuning.Evaluation:
-        scored = with_score(tuned.classifier.model, data.test).drop("features")
-        version.write(**{f"{folder}/predictions": scored.withColumn("prediction", predicted_class())})
-        return tuning.evaluate(version.read(f"{folder}/predictions"), data.n_test)
 
-    def report() -> None:
-        schema = ", ".join(f"{name} double" for name in [*grid.names, "validation_auc"])
-        candidates = small_frame(spark, [(*point, auc) for point, auc in zip(grid.points, tuned.aucs)], schema)
-        version.write(**{f"{folder}/candidates": candidates.coalesce(1)})
-
-    result, *_ = together(spark, test, report, lambda: tuned.classifier.save(version.path(f"{folder}/classifier")))
-    return tuned, result.accuracy, result.auc
+def _keep_run(grid: Grid, tuned: tuning.Tuned, result: tuning.Evaluation, version: Version, folder: str) -> None:
+    """Write a run's ``classifier``, its ``candidates``, and each class's precision, recall and F-measure."""
+    spark = version.spark
+    schema = ", ".join(f"{name} double" for name in [*grid.names, "validation_auc"])
+    candidates = small_frame(spark, [(*point, auc) for point, auc in zip(grid.points, tuned.aucs)], schema)
+    counts = small_frame(spark, [result[:4]], "tp bigint, fp bigint, tn bigint, fn bigint")
+    reports = {"candidates": candidates, "class_metrics": class_metrics(counts, [])}
+    together(
+        spark,
+        lambda: version.write(**{f"{folder}/{name}": rows.coalesce(1) for name, rows in reports.items()}),
+        lambda: tuned.classifier.save(version.path(f"{folder}/classifier")),
+    )

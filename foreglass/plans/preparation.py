@@ -1,15 +1,19 @@
 """Reading, encoding, balancing, splitting and profiling labelled examples."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreglass.functions.randomness import DEFAULT_SEED
 from foreglass.operators import sampling
-from foreglass.operators.features import FeatureEncoder, is_usable, profile_features, rank_features
+from foreglass.operators.features import FeatureEncoder, has_all, is_usable, profile_features, rank_features
 from foreglass.operators.tuning import balanced_subset
-from foreglass.runtime import spread, together
+from foreglass.runtime import small_frame, spread, together
+from foreglass.sources.csv_records import split_files
 from foreglass.sources.labelled import FEATURES, LABEL, NUMERIC_FEATURES, PAIR_KEY, RECORD_KEY, typed_records
+from foreglass.sources.named_columns import files_lacking, pick_cells, typed_examples
 from foreglass.sources.store import Store, Version
 from foreglass.sources.tables import read_table
 
@@ -57,6 +61,60 @@ def store_examples(spark: SparkSession, data_dir: str, version: Version) -> Data
     return records.where("part = 'accepted'").select(*RECORD_KEY, *FEATURES, F.col(LABEL).cast("int"))
 
 
+def features_by_header_name(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: Sequence[str] = ("longitude", "call.type", "latitude", "address"),
+    label: str = "district",
+    table: str = "import_files",
+) -> DataFrame:
+    """Make a training table from CSV files of any width and order, picking features and label by header name.
+
+    Text features become their frequency rank over all rows. ``features`` is null if one of its cells is empty.
+    Writes the result as ``training``, the ``encoder``, and the typed ``examples``, which ``classifier_comparison``
+    takes as its ``example_store``. See ``store_named_examples`` for the reports.
+    """
+    with Store(spark, output_dir).new_version() as version:
+        examples = store_named_examples(read_table(spark, data_dir, table), features, label, version)
+        encoder = FeatureEncoder.fit(examples, feature_columns(examples))
+        encoded = encoder.encode(examples.withColumn("is_complete", has_all(encoder.features)))
+        vector = F.when(F.col("is_complete"), F.array(*encoder.features))
+        training = encoded.select(*RECORD_KEY, vector.alias("features"), F.col(LABEL).alias("label"))
+        together(spark, lambda: version.write(training=training), lambda: encoder.save(version.path("encoder")))
+    return version.read("training")
+
+
+def store_named_examples(files: DataFrame, features: Sequence[str], label: str, version: Version) -> DataFrame:
+    """Store and return the ``examples`` in the files that have all the named columns.
+
+    The other files are listed in ``skipped_files``, ragged records go to ``records/part=quarantine``, and
+    ``feature_kinds`` tells each feature's column and whether it is numeric or text.
+    """
+    if not features:
+        raise ValueError("Name at least one feature.")
+    split, names = split_files(spread(files.select("file_id", "body"), "file_id")), [*features, label]
+    records, _ = together(
+        version.spark,
+        lambda: version.write_screened("records", pick_cells(split, names), ~F.col("ragged")),
+        lambda: version.write(skipped_files=files_lacking(split, names)),
+    )
+    examples = typed_examples(records.where("part = 'accepted'"), len(features))
+    kinds = [
+        (name, column, "text" if dict(examples.dtypes)[column] == "string" else "numeric")
+        for name, column in zip(features, feature_columns(examples))
+    ]
+    version.write(
+        examples=examples, feature_kinds=small_frame(version.spark, kinds, "name string, column string, kind string")
+    )
+    return version.read("examples")
+
+
+def feature_columns(examples: DataFrame) -> list[str]:
+    """The columns of an example table that are neither its key nor its class."""
+    return [name for name in examples.columns if name not in (*RECORD_KEY, *PAIR_KEY, LABEL)]
+
+
 def usable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed examples that have class 0 or 1 and all six features."""
     return _pairs(spark, data_dir).where(is_usable(FEATURES, LABEL))

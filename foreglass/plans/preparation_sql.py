@@ -48,3 +48,19 @@ compared AS (
 SELECT feature, 0.5 + margin AS auc, 0.5 + abs(margin) AS strength,
   (row_number() OVER (ORDER BY abs(margin) DESC, feature))::INT AS place
 FROM compared"""
+
+FEATURES_BY_HEADER_NAME = f"""WITH {csv_records("import_files")},
+picked AS (
+  SELECT file_id, record_no, list_transform(names, lambda name: nullif(cells[list_position(header, name)], '')) AS cells
+  FROM records, (SELECT ['longitude', 'call.type', 'latitude', 'address', 'district'] AS names)
+  WHERE list_has_all(header, names) AND len(cells) = len(header)),
+listed AS (SELECT file_id, record_no, generate_subscripts(cells, 1) AS place, unnest(cells) AS cell FROM picked),
+coded AS (
+  SELECT place, cell, {number("cell")} AS number,
+    row_number() OVER (PARTITION BY place ORDER BY count(*) DESC, cell) - 1 AS rank
+  FROM listed WHERE cell IS NOT NULL GROUP BY place, cell),
+valued AS (SELECT *, if(bool_and(number IS NOT NULL) OVER (PARTITION BY place), number, rank) AS val FROM coded)
+SELECT file_id, record_no,
+  if(count(val) FILTER (place < 5) = 4, list(val ORDER BY place) FILTER (place < 5), NULL) AS features,
+  (max(number) FILTER (place = 5 AND number IN (0, 1)))::INT AS label
+FROM listed LEFT JOIN valued USING (place, cell) GROUP BY file_id, record_no"""

@@ -114,8 +114,10 @@ def add_odd_tables(inputs: Inputs) -> str:
         "a,b\n1\n",
         None,
         'flag\nfalse\n""\n True \n',
+        "district,address,latitude,call.type,longitude,address\n1.0,é,7,b, 1e1 ,x\n2,Z,?,b,-0,x\n0,Z\n-0,,7,a,1,x\n",
+        "longitude,call.type,latitude,address,district\n3, ,7.0,é,x\n3,a,7,z,\n",
     ]
-    inputs.add("import_files", [(i, "xxxyYz"[i], body) for i, body in enumerate(bodies)])
+    inputs.add("import_files", [(i, "xxxyYzvw"[i], body) for i, body in enumerate(bodies)])
 
     categories = ["z", "z", "b", "", "é", "é", "Z", None]
     pairs = [(7 * i - 20, i % 5, i % 3 - 1, 4, -i, categories[i % 8], i % 2, int(i % 3 == 0)) for i in range(60)]

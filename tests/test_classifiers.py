@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 
 from foreglass.operators import tuning
@@ -65,11 +66,68 @@ def test_ties_go_to_the_point_listed_first():
     assert tuning.best_point(experiments.BAYES_GRID, [None] * 3) == (0.1,)
 
 
-def test_a_shortened_boosted_model_equals_one_fitted_that_short(data):
-    grid = Grid("boosted_trees", rounds=[2, 4], depth=[2])
-    shortened, direct = grid.fit_all(data.fitting)[0], grid.fit((2, 2), data.fitting)
-    first, second = (rows(with_score(model, data.test), "pair_id", "score") for model in (shortened, direct))
-    assert first == second
+def test_each_reported_auc_is_that_of_a_forest_fitted_on_its_own(data):
+    exact = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+    forests = [RandomForestClassifier(numTrees=n, maxDepth=d, seed=1) for n, d in experiments.FOREST_GRID.points]
+    expected = [exact.evaluate(forest.fit(data.fitting).transform(data.validation)) for forest in forests]
+    assert tuning.validate(experiments.FOREST_GRID, data) == pytest.approx(expected)
+
+
+def test_a_grid_is_read_from_text():
+    grid = Grid.parse("random_forest:trees=4,8:depth=2:seed=7")
+    assert (grid.points, grid.fixed) == ([(4, 2), (8, 2)], {"seed": 7})
+    assert grid.trying(trees=(), depth=[1]).points == [(4, 1), (8, 1)]
+    with pytest.raises(ValueError, match="for nothing else"):
+        Grid.parse("random_forest:trees=4:depth=2:seed=1,2")
+
+
+@pytest.mark.parametrize("n_rows", [30, 400])
+def test_forty_categories_are_split_as_categories(spark, inputs, n_rows):
+    pairs = [(i, 0, 0, 0, 0, f"c{i % 40:02d}", 0, i % 2 if i < n_rows else 0) for i in range(max(n_rows, 40))]
+    usable = usable_pairs(spark, inputs.add("residue_pairs", pairs).dir)
+    with tuning.training_data(usable, FEATURES, LABEL, PAIR_KEY) as prepared:
+        stump = experiments.BOOSTING_GRID.fit((1, 1), prepared.train)
+        assert "feature 4 in {" in stump.toDebugString
+        assert all(label == (score > 0.5) for label, score in rows(with_score(stump, prepared.train), "label", "score"))
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_a_single_row_of_the_rare_class_still_gives_every_row_a_score(spark, inputs, out, seed):
+    inputs.add("residue_pairs", [(i, i, 0, 0, 0, "xyz"[i % 3], 0, int(i == 7)) for i in range(41)])
+    scored = records(experiments.tuned_random_forest(spark, inputs.dir, out, seed, trees=[4], depth=[1]))
+    assert len(scored) == 41 and all(0 <= row["score"] <= 1 for row in scored)
+    version = Store(spark, out).latest()
+    assert rows(version.read("run/candidates")) == [(4, 1, None)]
+    assert Classifier.load(spark, version.path("run/classifier")).score(usable_pairs(spark, inputs.dir)).count() == 41
+
+
+def test_the_smoothing_report_has_the_aucs_of_a_plain_naive_bayes(spark, sample_dir, data):
+    usable = query_sql(USABLE, sample_dir).to_pylist()
+    x, y = encoded(usable, usable), np.array([row[LABEL] for row in usable])
+    x -= x.min(axis=0)
+    ids = [row["pair_id"] for row in usable]
+    fitting, validation = (np.isin(ids, rows(part, "pair_id")) for part in (data.fitting, data.validation))
+    assert not (fitting & validation).any()
+
+    report = rows(experiments.smoothing_report(spark, sample_dir))
+    for smoothing, n_validation, auc, chosen in report:
+        totals = [x[fitting & (y == label)].sum(axis=0) + smoothing for label in (0, 1)]
+        weights = np.log(totals[1] / totals[1].sum()) - np.log(totals[0] / totals[0].sum())
+        assert auc == pytest.approx(brute_force.auc(y[validation], x[validation] @ weights), abs=1e-4)
+        assert n_validation == validation.sum() and (not chosen or auc == max(row[2] for row in report))
+
+
+def test_all_four_algorithms_are_measured_on_their_stored_predictions(spark, sample_dir, out):
+    comparison = records(experiments.compare_algorithms(spark, sample_dir, out))
+    assert len({row["algorithm"] for row in comparison}) == 4
+    for row in comparison:
+        run = f"run_{row['run_id']}"
+        labels, scores = np.array(rows(Store(spark, out).read(f"{run}/predictions"), "label", "score")).T
+        assert row["auc"] == pytest.approx(brute_force.auc(labels, scores)) and row["auc"] >= 0.78
+        assert row["accuracy"] == pytest.approx(np.mean(labels == (scores > 0.5)))
+        contacts = Store(spark, out).read(f"{run}/class_metrics").where("label = 1").first()
+        assert contacts.precision == pytest.approx(labels[scores > 0.5].mean())
+        assert contacts.recall == pytest.approx((scores[labels == 1] > 0.5).mean())
 
 
 def test_each_forest_of_a_grid_has_its_own_size_and_depth(data):

@@ -2,6 +2,7 @@ import pytest
 
 from foreglass.cli import JOBS, main
 from foreglass.sources.store import Store
+from tests.support import rows
 
 
 def test_a_report_takes_its_options_and_is_stored_as_result(spark, tiny_dir, out, capsys):
@@ -15,6 +16,29 @@ def test_a_job_publishes_its_own_tables(spark, tiny_dir, out):
     assert Store(spark, out).read("test").count() == 0
 
 
+@pytest.mark.parametrize("via_store", [False, True])
+def test_a_comparison_takes_named_columns_and_own_grids(spark, inputs, out, via_store):
+    examples = [{"note": i, "size.cm": i % 10, "tone": "ab"[i % 3 == 0], "hit": int(i % 10 > 6)} for i in range(200)]
+    headers = [["note", "size.cm", "tone", "hit"], ["hit", "tone", "note", "note", "size.cm"]]
+    lines = [[header, *([str(example[name]) for name in header] for example in examples)] for header in headers]
+    bodies = ["\n".join(map(",".join, file)) for file in lines]
+    inputs.add("pair_files", enumerate([bodies[0] + "\n1,2", bodies[1], "hit,tone\n1,a"]))
+
+    source, prepared = ["--features", "tone", "size.cm", "--label", "hit"], out + "-examples" * via_store
+    if via_store:
+        main(["features_by_header_name", "--input", inputs.dir, "--output", prepared, "--table", "pair_files", *source])
+        source = ["--example-store", prepared]
+    grids = ["boosted_trees:rounds=1,2:depth=1", "naive_bayes:smoothing=2"]
+    main(["classifier_comparison", "--input", inputs.dir, "--output", out, *source, "--grids", *grids])
+
+    trees, bayes = Store(spark, out).read("comparison").collect()
+    assert (trees.n_balanced, trees.accuracy, bayes.algorithm, bayes.param_1) == (240, 1, "naive_bayes", 2)
+    store = Store(spark, prepared)
+    assert rows(store.read("feature_kinds"), "name", "kind") == [("size.cm", "numeric"), ("tone", "text")]
+    assert rows(store.read("skipped_files")) == [(2, ["size.cm"])]
+    assert rows(store.read("records/part=quarantine"), "text") == [("1,2",)]
+
+
 def test_the_help_names_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

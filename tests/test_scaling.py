@@ -13,6 +13,7 @@ from foreglass.operators import tuning
 from foreglass.operators.joins import lookup_join
 from foreglass.operators.ordering import slice_by_quantile
 from foreglass.plans import history, steps
+from tests import brute_force
 from tests.support import rows
 
 
@@ -104,9 +105,12 @@ def test_slices_are_even_however_crowded_the_values(spark):
     assert slice_by_quantile(crowded, "x", crowded).groupBy("slice").count().agg(F.max("count")).first()[0] < 3000
 
 
-def test_the_auc_of_a_run_too_large_for_one_task_is_the_same(spark):
+def test_the_auc_of_a_run_cut_into_slices_is_exact(spark):
     scored = spark.range(5000).selectExpr("id % 2 AS run", "int(hash(id) > 0) AS label", "hash(id, 1) % 300 AS score")
-    assert rows(tuning.exact_auc(scored, ["run"], 10**12)) == rows(tuning.exact_auc(scored, ["run"], 5000))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        aucs = [auc for _, auc in rows(tuning.exact_auc(scored, ["run"]))]
+    runs = [rows(scored.where(F.col("run") == run), "label", "score") for run in (0, 1)]
+    assert aucs == pytest.approx([brute_force.auc(*zip(*run)) for run in runs], abs=1e-12)
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_a_cluster_must_name_one(spark):
