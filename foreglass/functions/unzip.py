@@ -48,15 +48,20 @@ def unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 contents, unpacked = [], 0
 
 
-def _unzip(archive: bytes | None) -> dict:
-    """Read every member to its end, which verifies its checksum, and keep the CSV ones."""
+def find_problems(archives: pa.Array) -> pa.Array:
+    """Why each archive is unreadable, or null. No content is kept."""
+    return pa.array([_unzip(archive.as_py(), keep_sheets=False).get("problem") for archive in archives], pa.string())
+
+
+def _unzip(archive: bytes | None, keep_sheets: bool = True) -> dict:
+    """Read every member to its end, which verifies its checksum."""
     sheets = []
     try:
         with zipfile.ZipFile(io.BytesIO(archive or b"")) as opened:
             members = opened.infolist()
             for member in members:
                 with opened.open(member) as content:
-                    if member.filename.endswith(".csv"):
+                    if keep_sheets and member.filename.endswith(".csv"):
                         sheets.append(content.read())
                     while content.read(_READ_BYTES):
                         pass

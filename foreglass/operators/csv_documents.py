@@ -36,13 +36,28 @@ def document_fields(documents: DataFrame) -> DataFrame:
 
 
 def document_json() -> Column:
-    """A document as one JSON object, with numbers as JSON numbers and its fields in their order."""
+    """A document as one JSON object, with numbers as JSON numbers and its fields in their order.
 
-    def scalar(value: str) -> str:
-        return f"trim(BOTH '[]' FROM to_json(array({value})))"
+    An integer keeps all its digits. A name that the header repeats appears once, with the list of its values.
+    """
+
+    def scalar(value: Column) -> Column:
+        return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+
+    def value_of(field: Column) -> Column:
+        digits = F.regexp_replace(F.trim(field.text_value), r"\A(?:\+|(-))?0*(?=[0-9])", "$1")
+        return (
+            F.when(field.text_value.rlike(r"\A *+[+-]?+[0-9]++ *+\z"), digits)
+            .when(field.number_value.isNotNull(), scalar(field.number_value))
+            .otherwise(scalar(field.text_value))
+        )
+
+    def member(name: Column) -> Column:
+        values = F.transform(F.filter("document", lambda field: field.field == name), value_of)
+        template = F.when(F.size(values) > 1, "%s:[%s]").otherwise("%s:%s")
+        return F.printf(template, scalar(name), F.array_join(values, ","))
 
-    value = f"nvl2(f.number_value, {scalar('f.number_value')}, {scalar('f.text_value')})"
-    return F.expr(f"'{{' || array_join(transform(document, f -> {scalar('f.field')} || ':' || {value}), ',') || '}}'")
+    return F.format_string("{%s}", F.array_join(F.transform(F.array_distinct("document.field"), member), ","))
 
 
 def count_documents(files: DataFrame) -> DataFrame:

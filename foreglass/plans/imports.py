@@ -16,12 +16,12 @@ from foreglass.operators.csv_documents import (
     infer_field_types,
     to_documents,
 )
-from foreglass.runtime import spread
+from foreglass.runtime import spread, together
 from foreglass.sources.csv_records import csv_records
 from foreglass.sources.store import Store, Version
 from foreglass.sources.tables import read_table
 
-_CATALOG_SCHEMA = "collection_name string, file_id bigint, loaded_in int"
+_CATALOG_SCHEMA = "collection_name string, file_id bigint, loaded_in int, fields array<string>, n_documents bigint"
 
 
 def load_collections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,28 +43,39 @@ def reload_collections(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Replace each collection by its newest file that has a document, and describe the outcome.
 
     A file without documents is refused and goes to ``quarantined_files``, so an empty delivery cannot
-    wipe a collection. Files that would be replaced at once are only counted, never loaded.
+    wipe a collection. Nor does a file replace a newer one that an earlier run stored. Files that would be
+    replaced at once are only counted, never loaded. Returns what each collection now holds.
     """
     store = Store(spark, output_dir)
     files = read_table(spark, data_dir, "import_files")
     with store.new_version("replace") as version:
         version.write(files=count_documents(spread(files, "file_id")))
         counted = version.read("files")
-        winner = "max_by(struct(file_id, fields, n_documents), if(n_documents > 0, file_id, NULL))"
-        outcome = counted.groupBy("collection_name").agg(
-            F.expr(f"{winner}.file_id AS file_id"),
-            F.expr(f"{winner}.fields AS fields"),
-            F.expr(f"zeroifnull({winner}.n_documents) AS n_documents"),
-            F.expr(f"sum(n_documents) - zeroifnull({winner}.n_documents) AS n_replaced"),
-            F.expr("count_if(n_documents = 0) AS n_refused"),
+        catalog = _catalog(store)
+        accepted = counted.selectExpr("*", "true AS is_offered").unionByName(catalog, allowMissingColumns=True)
+        newest = accepted.where("n_documents > 0").groupBy("collection_name").agg(
+            F.max("file_id").alias("file_id"), F.expr("max(file_id) FILTER (WHERE is_offered) AS offered")
         )
-        replacing = outcome.where("file_id IS NOT NULL")
-        untouched = _catalog(store).join(replacing, "collection_name", "left_anti")
-        version.write(
-            **_import_tables(files.join(replacing, "file_id", "left_semi"), untouched, version),
-            quarantined_files=files.join(counted.where("n_documents = 0"), "file_id", "left_semi"),
+        replacing = newest.where("offered = file_id")
+        untouched = catalog.join(replacing, "collection_name", "left_anti")
+        refused = files.join(counted.where("n_documents = 0"), "file_id", "left_semi")
+        together(
+            spark,
+            lambda: _import(files.join(replacing, "file_id", "left_semi"), untouched, version),
+            lambda: version.write(quarantined_files=refused),
         )
-    return outcome
+    return _describe_reload(counted, version.read("catalog"))
+
+
+def _describe_reload(offered: DataFrame, catalog: DataFrame) -> DataFrame:
+    held = catalog.where("n_documents > 0").withColumnRenamed("n_documents", "n_held")
+    return offered.drop("fields").join(held, ["collection_name", "file_id"], "full").groupBy("collection_name").agg(
+        F.expr("max(file_id) FILTER (WHERE n_held > 0) AS file_id"),
+        F.expr("max_by(fields, file_id) FILTER (WHERE n_held > 0) AS fields"),
+        F.expr("zeroifnull(sum(n_held)) AS n_documents"),
+        F.expr("sum(nvl2(n_held, 0L, n_documents)) AS n_replaced"),
+        F.expr("count_if(n_documents = 0) AS n_refused"),
+    )
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +95,7 @@ def _append_new_files(store: Store, data_dir: str) -> DataFrame:
     catalog = _catalog(store)
     files = read_table(store.spark, data_dir, "import_files").join(catalog, "file_id", "left_anti")
     with store.new_version("append") as version:
-        version.write(**_import_tables(files, catalog, version))
+        _import(files, catalog, version)
     return read_documents(store)
 
 
@@ -92,11 +103,14 @@ def _catalog(store: Store) -> DataFrame:
     return store.read_latest("catalog", _CATALOG_SCHEMA)
 
 
-def _import_tables(files: DataFrame, catalog: DataFrame, version: Version) -> dict[str, DataFrame]:
+def _import(files: DataFrame, catalog: DataFrame, version: Version) -> None:
+    """Write the files' documents, and the catalog with the files added."""
     loaded_in = F.lit(version.number).alias("loaded_in")
     records = csv_records(spread(files, "file_id"))
-    return {
-        "documents": to_documents(records).select("*", loaded_in),
-        "catalog": catalog.unionByName(files.select("collection_name", "file_id", loaded_in)),
-        "quarantined_records": records.where("ragged").select("collection_name", "file_id", "record_no", "text"),
-    }
+    version.write(
+        documents=to_documents(records).select("*", loaded_in),
+        quarantined_records=records.where("ragged").select("collection_name", "file_id", "record_no", "text"),
+    )
+    contents = version.read("documents").groupBy("file_id", F.col("document.field").alias("fields")).count()
+    added = files.select("collection_name", "file_id", loaded_in).join(contents, "file_id", "left")
+    version.write(catalog=catalog.unionByName(added.withColumn("n_documents", F.zeroifnull("count")).drop("count")))

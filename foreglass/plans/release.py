@@ -22,7 +22,7 @@ from foreglass.plans.training import file_histories
 from foreglass.plans.weather import load_history
 from foreglass.runtime import cached, together
 from foreglass.sources.model_store import load_models
-from foreglass.sources.provider import readable_responses, unreadable_responses
+from foreglass.sources.provider import parse_responses, readable_responses, unreadable_responses
 from foreglass.sources.store import Store, Version
 from foreglass.sources.tables import read_table
 from foreglass.sources.text_files import scan_json, write_json
@@ -112,14 +112,15 @@ def _train_missing(data_dir: str, run_day: str, version: Version) -> None:
 
 
 def _write_provider(data_dir: str, version: Version) -> None:
-    with cached(parsed_responses(version.spark, data_dir)) as parsed:
-        readable = readable_responses(parsed)
-        written = write_json(newest_documents(readable), version.path("documents"))
-        together(
-            version.spark,
-            lambda: check_documents(written, with_horizons(readable.select("city").distinct())),
-            lambda: version.write(quarantine=unreadable_responses(parsed)),
-        )
+    """All responses get a verdict, but only each city's newest readable one is read for its entries."""
+    responses = read_table(version.spark, data_dir, "provider_responses")
+    with cached(parsed_responses(version.spark, data_dir).drop("days")) as verdicts:
+        newest = readable_responses(verdicts).groupBy("city").agg(F.max("response_id").alias("response_id"))
+        version.write(served=newest, quarantine=unreadable_responses(verdicts))
+    served = version.read("served")
+    readable = readable_responses(parse_responses(responses.join(served, "response_id", "left_semi")))
+    written = write_json(newest_documents(readable), version.path("documents"))
+    check_documents(written, with_horizons(served.select("city")))
 
 
 def _list_documents(product: str, version: Version) -> DataFrame:

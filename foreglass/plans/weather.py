@@ -15,8 +15,8 @@ from foreglass.operators.observations import (
     is_paired_measure,
 )
 from foreglass.operators.ordering import latest_per_key, running_sums
-from foreglass.runtime import spread, together
-from foreglass.sources.archives import archive_sheets, unpack_archives
+from foreglass.runtime import cached, spread, together
+from foreglass.sources.archives import VERDICT_SCHEMA, archive_sheets, check_archives, unpack_archives
 from foreglass.sources.csv_records import explode_records, split_files
 from foreglass.sources.keyed_table import KeyedTable
 from foreglass.sources.sheets import CELL_ORDER, rejected_records, sheet_cells, sheet_records, with_sound_time
@@ -49,15 +49,19 @@ def daily_weather_load(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def load_history(archives: DataFrame, version: Version) -> None:
-    """Write the tables ``csv``, ``collection``, ``archives`` and the two quarantines into a version."""
+    """Write the tables ``csv``, ``collection``, ``archives`` and the two quarantines into a version.
+
+    New archives are only checked. The sheets of the chosen ones are then unpacked and parsed, once.
+    """
     archives = spread(archives, "archive_id")
-    version.write(archives=unpack_archives(archives).drop("sheets"))
+    earlier = Store(version.spark, version.root).read_latest("archives", VERDICT_SCHEMA)
+    version.write(archives=check_archives(archives, earlier))
     checked = version.read("archives")
     usable = checked.where("problem IS NULL").where(is_paired_measure())
     newest = usable.groupBy("feed_id", "measure").agg(F.max("archive_id").alias("archive_id"))
     chosen = archives.join(newest.select("archive_id"), "archive_id", "left_semi")
     sheets = archive_sheets(unpack_archives(chosen)).select("archive_id", "sheet_no", "measure", "body")
-    records = sheet_records(sheets)
+    records = sheet_records(sheets).withColumn("text", F.expr("if(observed_at IS NULL, text, NULL)"))
 
     def load() -> None:
         aligned = align_cells(sheet_cells(records), ["archive_id", "sheet_no", "record_no", "column_no"])
@@ -68,7 +72,8 @@ def load_history(archives: DataFrame, version: Version) -> None:
         unreadable = archives.join(problems, "archive_id")
         version.write(quarantined_archives=unreadable, quarantined_records=rejected_records(records))
 
-    together(version.spark, load, quarantine)
+    with cached(records):
+        together(version.spark, load, quarantine)
 
 
 def unpivot_wide_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,10 @@
 """The results of the jobs on delivered sheets, in DuckDB SQL."""
 
+from foreglass.plans.history_sql import ALIGN_MEASURES
 from foreglass.plans.shared_sql import SERIES, SHEET_CELLS, csv_records, number
 
+EXPORT_HISTORY_CSV = f"SELECT city, hour_start AS observed_at, temp, hum FROM ({ALIGN_MEASURES})"
+
 UNPIVOT_WIDE_CSV = f"""WITH {SHEET_CELLS}
 SELECT file_id, record_no, column_no, city, measure, observed_at, val FROM sheet_cells"""
 

@@ -4,7 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foreglass.functions.unzip import CONTENT_COLUMNS, unzip_batches
+from foreglass.functions.unzip import CONTENT_COLUMNS, find_problems, unzip_batches
+
+VERDICT_SCHEMA = "archive_id bigint, fingerprint bigint, problem string"
+
+
+def check_archives(archives: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Replace ``zip_bytes`` by their ``fingerprint`` and the ``problem`` that makes them unreadable, if any.
+
+    An archive that has a verdict among the ``earlier`` ones, and the same bytes as then, is not unpacked again.
+    """
+    verdicts = earlier.selectExpr("archive_id", "fingerprint", "problem", "true AS is_known")
+    matched = archives.withColumn("fingerprint", F.xxhash64("zip_bytes")).join(verdicts, verdicts.columns[:2], "left")
+    found = F.arrow_udf(find_problems, "string")(F.when(F.isnull("is_known"), F.col("zip_bytes")))
+    return matched.withColumn("problem", F.nvl2("is_known", "problem", found)).drop("zip_bytes", "is_known")
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:

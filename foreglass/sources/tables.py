@@ -7,24 +7,10 @@ versions of one thing, the higher id is the newer.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from foreglass.sources import filesystem
-
-_RAW_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_STEM = "regexp_extract(path, '/([^/.]*)[^/]*$')"
-# What a column of a raw file is, if no folder states it.
-_UNSTATED = {
-    "measure": _FILE_STEM,
-    "collection_name": _FILE_STEM,
-    "city": "''",
-    "feed_id": "'0'",
-    "periods": "'72'",
-    "delivered_at": "string(modificationTime)",
-    "fetched_at": "string(modificationTime)",
-}
+from pyspark.sql import DataFrame, SparkSession
+
+from foreglass.sources import filesystem, raw_files
+
 _BYTES_PER_MICRO_BATCH = 256 << 30
 
 
@@ -37,11 +23,12 @@ class Table:
     superseding: bool = True
 
 
+_READINGS = Table(
+    "reading_id bigint, city string, measure string, observed_at timestamp_ntz, val double, delivered_at timestamp_ntz"
+)
 TABLES = {
-    "readings": Table(
-        "reading_id bigint, city string, measure string, observed_at timestamp_ntz, val double,"
-        " delivered_at timestamp_ntz"
-    ),
+    "readings": _READINGS,
+    "later_readings": _READINGS,
     "weather_files": Table(
         "file_id bigint, feed_id bigint, measure string, delivered_at timestamp_ntz, body string", "csv"
     ),
@@ -81,14 +68,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a folder of CSV, zip or JSON files as the named table, one row per file.
+    """Read a folder of CSV, zip or JSON files as the named table, one row per file, empty files included.
 
-    A file named with a number has that id. Any other gets one from its path, led by its modification
-    time where newer files supersede older ones. The other columns come from ``column=value`` folders, as
-    in ``feed_id=3/measure=humidity/17.zip``. Without such a folder, a measure or collection is named by
-    the file, as in ``humidity.csv.zip``, and a time is the file's modification time.
+    ``raw_files.as_table`` says where the columns come from. Two files with one id are an error.
     """
-    return _raw_files(spark, spark.read, folder, TABLES[name])
+    table = TABLES[name]
+    files = raw_files.with_empty_files(raw_files.scan(spark.read, folder, table.file_suffix))
+    return raw_files.with_unique_ids(raw_files.as_table(files, folder, table.schema, table.superseding))
 
 
 def stream_table(
@@ -102,7 +88,9 @@ def stream_table(
     # By default the source ignores a file that is a week older than the newest it has seen.
     reader = reader.option("maxFileAge", "36500d")
     if _is_raw_folder(spark, data_dir, name):
-        return _raw_files(spark, reader, f"{data_dir}/{name}", TABLES[name])
+        folder, table = f"{data_dir}/{name}", TABLES[name]
+        files = raw_files.scan(reader, folder, table.file_suffix)
+        return raw_files.as_table(files, folder, table.schema, table.superseding)
     path = f"{data_dir}/{name}.parquet"
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the name of a single file.
@@ -116,23 +104,3 @@ def _is_raw_folder(spark: SparkSession, data_dir: str, name: str) -> bool:
         and not filesystem.exists(spark, f"{data_dir}/{name}.parquet")
         and filesystem.exists(spark, f"{data_dir}/{name}")
     )
-
-
-def _raw_files(spark: SparkSession, reader, folder: str, table: Table) -> DataFrame:
-    identifier, *described, content = StructType.fromDDL(table.schema).fields
-    columns = [_file_id(filesystem.qualified(spark, folder), table.superseding).alias(identifier.name)]
-    for field in described:
-        written = f"get(regexp_extract_all(path, '/{field.name}=([^/]*)/'), 0)"
-        value = f"coalesce(try_url_decode(replace({written}, '+', '%2B')), {written}, {_UNSTATED[field.name]})"
-        columns.append(F.expr(value).cast(field.dataType).alias(field.name))
-    is_text = content.dataType.typeName() == "string"
-    columns.append(F.expr("make_valid_utf8(string(content))" if is_text else "content").alias(content.name))
-    options = {"pathGlobFilter": f"*.{table.file_suffix}", "recursiveFileLookup": True}
-    return reader.load(folder, "binaryFile", _RAW_FILE_SCHEMA, **options).select(*columns)
-
-
-def _file_id(folder: str, superseding: bool) -> Column:
-    derived = F.xxhash64(F.substr("path", F.lit(len(folder) + 1)))
-    if superseding:
-        derived = F.shiftleft(F.unix_seconds("modificationTime"), 31) + F.shiftrightunsigned(derived, 33)
-    return F.coalesce(F.regexp_extract("path", r"/(-?[0-9]+)\.\w+$", 1).try_cast("bigint"), derived)

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foreglass.functions.clock import SECOND_FORMAT, parse_time
-from foreglass.functions.numbers import parse_number
+from foreglass.functions.clock import SECOND_FORMAT
+from foreglass.functions.csv_text import csv_cells
+from foreglass.functions.reuse import once
+from foreglass.runtime import materialize
+from foreglass.sources.filesystem import path_of_uri
+from foreglass.sources.raw_files import described_by_path
+from foreglass.sources.sheets import sheet_cells, with_sound_time
 
 # RFC 4180 in UTF-8 with a header. Spark's defaults would escape with backslashes and trim cells.
 _CSV_DIALECT = {
@@ -31,26 +36,37 @@ def scan_csv(spark: SparkSession, path: str, schema: str | StructType | None = N
 
 
 def scan_wide_csv(
-    spark: SparkSession, path: str, measure: str, cities: Sequence[str] | None = None
+    spark: SparkSession, path: str, measure: str | None = None, cities: Sequence[str] | None = None
 ) -> DataFrame:
-    """Unpivot sheets of any size that share one header to ``city, measure, observed_at, val``.
+    """Unpivot sheets of any size, each by its own header, to ``city, measure, observed_at, val``.
 
-    Naming ``cities`` prunes the other columns from the scan. Records without a real time are left out.
+    Files are split among tasks at line ends, so no cell may hold a line break. Records that are ragged or have no
+    real time are left out. Without a ``measure``, it is taken from each file's path.
     """
-    sheets = spark.read.options(**_CSV_DIALECT).csv(path)
-    names = sheets.columns
-    by_position = sheets.toDF(*(f"column_{i}" for i in range(len(names))))
-    wanted = [i for i in range(1, len(names)) if cities is None or names[i] in cities]
-    cells = F.arrays_zip(
-        F.lit([names[i] for i in wanted]).cast("array<string>").alias("city"),
-        F.array(*(f"column_{i}" for i in wanted)).cast("array<string>").alias("cell"),
+    lines = spark.read.text(path, recursiveFileLookup=True).where("value <> ''")
+    first_lines = (
+        lines.where("_metadata.file_block_start = 0")
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "place").alias("header_text"))
+        .withColumn("path", path_of_uri(F.col("file_path")))
     )
-    return (
-        by_position.withColumn("observed_at", parse_time(F.col("column_0"), SECOND_FORMAT))
-        .where("observed_at IS NOT NULL")
-        .select("observed_at", F.lit(measure).alias("measure"), F.inline(cells))
-        .select("city", "measure", "observed_at", parse_number(F.col("cell")).alias("val"))
+    headers = first_lines.select(
+        "file_path",
+        "header_text",
+        csv_cells(F.col("header_text")).alias("header"),
+        (described_by_path("measure") if measure is None else F.lit(measure)).alias("measure"),
     )
+    if cities is not None:
+        headers = headers.where(F.exists("header", lambda name: name.isin(*cities)))
+    records = (
+        lines.select("_metadata.file_path", "value")
+        .join(materialize(headers, "headers"), "file_path")
+        .where("value <> header_text")
+        .select("measure", "header", once(csv_cells(F.col("value"))).alias("cells"))
+    )
+    cells = sheet_cells(with_sound_time(records)).select("city", "measure", "observed_at", "val")
+    return cells if cities is None else cells.where(F.col("city").isin(*cities))
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:

@@ -58,6 +58,17 @@ def stopped_before_publishing(marker_part: str = ""):
         yield
 
 
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 def readings_of(series: dict[tuple[str, str], list], first_hour: int = 0, first_id: int = 1) -> list[tuple]:
     """One reading per hour for each (city, measure)."""
     rows = [(*key, hour(first_hour + i), value) for key, values in series.items() for i, value in enumerate(values)]

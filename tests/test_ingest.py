@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 
 from foreglass.plans import imports, weather
+from foreglass.sources.archives import check_archives
 from foreglass.sources.store import Store
+from foreglass.sources.tables import read_table
 from tests import brute_force
 from tests.odd_tables import add_odd_tables
 from tests.support import assert_same_rows, hour, query_sql, readings_of, rows, sheet, stopped_before_publishing, zipped
@@ -132,11 +134,33 @@ def test_reloading_replaces_only_collections_with_a_useful_file(spark, inputs, o
     assert stored() == [("x", 1), ("y", 2), ("z", 3)]
     for _ in range(2):
         report = imports.reload_collections(spark, other_inputs.dir, out)
-        assert rows(report) == [("x", 5, ["c"], 1, 1, 0), ("y", None, None, 0, 0, 1)]
+        assert rows(report) == [("x", 5, ["c"], 1, 1, 0), ("y", 2, ["a"], 1, 0, 1), ("z", 3, ["a"], 1, 0, 0)]
         assert stored() == [("x", 5), ("y", 2), ("z", 3)]
     assert rows(Store(spark, out).read("quarantined_files"), "file_id") == [(6,)]
 
 
+def test_an_older_file_does_not_replace_a_newer_stored_one(spark, inputs, other_inputs, out):
+    imports.reload_collections(spark, inputs.add("import_files", [(9, "x", "new\n1\n")]).dir, out)
+    report = imports.reload_collections(spark, other_inputs.add("import_files", [(3, "x", "old\n1\n2\n")]).dir, out)
+    assert rows(report) == [("x", 9, ["new"], 1, 2, 0)]
+    assert rows(imports.read_documents(Store(spark, out)), "file_id") == [(9,)]
+
+
+def test_json_keeps_every_digit_of_an_integer_and_every_value_of_a_repeated_name(spark, inputs):
+    inputs.add("import_files", [(1, "x", "big,a,%s,a,zero\n9007199254740993, +07 ,-1.50,x,-00\n")])
+    ((text,),) = rows(imports.collections_as_json(spark, inputs.dir), "document")
+    assert text == '{"big":9007199254740993,"a":[7,"x"],"%s":-1.5,"zero":-0}'
+
+
+def test_an_earlier_verdict_holds_only_for_the_same_bytes(spark, inputs):
+    inputs.add("weather_archives", [(i, 1, "humidity", hour(0), zipped({"a.csv": "x"})) for i in (1, 2, 3)])
+    archives = read_table(spark, inputs.dir, "weather_archives")
+    earlier = archives.where("archive_id < 3").selectExpr(
+        "archive_id", "if(archive_id = 1, xxhash64(zip_bytes), 0) AS fingerprint", "'remembered' AS problem"
+    )
+    assert rows(check_archives(archives, earlier), "archive_id", "problem") == [(1, "remembered"), (2, None), (3, None)]
+
+
 def test_documents_become_json_objects_with_typed_numbers(spark, inputs):
     inputs.add("import_files", [(1, "x", '"[a ""b""]",n,e\n"[x]\n\\",007,\n')])
     ((text,),) = rows(imports.collections_as_json(spark, inputs.dir), "document")

@@ -1,7 +1,6 @@
 """Properties of plans that matter only on large inputs."""
 
 import re
-from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
@@ -14,24 +13,13 @@ from foreglass.operators.joins import lookup_join
 from foreglass.operators.ordering import slice_by_quantile
 from foreglass.plans import history, steps
 from tests import brute_force
-from tests.support import rows
+from tests.support import rows, settings
 
 
 def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 @pytest.fixture
 def as_if_large(monkeypatch):
     monkeypatch.setattr(runtime, "_estimated_bytes", lambda rows: 100 << 40)

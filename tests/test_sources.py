@@ -11,7 +11,7 @@ from foreglass.sources.store import Store
 from foreglass.sources.tables import read_table
 from foreglass.sources.text_files import scan_csv, scan_wide_csv, write_csv, write_json
 from foreglass.streaming.observations import refresh_observations
-from tests.support import full_days, hour, response_body, rows, sheet, zipped
+from tests.support import full_days, hour, response_body, rows, settings, sheet, zipped
 
 
 def put(path: Path, content: str | bytes, modified: int | None = None) -> None:
@@ -49,6 +49,54 @@ def test_a_wide_file_is_unpivoted_for_all_cities_or_for_some(spark, tmp_path):
     assert rows(scan_wide_csv(spark, str(tmp_path), "humidity", ["Nowhere"])) == []
 
 
+def test_each_wide_file_is_read_by_its_own_header(spark, tmp_path):
+    put(tmp_path / "humidity.csv", "\ufeff\n" + sheet("t,A,B", (1, 1, 2), (2, 1), (3, 1, 2, 3)))
+    put(tmp_path / "measure=wind é/2.csv", sheet('t,B,A,a,"C, D"', (1, 3, 4, 5, 6)).replace("\n", "\r\n"))
+    expected = [("A", "humidity", 1), ("B", "humidity", 2), *zip(["B", "A", "a", "C, D"], ["wind é"] * 4, range(3, 7))]
+    assert rows(scan_wide_csv(spark, str(tmp_path)), "city", "measure", "val") == sorted(expected)
+
+
+def test_a_wide_file_that_is_split_among_tasks_keeps_its_header(spark, tmp_path):
+    put(tmp_path / "humidity.csv", sheet("t,A,B", *((i, i, -i) for i in range(200))))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert rows(scan_wide_csv(spark, str(tmp_path), cities=["A"]), "val") == [(i,) for i in range(200)]
+
+
+def test_equal_file_names_in_two_folders_are_two_files(spark, tmp_path, out):
+    put(tmp_path / "import_files/collection_name=x/20240310.csv", "a\n1\n")
+    imports.load_collections(spark, str(tmp_path), out)
+    put(tmp_path / "import_files/collection_name=y/20240310.csv", "a\n2\n")
+    loaded = imports.load_collections(spark, str(tmp_path), out)
+    assert rows(loaded, "collection_name", "text_value") == [("x", "1"), ("y", "2")]
+
+
+def test_ids_rise_with_the_number_in_the_name_and_are_never_shared(spark, tmp_path):
+    numbers = [0, 1, 2, 9, 10, 20240310, 20240310235959, 10**17 - 1]
+    for number in numbers:
+        put(tmp_path / f"import_files/{number % 3}/{number}.csv", str(number))
+    assert [int(body) for _, body in rows(read_table(spark, str(tmp_path), "import_files"), "file_id", "body")] == numbers
+    for folder in "ab":
+        put(tmp_path / f"import_files/{folder}/file_id=5.csv", "a")
+    with pytest.raises(ValueError, match="2 files have the file_id 5"):
+        read_table(spark, str(tmp_path), "import_files")
+
+
+def test_another_feeds_file_revives_no_old_archive_and_an_empty_one_is_quarantined(spark, tmp_path, out):
+    for feed, number, city in [(1, 1, "Old"), (1, 2, "New"), (2, 1, "Other")]:
+        content = zipped({"a.csv": sheet(f"t,{city}", (1, 1))})
+        put(tmp_path / f"weather_archives/feed_id={feed}/measure=humidity/{number}.zip", content)
+    put(tmp_path / "weather_archives/feed_id=2/measure=humidity/2.zip", b"")
+    assert rows(weather.daily_weather_load(spark, str(tmp_path), out), "city") == [("New",), ("Other",)]
+    assert rows(Store(spark, out).read("quarantined_archives"), "feed_id", "zip_bytes") == [(2, b"")]
+    assert rows(weather.archive_manifest(spark, str(tmp_path)), "status") == [("ok",)] * 3 + [("unreadable",)]
+
+
+def test_an_empty_response_gets_a_verdict(spark, tmp_path):
+    put(tmp_path / "provider_responses/city=A%2F é+/1.json", response_body(*full_days(3)))
+    put(tmp_path / "provider_responses/city=A%2F é+/2.json", "")
+    assert rows(provider.validate_provider_responses(spark, str(tmp_path)), "verdict") == [("ok",), ("unreadable",)]
+
+
 def test_the_splittable_reader_marks_records_that_do_not_fit(spark, tmp_path):
     put(tmp_path / "a.csv", "a,b,c,d,e,f,class\n1,2,3,NaN,x,6,1\n1,2\n")
     assert rows(scan_labelled_folder(spark, str(tmp_path))) == [
@@ -65,7 +113,7 @@ def test_a_folder_of_two_plainly_named_archives_is_enough_for_a_load(spark, tmp_
 
 def test_folder_names_give_the_columns_of_raw_files(spark, tmp_path):
     folder = tmp_path / "provider_responses/city=A%2FB+é/fetched_at=2024-03-10 02%3A00/periods=24"
-    put(folder / "17.json", response_body(*full_days(2)))
+    put(folder / "response_id=17.json", response_body(*full_days(2)))
     put(folder / "notes.txt", "not a response")
     table = read_table(spark, str(tmp_path), "provider_responses")
     assert rows(table.drop("body")) == [(17, "A/B+é", hour(2), 24)]
