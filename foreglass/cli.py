@@ -62,7 +62,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         training.model_coverage_report,
         training.train_baseline_models,
         forecasting.model_forecast_documents,
+        forecasting.train_and_serve_forecasts,
         forecasting.forecast_stored_models,
+        forecasting.forecast_intervals,
         forecasting.paired_hourly_forecast,
         forecasting.next_day_forecast,
         forecasting.auto_arima_forecast,

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 EQUATION_COLUMNS = ("d", "intercept", "ar", "ma", "tail_values", "tail_residuals")
 
 _STRETCH = 8
+# Beyond this many hours, squaring a matrix costs less than running the equation hour by hour.
+_LONGEST_STEPPED_GAP = 1024
 
 
 def model_defect() -> Column:
@@ -52,6 +54,22 @@ def forecast_path(periods: int, skipped: str = "0") -> Column:
     )
 
 
+def path_after_gap(periods: int, gap: str) -> Column:
+    """``forecast_path`` after the hours in the column ``gap``, in a time that grows only with their logarithm."""
+    matrix, state = _transition_matrix(), _initial_state()
+    squared = f"transform(so_far.power, r -> transform(r, (_, c) -> {_dot('r', 'transform(so_far.power, o -> o[c])')}))"
+    caught_up = f"""aggregate(
+        sequence(0, length(bin({gap})) - 1),
+        named_struct('power', matrix, 'state', {state}),
+        (so_far, digit) -> named_struct('power', {squared}, 'state', if(
+            bit_get({gap}, digit) = 1, transform(so_far.power, r -> {_dot("r", "so_far.state")}), so_far.state))).state"""
+    states = f"""aggregate(
+        sequence(1, {periods}), array({caught_up}),
+        (states, _) -> array_prepend(states, transform(matrix, r -> {_dot("r", "states[0]")})))"""
+    jumped = f"transform(array({matrix}), matrix -> reverse(transform(slice({states}, 1, {periods}), s -> s[1])))[0]"
+    return F.when(F.col(gap) > _LONGEST_STEPPED_GAP, F.expr(jumped)).otherwise(forecast_path(periods, gap))
+
+
 def fed_with(observed: str) -> Column:
     """Feed a model the values in the named list, oldest first.
 
@@ -72,8 +90,37 @@ def fed_with(observed: str) -> Column:
 
 def _next_value(tail: str, error_j: str) -> str:
     """SQL for the one-step forecast, given SQL for the newest values and for the error at index ``j``."""
-    change, change_before = f"({tail}[i] - {tail}[i + 1])", f"({tail}[i + 1] - {tail}[i + 2])"
-    differenced = f"CASE d WHEN 0 THEN {tail}[i] WHEN 1 THEN {change} ELSE {change} - {change_before} END"
+    differenced = _differenced(tail)
     level = f"CASE d WHEN 0 THEN 0D WHEN 1 THEN {tail}[0] ELSE {tail}[0] + ({tail}[0] - {tail}[1]) END"
     ar_part = f"aggregate(transform(ar, (a, i) -> a * {differenced}), intercept, (total, term) -> total + term)"
     return f"aggregate(transform(ma, (m, j) -> m * {error_j}), {ar_part}, (total, term) -> total + term) + {level}"
+
+
+def _differenced(tail: str) -> str:
+    change, change_before = f"({tail}[i] - {tail}[i + 1])", f"({tail}[i + 1] - {tail}[i + 2])"
+    return f"CASE d WHEN 0 THEN {tail}[i] WHEN 1 THEN {change} ELSE {change} - {change_before} END"
+
+
+def _initial_state() -> str:
+    """A model's state: 1, the last value, the last change, the lags of ``w``, and the lags of the errors."""
+    return f"""concat(
+        array(1D, if(d > 0, tail_values[0], 0D), if(d = 2, tail_values[0] - tail_values[1], 0D)),
+        transform(ar, (_, i) -> {_differenced("tail_values")}),
+        slice(tail_residuals, 1, size(ma)))"""
+
+
+def _transition_matrix() -> str:
+    """What one hour does to the state. Value and change are summed apart from ``w``, so unit roots stay exact."""
+    return """transform(sequence(0, 2 + size(ar) + size(ma)), r -> transform(
+        concat(array(intercept, 0D, 0D), ar, ma),
+        (w, c) -> CASE WHEN r = 0 THEN double(c = 0)
+            WHEN r = 1 THEN w + double(c BETWEEN 1 AND d)
+            WHEN r = 2 THEN if(d = 2, w + double(c = 2), 0D)
+            WHEN r = 3 + size(ar) THEN 0D
+            WHEN r = 3 THEN w
+            ELSE double(c = r - 1) END))"""
+
+
+def _dot(left: str, right: str) -> str:
+    """A zero counts as zero even against a value that has overflowed."""
+    return f"aggregate(zip_with({left}, {right}, (x, y) -> if(x = 0 OR y = 0, 0D, x * y)), 0D, (total, z) -> total + z)"

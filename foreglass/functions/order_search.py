@@ -27,8 +27,6 @@ def search_orders(series: Sequence[np.ndarray], max_p: int, max_q: int) -> list[
 
     All candidates of a series are scored on the same values, so their AICs are comparable.
     """
-    # Once it has seen a large block freed, glibc keeps freed memory for reuse, which saves a fifth of the time.
-    np.empty(30 << 20, np.uint8)
     traces = [[] for _ in series]
     for group in _groups_of_like_length(series):
         searching = {i: _Differenced(series[i], None, max_p) for i in group}

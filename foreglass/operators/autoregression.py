@@ -32,7 +32,7 @@ def fit_autoregression(series: DataFrame, p: int, d: int) -> DataFrame:
         changes = changes.withColumn("w", difference("w"))
     lags = range(1, p + 1)
     terms = [*lags, 0]
-    lagged = changes.withColumns({f"w_{i}": F.lag("w", i).over(in_time_order()) for i in terms})
+    lagged = changes.withColumns({f"{x}_{i}": F.lag(x, i).over(in_time_order()) for i in terms for x in ("w", "val")})
 
     complete = f"FILTER (WHERE w_{p} IS NOT NULL)"
     moments = lagged.groupBy(*SERIES).agg(
@@ -45,9 +45,9 @@ def fit_autoregression(series: DataFrame, p: int, d: int) -> DataFrame:
             for i in terms
             for j in terms
         ),
-        F.expr(f"pow({_ROUNDING_NOISE} * max(abs(val)), 2) AS noise"),
+        *(F.expr(f"pow({_ROUNDING_NOISE} * max(abs(val_{k})), 2) AS noise_{k}") for k in lags),
     )
-    solved = moments.withColumns({f"floor_{k}": F.expr(f"{_COLLINEAR} * s_{k}_{k} + noise") for k in lags})
+    solved = moments.withColumns({f"floor_{k}": F.expr(f"{_COLLINEAR} * s_{k}_{k} + noise_{k}") for k in lags})
     for k in lags:
         # A vanishing pivot becomes null, and with it everything that depends on the solution.
         pivot = f"if(s_{k}_{k} > floor_{k}, s_{k}_{k}, NULL)"

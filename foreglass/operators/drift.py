@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreglass.operators.arima import auto_arima
-from foreglass.operators.models import MODEL_COLUMNS, as_stored_models, feed_models, unseen_histories
+from foreglass.operators.models import MODEL_COLUMNS, as_stored_models, end_of_last_hour, feed_models, unseen_histories
 from foreglass.operators.observations import SERIES
 from foreglass.operators.series import gather_histories
 
@@ -38,11 +38,12 @@ def challenge_drifted(measured: DataFrame, series: DataFrame, trial: int) -> Dat
     drifted = series.join(measured.where("drifted"), SERIES, "left_semi")
     fitted = auto_arima(_split_off_trial(gather_histories(drifted), trial)).where("status = 'fitted'")
     model = f"struct({', '.join(MODEL_COLUMNS)})"
-    challengers = as_stored_models(feed_models(fitted, "trial")).selectExpr(
+    challengers = as_stored_models(feed_models(fitted, "trial"), end_of_last_hour()).selectExpr(
         *SERIES, f"{model} AS challenger", "rmse AS challenger_rmse"
     )
     return (
         measured.join(challengers, SERIES, "left")
+        .withColumn("challenger", F.col("challenger").withField("replaces", F.coalesce("replaces", "model_id")))
         .selectExpr("*", f"if(challenger_rmse < rmse, challenger, {model}) AS winner")
         .selectExpr(
             "winner.*",

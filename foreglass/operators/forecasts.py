@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foreglass.functions.clock import add_hours, format_hour, hours_between
-from foreglass.functions.equation import forecast_path
+from foreglass.functions.equation import forecast_path, path_after_gap
+from foreglass.functions.numbers import is_finite
 from foreglass.functions.reuse import once
-from foreglass.operators.observations import is_paired_measure, latest_of_each_measure
+from foreglass.operators.observations import SERIES, is_paired_measure, latest_of_each_measure
 from foreglass.runtime import balance_work
 
 # The forecast lengths on offer, in hours.
@@ -29,6 +30,35 @@ def forecast(models: DataFrame, periods: int, origin: Column | None = None) -> D
     return steps.withColumns({"forecast_at": add_hours(first_hour, "step"), "step": F.expr("step + 1")})
 
 
+def prediction_intervals(models: DataFrame, periods: int, z: float = 1.96) -> DataFrame:
+    """Each step's ``std_error`` and the bounds ``z`` of them around its forecast; null without a usable ``sigma2``.
+
+    An error's effect k steps later is what the model forecasts from that one error and no other history.
+    """
+    shocked = models.withColumn("path", forecast_path(periods)).withColumns(
+        {
+            "intercept": F.lit(0.0),
+            "tail_values": F.expr("array_prepend(array_repeat(0D, size(ar) + d), 1D)"),
+            "tail_residuals": F.expr("array_prepend(array_repeat(0D, size(ma)), 1D)"),
+        }
+    )
+    summed_squares = F.aggregate(
+        forecast_path(periods), F.lit([1.0]), lambda sums, effect: F.array_prepend(sums, sums[0] + effect * effect)
+    )
+    variance = F.when(is_finite("sigma2") & (F.col("sigma2") >= 0), F.col("sigma2"))
+    errors = F.transform(F.reverse(summed_squares), lambda total: F.sqrt(variance * total))
+    spans = shocked.select(*SERIES, "model_id", "last_hour", "path", once(errors).alias("errors"))
+    return spans.selectExpr("*", "posexplode(path) AS (i, forecast)").select(
+        *SERIES,
+        "model_id",
+        F.expr("i + 1 AS step"),
+        add_hours("last_hour", F.expr("i + 1")).alias("forecast_at"),
+        F.expr("errors[i] AS std_error"),
+        F.expr(f"forecast - {z}D * errors[i] AS lower_bound"),
+        F.expr(f"forecast + {z}D * errors[i] AS upper_bound"),
+    )
+
+
 def pair_by_step(models: DataFrame, periods: int) -> DataFrame:
     """One row per city that has both models, with the lists ``temp`` and ``hum`` of their next steps."""
     by_city = balance_work(models.where(is_paired_measure()), "city")
@@ -45,7 +75,7 @@ def pair_by_hour(models: DataFrame, periods: int) -> DataFrame:
     caught_up = by_city.withColumns(
         {"behind": hours_between("last_hour", "ends"), "first_hour": add_hours("ends", F.lit(1))}
     )
-    return _side_by_side(caught_up, forecast_path(periods, skipped="behind"), ["city", "first_hour"])
+    return _side_by_side(caught_up, path_after_gap(periods, "behind"), ["city", "first_hour"])
 
 
 def prediction_list(first_hour: Column | str) -> Column:

@@ -21,6 +21,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.withColumn("lookup_key", packed).join(right, "lookup_key", how).drop("lookup_key")
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join rows to a table with one large row per key, spreading every key, null too, over all partitions.
+
+    A lookup row is copied only to the partitions that ask for it. ``spread_by`` tells a key's rows apart.
+    """
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(n_salts)))
+    copies = salted.select(key, "salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "salt"], how).drop("salt")
+
+
 def within_range_of(rows: DataFrame, columns: Sequence[str]) -> Column:
     """A condition that each column lies between its extremes in ``rows``.
 

@@ -1,16 +1,16 @@
 """Stored ARIMA models: which are usable, how they stand against the data, and bringing them up to date."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreglass.functions.clock import hours_between
+from foreglass.functions.clock import add_hours, hours_between
 from foreglass.functions.equation import EQUATION_COLUMNS, fed_with, model_defect
 from foreglass.operators.joins import lookup_join
 from foreglass.operators.observations import SERIES
 from foreglass.operators.ordering import latest_per_key
 from foreglass.operators.series import gather_histories
 
-MODEL_COLUMNS = ["model_id", *SERIES, "trained_at", "last_hour", *EQUATION_COLUMNS, "sigma2"]
+MODEL_COLUMNS = ["model_id", *SERIES, "trained_at", "last_hour", *EQUATION_COLUMNS, "sigma2", "replaces"]
 
 
 def whole_models(models: DataFrame) -> DataFrame:
@@ -28,6 +28,16 @@ def current_models(models: DataFrame) -> DataFrame:
     return latest_per_key(whole_models(models), SERIES, ["model_id"])
 
 
+def reconcile_models(cache: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each series' newest whole model among those delivered to the cache and those in a store.
+
+    A stored model ranks just above the one that it ``replaces``, so only a still newer delivery supersedes it.
+    """
+    known = cache.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
+    ranked = whole_models(known).withColumn("rank", F.coalesce("replaces", "model_id"))
+    return latest_per_key(ranked, SERIES, ["rank", "is_stored"]).drop("rank", "is_stored")
+
+
 def model_inventory(models: DataFrame) -> DataFrame:
     """One row per series with any model: the current one's columns, null without one, and version counts."""
     model = F.struct(*(name for name in models.columns if name not in SERIES))
@@ -53,13 +63,19 @@ def trim_tails(models: DataFrame) -> DataFrame:
     )
 
 
-def as_stored_models(fitted: DataFrame) -> DataFrame:
+def as_stored_models(fitted: DataFrame, trained_at: Column) -> DataFrame:
     """Give newly fitted models the identity that a store needs, without reading a clock.
 
-    Their ids are negative, so a model that is later delivered to the cache supersedes them.
+    Their ids are negative, which keeps them apart from those of the cache and below any model that is later
+    delivered to it. They replace no model yet; see ``reconcile_models``.
     """
     model_id = F.xxhash64(*SERIES, "last_hour", *EQUATION_COLUMNS).bitwiseOR(F.lit(-(2**63)))
-    return fitted.withColumns({"model_id": model_id, "trained_at": F.col("last_hour")})
+    return fitted.withColumns({"model_id": model_id, "trained_at": trained_at, "replaces": F.lit(None).cast("bigint")})
+
+
+def end_of_last_hour() -> Column:
+    """The earliest moment at which a model could have been fitted to a series of readings."""
+    return add_hours("last_hour", F.lit(1))
 
 
 def without_model(rows: DataFrame, current: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from foreglass.functions.clock import day_start
 from foreglass.functions.equation import forecast_path
 from foreglass.operators.forecasts import HORIZONS, prediction_list, with_horizons
-from foreglass.operators.joins import as_of_join, lookup_join
+from foreglass.operators.joins import as_of_join, salted_join
 from foreglass.operators.models import whole_models
 from foreglass.operators.observations import PAIRED_MEASURES, is_paired_measure
 from foreglass.runtime import spread
@@ -36,7 +36,7 @@ def answer_from_responses(requests: DataFrame, readable: DataFrame) -> DataFrame
         .otherwise("bad_periods")
     )
     answers = matched.select("request_id", "periods", status.alias("status"), "newest.response_id").distinct()
-    return lookup_join(answers, readable.select("response_id", "days"), ["response_id"], "left").select(
+    return salted_join(answers, readable.select("response_id", "days"), "response_id", "request_id", "left").select(
         *answers.columns, served_entries().alias("prediction")
     )
 
@@ -65,7 +65,8 @@ def answer_from_models(accepted: DataFrame, models: DataFrame) -> DataFrame:
     paths = used_models.select("model_id", forecast_path(max(HORIZONS)).alias("path"))
     answers = accepted
     for name in PAIRED_MEASURES:
-        answers = lookup_join(answers.withColumn("model_id", F.col(f"{name}_model")), paths, ["model_id"])
-        answers = answers.withColumn(name, F.expr("slice(path, 1, periods)")).drop("path")
+        asking = accepted.selectExpr("request_id", "periods", f"{name}_model AS model_id")
+        served = salted_join(asking, paths, "model_id", "request_id")
+        answers = answers.join(served.selectExpr("request_id", f"slice(path, 1, periods) AS {name}"), "request_id")
     answers = answers.withColumn("first_hour", day_start("requested_at"))
     return answers.select("request_id", "periods", prediction_list("first_hour").alias("prediction"))

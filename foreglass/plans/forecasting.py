@@ -5,21 +5,25 @@ the model cache among the input tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foreglass.functions.clock import day_start, time_literal
 from foreglass.functions.reuse import once
 from foreglass.operators import accuracy, autoregression, forecasts
 from foreglass.operators.arima import auto_arima
 from foreglass.operators.forecasts import HORIZONS, LONGEST_HORIZON
-from foreglass.operators.models import as_stored_models, broken_models, current_models, whole_models
-from foreglass.operators.observations import SERIES, is_paired_measure
+from foreglass.operators.models import as_stored_models, broken_models, current_models, end_of_last_hour, whole_models
+from foreglass.operators.observations import SERIES, is_paired_measure, latest_of_each_measure
 from foreglass.plans.history import observed_series, series_since
-from foreglass.plans.training import observed_histories
+from foreglass.plans.training import observed_histories, train_forecast_models
 from foreglass.runtime import balance_work, spread, together
 from foreglass.sources.model_store import read_models
 from foreglass.sources.store import Store, Version
 from foreglass.sources.text_files import write_json
 
+# A value that misses a bound by no more than this is taken to lie on it.
+_ROUNDING = 1e-9
+
 
 def model_forecast_documents(
     spark: SparkSession,
@@ -44,8 +48,31 @@ def model_forecast_documents(
     return forecasts.document_steps(documents)
 
 
-def write_model_documents(current: DataFrame, run_day: str, version: Version) -> DataFrame:
+def train_and_serve_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_store: str | None = None,
+    run_day: str = "2024-03-11",
+) -> DataFrame:
+    """Train models from the training files, store them, and publish the run day's documents from that store.
+
+    The store lies in the output's folder ``models`` unless ``model_store`` names another; on later days,
+    ``model_forecast_documents`` serves from it. Returns the documents' steps as read back, with both equations.
+    """
+    output = Store(spark, output_dir)
+    model_store = model_store or output.part("models").root
+    train_forecast_models(spark, data_dir, model_store, run_day)
+    steps = model_forecast_documents(spark, data_dir, output.root, model_store, run_day)
+    equations = latest_of_each_measure(F.struct("d", "intercept", "ar", "ma"), F.col("model_id"))
+    by_city = read_models(spark, data_dir, model_store).groupBy("city").agg(*equations)
+    return steps.join(by_city.toDF("city", "temp_model", "hum_model"), "city")
+
+
+def write_model_documents(current: DataFrame, run_day: str | None, version: Version) -> DataFrame:
     """Write a version's ``documents``, check them as written, and return them."""
+    if run_day is None and not forecasts.documents_due(current).isEmpty():
+        raise forecasts.ReleaseCheckError("The models are undated, so their hours need a run_day.")
     paired = forecasts.pair_by_step(current, LONGEST_HORIZON)
     documents = forecasts.horizon_documents(paired, day_start(time_literal(run_day)))
     written = write_json(documents, version.path("documents"))
@@ -53,9 +80,9 @@ def write_model_documents(current: DataFrame, run_day: str, version: Version) ->
     return written
 
 
-def last_training_day(stored: DataFrame) -> str:
-    """The day on which the newest of these models was trained."""
-    return stored.selectExpr("string(to_date(max(trained_at)))").first()[0] or "1970-01-01"
+def last_training_day(stored: DataFrame) -> str | None:
+    """The day on which the newest of these models was trained, if any is dated."""
+    return stored.selectExpr("string(to_date(max(trained_at)))").first()[0]
 
 
 def forecast_stored_models(
@@ -66,6 +93,18 @@ def forecast_stored_models(
     return forecasts.forecast(current, periods).select(*SERIES, "model_id", "step", "forecast_at", "forecast")
 
 
+def forecast_intervals(
+    spark: SparkSession, data_dir: str, model_store: str | None = None, periods: int = LONGEST_HORIZON
+) -> DataFrame:
+    """Put a 95% prediction interval around each stored model's next hours, and flag observed hours outside it."""
+    stored = read_models(spark, data_dir, model_store)
+    intervals = forecasts.prediction_intervals(balance_work(current_models(stored), "model_id"), periods)
+    observed = series_since(data_dir, stored, "last_hour").toDF(*SERIES, "forecast_at", "actual")
+    return intervals.join(observed, [*SERIES, "forecast_at"], "left").selectExpr(
+        *intervals.columns, "actual", f"greatest(lower_bound - actual, actual - upper_bound) > {_ROUNDING} AS outside"
+    )
+
+
 def paired_hourly_forecast(
     spark: SparkSession, data_dir: str, model_store: str | None = None, periods: int = LONGEST_HORIZON
 ) -> DataFrame:
@@ -84,7 +123,7 @@ def auto_arima_forecast(
 ) -> DataFrame:
     """Choose and fit an ARIMA model for every series of readings; store the ``models`` and ``forecasts``."""
     with Store(spark, output_dir).new_version() as version:
-        version.write(models=as_stored_models(auto_arima(observed_histories(spark, data_dir))))
+        version.write(models=as_stored_models(auto_arima(observed_histories(spark, data_dir)), end_of_last_hour()))
         steps = forecasts.forecast(version.read("models"), periods)
         version.write(
             forecasts=steps.select(*SERIES, "step", "forecast_at", "forecast", "d", "intercept", "ar", "ma")

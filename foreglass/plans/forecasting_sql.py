@@ -1,6 +1,6 @@
 """The forecasts of stored models and of the baseline, in DuckDB SQL."""
 
-from foreglass.plans.shared_sql import BASELINE_FIT, HORIZONS, MODELS, SERIES, forecast_steps
+from foreglass.plans.shared_sql import BASELINE_FIT, HORIZONS, MODELS, ONE_STEP, SERIES, forecast_steps
 
 _AFTER_K_HOURS = """if(ar_1 = 1, last_val + intercept * k,
   intercept * (1 - pow(ar_1, k)) / (1 - ar_1) + pow(ar_1, k) * last_val)"""
@@ -58,3 +58,23 @@ SELECT model_id, city, measure, periods, count(val)::INT AS n_hours, avg(forecas
 FROM (SELECT *, forecast_at AS hour_start FROM steps)
 LEFT JOIN series USING (city, measure, hour_start) JOIN horizons ON step <= periods
 GROUP BY ALL"""
+
+FORECAST_INTERVALS = f"""WITH RECURSIVE {MODELS}, {SERIES}, {forecast_steps("newest", "72")},
+shocked AS (
+  SELECT * REPLACE (0::DOUBLE AS intercept, list_resize([1::DOUBLE], len(ar) + d + 1, 0) AS tail_values,
+    list_resize([1::DOUBLE], len(ma) + 1, 0) AS tail_residuals)
+  FROM newest),
+effects (model_id, step, v, e) AS (
+  SELECT model_id, 1, tail_values, tail_residuals FROM shocked
+  UNION ALL
+  SELECT model_id, step + 1, list_prepend({ONE_STEP}, v), list_prepend(0, e)
+  FROM effects JOIN shocked USING (model_id) WHERE step < 72),
+errors AS (
+  SELECT model_id, step,
+    sqrt(if(isfinite(sigma2) AND sigma2 >= 0, sigma2, NULL) * sum(v[1] * v[1]) OVER by_step) AS std_error
+  FROM effects JOIN newest USING (model_id) WINDOW by_step AS (PARTITION BY model_id ORDER BY step))
+SELECT city, measure, model_id, step, forecast_at, std_error,
+  forecast - 1.96 * std_error AS lower_bound, forecast + 1.96 * std_error AS upper_bound, val AS actual,
+  val < lower_bound - 1e-9 OR val > upper_bound + 1e-9 AS outside
+FROM (SELECT *, forecast_at AS hour_start FROM steps) JOIN errors USING (model_id, step)
+LEFT JOIN series USING (city, measure, hour_start)"""

@@ -11,17 +11,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foreglass.functions.clock import add_hours, time_literal
 from foreglass.operators import models
 from foreglass.operators.arima import auto_arima
 from foreglass.operators.forecasts import ReleaseCheckError, check_documents, with_horizons
 from foreglass.operators.observations import is_paired_measure
 from foreglass.plans.forecasting import write_model_documents
 from foreglass.plans.provider import newest_documents, parsed_responses
-from foreglass.plans.training import file_histories
+from foreglass.plans.training import file_histories, trained_on
 from foreglass.plans.weather import load_history
 from foreglass.runtime import cached, together
-from foreglass.sources.model_store import load_models
+from foreglass.sources.model_store import load_models, read_models
 from foreglass.sources.provider import parse_responses, readable_responses, unreadable_responses
 from foreglass.sources.store import Store, Version
 from foreglass.sources.tables import read_table
@@ -53,7 +52,7 @@ def daily_forecast_release(
     run_day = run_day or newest_day
 
     def stage(name: str, build: Callable[[Version], object]) -> Version | None:
-        return _run_stage(store.part(name), f"{run_day}-{fingerprint}", build)
+        return _run_stage(store.part(name), f"{run_day or 'undated'}-{fingerprint}", build)
 
     def model_branch() -> tuple[DataFrame, Version | None]:
         trained = stage("models", lambda version: _train_missing(data_dir, run_day, version)).read("models")
@@ -76,14 +75,14 @@ def daily_forecast_release(
     return reduce(DataFrame.unionByName, listed)
 
 
-def _describe_inputs(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+def _describe_inputs(spark: SparkSession, data_dir: str) -> tuple[str | None, str]:
     """The day of the newest input row, and a fingerprint that changes whenever rows come or go."""
     rows = [
         read_table(spark, data_dir, name).selectExpr(f"xxhash64('{name}', {key}) AS hashed", f"{time} AS arrived")
         for name, (key, time) in _INPUTS.items()
     ]
     described = reduce(DataFrame.unionByName, rows).selectExpr(
-        "coalesce(string(to_date(max(arrived))), '1970-01-01')", "hex(zeroifnull(bit_xor(hashed)))"
+        "string(to_date(max(arrived)))", "hex(zeroifnull(bit_xor(hashed)))"
     )
     return tuple(described.first())
 
@@ -101,14 +100,11 @@ def _run_stage(store: Store, release: str, build: Callable[[Version], object]) -
     return version
 
 
-def _train_missing(data_dir: str, run_day: str, version: Version) -> None:
+def _train_missing(data_dir: str, run_day: str | None, version: Version) -> None:
     spark = version.spark
-    known = read_table(spark, data_dir, "arima_models").unionByName(load_models(Store(spark, version.root)))
-    stored = models.current_models(known)
+    stored = models.reconcile_models(read_models(spark, data_dir), load_models(Store(spark, version.root)))
     files = models.without_model(read_table(spark, data_dir, "series_files").where(is_paired_measure()), stored)
-    # Training files carry no times. They are taken to end just before the first hour that is served.
-    histories = file_histories(files).withColumn("last_hour", add_hours(time_literal(run_day), F.lit(-1)))
-    version.write(models=models.add_trained(stored, models.as_stored_models(auto_arima(histories))))
+    version.write(models=models.add_trained(stored, trained_on(run_day, auto_arima(file_histories(files)))))
 
 
 def _write_provider(data_dir: str, version: Version) -> None:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foreglass.functions.clock import time_literal
+from foreglass.functions.clock import add_hours, day_start, time_literal
 from foreglass.functions.equation import forecast_path
 from foreglass.operators import arima, models
 from foreglass.operators.autoregression import baseline_models, fit_autoregression
 from foreglass.operators.forecasts import LONGEST_HORIZON
 from foreglass.operators.observations import SERIES
 from foreglass.operators.ordering import latest_per_key
-from foreglass.operators.series import gather_histories, hourly_series
+from foreglass.operators.series import gather_histories
 from foreglass.plans.history import observed_series, series_since
 from foreglass.runtime import balance_work, cached, spread
 from foreglass.sources.model_store import load_models, read_models
@@ -20,17 +20,16 @@ from foreglass.sources.tables import read_table
 
 
 def train_forecast_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_hour: str = "1970-01-01 00:00"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_day: str | None = None
 ) -> DataFrame:
     """Choose and fit an ARIMA model for the newest training file of every series, and store it.
 
-    Writes the ``models`` and the ``trace`` of tried candidates. The files carry no times, so
-    ``last_hour`` says when they end. Forecast documents do not depend on it.
+    Writes the ``models``, dated to ``run_day``, and the ``trace`` of tried candidates. The files carry no times,
+    so without a run day the models are undated, and a job that labels their forecasts must be given one.
     """
-    histories = file_histories(read_table(spark, data_dir, "series_files"))
-    search = arima.search_candidates(histories.withColumn("last_hour", time_literal(last_hour)))
+    search = arima.search_candidates(file_histories(read_table(spark, data_dir, "series_files")))
     with Store(spark, output_dir).new_version() as version, cached(search) as searched:
-        version.write(models=models.as_stored_models(arima.choose_models(searched)))
+        version.write(models=trained_on(run_day, arima.choose_models(searched)))
         version.write(trace=arima.tried_candidates(searched))
     return version.read("models").select(
         *SERIES, "n_values", "status", "p", "d", "q", "intercept", "ar", "ma", "sigma2"
@@ -39,8 +38,14 @@ def train_forecast_models(
 
 def file_histories(files: DataFrame) -> DataFrame:
     """The ``history`` in each series' newest training file, spread out for fitting."""
-    newest = latest_per_key(files, SERIES, ["file_id"])
-    return series_lists(balance_work(newest, "file_id"), "history").drop("file_id")
+    newest = latest_per_key(balance_work(files, *SERIES), SERIES, ["file_id"])
+    return series_lists(newest, "history").drop("file_id")
+
+
+def trained_on(run_day: str | None, fitted: DataFrame) -> DataFrame:
+    """Date models of training files, whose values are taken to end just before the run day begins."""
+    midnight = day_start(time_literal(run_day))
+    return models.as_stored_models(fitted.withColumn("last_hour", add_hours(midnight, F.lit(-1))), midnight)
 
 
 def observed_histories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +71,8 @@ def fit_ar_models(spark: SparkSession, data_dir: str, p: int = 3, d: int = 1) ->
 def train_baseline_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill a model store cheaply, with the first-order baseline of every series of readings."""
     store = Store(spark, output_dir)
-    store.publish(models=models.as_stored_models(baseline_models(observed_series(spark, data_dir))))
+    fitted = baseline_models(observed_series(spark, data_dir))
+    store.publish(models=models.as_stored_models(fitted, models.end_of_last_hour()))
     return load_models(store).select(*SERIES, "last_hour", "intercept", "ar", "tail_values")
 
 
@@ -93,10 +99,9 @@ def fit_missing_models(spark: SparkSession, data_dir: str, output_dir: str | Non
     The store then holds both kinds, so a second run trains nothing.
     """
     store = Store(spark, output_dir)
-    known = read_table(spark, data_dir, "arima_models").unionByName(load_models(store))
-    stored = models.current_models(known)
-    lacking = models.without_model(read_table(spark, data_dir, "readings"), stored)
-    fitted = models.as_stored_models(arima.auto_arima(gather_histories(hourly_series(lacking))))
+    stored = models.reconcile_models(read_models(spark, data_dir), load_models(store))
+    lacking = unmodelled_histories(observed_series(spark, data_dir), stored)
+    fitted = models.as_stored_models(arima.auto_arima(lacking), models.end_of_last_hour())
     version = store.publish(models=models.add_trained(stored, fitted))
     return version.read("models").selectExpr(
         *SERIES,
@@ -110,6 +115,15 @@ def fit_missing_models(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
+def unmodelled_histories(series: DataFrame, current: DataFrame) -> DataFrame:
+    """The histories of the hourly series that have no model.
+
+    An outer join, because Spark would move an anti-join down to the raw readings, where one city is a hot key.
+    """
+    marked = series.join(current.select(*SERIES, "model_id"), SERIES, "left")
+    return gather_histories(marked.where("model_id IS NULL"))
+
+
 def publish_model_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the store by the cache's newest whole model of each series, and return it as loaded back.
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from foreglass.sources.store import Store
 from foreglass.sources.tables import TABLES, read_table
 
-MODEL_SCHEMA = TABLES["arima_models"].schema
+# A retrained model names the one that it has replaced.
+MODEL_SCHEMA = TABLES["arima_models"].schema + ", replaces bigint"
 
 
 def load_models(store: Store, extra_columns: str | None = None) -> DataFrame:
@@ -17,5 +18,5 @@ def load_models(store: Store, extra_columns: str | None = None) -> DataFrame:
 def read_models(spark: SparkSession, data_dir: str, model_store: str | None = None) -> DataFrame:
     """The models that a training job wrote to ``model_store``, or else the cache among the input tables."""
     if model_store is None:
-        return read_table(spark, data_dir, "arima_models")
+        return read_table(spark, data_dir, "arima_models").selectExpr("*", "bigint(NULL) AS replaces")
     return spark.read.schema(MODEL_SCHEMA).parquet(Store(spark, model_store).current().path("models"))

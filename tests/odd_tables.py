@@ -55,6 +55,7 @@ def add_odd_tables(inputs: Inputs) -> str:
 
     bodies = ['5\n1\n""\n"2"\n3,5\n\n 4 \r\n"1,5"\nNA', "x\n" + "\n".join(map(str, wave)), None, "x\n", "x\n1\n1"]
     inputs.add("series_files", [(i, "ABCDD"[i], "humidity", body) for i, body in enumerate(bodies)])
+    inputs.add("series_files", [(HUGE_ID, "B", "temperature", bodies[0])])
 
     inputs.add(
         "arima_models",

@@ -118,6 +118,24 @@ def test_exact_patterns_have_no_unique_autoregression(spark, inputs):
     assert set(rows(training.fit_ar_models(spark, inputs.dir), "status", "ar_1")) == {("singular", None)}
 
 
+def test_an_absurd_last_value_does_not_make_a_fit_singular(spark, inputs):
+    values = np.r_[simulate(60, [0.5]), 1e20]
+    inputs.add("readings", readings_of({("A", "m"): values.tolist()}))
+    (fit,) = records(training.fit_ar_models(spark, inputs.dir, p=1, d=0))
+    assert [fit["ar_1"], fit["intercept"]] == pytest.approx(np.polyfit(values[:-1], values[1:], 1))
+
+
+def test_automatic_models_have_the_tested_order_and_their_stated_error(spark, sample_dir, sample_series):
+    chosen = by_series(steps.automatic_models(spark, sample_dir))
+    assert chosen.keys() == sample_series.keys()
+    assert {key for key, (row,) in chosen.items() if row["status"] == "fitted"} == trainable(sample_series).keys()
+    for key, values in trainable(sample_series).items():
+        (row,) = chosen[key]
+        assert row["d"] == brute_force.differences_needed(values)
+        assert row["sigma2"] == pytest.approx(np.mean(brute_force.errors(values, *equation(row)) ** 2))
+        assert_good_model(values, row)
+
+
 def test_a_fixed_order_fit_is_a_minimum_within_its_bounds(spark, inputs, sample_series):
     series = trainable(sample_series) | {(name, "m"): values for name, values in AWKWARD_SERIES.items()}
     inputs.add("readings", readings_of({key: values.tolist() for key, values in series.items()}))

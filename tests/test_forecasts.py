@@ -60,6 +60,44 @@ def test_forecasts_continue_the_equation(spark, inputs, changes, expected):
     assert result == [(hour(step), value) for step, value in enumerate(expected, 1)]
 
 
+@pytest.mark.parametrize(("d", "ar", "ma"), [(0, [0.9999], []), (1, [0.5, -0.2], [0.3]), (2, [], [0.4, 0.1])])
+def test_a_long_gap_is_jumped_to_where_the_equation_leads(spark, inputs, d, ar, ma):
+    values, gap = brute_force.simulate(40), 3001
+    residuals = brute_force.errors(values, d, 0.01, ar, ma)
+    tails = {"tail_values": values[::-1].tolist(), "tail_residuals": residuals[::-1].tolist()}
+    behind = model(1, d=d, intercept=0.01, ar=ar, ma=ma, **tails)
+    inputs.add("arima_models", [behind, model(2, measure="humidity", last_hour=hour(gap))])
+    path = [temp for _, temp in rows(forecasting.paired_hourly_forecast(spark, inputs.dir, periods=3), "step", "temp")]
+    assert path == pytest.approx(brute_force.forecast(values, d, 0.01, ar, ma, gap + 3)[-3:], rel=1e-10)
+
+
+def test_a_reading_dated_thousands_of_years_ahead_is_caught_up_with(spark, inputs):
+    gap = 60_000_000
+    inputs.add("readings", readings_of({("A", "temperature"): [float(i) for i in range(33)]}, first_hour=-32))
+    inputs.add("readings", readings_of({("A", "humidity"): [70.0]}, first_hour=gap, first_id=100))
+    first = forecasting.next_day_forecast(spark, inputs.dir).where("step = 1").first()
+    assert (first.hour, first.temp) == (str(hour(gap + 1))[:16], pytest.approx(gap + 33))
+
+
+def test_a_fresh_store_serves_the_run_day_and_later_days(spark, inputs, other_inputs, out):
+    values = brute_force.simulate(80, [0.7]).round(2)
+    inputs.add("series_files", [(1, "A", "temperature", "\n".join(map(str, ["x", *values]))), (2, "A", "humidity", "x\n70")])
+    steps_served = rows(forecasting.train_and_serve_forecasts(spark, inputs.dir, out, run_day="2024-05-01"))
+    *_, temp_model, hum_model = steps_served[0]
+    assert len(steps_served) == 144 and hum_model == {"d": 1, "intercept": 0, "ar": [], "ma": []}
+    assert [steps_served[i][3] for i in (0, -1)] == ["2024-05-01 00:00", "2024-05-03 23:00"]
+    assert [row[4] for row in steps_served[-72:]] == pytest.approx(brute_force.forecast(values, **temp_model, periods=72))
+    later = forecasting.model_forecast_documents(spark, other_inputs.dir, model_store=f"{out}/models")
+    assert rows(later) == [row[:6] for row in steps_served]
+
+
+def test_undated_models_are_not_served_without_a_run_day(spark, inputs, out):
+    inputs.add("series_files", [(1, "A", "temperature", "x\n5"), (2, "A", "humidity", "x\n70")])
+    training.train_forecast_models(spark, inputs.dir, out)
+    with pytest.raises(forecasts.ReleaseCheckError, match="run_day"):
+        forecasting.model_forecast_documents(spark, inputs.dir, model_store=out)
+
+
 def test_a_forecast_needs_a_period(spark, tiny_dir):
     with pytest.raises(ValueError, match="at least one period"):
         forecasting.forecast_stored_models(spark, tiny_dir, periods=0)

@@ -11,7 +11,8 @@ from foreglass.cli import JOBS
 from foreglass.operators import tuning
 from foreglass.operators.joins import lookup_join
 from foreglass.operators.ordering import slice_by_quantile
-from foreglass.plans import history, steps
+from foreglass.plans import history, steps, training
+from foreglass.sources.model_store import read_models
 from tests import brute_force
 from tests.support import rows, settings
 
@@ -54,6 +55,11 @@ def test_readings_are_reduced_before_their_first_shuffle(spark, tiny_dir, as_if_
     assert "partial_max_by" in plan_of(history.clean_series(spark, tiny_dir)).split("Exchange ")[-1]
 
 
+def test_readings_are_reduced_before_they_meet_the_models(spark, tiny_dir, as_if_large):
+    lacking = training.unmodelled_histories(history.observed_series(spark, tiny_dir), read_models(spark, tiny_dir))
+    assert re.search("Join.*partial_max_by.*readings", plan_of(lacking), re.DOTALL)
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, tiny_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(steps.city_observations(spark, tiny_dir, ["A"]))

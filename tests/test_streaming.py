@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from foreglass.plans import forecasting
+from foreglass.plans import forecasting, training
 from foreglass.plans.preparation_sql import SCAN_LABELLED_CSV
 from foreglass.sources.store import Store
 from foreglass.streaming import classification, forecasts, models, observations, results_sql
@@ -136,3 +136,9 @@ def test_only_a_drifting_model_is_replaced_and_the_new_one_is_served(spark, inpu
     served = forecasting.forecast_stored_models(spark, inputs.dir, model_store=out, periods=1).where("city = 'Wrong'")
     expected = brute_force.forecast(values, second["d"], second["intercept"], second["ar"], second["ma"], 1)
     assert rows(served, "forecast_at", "forecast") == [(hour(260), pytest.approx(expected[0]))]
+
+    for _ in range(2):
+        reused = training.fit_missing_models(spark, inputs.dir, out).where("city = 'Wrong'").first()
+        assert (reused.origin, reused.intercept) == ("stored", second["intercept"])
+    inputs.add("arima_models", [model(5, "Wrong")])
+    assert training.fit_missing_models(spark, inputs.dir, out).where("city = 'Wrong'").first().model_id == 5
