@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from foreglass.plans import (
+    backfill,
     evaluation,
     experiments,
     forecasting,
@@ -37,6 +38,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         weather.delivery_changes,
         weather.upsert_observations,
         weather.export_history_csv,
+        backfill.backfill_daily_history,
         imports.load_collections,
         imports.infer_csv_schema,
         imports.reload_collections,

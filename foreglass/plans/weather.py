@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from foreglass.functions.clock import SECOND_FORMAT, format_time, hour_start
 from foreglass.operators import deliveries
-from foreglass.operators.joins import within_range_of
 from foreglass.operators.observations import (
     HOURLY_KEY,
     align_cells,
@@ -33,7 +32,7 @@ HOURLY_HISTORY = KeyedTable(
     "history",
     "city string, measure string, hour_start timestamp_ntz, day date, val double, action string, merged_in int",
     keys=[*HOURLY_KEY, "day"],
-    day_column="day",
+    day="day",
 )
 
 
@@ -134,8 +133,8 @@ def upsert_observations(spark: SparkSession, data_dir: str, output_dir: str | No
     """Merge delivered sheets into the stored hourly history, and say what happened to each row.
 
     The first run starts the history from the readings. A sheet's value always wins, even a missing
-    one, and nothing is deleted, so a merge can be repeated safely. A merge reads only the days that the
-    sheets span, and writes only their rows.
+    one, and nothing is deleted, so a merge can be repeated safely. A merge reads and writes only the days that
+    the sheets touch.
     """
     store = Store(spark, output_dir)
     day = "to_date(hour_start) AS day"
@@ -150,7 +149,8 @@ def upsert_observations(spark: SparkSession, data_dir: str, output_dir: str | No
         winners = latest_per_key(cells, HOURLY_KEY, CELL_ORDER).selectExpr(*HOURLY_KEY, day, "val")
         version.write(updates=winners, quarantine=rejected_records(records))
         updates = version.read("updates")
-        changes = classify_updates(updates, HOURLY_HISTORY.read(store).where(within_range_of(updates, ["day"])))
+        touched = HOURLY_HISTORY.days_in(updates)
+        changes = classify_updates(updates, HOURLY_HISTORY.read(store, lambda stored_day: stored_day in touched))
         HOURLY_HISTORY.upsert(store, version, changes.withColumn("merged_in", F.lit(version.number)))
     action = f"if(merged_in = {version.number}, action, 'kept') AS action"
     return HOURLY_HISTORY.read(store).selectExpr(*HOURLY_KEY, "val", action)

@@ -1,7 +1,7 @@
-"""Tables with unique keys that are kept current by upserts."""
+"""Tables with unique keys that are kept current by upserts, stored day by day."""
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,19 +9,21 @@ from pyspark.sql.types import StructType
 
 from foreglass.operators.ordering import latest_per_key
 from foreglass.runtime import small_frame
+from foreglass.sources import filesystem
 from foreglass.sources.store import Store, Version
 
+_DAY_FOLDER = "stored_day"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table stored as a full copy plus the rows upserted since.
+    """A table with one folder per day, and a note in each version of where every day's folder lies.
 
-    An upsert writes only its own rows, and reading keeps the winner of each key: the highest in
-    ``order``, so that late arrivals lose, or without an order the one written last. In that second
-    case, upserting a row that meets the condition ``removed_if`` removes its key. After ``max_changes``
-    upserts the next one also writes a new full copy, which bounds what a reader merges.
+    An upsert merges and rewrites only the days that it touches, and reading is a plain scan. The winner of a key
+    is the highest in ``order``, so that late arrivals lose, or without an order the one written last. In that
+    second case, upserting a row that meets the condition ``removed_if`` removes its key.
 
-    Files are sorted by ``day_column``, if there is one, so that a reader can skip the other days.
+    ``day`` is an expression of the keys. A table without one is rewritten whole.
     """
 
     name: str
@@ -29,64 +31,45 @@ class KeyedTable:
     keys: list[str]
     order: list[str] | None = None
     removed_if: str = "false"
-    day_column: str | None = None
-    max_changes: int = 15
+    day: str = "'all'"
+
+    def read(self, store: Store, wanted: Callable[[str], bool] | None = None, as_of: Version | None = None) -> DataFrame:
+        """The rows of all days, or of those that are ``wanted``, as published or as upserted in an open version."""
+        folders = as_of.read_note(self.name) if as_of else store.read_note(self.name, {})
+        return self._scan(store, map(folders.get, filter(wanted, folders))).where(f"NOT ({self.removed_if})")
 
-    def read(self, store: Store) -> DataFrame:
-        """The current rows."""
-        parts = [self._scan(store, path) for path in self._live_paths(store.versions())]
-        return self._merge(parts) if parts else small_frame(store.spark, [], self.schema)
+    def days_in(self, rows: DataFrame) -> set[str]:
+        """The days that rows with this table's keys fall on."""
+        return {day for (day,) in rows.selectExpr(f"string({self.day})").distinct().collect()}
 
     def upsert(self, store: Store, version: Version, rows: DataFrame) -> DataFrame:
         """Add or replace rows, whose keys must be distinct, as part of ``version``; return them as stored."""
-        earlier = self._live_paths(store.versions())
-        path = version.path(f"{self.name}_changes" if earlier else self.name)
-        self._write(rows.select(*StructType.fromDDL(self.schema).names), path)
-        if len(earlier) > self.max_changes:
-            self._write(self._merge([self._scan(store, part) for part in [*earlier, path]]), version.path(self.name))
-        return self._scan(store, path)
-
-    def read_touched(self, store: Store, version: Version, touched: DataFrame) -> DataFrame:
-        """After an upsert in ``version``, the current rows of the groups that it touched.
-
-        ``touched`` is the upserted rows, cut down to the key columns that define a group.
-        """
-        parts = [self._scan(store, path) for path in self._live_paths([*store.versions(), version])]
-        if store.versions():
-            if self.day_column in touched.columns:
-                days = [day for (day,) in touched.select(self.day_column).distinct().collect()]
-                parts = [part.where(F.col(self.day_column).isin(days)) for part in parts]
-            parts = [part.join(touched, touched.columns, "left_semi").select(*part.columns) for part in parts]
-        return self._merge(parts)
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        (rows.sortWithinPartitions(self.day_column) if self.day_column else rows).write.parquet(path)
-
-    def _scan(self, store: Store, path: str) -> DataFrame:
-        return store.spark.read.schema(self.schema).parquet(path)
-
-    def _live_paths(self, versions: list[Version]) -> list[str]:
-        """The newest full copy and the changes after it, oldest first."""
-        paths = []
-        for version in reversed(versions):
-            if version.has(self.name):
-                return [version.path(self.name), *paths]
-            if version.has(f"{self.name}_changes"):
-                paths.insert(0, version.path(f"{self.name}_changes"))
-        return paths
-
-    def _merge(self, parts: list[DataFrame]) -> DataFrame:
-        return self._winners(parts).where(f"NOT ({self.removed_if})")
-
-    def _winners(self, parts: list[DataFrame]) -> DataFrame:
-        full_copy, *changes = parts
-        if not changes:
-            return full_copy
+        earlier = store.read_note(self.name, {})
+        upserted = self._write(rows, version, f"{self.name}_changes")
+        folders = earlier | upserted
+        if shared := earlier.keys() & upserted.keys():
+            old, new = (self._scan(store, map(side.get, shared)) for side in (earlier, upserted))
+            folders = {day: folder for day, folder in folders.items() if day not in shared}
+            folders |= self._write(self._merge(old, new), version, self.name)
+        version.write_note(self.name, folders)
+        return self._scan(store, upserted.values())
+
+    def replace_days(self, store: Store, version: Version, rows: DataFrame) -> None:
+        """Make these rows all that their days hold."""
+        version.write_note(self.name, store.read_note(self.name, {}) | self._write(rows, version, self.name))
+
+    def _merge(self, old: DataFrame, new: DataFrame) -> DataFrame:
         if self.order:
-            return latest_per_key(reduce(DataFrame.unionByName, parts), self.keys, self.order)
-        numbered = [part.withColumn("written", F.lit(i)) for i, part in enumerate(changes)]
-        newest = reduce(DataFrame.unionByName, numbered)
-        if len(changes) > 1:
-            newest = latest_per_key(newest, self.keys, ["written"])
-        untouched = full_copy.join(newest, self.keys, "left_anti")
-        return untouched.unionByName(newest.drop("written")).select(*full_copy.columns)
+            return latest_per_key(old.unionByName(new), self.keys, self.order)
+        return old.join(new, self.keys, "left_anti").unionByName(new).where(f"NOT ({self.removed_if})")
+
+    def _write(self, rows: DataFrame, version: Version, table: str) -> dict[str, str]:
+        """Write rows by day, and return each day's folder below the store's root."""
+        dated = rows.select(*StructType.fromDDL(self.schema).names, F.expr(self.day).alias(_DAY_FOLDER))
+        dated.write.parquet(version.path(table), partitionBy=_DAY_FOLDER)
+        names = [name for name in filesystem.names_in(version.spark, version.path(table)) if "=" in name]
+        return {name.partition("=")[2]: f"{version.name}/{table}/{name}" for name in names}
+
+    def _scan(self, store: Store, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{store.root}/{folder}" for folder in sorted(folders)]
+        return store.spark.read.schema(self.schema).parquet(*paths) if paths else small_frame(store.spark, [], self.schema)

@@ -11,6 +11,7 @@ job that was stopped can simply run again. Nothing is ever overwritten or delete
 time may write to an output folder.
 """
 
+import json
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -65,6 +66,14 @@ class Version:
         reader = self.spark.read.schema(self._schemas[table]) if table in self._schemas else self.spark.read
         return reader.parquet(self.path(table))
 
+    def write_note(self, name: str, content: dict | list) -> None:
+        """Keep a little JSON for the next run, which is published together with the tables."""
+        filesystem.write_text(self.spark, self.path(f"{name}.json"), json.dumps(content))
+
+    def read_note(self, name: str) -> dict | list:
+        """Read what ``write_note`` kept."""
+        return json.loads(filesystem.read_text(self.spark, self.path(f"{name}.json")))
+
 
 class Store:
     """The published versions in an output folder; without a folder, a new one in scratch space."""
@@ -113,6 +122,11 @@ class Store:
         """A table that each version replaces."""
         return self.current().read(table)
 
+    def read_note(self, name: str, default: dict | list) -> dict | list:
+        """The newest published note of this name."""
+        noted = (version for version in reversed(self.versions()) if version.has(f"{name}.json"))
+        return next((version.read_note(name) for version in noted), default)
+
     def read_latest(self, table: str, schema: str | StructType) -> DataFrame:
         """The same under a declared schema; empty before the first version."""
         return self._read(self.versions()[-1:], table, schema, "parquet")

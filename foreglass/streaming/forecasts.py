@@ -28,6 +28,7 @@ LATEST_FORECASTS = KeyedTable(
        response_id bigint""",
     keys=["city", "forecast_at"],
     order=["fetched_at", "response_id"],
+    day="to_date(forecast_at)",
 )
 _ANSWER_SCHEMA = f"request_id bigint, periods int, prediction array<{ENTRY_TYPE}>"
 

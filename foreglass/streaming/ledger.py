@@ -2,7 +2,8 @@
 
 Spark's streaming ``dropDuplicates`` would keep every key on the executors for good, and would send
 all copies of a row to one task. Here copies are merged before the shuffle, and the keys seen so far
-are a Parquet table, of which a batch reads only the range that its own keys span.
+are a Parquet table, of which a batch reads only the range that its own keys span. Parts that stand for
+equally many batches are merged, so their number grows only with the logarithm of the stream's age.
 """
 
 from collections.abc import Sequence
@@ -12,12 +13,24 @@ from pyspark.sql import DataFrame
 from foreglass.operators.joins import within_range_of
 from foreglass.sources.store import Store, Version
 
+_PARTS_PER_MERGE = 4
+
 
 def first_sightings(batch: DataFrame, keys: Sequence[str], store: Store, version: Version) -> DataFrame:
-    """Add to the ``ledger`` table, and return, the rows that no earlier batch had. Equal keys mean equal rows."""
-    new = batch.distinct()
-    if store.versions():
-        seen = store.read_appended("ledger", batch.schema).where(within_range_of(batch, keys))
-        new = new.join(seen, list(keys), "left_anti")
+    """Add to the ledger, and return, the rows that no earlier batch had. Equal keys mean equal rows."""
+
+    def read(some_parts: list[dict]) -> DataFrame:
+        return store.spark.read.schema(batch.schema).parquet(*(f"{store.root}/{p['folder']}" for p in some_parts))
+
+    new, parts = batch.distinct(), store.read_note("ledger", [])
+    if parts:
+        new = new.join(read(parts).where(within_range_of(batch, keys)), list(keys), "left_anti")
     version.write(ledger=new)
+
+    parts.append({"folder": f"{version.name}/ledger", "level": 0})
+    while len(parts) >= _PARTS_PER_MERGE and parts[-_PARTS_PER_MERGE]["level"] == parts[-1]["level"]:
+        level = parts[-1]["level"] + 1
+        version.write(**{f"ledger_{level}": read(parts[-_PARTS_PER_MERGE:]).sortWithinPartitions(*keys)})
+        parts[-_PARTS_PER_MERGE:] = [{"folder": f"{version.name}/ledger_{level}", "level": level}]
+    version.write_note("ledger", parts)
     return version.read("ledger")

@@ -1,7 +1,6 @@
 """Keeping forecast models current as readings arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from foreglass.operators import autoregression
 from foreglass.operators.drift import ASSESSMENT_SCHEMA, challenge_drifted, measure_drift
@@ -19,9 +18,11 @@ HOURS = KeyedTable(
     "city string, measure string, hour_start timestamp_ntz, day date, val double, reading_id bigint",
     keys=[*HOURLY_KEY, "day"],
     order=["reading_id"],
-    day_column="day",
+    day="day",
+)
+DAYS = KeyedTable(
+    "days", autoregression.DAY_SUMMARY_SCHEMA, autoregression.SERIES_DAY, removed_if="n_values IS NULL", day="day"
 )
-DAYS = KeyedTable("days", autoregression.DAY_SUMMARY_SCHEMA, autoregression.SERIES_DAY, removed_if="n_values IS NULL")
 BASELINES = KeyedTable(
     "baselines",
     """city string, measure string, n_values bigint, last_hour timestamp_ntz, intercept double, ar_1 double,
@@ -43,11 +44,14 @@ def stream_ar_refit(
 
     def refit(readings: DataFrame, version: Version) -> None:
         touched_days = _upsert_hours(readings, store, version).select(*DAYS.keys).distinct()
-        hours = HOURS.read_touched(store, version, touched_days).where("val IS NOT NULL")
+        days = HOURS.days_in(touched_days)
+        hours = HOURS.read(store, lambda day: day in days, version).where("val IS NOT NULL")
+        hours = hours.join(touched_days, DAYS.keys, "left_semi")
         summaries = touched_days.join(autoregression.summarise_pairs_by_day(hours), DAYS.keys, "left")
 
         touched_series = DAYS.upsert(store, version, summaries).select(*SERIES).distinct()
-        fits = autoregression.baseline_from_days(DAYS.read_touched(store, version, touched_series))
+        all_days = DAYS.read(store, as_of=version).join(touched_series, SERIES, "left_semi")
+        fits = autoregression.baseline_from_days(all_days)
         fits = fits.selectExpr("*", "intercept + ar_1 * last_val AS next_val")
         BASELINES.upsert(store, version, touched_series.join(fits, SERIES, "left"))
 
@@ -80,13 +84,16 @@ def stream_model_retraining(
 
     def retrain(readings: DataFrame, version: Version) -> None:
         touched = _upsert_hours(readings, store, version).select(*SERIES).distinct()
-        series = HOURS.read_touched(store, version, touched).where("val IS NOT NULL")
         models = in_use()
         watched = models.select(*MODEL_COLUMNS).join(touched, SERIES, "left_semi")
-        (first_day,) = watched.selectExpr("min(to_date(last_hour))").first()
-        version.write(measured=measure_drift(watched, series.where(F.col("day") >= first_day), trial, tolerance))
+        (first_day,) = watched.selectExpr("string(min(to_date(last_hour)))").first()
+        unseen = HOURS.read(store, lambda day: first_day is not None and day >= first_day, version)
+        version.write(measured=measure_drift(watched, unseen.where("val IS NOT NULL"), trial, tolerance))
+
         measured = version.read("measured")
-        version.write(models=without_model(models, measured).unionByName(challenge_drifted(measured, series, trial)))
+        any_drifted = not measured.where("drifted").isEmpty()
+        history = HOURS.read(store, lambda _: any_drifted, version).where("val IS NOT NULL")
+        version.write(models=without_model(models, measured).unionByName(challenge_drifted(measured, history, trial)))
 
     drain(stream_table(spark, data_dir, "readings", files_per_batch).drop("delivered_at"), store, retrain)
     return in_use().selectExpr(

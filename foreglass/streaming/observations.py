@@ -23,12 +23,14 @@ OBSERVATIONS = KeyedTable(
     "city string, measure string, observed_at timestamp_ntz, val double, file_id bigint",
     keys=[*SERIES, "observed_at"],
     order=["file_id"],
+    day="to_date(observed_at)",
 )
 PAIRS = KeyedTable(
     "pairs",
     "city string, hour_start timestamp_ntz, temp double, hum double, completed_at timestamp_ntz",
     keys=["city", "hour_start"],
     removed_if="temp IS NULL OR hum IS NULL",
+    day="to_date(hour_start)",
 )
 _DAILY_COUNTS_SCHEMA = """delivery_day date, measure string, n_readings bigint, n_undated bigint, n_missing bigint,
     n_late bigint, max_delay_days int"""

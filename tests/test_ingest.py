@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from foreglass.plans import imports, weather
+from foreglass.plans import backfill, imports, weather
 from foreglass.sources.archives import check_archives
 from foreglass.sources.store import Store
 from foreglass.sources.tables import read_table
@@ -110,6 +110,21 @@ def test_merging_deliveries_can_be_stopped_and_repeated(spark, inputs, out):
     assert merge() == [(*v, action) for v, action in zip(values, ["kept", *["unchanged"] * 3])]
 
 
+def test_a_backfill_in_several_runs_equals_one_and_writes_only_touched_days(spark, inputs, out):
+    folder, store = add_odd_tables(inputs), Store(spark, out)
+    at_once = rows(backfill.backfill_daily_history(spark, folder, f"{out}-once"))
+    backfill.backfill_daily_history(spark, folder, out, last_day="2024-03-11")
+    with stopped_before_publishing():
+        backfill.backfill_daily_history(spark, folder, out)
+    backfill.backfill_daily_history(spark, folder, out, last_day="2024-03-17")
+    for _ in range(2):
+        assert_same_rows(rows(backfill.backfill_daily_history(spark, folder, out)), at_once)
+    assert len(store.versions()) == 3
+    assert [path.name for path in Path(store.latest().path("history")).glob("*=*")] == ["stored_day=2024-03-10"]
+    assert rows(backfill.DAILY_HISTORY.read(store)) == rows(backfill.DAILY_HISTORY.read(Store(spark, f"{out}-once")))
+    assert rows(store.read_appended("quarantine", "reading_id bigint")) == [(6,), (9000,)]
+
+
 def test_appending_keeps_what_collections_hold_and_loads_no_file_twice(spark, inputs, out):
     inputs.add("import_files", [(1, "x", "a\n1\n1,2\n")])
     imports.load_collections(spark, inputs.dir, out)

@@ -168,8 +168,8 @@ def upsert_in_turn(spark, out, table, batches):
         yield rows(table.read(store))
 
 
-def test_the_last_write_wins_and_can_remove_a_key_across_full_copies(spark, out):
-    table = KeyedTable("t", "k int, v int", ["k"], removed_if="v IS NULL", max_changes=2)
+def test_the_last_write_wins_and_can_remove_a_key(spark, out):
+    table = KeyedTable("t", "k int, v int", ["k"], removed_if="v IS NULL", day="date_from_unix_date(k % 3)")
     batches = [[(1, 1), (2, 1)], [(1, 2), (3, 2)], [(1, None)], [(2, None), (4, 4)], [(1, 5)], []]
     expected = {}
     for batch, stored in zip(batches, upsert_in_turn(spark, out, table, batches)):
@@ -179,6 +179,24 @@ def test_the_last_write_wins_and_can_remove_a_key_across_full_copies(spark, out)
 
 
 def test_with_an_order_a_late_older_row_loses(spark, out):
-    table = KeyedTable("t", "k int, v int, age int", ["k"], order=["age"], max_changes=1)
+    table = KeyedTable("t", "k int, v int, age int", ["k"], order=["age"])
     *_, stored = upsert_in_turn(spark, out, table, [[(1, None, 5)], [(1, 1, 1)], [(1, 2, 2)], [(1, 3, 3)]])
     assert stored == [(1, None, 5)]
+
+
+def test_over_twenty_batches_untouched_days_are_neither_read_nor_rewritten(spark, out):
+    table = KeyedTable("t", "k int, age int", ["k"], order=["age"], day="date_from_unix_date(k)")
+    store, settled = Store(spark, out), {}
+    for n in range(20):
+        with store.new_version() as version:
+            table.upsert(store, version, small_frame(spark, [(n, n), (n + 1, n)], table.schema))
+        days = {f"1970-01-{k + 1:02d}" for k in (n, n + 1)}
+        assert {path.name[-10:] for path in Path(version.path("")).glob("*/*=*")} == days
+        # Made-up damage: a later batch that read this finished day would fail.
+        for path in Path(out, version.read_note("t")[min(days)]).glob("*.parquet"):
+            settled[path] = path.read_bytes()
+            path.write_bytes(b"unreadable")
+    for path, content in settled.items():
+        path.write_bytes(content)
+    assert rows(table.read(store)) == [(k, min(k, 19)) for k in range(21)]
+    assert "Exchange" not in table.read(store)._jdf.queryExecution().executedPlan().toString()

@@ -7,6 +7,7 @@ from foreglass.plans import forecasting, training
 from foreglass.plans.preparation_sql import SCAN_LABELLED_CSV
 from foreglass.sources.store import Store
 from foreglass.streaming import classification, forecasts, models, observations, results_sql
+from foreglass.streaming.ledger import first_sightings
 from tests import brute_force
 from tests.support import (
     assert_matches_sql,
@@ -63,6 +64,14 @@ def test_order_batches_repeats_and_restarts_change_nothing(spark, tiny_dir, inpu
     assert Store(spark, out).versions() == versions
 
 
+def test_the_ledger_is_merged_and_forgets_nothing(spark, out):
+    store = Store(spark, out)
+    for n in range(1, 7):
+        with store.new_version() as version:
+            assert rows(first_sightings(spark.range(n), ["id"], store, version)) == [(n - 1,)]
+    assert [part["level"] for part in store.read_note("ledger", [])] == [1, 0, 0]
+
+
 def test_a_newer_sheet_corrects_values_and_withdraws_none(spark, inputs, out):
     inputs.add("weather_files", [(1, 1, "m", hour(0), sheet("time,A", (1, 1), (2, 2)) + "never,1")])
     observations.refresh_observations(spark, inputs.dir, out)
