@@ -1,6 +1,6 @@
 """Listing and small marker files, on whichever Hadoop file system a path names."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -36,14 +36,6 @@ def modified_millis(spark: SparkSession, location: str) -> int:
     return system.getFileStatus(path).getModificationTime()
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``path`` of every file that a scan has listed. The names never leave the JVM."""
-    spark = scan.sparkSession
-    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).select(path_of_uri(F.col("value")).alias("path"))
-
-
 def path_of_uri(uri: Column) -> Column:
     """A file's URI as a plain Hadoop path."""
     return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^([^/]+):///", "$1:/")

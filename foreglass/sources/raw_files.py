@@ -32,7 +32,8 @@ def with_empty_files(files: DataFrame) -> DataFrame:
     """Add to a batch scan the files that are in its listing but give it no row."""
     spark = files.sparkSession
     # The listing is held by this process anyway.
-    empty = filesystem.listed_files(files).join(files, "path", "left_anti").collect()
+    listed = small_frame(spark, zip(files.inputFiles()), "uri string")
+    empty = listed.select(filesystem.path_of_uri(F.col("uri")).alias("path")).join(files, "path", "left_anti").collect()
     if not empty:
         return files
     times = [(path, filesystem.modified_millis(spark, path)) for (path,) in empty]
