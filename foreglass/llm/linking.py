@@ -62,7 +62,7 @@ def _shared_bucket_members(signatures: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, text_of: Lookup, measure: Measure) -> DataFrame:
-    with_one = text_of.join(balance_work(pairs, "a", "b"), "a", spread_by="b", text="text_a")
+    with_one = text_of.join(balance_work(materialize(pairs, "pairs"), "a", "b"), "a", spread_by="b", text="text_a")
     compared = measure.compare(text_of.join(with_one, "b", spread_by="a", text="text_b"))
     return compared.where(F.col("similarity") >= measure.threshold - _TOLERANCE).select("a", "b")
 
