@@ -48,10 +48,15 @@ class LineMinHash:
             "item", *(f"xxhash64({shingle}) AS hash_{i}" for i, shingle in enumerate(shingles))
         )
 
-        masks = random.Random(self.seed).sample(range(1 << _RANK_BITS), self.n_bands * self.band_rows)
-        minima = hashed.groupBy("item").agg(*(_lowest_rank(i, mask).alias(f"min_{i}") for i, mask in enumerate(masks)))
-        bands = [F.xxhash64(F.lit(band), *minima.columns[1 + band :: self.n_bands]) for band in range(self.n_bands)]
-        return minima.select("item", F.array(*bands).alias("bands"))
+        # A permutation flips a hash's bits by its own mask. Each row of a band reads another stretch of the bits.
+        rows, stride = range(self.band_rows), (64 - _RANK_BITS) // max(1, self.band_rows - 1)
+        stretches = hashed.selectExpr(
+            "item", *(f"shiftleft({name}, {row * stride}) AS {name}_{row}" for name in hashed.columns[1:] for row in rows)
+        )
+        masks = random.Random(self.seed)
+        lowest = [[_lowest_rank(row, masks.getrandbits(64) - 2**63) for row in rows] for _ in range(self.n_bands)]
+        bands = F.array(*(F.xxhash64(F.lit(band), *ranks) for band, ranks in enumerate(lowest)))
+        return stretches.groupBy("item").agg(bands.alias("bands"))
 
     def shingles(self, lines: DataFrame) -> DataFrame:
         """Add ``hashes``, one for each distinct shingle of ``text``, and ``mass``, their number."""
@@ -113,8 +118,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     return normalised.where(F.col("text") != "").select("*", once(F.xxhash64("text")).alias("item"))
 
 
-def _lowest_rank(permutation: int, mask: int) -> Column:
-    """A permutation ranks shingles by its own stretch of their hash's bits, flipped by its own mask."""
-    shift = permutation % (64 - _RANK_BITS + 1)
-    ranks = (f"(shiftright(hash_{i}, {shift}) & {2**_RANK_BITS - 1}L) ^ {mask}L" for i in range(_SHINGLES_PER_ROW))
-    return F.expr(f"min(least({', '.join(ranks)}))")
+def _lowest_rank(band_row: int, mask: int) -> Column:
+    """The leading bits of a line's smallest permuted hash. The others would only swell the shuffle."""
+    ranks = ", ".join(f"hash_{i}_{band_row} ^ {mask}L" for i in range(_SHINGLES_PER_ROW))
+    return F.expr(f"min(shiftright(least({ranks}), {64 - _RANK_BITS}))")
