@@ -58,11 +58,12 @@ def path_after_gap(periods: int, gap: str) -> Column:
     """``forecast_path`` after the hours in the column ``gap``, in a time that grows only with their logarithm."""
     matrix, state = _transition_matrix(), _initial_state()
     squared = f"transform(so_far.power, r -> transform(r, (_, c) -> {_dot('r', 'transform(so_far.power, o -> o[c])')}))"
+    advanced = f"transform(so_far.power, r -> {_dot('r', 'so_far.state')})"
     caught_up = f"""aggregate(
         sequence(0, length(bin({gap})) - 1),
         named_struct('power', matrix, 'state', {state}),
-        (so_far, digit) -> named_struct('power', {squared}, 'state', if(
-            bit_get({gap}, digit) = 1, transform(so_far.power, r -> {_dot("r", "so_far.state")}), so_far.state))).state"""
+        (so_far, digit) -> named_struct(
+            'power', {squared}, 'state', if(bit_get({gap}, digit) = 1, {advanced}, so_far.state))).state"""
     states = f"""aggregate(
         sequence(1, {periods}), array({caught_up}),
         (states, _) -> array_prepend(states, transform(matrix, r -> {_dot("r", "states[0]")})))"""

@@ -56,7 +56,7 @@ def class_metrics(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         "try_divide(n_correct, n_predicted) AS precision",
         "try_divide(n_correct, n_actual) AS recall",
         "try_divide(2 * n_correct, n_actual + n_predicted) AS f1",
-        "(tp + tn) / (tp + fp + tn + fn) AS accuracy",
+        "try_divide(tp + tn, tp + fp + tn + fn) AS accuracy",
     )
 
 

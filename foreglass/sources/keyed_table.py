@@ -33,7 +33,9 @@ class KeyedTable:
     removed_if: str = "false"
     day: str = "'all'"
 
-    def read(self, store: Store, wanted: Callable[[str], bool] | None = None, as_of: Version | None = None) -> DataFrame:
+    def read(
+        self, store: Store, wanted: Callable[[str], bool] | None = None, as_of: Version | None = None
+    ) -> DataFrame:
         """The rows of all days, or of those that are ``wanted``, as published or as upserted in an open version."""
         folders = as_of.read_note(self.name) if as_of else store.read_note(self.name, {})
         return self._scan(store, map(folders.get, filter(wanted, folders))).where(f"NOT ({self.removed_if})")
@@ -72,4 +74,6 @@ class KeyedTable:
 
     def _scan(self, store: Store, folders: Iterable[str]) -> DataFrame:
         paths = [f"{store.root}/{folder}" for folder in sorted(folders)]
-        return store.spark.read.schema(self.schema).parquet(*paths) if paths else small_frame(store.spark, [], self.schema)
+        if not paths:
+            return small_frame(store.spark, [], self.schema)
+        return store.spark.read.schema(self.schema).parquet(*paths)

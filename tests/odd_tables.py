@@ -44,7 +44,8 @@ def add_odd_tables(inputs: Inputs) -> str:
         (9001, "A", "Temperature", hour(-500_000.5), 1.0, hour(0)),
     ]
     inputs.add("readings", readings)
-    later = [(1, 2, 1e20, 30), (2, 2.5, 4.0, 60), (0, 2, 5.0, 90), (3, 3, NAN, 27), (4, 4, wave[4], 60), (5, 999, INF, 0)]
+    later = [(1, 2, 1e20, 30), (2, 2.5, 4.0, 60), (0, 2, 5.0, 90), (3, 3, NAN, 27)]
+    later += [(4, 4, wave[4], 60), (5, 999, INF, 0)]
     later = [(i, "A", "temperature", hour(at), value, hour(delivered)) for i, at, value, delivered in later]
     inputs.add("later_readings", [*later, *later[:2], (6, "A", "temperature", None, 1.0, hour(2000))])
 

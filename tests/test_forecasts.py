@@ -81,12 +81,14 @@ def test_a_reading_dated_thousands_of_years_ahead_is_caught_up_with(spark, input
 
 def test_a_fresh_store_serves_the_run_day_and_later_days(spark, inputs, other_inputs, out):
     values = brute_force.simulate(80, [0.7]).round(2)
-    inputs.add("series_files", [(1, "A", "temperature", "\n".join(map(str, ["x", *values]))), (2, "A", "humidity", "x\n70")])
+    body = "\n".join(map(str, ["x", *values]))
+    inputs.add("series_files", [(1, "A", "temperature", body), (2, "A", "humidity", "x\n70")])
     steps_served = rows(forecasting.train_and_serve_forecasts(spark, inputs.dir, out, run_day="2024-05-01"))
     *_, temp_model, hum_model = steps_served[0]
     assert len(steps_served) == 144 and hum_model == {"d": 1, "intercept": 0, "ar": [], "ma": []}
     assert [steps_served[i][3] for i in (0, -1)] == ["2024-05-01 00:00", "2024-05-03 23:00"]
-    assert [row[4] for row in steps_served[-72:]] == pytest.approx(brute_force.forecast(values, **temp_model, periods=72))
+    expected = brute_force.forecast(values, **temp_model, periods=72)
+    assert [row[4] for row in steps_served[-72:]] == pytest.approx(expected)
     later = forecasting.model_forecast_documents(spark, other_inputs.dir, model_store=f"{out}/models")
     assert rows(later) == [row[:6] for row in steps_served]
 

@@ -74,7 +74,7 @@ def test_ids_rise_with_the_number_in_the_name_and_are_never_shared(spark, tmp_pa
     numbers = [0, 1, 2, 9, 10, 20240310, 20240310235959, 10**17 - 1]
     for number in numbers:
         put(tmp_path / f"import_files/{number % 3}/{number}.csv", str(number))
-    assert [int(body) for _, body in rows(read_table(spark, str(tmp_path), "import_files"), "file_id", "body")] == numbers
+    assert [int(body) for *_, body in rows(read_table(spark, str(tmp_path), "import_files"))] == numbers
     for folder in "ab":
         put(tmp_path / f"import_files/{folder}/file_id=5.csv", "a")
     with pytest.raises(ValueError, match="2 files have the file_id 5"):
