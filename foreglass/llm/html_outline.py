@@ -20,8 +20,14 @@ _BLOCKS = PARAGRAPHS | _CONTAINERS | _FURNITURE_BLOCKS | {
     "summary", "fieldset", "hgroup",
 }
 # The open elements that a start tag ends, innermost first. Every block ends a paragraph.
-_ENDED_BY = {"li": ["li"], "dt": ["dt", "dd"], "dd": ["dt", "dd"], "td": ["td", "th"], "th": ["td", "th"],
-             "tr": ["td", "th", "tr"]}
+_ENDED_BY = {
+    "li": ["li"],
+    "dt": ["dt", "dd"],
+    "dd": ["dt", "dd"],
+    "td": ["td", "th"],
+    "th": ["td", "th"],
+    "tr": ["td", "th", "tr"],
+}
 # Words by which authors commonly name the parts around an article, in a class, an id or a role.
 _FURNITURE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -29,6 +35,8 @@ _FURNITURE_WORDS = {
     "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies",
     "reply", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+# A class such as "has-sidebar" or "comments-open" says what is in or near an element, not what it is.
+_DESCRIBES_CONTENT = re.compile(r"^(?:has|with|no|tag|category)[-_]|[-_](?:open|closed|enabled)$")
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*>?)""",
@@ -101,7 +109,10 @@ class Outline:
 
     def _add_text(self, text: str) -> None:
         if text and not self._open[-1].is_hidden:
-            self._pieces.append(text := html.unescape(re.sub(r"&#\d{100,}", "&#0", text)) if "&" in text else text)
+            if "&" in text:
+                # Python refuses to convert a very long numeral, which names no character anyway.
+                text = html.unescape(re.sub(r"&#\d{100,}", "&#0", text))
+            self._pieces.append(text)
             self._link_chars += self._open[-1].in_link * len(text)
 
     def _end_block(self) -> None:
@@ -154,7 +165,8 @@ class Outline:
         for element in reversed(self.elements[1:]):
             element.holds_headline |= element.tag in ("h1", "main")
             is_wrapper = element.tag not in _FURNITURE or element.tag == "form"
-            if element.holds_headline and (is_wrapper or (element.tag, element.parent.tag) == ("header", "article")):
+            heads_content = element.tag == "header" and element.parent.tag in ("article", "main", "section")
+            if element.holds_headline and (is_wrapper or heads_content):
                 element.is_furniture, element.parent.holds_headline = False, True
         for element in self.elements[1:]:
             element.is_furniture |= element.parent.is_furniture
@@ -172,5 +184,6 @@ def _read_attributes(attributes: str) -> tuple[str, bool]:
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     if not names:
         return "", is_hidden
-    is_named_so = not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", " ".join(names)))
+    own_names = " ".join(name for name in names if not _DESCRIBES_CONTENT.search(name))
+    is_named_so = not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", own_names))
     return re.sub(r"\d+", "", names[0]), is_hidden or is_named_so

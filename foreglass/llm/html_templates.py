@@ -138,7 +138,7 @@ def _element_tokens(outline: Outline, blocks: list[Block]) -> dict[int, _Occurre
 
 
 def _nest_classes(tokens: list[dict]) -> dict:
-    """Build a template from one host's frequent tokens, which come in page order.
+    """Build a template from one host's frequent tokens.
 
     Classes are nested from the root down, so a token is left out if its parent is. Text is only fixed within an
     element of its own class: a sentence that merely recurs in many articles is not.
@@ -161,12 +161,15 @@ def _nest_classes(tokens: list[dict]) -> dict:
         fixed_chars[token["parent"]] += token["chars"]
     for slot in reversed(slots[1:]):
         fixed_chars[slot["parent"]] += fixed_chars[slot["token"]]
+
+    def usual_content(slot: dict) -> tuple:
+        varying_chars = max(1, slot["chars"] - fixed_chars[slot["token"]])
+        return slot["token"], varying_chars / slot["n"], slot["link_chars"] / slot["n"]
+
+    in_order = (sorted(members, key=lambda token: token["position"]) for members in fixed.values())
     return {
-        "slots": [
-            (slot["token"], max(1, slot["chars"] - fixed_chars[slot["token"]]) / slot["n"], slot["link_chars"] / slot["n"])
-            for slot in slots
-        ],
-        "fixed": [[token["token"] for token in sorted(members, key=lambda t: t["position"])] for members in fixed.values()],
+        "slots": list(map(usual_content, slots)),
+        "fixed": [[token["token"] for token in members] for members in in_order],
     }
 
 

@@ -50,13 +50,11 @@ class LineMinHash:
 
         # A permutation flips a hash's bits by its own mask. Each row of a band reads another stretch of the bits.
         rows, stride = range(self.band_rows), (64 - _RANK_BITS) // max(1, self.band_rows - 1)
-        stretches = hashed.selectExpr(
-            "item", *(f"shiftleft({name}, {row * stride}) AS {name}_{row}" for name in hashed.columns[1:] for row in rows)
-        )
+        stretches = [f"shiftleft({h}, {row * stride}) AS {h}_{row}" for h in hashed.columns[1:] for row in rows]
         masks = random.Random(self.seed)
         lowest = [[_lowest_rank(row, masks.getrandbits(64) - 2**63) for row in rows] for _ in range(self.n_bands)]
         bands = F.array(*(F.xxhash64(F.lit(band), *ranks) for band, ranks in enumerate(lowest)))
-        return stretches.groupBy("item").agg(bands.alias("bands"))
+        return hashed.selectExpr("item", *stretches).groupBy("item").agg(bands.alias("bands"))
 
     def shingles(self, lines: DataFrame) -> DataFrame:
         """Add ``hashes``, one for each distinct shingle of ``text``, and ``mass``, their number."""

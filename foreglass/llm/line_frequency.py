@@ -154,5 +154,5 @@ def _n_repeat_words(words: Column) -> Column:
 
         return F.size(F.array_distinct(F.flatten(F.transform(F.filter(windows, is_repeated), positions))))
 
-    starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW)
-    return F.when(F.size(words) < _REPEAT_WINDOW, 0).otherwise(bind(F.sort_array(F.transform(starts, window)), n_covered))
+    by_hash = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW), window))
+    return F.when(F.size(words) < _REPEAT_WINDOW, 0).otherwise(bind(by_hash, n_covered))

@@ -47,7 +47,7 @@ def similarity_classes(signatures: DataFrame, texts: DataFrame, measure: Measure
     wanted = candidates.join(texts if candidates.is_small else texts.distinct(), "item", "semi")
     text_of = Lookup(wanted.distinct(), "candidate-texts")
 
-    hubs = Lookup(members.groupBy("bucket").agg(F.min_by("item", F.struct(-F.col("reach"), "item")).alias("hub")), "hubs")
+    hubs = Lookup(members.groupBy("bucket").agg(F.expr("min_by(item, struct(-reach, item)) AS hub")), "hubs")
     spokes = hubs.join(members, "bucket", spread_by="item").where(F.col("item") != F.col("hub"))
     forest = Forest().union(_verified(distinct_pairs(spokes, "item", "hub"), text_of, measure))
     return _link_outsiders(spokes.where(F.col("size") > 2), forest, text_of, measure)
@@ -111,6 +111,7 @@ def _may_reach(threshold: float) -> Column:
     With d shingles in only one of the texts, i in both, and at most e of weight beyond 1 per shingle in either,
     1 / similarity is at least 1 + d / (i + e), where i = (x.n + y.n - d) / 2.
     """
-    most_apart = f"{(1 - threshold) / (1 + threshold)}D * (x.n + y.n + 2 * greatest(x.extra_mass, y.extra_mass)) + 0.01D"
+    share = (1 - threshold) / (1 + threshold)
+    most_apart = f"{share}D * (x.n + y.n + 2 * greatest(x.extra_mass, y.extra_mass)) + 0.01D"
     bits_apart = " + ".join(f"bit_count(x.word_{i} ^ y.word_{i})" for i in range(_SKETCH_WORDS))
     return F.expr(f"abs(x.n - y.n) <= {most_apart} AND {bits_apart} <= {most_apart}")

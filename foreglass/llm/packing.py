@@ -16,9 +16,7 @@ from foreglass.llm.columns import bind
 _DOCUMENTS_PER_SHARD = 256
 
 
-def pack(
-    encoded: DataFrame, max_length: int = 4096, end_id: int = 2, n_documents: int | None = None
-) -> DataFrame:
+def pack(encoded: DataFrame, max_length: int = 4096, end_id: int = 2, n_documents: int | None = None) -> DataFrame:
     """Cut each row's ``token_ids``, followed by ``end_id``, into sequences, longest first.
 
     One row per sequence: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``ids_crc32``,

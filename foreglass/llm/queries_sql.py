@@ -32,7 +32,8 @@ by_line AS (
     coalesce(sum(length(line) + 1) FILTER (NOT removed) - 1, 0)::BIGINT AS clean_chars
   FROM judged GROUP BY doc_id),
 windows AS (
-  SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 2 FOLLOWING) AS run
+  SELECT doc_id, place,
+    list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 2 FOLLOWING) AS run
   FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded)),
 repeated AS (
   SELECT doc_id, unnest([place, place + 1, place + 2]) AS covered

@@ -40,7 +40,7 @@ class Vocabulary:
         steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
         normalizers = (spec["normalizer"] or {}).get("normalizers")
         if not suffix or normalizers != _NORMALIZERS or [step["type"] for step in steps] != ["Split", "ByteLevel"]:
-            raise ValueError("Only byte-level BPE that lower-cases, drops white space and marks word ends is supported.")
+            raise ValueError("Expected byte-level BPE that lower-cases, drops white space and marks word ends.")
 
         letters = _byte_letters()
         self._inner_ids = np.array([ids[letter] for letter in letters], np.int32)

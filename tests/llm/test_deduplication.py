@@ -52,7 +52,8 @@ def test_union_find_joins_chains_and_stars_across_calls(spark):
 
 def test_the_exact_similarity_is_the_probability_jaccard_of_weighted_shingles():
     base = prose(1, 40)
-    texts = [base, base.upper(), edited(base, 1, 2), f"{base} {base} {base[:60]}", "a b", "a  b\n", "a b c", "", prose(2)]
+    texts = [base, base.upper(), edited(base, 1, 2), f"{base} {base} {base[:60]}"]
+    texts += ["a b", "a  b\n", "a b c", "", prose(2)]
     shingled = weighted_shingles(pa.array(texts), 5)
     for text, shingles in zip(texts, shingled):
         expected = [plain_probability_jaccard(word_weights(text), word_weights(other)) for other in texts]
@@ -109,7 +110,8 @@ def test_the_first_line_of_each_class_stays(spark, monkeypatch):
     outliers = [edited(base, seed, 4) for seed in range(8)]
     texts = [f"{edited(base, 20 + i, 1)}\n\n{prose(30 + i, 9)}\n{outlier}" for i, outlier in enumerate(outliers)]
     texts += [edited(outlier, 50 + i, 1) for i, outlier in enumerate(outliers)]
-    texts += [f" {base.upper()}\r\nOk.\nok.\n \n \nOk!", long_line, edited(long_line, 1, 99), "😀é" * 9 + "\n" + "😀é" * 8, ""]
+    texts += [f" {base.upper()}\r\nOk.\nok.\n \n \nOk!", long_line, edited(long_line, 1, 99)]
+    texts += ["😀é" * 9 + "\n" + "😀é" * 8, ""]
     lines = [(i, line) for i, text in enumerate(texts) for line in text.split("\n")]
     plain = [line.strip().lower() for _, line in lines]
 

@@ -10,6 +10,8 @@ from foreglass.runtime import small_frame
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import rows
 
+FRAGMENTS = [*"<>/='\" x&#;!-", "<p>", "</p>", "<td>", "<tr>", "<a href", "</a>", "<div", "</div>", "<h1>"]
+
 
 def alone(markup: str) -> str:
     return _Template([], []).main_text(Outline(markup))
@@ -22,7 +24,7 @@ def extracted(spark, pages: list[tuple]) -> list[str]:
 
 def unnamed_layout(seed: int, paragraphs: list[str]) -> str:
     """A page whose markup gives no hint of what is what."""
-    remarks = "".join(f"<div class=c7><b>{prose(seed + i, 1)}</b><p>{prose(seed * 9 + i, 25)}</div>" for i in range(seed % 4))
+    remarks = "".join(f"<div class=c7><b>Reader {i}</b><p>{prose(seed * 9 + i, 25)}</div>" for i in range(seed % 4))
     return f"""<div class=c1>The Daily Example</div><ul><li><a href=/a>{prose(seed, 2)}</a><li><a href=/b>Sport</a></ul>
         <div class=c2><div class=c3><p>{prose(500 + seed, 20)}</div>
         <div class=story><h1>Title {seed}</h1><p>We value your privacy.{"".join(f"<p>{p}" for p in paragraphs)}
@@ -42,7 +44,8 @@ def unnamed_layout(seed: int, paragraphs: list[str]) -> str:
         ("<article><p>a <a href=x>link</a> in a text<div class='user-comments'>no</div></article>", "a link in a text"),
         ("<form><div class=has-sidebar><h1>T</h1><p>body</div></form><form>no</form>", "T body"),
         ("<div><h1>T</h1><div class=body><p>a long enough body</div></div><div>no</div>", "T a long enough body"),
-        ("<div><section><p>the first and longest part</section><section><p>end</section>", "the first and longest part end"),
+        ("<div><section><p>the longest part</section><section><p>end</section>", "the longest part end"),
+        ("<div class='post comments-open tag-ads'><p>yes &#" + "9" * 5000, "yes \ufffd"),
         ("<footer>no</footer><script>never closed", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
@@ -53,7 +56,7 @@ def test_a_page_without_a_template(markup, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/='\" x&#;!-", "<p>", "</p>", "<td>", "<tr>", "<a href", "</a>", "<div", "</div>", "<h1>"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(pieces):
     text = alone("".join(pieces))
     assert text == " ".join(text.split())

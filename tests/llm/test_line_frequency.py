@@ -6,7 +6,8 @@ from tests.support import assert_same_table, records
 
 
 def test_the_verdicts_are_what_sql_states(spark, sample_dir, tmp_path):
-    texts = [None, "", "\n \n \n", "a b", "a a a a", "a b c x a b c\n#<😀>\xa0|\x0b\x0cy\n\na b c x a b c", prose(1, 20_000)]
+    texts = [None, "", "\n \n \n", "a b", "a a a a", "a b c x a b c\n#<😀>\xa0|\x0b\x0cy\n\na b c x a b c"]
+    texts.append(prose(1, 20_000))
     odd = documents(spark, [(-1 - i, text) for i, text in enumerate(texts)])
     docs = read_corpus(spark, sample_dir, "documents").unionByName(odd)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
