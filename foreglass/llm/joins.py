@@ -1,5 +1,7 @@
 """Looking rows up in a keyed table when any one key may hold most of the rows."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -9,17 +11,23 @@ from foreglass.runtime import materialize
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 100_000
+_ROWS_PER_FILE = 100_000
 _HASH_ENTRY_BYTES = 48
 
 
 class Lookup:
-    """A table with one row per key, stored in shared scratch space and measured as it is written.
+    """A table that is stored in shared scratch space, and measured as it is written.
 
     Up to ``BROADCAST_BYTES`` in memory it is broadcast, so the rows that look into it are not shuffled.
     A larger one is joined by shuffle, with every hot key spread over as many tasks as it needs.
+
+    Where the rows are known to be ``at_most`` so many, they are not written as a tiny file per shuffle partition.
     """
 
-    def __init__(self, rows: DataFrame, purpose: str):
+    def __init__(self, rows: DataFrame, purpose: str, at_most: int | None = None):
+        if at_most is not None:
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            rows = rows.coalesce(max(cores, math.ceil(at_most / _ROWS_PER_FILE)))
         width = sum((_width(F.col(field.name), field.dataType) for field in rows.schema), F.lit(_HASH_ENTRY_BYTES))
         size = Observation()
         self.rows = materialize(rows.observe(size, F.count("*").alias("rows"), F.sum(width).alias("bytes")), purpose)
@@ -29,7 +37,7 @@ class Lookup:
     def join(
         self, rows: DataFrame, key: str, how: str = "inner", spread_by: str | None = None, **renamed: str
     ) -> DataFrame:
-        """Join ``rows`` to the table, whose first column is matched with their column ``key``.
+        """Join ``rows`` to the table, whose first column is unique and is matched with their column ``key``.
 
         Where rows can share a key, ``spread_by`` names a column that tells them apart. ``renamed`` gives
         the table's other columns new names.

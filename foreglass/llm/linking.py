@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from foreglass.llm.joins import Lookup
 from foreglass.llm.union_find import Forest, distinct_pairs
-from foreglass.runtime import balance_work, materialize
+from foreglass.runtime import balance_work
 
 TILE_ROWS = 512
 _SKETCH_WORDS = 32
@@ -40,49 +40,56 @@ class Measure(Protocol):
 def similarity_classes(signatures: DataFrame, texts: DataFrame, measure: Measure) -> Forest:
     """Classify items, given as ``item, bands`` once each and as ``item, text`` any number of times."""
     members = _shared_bucket_members(signatures)
-    candidates = Lookup(members.select("item").distinct(), "candidates")
-    if not candidates.n_rows:
+    if not members.n_rows:
         return Forest()
+    candidates = Lookup(members.rows.select("item").distinct(), "candidates", members.n_rows)
     # Whichever comes first sees every copy of a text, so it must not be a shuffled join.
     wanted = candidates.join(texts if candidates.is_small else texts.distinct(), "item", "semi")
-    text_of = Lookup(wanted.distinct(), "candidate-texts")
+    text_of = Lookup(wanted.distinct(), "candidate-texts", members.n_rows)
 
-    hubs = Lookup(members.groupBy("bucket").agg(F.expr("min_by(item, struct(-reach, item)) AS hub")), "hubs")
-    spokes = hubs.join(members, "bucket", spread_by="item").where(F.col("item") != F.col("hub"))
-    forest = Forest().union(_verified(distinct_pairs(spokes, "item", "hub"), text_of, measure))
-    return _link_outsiders(spokes.where(F.col("size") > 2), forest, text_of, measure)
+    hubs = members.rows.groupBy("bucket").agg(F.expr("min_by(item, struct(-reach, item)) AS hub"))
+    spokes = Lookup(hubs, "hubs", members.n_rows).join(members.rows, "bucket", spread_by="item").where("item <> hub")
+    pairs = Lookup(distinct_pairs(spokes, "item", "hub"), "pairs", members.n_rows)
+    forest = Forest().union(_verified(pairs, text_of, measure), pairs.n_rows)
 
+    placed = forest.find(forest.find(spokes.where("size > 2"), "item", "root"), "hub", "home", spread_by="item")
+    placed = placed.withColumn("outside", F.expr("root <> home")).drop("reach", "hub", "home")
+    return _link_outsiders(Lookup(placed, "placed"), forest, text_of, measure)
 
-def _shared_bucket_members(signatures: DataFrame) -> DataFrame:
+
+def _shared_bucket_members(signatures: DataFrame) -> Lookup:
     """``bucket, item, size, reach``. The reach sums the sizes of an item's buckets, and is largest for an original."""
     buckets = signatures.select("item", F.explode("bands").alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size"))
     members = Lookup(sizes.where(F.col("size") > 1), "shared-buckets").join(buckets, "bucket", spread_by="item")
-    return materialize(members.withColumn("reach", F.sum("size").over(Window.partitionBy("item"))), "members")
+    return Lookup(members.withColumn("reach", F.sum("size").over(Window.partitionBy("item"))), "members")
 
 
-def _verified(pairs: DataFrame, text_of: Lookup, measure: Measure) -> DataFrame:
-    with_one = text_of.join(balance_work(materialize(pairs, "pairs"), "a", "b"), "a", spread_by="b", text="text_a")
+def _verified(pairs: Lookup, text_of: Lookup, measure: Measure) -> DataFrame:
+    with_one = text_of.join(balance_work(pairs.rows, "a", "b"), "a", spread_by="b", text="text_a")
     compared = measure.compare(text_of.join(with_one, "b", spread_by="a", text="text_b"))
     return compared.where(F.col("similarity") >= measure.threshold - _TOLERANCE).select("a", "b")
 
 
-def _link_outsiders(spokes: DataFrame, forest: Forest, text_of: Lookup, measure: Measure) -> Forest:
-    placed = forest.find(forest.find(spokes, "item", "root"), "hub", "home", spread_by="item")
-    placed = materialize(placed.selectExpr("bucket", "size", "item", "root", "root <> home AS outside"), "placed")
-    outsiders = placed.where("outside").groupBy("bucket").agg(F.count("*").alias("n_outside"))
-    unsettled = Lookup(outsiders, "unsettled-buckets")
+def _link_outsiders(placed: Lookup, forest: Forest, text_of: Lookup, measure: Measure) -> Forest:
+    outsiders = placed.rows.where("outside").groupBy("bucket").agg(F.count("*").alias("n_outside"))
+    unsettled = Lookup(outsiders, "unsettled-buckets", placed.n_rows)
     if not unsettled.n_rows:
         return forest
 
-    members = unsettled.join(placed, "bucket", spread_by="item")
+    members = unsettled.join(placed.rows, "bucket", spread_by="item")
     texts = text_of.join(balance_work(members.select("item"), "item").distinct(), "item")
-    sketched = Lookup(_sketches(measure.shingles(texts)), "sketches").join(members, "item")
+    sketched = Lookup(_sketches(measure.shingles(texts)), "sketches", placed.n_rows).join(members, "item")
     left = _in_tiles(sketched.where("outside"), own="n_outside", other="size").alias("x")
     right = _in_tiles(sketched, own="size", other="n_outside").alias("y")
     is_open = F.expr("x.root <> y.root AND (NOT y.outside OR x.item < y.item)")
     met = left.join(right, ["bucket", "size_tile", "n_outside_tile"]).where(is_open & _may_reach(measure.threshold))
-    return forest.union(_verified(distinct_pairs(met, "x.item", "y.item"), text_of, measure))
+    pairs = Lookup(distinct_pairs(met, "x.item", "y.item"), "pairs")
+    if not pairs.n_rows:
+        return forest
+    # Stored, because finding their sets in a large forest reads the links more than once.
+    links = Lookup(_verified(pairs, text_of, measure), "links", pairs.n_rows)
+    return forest.union(links.rows, links.n_rows)
 
 
 def _in_tiles(members: DataFrame, own: str, other: str) -> DataFrame:

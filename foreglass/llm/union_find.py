@@ -24,25 +24,33 @@ class Forest:
         found = self.parents.join(rows, item, "left", spread_by, parent="found")
         return found.withColumn(root, F.coalesce("found", item)).drop("found")
 
-    def union(self, links: DataFrame) -> "Forest":
-        """Join the sets of ``a`` and ``b`` in every row.
+    def union(self, links: DataFrame, at_most: int | None = None) -> "Forest":
+        """Join the sets of ``a`` and ``b`` in every row, of which there may be known to be ``at_most`` so many.
 
         In each round, every root hooks onto its smallest smaller neighbour, and the trees are flattened. Within two
         rounds each set that has a link joins another, so the number of rounds is logarithmic.
         """
-        forest, links = self, self._between_sets(links)
-        while links.n_rows:
-            hooks = _flattened(links.rows.groupBy(F.col("b").alias("item")).agg(F.min("a").alias("parent")))
-            if forest.parents is None:
-                forest = hooks
-            else:
-                forest = _stored(hooks._grandparents(forest.parents.rows).unionByName(hooks.parents.rows))
-            links = hooks._between_sets(links.rows)
+        forest, open_links = self, self._between_sets(links, at_most)
+        while open_links.n_rows:
+            smallest = open_links.rows.groupBy(F.col("b").alias("item")).agg(F.min("a").alias("parent"))
+            hooks = _stored(smallest, open_links.n_rows)._flattened()
+            forest = hooks if forest.parents is None else forest._followed_by(hooks)
+            open_links = hooks._between_sets(open_links.rows, open_links.n_rows)
         return forest
 
-    def _between_sets(self, links: DataFrame) -> Lookup:
+    def _between_sets(self, links: DataFrame, at_most: int | None) -> Lookup:
         roots = self.find(self.find(links, "a", "root_a", spread_by="b"), "b", "root_b", spread_by="a")
-        return Lookup(distinct_pairs(roots, "root_a", "root_b"), "links")
+        return Lookup(distinct_pairs(roots, "root_a", "root_b"), "links", at_most)
+
+    def _flattened(self) -> "Forest":
+        """Jump pointers until every parent is a root. Each jump halves the height of the trees."""
+        if self.parents.join(self.parents.rows, "parent", "semi", spread_by="item", parent="above").isEmpty():
+            return self
+        return _stored(self._grandparents(self.parents.rows), self.parents.n_rows)._flattened()
+
+    def _followed_by(self, hooks: "Forest") -> "Forest":
+        moved = hooks._grandparents(self.parents.rows)
+        return _stored(moved.unionByName(hooks.parents.rows), self.parents.n_rows + hooks.parents.n_rows)
 
     def _grandparents(self, parents: DataFrame) -> DataFrame:
         return self.find(parents, "parent", "parent", spread_by="item")
@@ -54,13 +62,5 @@ def distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     return different.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def _stored(parents: DataFrame) -> Forest:
-    return Forest(Lookup(parents.select("item", "parent"), "parents"))
-
-
-def _flattened(parents: DataFrame) -> Forest:
-    """Jump pointers until every parent is a root. Each jump halves the height of the trees."""
-    trees = _stored(parents)
-    while not trees.parents.join(trees.parents.rows, "parent", "semi", spread_by="item", parent="above").isEmpty():
-        trees = _stored(trees._grandparents(trees.parents.rows))
-    return trees
+def _stored(parents: DataFrame, at_most: int) -> Forest:
+    return Forest(Lookup(parents.select("item", "parent"), "parents", at_most))
