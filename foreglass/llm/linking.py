@@ -20,6 +20,7 @@ from foreglass.llm.union_find import Forest, distinct_pairs
 from foreglass.runtime import balance_work
 
 TILE_ROWS = 512
+_TILE = ["bucket", "size_tile", "n_outside_tile"]
 _SKETCH_WORDS = 32
 # A similarity that equals the threshold must not fail by rounding.
 _TOLERANCE = 1e-12
@@ -58,11 +59,16 @@ def similarity_classes(signatures: DataFrame, texts: DataFrame, measure: Measure
 
 
 def _shared_bucket_members(signatures: DataFrame) -> Lookup:
-    """``bucket, item, size, reach``. The reach sums the sizes of an item's buckets, and is largest for an original."""
+    """``bucket, item, size``, all the item's shared ``buckets``, and its ``reach``.
+
+    The reach sums the sizes of those buckets, and is largest for the original of a group of copies.
+    """
     buckets = signatures.select("item", F.explode("bands").alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size"))
     members = Lookup(sizes.where(F.col("size") > 1), "shared-buckets").join(buckets, "bucket", spread_by="item")
-    return Lookup(members.withColumn("reach", F.sum("size").over(Window.partitionBy("item"))), "members")
+    of_item = Window.partitionBy("item")
+    described = {"buckets": F.collect_list("bucket").over(of_item), "reach": F.sum("size").over(of_item)}
+    return Lookup(members.withColumns(described), "members")
 
 
 def _verified(pairs: Lookup, text_of: Lookup, measure: Measure) -> DataFrame:
@@ -83,7 +89,8 @@ def _link_outsiders(placed: Lookup, forest: Forest, text_of: Lookup, measure: Me
     left = _in_tiles(sketched.where("outside"), own="n_outside", other="size").alias("x")
     right = _in_tiles(sketched, own="size", other="n_outside").alias("y")
     is_open = F.expr("x.root <> y.root AND (NOT y.outside OR x.item < y.item)")
-    met = left.join(right, ["bucket", "size_tile", "n_outside_tile"]).where(is_open & _may_reach(measure.threshold))
+    is_first_meeting = F.expr("bucket = array_min(array_intersect(x.buckets, y.buckets))")
+    met = left.join(right, _TILE).where(is_open & _may_reach(measure.threshold) & is_first_meeting)
     pairs = Lookup(distinct_pairs(met, "x.item", "y.item"), "pairs")
     if not pairs.n_rows:
         return forest
@@ -95,11 +102,12 @@ def _link_outsiders(placed: Lookup, forest: Forest, text_of: Lookup, measure: Me
 def _in_tiles(members: DataFrame, own: str, other: str) -> DataFrame:
     """Deal a side of ``own`` rows into strips, and repeat each row for every strip of the ``other`` side."""
     n_own, n_other = (F.ceil(F.col(count) / TILE_ROWS) for count in (own, other))
-    return members.select(
+    tiled = members.select(
         "*",
         F.pmod(F.xxhash64("item"), n_own).alias(f"{own}_tile"),
         F.explode(F.sequence(F.lit(0), n_other - 1)).alias(f"{other}_tile"),
     )
+    return balance_work(tiled, *_TILE)
 
 
 def _sketches(shingled: DataFrame) -> DataFrame:
