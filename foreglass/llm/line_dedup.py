@@ -12,8 +12,10 @@ from foreglass.llm.joins import Lookup
 from foreglass.llm.linking import similarity_classes
 from foreglass.runtime import materialize, spread
 
-# Signatures cut shingles from UTF-16, which needs no counting of characters from the start of the line.
+# Shingles are cut from fixed-width encodings, which need no counting of characters from the start of the line:
+# UTF-16 is close enough for signatures, and verification uses UTF-32.
 _CHARACTER_BYTES = 2
+_CODE_POINT_BYTES = 4
 _RANK_BITS = 24
 # Updating an aggregate costs far more than hashing, so each row that enters it stands for several shingles.
 _SHINGLES_PER_ROW = 16
@@ -58,22 +60,23 @@ class LineMinHash:
 
     def shingles(self, lines: DataFrame) -> DataFrame:
         """Add ``hashes``, one for each distinct shingle of ``text``, and ``mass``, their number."""
-        hashes = once(F.transform(self._shingle_set("text"), lambda shingle: F.xxhash64(shingle)))
-        return lines.select("*", hashes.alias("hashes")).withColumn("mass", F.size("hashes"))
+        return lines.select("*", self._shingle_set("text").alias("hashes")).withColumn("mass", F.size("hashes"))
 
     def compare(self, pairs: DataFrame) -> DataFrame:
-        """Add the exact ``similarity`` of ``text_a`` and ``text_b``, from the shingles themselves."""
+        """Add the exact ``similarity`` of ``text_a`` and ``text_b``, from all their shingles."""
+        sets = pairs.withColumn("set_a", self._shingle_set("text_a")).withColumn("set_b", self._shingle_set("text_b"))
+        counted = sets.withColumn("n_both", once(F.size(F.array_intersect("set_a", "set_b"))))
+        return counted.selectExpr(*pairs.columns, "n_both / (size(set_a) + size(set_b) - n_both) AS similarity")
 
-        def jaccard(sets: Column) -> Column:
-            n_both = F.size(F.array_intersect(sets[0], sets[1]))
-            return bind(n_both, lambda n: n / (F.size(sets[0]) + F.size(sets[1]) - n))
+    def _shingle_set(self, text: str) -> Column:
+        """The distinct shingles as 64-bit hashes, whose sets are several times faster than sets of strings."""
+        width = self.shingle_chars * _CODE_POINT_BYTES
 
-        both = F.array(self._shingle_set("text_a"), self._shingle_set("text_b"))
-        return pairs.select("*", once(bind(both, jaccard)).alias("similarity"))
+        def hashes(points: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(points) - width + 1), F.lit(_CODE_POINT_BYTES))
+            return F.transform(starts, lambda start: F.xxhash64(F.substring(points, start, width)))
 
-    def _shingle_set(self, text: str) -> Column:
-        overlapping = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{self.shingle_chars}}}))"), 1)
-        return F.when(F.length(text) < self.shingle_chars, F.array(text)).otherwise(F.array_distinct(overlapping))
+        return once(F.array_distinct(bind(F.encode(text, "UTF-32"), hashes)))
 
 
 def remove_duplicate_lines(docs: DataFrame, measure: LineMinHash = LineMinHash()) -> DataFrame:

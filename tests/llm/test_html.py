@@ -72,6 +72,6 @@ def test_a_hosts_template_finds_the_article_in_markup_without_hints(spark):
 
 def test_copies_nulls_and_long_pages_keep_their_text(spark, without_broadcasts):
     long_text = " ".join([prose(1)] * 3000)
-    pages = [("http://copies.test/a", "<p>The same page.</p>")] * 5 + [(None, "<p>No address."), ("http://a.test/", None)]
-    pages += [("http://a.test/", ""), ("http://a.test/", f"<p>{prose(1)}" * 3000)]
+    pages = [("http://copies.test/a", "<p>The same page.</p>")] * 5 + [(None, "<p>No address.")]
+    pages += [("http://a.test/", None), ("http://a.test/", ""), ("http://a.test/", f"<p>{prose(1)}" * 3000)]
     assert extracted(spark, pages) == ["The same page."] * 5 + ["No address.", "", "", long_text]
