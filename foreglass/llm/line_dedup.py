@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foreglass.functions.reuse import once
 from foreglass.llm.columns import bind, document_key, lines_of, unused_name, without_positions
 from foreglass.llm.joins import Lookup
-from foreglass.llm.linking import similarity_classes
+from foreglass.llm.linking import shared_buckets, similarity_classes
 from foreglass.runtime import materialize, spread
 
 # Shingles are cut from fixed-width encodings, which need no counting of characters from the start of the line:
@@ -90,12 +90,15 @@ def remove_duplicate_lines(docs: DataFrame, measure: LineMinHash = LineMinHash()
     are unchanged, except that one named ``n_removed_lines`` is replaced.
     """
     lines = _lines(spread(docs.select("doc_id", "text")))
-    signatures = materialize(measure.sign(lines), "line-signatures")
-    forest = similarity_classes(signatures, lines.select("item", "text"), measure)
+    buckets = shared_buckets(materialize(measure.sign(lines), "line-signatures"))
 
+    # One more pass gives every line's place and the text of those that are to be verified.
     place = F.struct(F.isnull("key.doc_id").alias("has_no_id"), "key", "position")
-    places = materialize(lines.select("item", place.alias("place")), "line-places")
-    placed = forest.find(places, "item", "root", spread_by="place")
+    located = buckets.candidates.narrow(lines.select("item", place.alias("place"), "text"), "item", "text")
+    located = materialize(located, "line-places")
+    forest = similarity_classes(buckets, located.select("item", "text").where("text IS NOT NULL"), measure)
+
+    placed = forest.find(located.drop("text"), "item", "root", spread_by="place")
     classes = placed.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     firsts = Lookup(classes.where(F.col("n") > 1).drop("n"), "first-lines")
     later = firsts.join(placed, "root", spread_by="place").where(F.col("place") != F.col("first"))

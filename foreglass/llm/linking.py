@@ -10,7 +10,7 @@ similarity reaches the threshold. They are found in two steps:
    what remains is verified.
 """
 
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,12 +38,33 @@ class Measure(Protocol):
         """Add the exact ``similarity`` of ``text_a`` and ``text_b``."""
 
 
-def similarity_classes(signatures: DataFrame, texts: DataFrame, measure: Measure) -> Forest:
-    """Classify items, given as ``item, bands`` once each and as ``item, text`` any number of times."""
-    members = _shared_bucket_members(signatures)
+class SharedBuckets(NamedTuple):
+    """The ``members`` of all buckets that have more than one, and their distinct items, the ``candidates``."""
+
+    members: Lookup
+    candidates: Lookup
+
+
+def shared_buckets(signatures: DataFrame) -> SharedBuckets:
+    """Band items, given as ``item, bands`` once each.
+
+    A member has its ``bucket``, that bucket's ``size``, all its item's shared ``buckets``, and their summed sizes as
+    its ``reach``, which is largest for the original of a group of copies.
+    """
+    banded = signatures.select("item", F.explode("bands").alias("bucket"))
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size"))
+    shared = Lookup(sizes.where(F.col("size") > 1), "shared-buckets").join(banded, "bucket", spread_by="item")
+    of_item = Window.partitionBy("item")
+    described = {"buckets": F.collect_list("bucket").over(of_item), "reach": F.sum("size").over(of_item)}
+    members = Lookup(shared.withColumns(described), "members")
+    return SharedBuckets(members, Lookup(members.rows.select("item").distinct(), "candidates", members.n_rows))
+
+
+def similarity_classes(buckets: SharedBuckets, texts: DataFrame, measure: Measure) -> Forest:
+    """Classify the candidates, each of which ``texts`` has as ``item, text`` at least once."""
+    members, candidates = buckets
     if not members.n_rows:
         return Forest()
-    candidates = Lookup(members.rows.select("item").distinct(), "candidates", members.n_rows)
     # Whichever comes first sees every copy of a text, so it must not be a shuffled join.
     wanted = candidates.join(texts if candidates.is_small else texts.distinct(), "item", "semi")
     text_of = Lookup(wanted.distinct(), "candidate-texts", members.n_rows)
@@ -58,19 +79,6 @@ def similarity_classes(signatures: DataFrame, texts: DataFrame, measure: Measure
     return _link_outsiders(Lookup(placed, "placed"), forest, text_of, measure)
 
 
-def _shared_bucket_members(signatures: DataFrame) -> Lookup:
-    """``bucket, item, size``, all the item's shared ``buckets``, and its ``reach``.
-
-    The reach sums the sizes of those buckets, and is largest for the original of a group of copies.
-    """
-    buckets = signatures.select("item", F.explode("bands").alias("bucket"))
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size"))
-    members = Lookup(sizes.where(F.col("size") > 1), "shared-buckets").join(buckets, "bucket", spread_by="item")
-    of_item = Window.partitionBy("item")
-    described = {"buckets": F.collect_list("bucket").over(of_item), "reach": F.sum("size").over(of_item)}
-    return Lookup(members.withColumns(described), "members")
-
-
 def _verified(pairs: Lookup, text_of: Lookup, measure: Measure) -> DataFrame:
     with_one = text_of.join(balance_work(pairs.rows, "a", "b"), "a", spread_by="b", text="text_a")
     compared = measure.compare(text_of.join(with_one, "b", spread_by="a", text="text_b"))

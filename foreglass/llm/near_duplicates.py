@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foreglass.llm.columns import columns_except, document_key, or_empty, unused_name
 from foreglass.llm.joins import Lookup
-from foreglass.llm.linking import similarity_classes
+from foreglass.llm.linking import shared_buckets, similarity_classes
 from foreglass.llm.probminhash import ProbMinHash
 from foreglass.runtime import materialize, spread
 
@@ -39,7 +39,8 @@ def _classified(docs: DataFrame, measure: ProbMinHash) -> DataFrame:
     keyed = docs.select(document_key().alias("key"), or_empty("text").alias("text"))
     keyed = keyed.withColumn("item", F.col("key.text_hash"))
     signed = materialize(measure.sign(spread(keyed)).drop("text"), "signatures")
-    forest = similarity_classes(signed.select("item", "bands").distinct(), keyed.select("item", "text"), measure)
+    buckets = shared_buckets(signed.select("item", "bands").distinct())
+    forest = similarity_classes(buckets, keyed.select("item", "text"), measure)
 
     item = F.when(F.size("bands") > 0, F.col("item")).otherwise(F.xxhash64("key"))
     placed = forest.find(signed.select("key", item.alias("item")), "item", "root", spread_by="key")
