@@ -13,6 +13,8 @@ BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 100_000
 _ROWS_PER_FILE = 100_000
 _HASH_ENTRY_BYTES = 48
+# Text hardly compresses, and a broadcast holds it as task results, rows, a hash table and serialised blocks at once.
+_TEXT_WEIGHT = 4
 
 
 class Lookup:
@@ -69,11 +71,11 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, spread_b
 
 
 def _width(value: Column, kind: DataType) -> Column:
-    """The bytes that a value takes in a row at most. Arrays are taken to hold numbers."""
+    """The bytes that broadcasting a value takes. Arrays are taken to hold numbers."""
     if isinstance(kind, StructType):
         return sum((_width(value[field.name], field.dataType) for field in kind), F.lit(16))
     if isinstance(kind, ArrayType):
         return 24 + 9 * F.coalesce(F.array_size(value), F.lit(0)).cast("long")
     if isinstance(kind, (StringType, BinaryType)):
-        return 16 + F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+        return 16 + _TEXT_WEIGHT * F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
     return F.lit(8)
