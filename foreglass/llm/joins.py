@@ -50,14 +50,6 @@ class Lookup:
             return rows.join(F.broadcast(table), key, how)
         return _salted_join(rows, table, key, how, spread_by) if spread_by else rows.join(table, key, how)
 
-    def narrow(self, rows: DataFrame, key: str, column: str) -> DataFrame:
-        """Null a column in the rows whose key the table lacks, if that can be done without a shuffle."""
-        if not self.is_small:
-            return rows
-        keys = self.rows.select(F.col(self.rows.columns[0]).alias(key), F.lit(True).alias("is_listed"))
-        marked = rows.join(F.broadcast(keys), key, "left")
-        return marked.withColumn(column, F.when(F.col("is_listed"), F.col(column))).drop("is_listed")
-
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, spread_by: str) -> DataFrame:
     n_salts, salt = unused_name(rows, "n_salts"), unused_name(rows, "salt")

@@ -91,14 +91,9 @@ def remove_duplicate_lines(docs: DataFrame, measure: LineMinHash = LineMinHash()
     """
     lines = _lines(spread(docs.select("doc_id", "text")))
     buckets = shared_buckets(materialize(measure.sign(lines), "line-signatures"))
+    places, texts = _places_and_texts(lines, buckets.candidates)
+    placed = similarity_classes(buckets, texts, measure).find(places, "item", "root", spread_by="place")
 
-    # One more pass gives every line's place and the text of those that are to be verified.
-    place = F.struct(F.isnull("key.doc_id").alias("has_no_id"), "key", "position")
-    located = buckets.candidates.narrow(lines.select("item", place.alias("place"), "text"), "item", "text")
-    located = materialize(located, "line-places")
-    forest = similarity_classes(buckets, located.select("item", "text").where("text IS NOT NULL"), measure)
-
-    placed = forest.find(located.drop("text"), "item", "root", spread_by="place")
     classes = placed.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     firsts = Lookup(classes.where(F.col("n") > 1).drop("n"), "first-lines")
     later = firsts.join(placed, "root", spread_by="place").where(F.col("place") != F.col("first"))
@@ -122,6 +117,16 @@ def _lines(docs: DataFrame) -> DataFrame:
     return normalised.where(F.col("text") != "").select("*", once(F.xxhash64("text")).alias("item"))
 
 
+def _places_and_texts(lines: DataFrame, candidates: Lookup) -> tuple[DataFrame, DataFrame]:
+    """Every line's stored ``place``, and the candidates' texts: from the same scan if no shuffle is needed."""
+    place = F.struct(F.isnull("key.doc_id").alias("has_no_id"), "key", "position").alias("place")
+    if not candidates.is_small:
+        return materialize(lines.select("item", place), "line-places"), lines.select("item", "text")
+    marked = lines.join(F.broadcast(candidates.rows.withColumn("is_candidate", F.lit(True))), "item", "left")
+    stored = materialize(marked.select("item", place, F.expr("if(is_candidate, text, NULL) AS text")), "line-places")
+    return stored.drop("text"), stored.drop("place").where("text IS NOT NULL")
+
+
 def _lowest_rank(band_row: int, mask: int) -> Column:
     """The leading bits of a line's smallest permuted hash. The others would only swell the shuffle."""
     ranks = ", ".join(f"hash_{i}_{band_row} ^ {mask}L" for i in range(_SHINGLES_PER_ROW))
