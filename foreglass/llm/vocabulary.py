@@ -34,8 +34,7 @@ class Vocabulary:
     """
 
     def __init__(self, path: str | None = None):
-        text = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-        spec = json.loads(text)
+        spec = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_bytes())
         suffix, ids = spec["model"].get("end_of_word_suffix"), spec["model"]["vocab"]
         steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
         normalizers = (spec["normalizer"] or {}).get("normalizers")
@@ -51,7 +50,8 @@ class Vocabulary:
         by_id = {i: token for token, i in (ids | self._special).items()}
         self._tokens = pa.array([by_id.get(i) for i in range(max(by_id) + 2)], pa.string())
         self._word_pattern = regex.compile(steps[0]["pattern"]["Regex"] + r"|\n")
-        library = Tokenizer.from_str(text)
+        without_model = spec | {"added_tokens": [], "model": spec["model"] | {"vocab": {}, "merges": []}}
+        library = Tokenizer.from_str(json.dumps(without_model))
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer[0]
 
     def words(self, texts: pa.StringArray) -> pa.ListArray:
