@@ -19,7 +19,7 @@ from foreglass.llm.joins import Lookup
 from foreglass.llm.union_find import Forest, distinct_pairs
 from foreglass.runtime import balance_work
 
-TILE_ROWS = 512
+TILE_ROWS = 256
 _TILE = ["bucket", "size_tile", "n_outside_tile"]
 _SKETCH_WORDS = 32
 # A similarity that equals the threshold must not fail by rounding.
