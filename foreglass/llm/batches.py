@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,8 @@ from foreglass.llm.columns import columns_except
 Compute = Callable[..., Sequence]
 
 _SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
 
 
 def with_results(
@@ -33,7 +35,9 @@ def with_results(
         for batch in batches:
             for part in _slices(batch.flatten(), slice_bytes):
                 yield pa.record_batch(list(compute(*part)), schema=arrow_schema).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
+    _limit_batches(rows.sparkSession)
     results = F.arrow_udf(run, struct)(F.struct(*_numbered(inputs)))
     # Behind a generator, the function is not copied into later filters and run again.
     return rows.select(*columns_except(rows, struct.names), F.inline(F.array(results)))
@@ -49,10 +53,21 @@ def map_slices(
         for batch in batches:
             for part in _slices(batch.columns, slice_bytes):
                 yield pa.record_batch(list(compute(*part)), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
+    _limit_batches(rows.sparkSession)
     return rows.select(*_numbered(inputs)).mapInArrow(run, schema)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Make the session's Arrow batches small, unless the caller has chosen a size.
+
+    An executor holds several copies of each batch outside its heap, where Spark accounts for none of them.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _numbered(inputs: Sequence[Column]) -> list[Column]:
     return [column.alias(f"input_{i}") for i, column in enumerate(inputs)]
 

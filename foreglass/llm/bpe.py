@@ -24,8 +24,6 @@ from foreglass.runtime import scratch_path, spread
 from foreglass.sources import filesystem
 
 ID_TYPE = np.dtype("<u4")
-# Each distinct word is handled once per slice, so slices are as large as a worker's memory allows.
-_SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -45,7 +43,7 @@ def word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count(texts: pa.StringArray) -> list[pa.Array]:
         return pc.value_counts(vocabulary.words(texts).values).flatten()
 
-    partial = map_slices(spread(docs.select("text")), [or_empty("text")], "word string, n long", count, _SLICE_BYTES)
+    partial = map_slices(spread(docs.select("text")), [or_empty("text")], "word string, n long", count)
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -69,7 +67,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon: Lexicon | None = No
     def compute(texts: pa.StringArray) -> list[pa.Array]:
         return [_packed(vocabulary.encode(texts, lexicon and lexicon.mapped()))]
 
-    return with_results(spread(docs), [or_empty("text")], "token_ids binary", compute, _SLICE_BYTES)
+    return with_results(spread(docs), [or_empty("text")], "token_ids binary", compute)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -91,7 +89,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, lexicon: Lexicon | None
         ids = vocabulary.encode(texts, lexicon and lexicon.mapped())
         return [_packed(ids), vocabulary.decode(ids)]
 
-    return with_results(spread(docs), [or_empty("text")], "token_ids binary, decoded string", compute, _SLICE_BYTES)
+    return with_results(spread(docs), [or_empty("text")], "token_ids binary, decoded string", compute)
 
 
 def _packed(ids: pa.ListArray) -> pa.BinaryArray:

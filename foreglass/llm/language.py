@@ -51,7 +51,7 @@ def learn_profiles(docs: DataFrame, size: int = 1000, max_n: int = 4) -> Profile
         return [langs.dictionary.take(owners), grams, counts]
 
     labelled = spread(docs.where(F.col("lang").isNotNull()).select("text", "lang"))
-    partial = map_slices(labelled, [or_empty("text"), F.col("lang")], "lang string, gram long, n long", count, 8 << 20)
+    partial = map_slices(labelled, [or_empty("text"), F.col("lang")], "lang string, gram long, n long", count, 2 << 20)
     totals = partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     top = totals.withColumn("rank", rank).where(F.col("rank") <= size).toArrow()
