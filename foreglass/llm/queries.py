@@ -15,6 +15,7 @@ from foreglass.llm import (
     quality,
     url_filter,
 )
+from foreglass.llm.line_shingles import VectorisedLineMinHash
 from foreglass.llm.tables import held_out, read_corpus
 from foreglass.llm.url_filter import ALLOW, BLOCK, Rule
 from foreglass.llm.vocabulary import Vocabulary
@@ -101,5 +102,5 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's text without the lines that are exact or near copies of earlier ones."""
-    deduplicated = line_dedup.remove_duplicate_lines(read_corpus(spark, data_dir, "documents"))
+    deduplicated = line_dedup.remove_duplicate_lines(read_corpus(spark, data_dir, "documents"), VectorisedLineMinHash())
     return deduplicated.select("doc_id", "text", "n_removed_lines")

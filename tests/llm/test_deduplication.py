@@ -9,6 +9,7 @@ import pytest
 from foreglass.llm import linking
 from foreglass.llm.joins import Lookup
 from foreglass.llm.line_dedup import LineMinHash, remove_duplicate_lines
+from foreglass.llm.line_shingles import VectorisedLineMinHash
 from foreglass.llm.near_duplicates import near_duplicate_classes
 from foreglass.llm.probminhash import ProbMinHash, Shingles, probability_jaccard, signatures, weighted_shingles
 from foreglass.llm.union_find import Forest
@@ -16,6 +17,8 @@ from foreglass.runtime import small_frame
 from tests.llm.corpus import components, documents, edited, prose, with_clashing_columns
 from tests.support import records, rows
 
+both_line_measures = pytest.mark.parametrize("line_measure", [LineMinHash, VectorisedLineMinHash])
+
 
 def word_weights(text: str | None) -> dict[tuple, float]:
     words = (text or "").lower().split()
@@ -95,16 +98,28 @@ def test_the_default_bands_of_documents_find_pairs_at_the_threshold(spark):
     assert not any(a & b for a, b in zip(bands, bands[2:]))
 
 
-def test_the_default_bands_of_lines_find_pairs_at_the_threshold(spark):
+@both_line_measures
+def test_the_exact_similarity_of_lines_is_the_jaccard_of_their_character_shingles(spark, line_measure):
+    base = prose(1, 40)
+    lines = [base, edited(base, 1, 2), base * 3, "a", "a\0", "abcdefg", "abcdefgh", "abcdefghi", "😀é" * 9, "😀é" * 4]
+    pairs = small_frame(spark, [(a, b) for a in lines for b in lines], "text_a string, text_b string")
+    compared = rows(line_measure().compare(pairs), "text_a", "text_b", "similarity")
+    assert len(compared) == len(lines) ** 2
+    assert [row[2] for row in compared] == pytest.approx([line_jaccard(a, b) for a, b, _ in compared])
+
+
+@both_line_measures
+def test_the_default_bands_of_lines_find_pairs_at_the_threshold(spark, line_measure):
     lines = (prose(seed, 18 * (1 + seed % 4)) for seed in range(2000))
     pairs = [(line, edited(line, i, 1 + i % 4)) for i, line in enumerate(lines)]
     pairs = [pair for pair in pairs if 0.8 <= line_jaccard(*pair) < 0.83]
     texts = small_frame(spark, enumerate(line for pair in pairs for line in pair), "item long, text string")
-    bands = [set(row[1]) for row in rows(LineMinHash().sign(texts))]
+    bands = [set(row[1]) for row in rows(line_measure().sign(texts))]
     assert len(pairs) > 150 and np.mean([bool(a & b) for a, b in zip(bands[::2], bands[1::2])]) >= 0.98
 
 
-def test_the_first_line_of_each_class_stays(spark, monkeypatch):
+@both_line_measures
+def test_the_first_line_of_each_class_stays(spark, monkeypatch, line_measure):
     monkeypatch.setattr(linking, "TILE_ROWS", 4)
     base, long_line = prose(1, 50), prose(2, 20_000)
     outliers = [edited(base, seed, 4) for seed in range(8)]
@@ -122,7 +137,14 @@ def test_the_first_line_of_each_class_stays(spark, monkeypatch):
     expected = ["\n".join(line for owner, line in kept if owner == i) for i in range(len(texts))]
 
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), (0, texts[0]), (None, "Ok."), (99, None)]))
-    result = records(remove_duplicate_lines(docs, LineMinHash(n_bands=6, band_rows=1)).orderBy("doc_id"))
+    result = records(remove_duplicate_lines(docs, line_measure(n_bands=6, band_rows=1)).orderBy("doc_id"))
     assert [row["text"] for row in result] == ["", expected[0], *expected, None]
     assert sum(row["n_removed_lines"] for row in result) == len(lines) - len(kept) + 1
     assert all(row["Key"] == row["positions"] == "extra" for row in result)
+
+
+@both_line_measures
+@pytest.mark.parametrize("texts", [[], [None, "", " \n"]])
+def test_documents_without_any_line_stay_as_they_are(spark, line_measure, texts):
+    result = remove_duplicate_lines(documents(spark, list(enumerate(texts))), line_measure())
+    assert rows(result, "doc_id", "text", "n_removed_lines") == [(i, text, 0) for i, text in enumerate(texts)]
