@@ -23,6 +23,7 @@ from foreglass.runtime import spread
 UNDETERMINED = "und"
 HASH_MULTIPLIER = 0x9E3779B1
 _WINDOW_CHARS = 1 << 19
+_RANKING_SHARDS = 16
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,9 @@ def learn_profiles(docs: DataFrame, size: int = 1000, max_n: int = 4) -> Profile
     labelled = spread(docs.where(F.col("lang").isNotNull()).select("text", "lang"))
     partial = map_slices(labelled, [or_empty("text"), F.col("lang")], "lang string, gram long, n long", count, 2 << 20)
     totals = partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    top = totals.withColumn("rank", rank).where(F.col("rank") <= size).toArrow()
+    # A language's top n-grams are among those of its shards, so the task that ranks it reads a bounded number of rows.
+    sharded = totals.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(_RANKING_SHARDS)))
+    top = _ranked_within(_ranked_within(sharded, size, "lang", "shard"), size, "lang").toArrow()
 
     languages, rows = np.unique(top["lang"].to_numpy(), return_inverse=True)
     grams, columns = np.unique(top["gram"].to_numpy(), return_inverse=True)
@@ -63,6 +65,12 @@ def learn_profiles(docs: DataFrame, size: int = 1000, max_n: int = 4) -> Profile
     return Profiles(languages.tolist(), pd.Index(grams), ranks, size, max_n)
 
 
+def _ranked_within(totals: DataFrame, size: int, *groups: str) -> DataFrame:
+    """The ``size`` most frequent n-grams of each group, with their ``rank`` from 1."""
+    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("n"), "gram"))
+    return totals.withColumn("rank", rank).where(F.col("rank") <= size)
+
+
 def identify(docs: DataFrame, profiles: Profiles, n_compared: int = 400) -> DataFrame:
     """Add ``lang_pred`` and ``score``, from the ``n_compared`` most frequent n-grams of each whole ``text``.
 
