@@ -3,19 +3,25 @@
 One variable-order Markov model is learned from accepted URLs and one from rejected ones. Each predicts a byte from
 the longest context that it has seen often enough, smoothed towards the shorter contexts. The difference of the two
 log-likelihoods, per byte, is turned into a probability by Platt scaling on URLs that the models had not yet seen.
+
+The counts are a table that grows with the input, keyed by the 64-bit hash of each context and each continuation.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from foreglass.llm.batches import bytes_of, map_slices, mix, ranges, with_results
-from foreglass.llm.columns import or_empty, url_host, url_path
+from foreglass.llm.columns import columns_except, or_empty, unused_name, url_host, url_path
+from foreglass.llm.joins import Lookup
+from foreglass.runtime import balance_work, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -24,6 +30,7 @@ _START, _END = 0xFE, 0xFF
 _CALIBRATION_FOLDS = 5
 _RATIO_DECIMALS = 3
 _SLICE_BYTES = 1 << 18
+_COUNT_COLUMNS = ["gram", "accepted", "rejected"]
 
 
 class Rule(NamedTuple):
@@ -36,25 +43,36 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Counts of contexts and their continuations in two hash tables, accepted and rejected, and the calibration."""
+    """How often each ``gram``, a context or a continuation, was ``accepted`` or ``rejected``, and the calibration."""
 
-    counts: np.ndarray
+    counts: Lookup
     max_order: int
     min_count: int
     smoothing: float
     slope: float = 0.0
     intercept: float = 0.0
 
+
+class _Scorer:
+    """Rows of a model's counts in memory. They must include all that the URLs to be scored look up."""
+
+    def __init__(self, counts: pa.Table, max_order: int, min_count: int, smoothing: float):
+        grams, *by_class = (counts[name].to_numpy() for name in _COUNT_COLUMNS)
+        self._grams = pd.Index(grams)
+        # The last column stands for all other n-grams.
+        self._counts = np.pad(by_class, ((0, 0), (0, 1)))
+        self._max_order, self._min_count, self._smoothing = max_order, min_count, smoothing
+
     def log_ratio(self, urls: pa.StringArray) -> np.ndarray:
         """How much likelier each URL is as a rejected than as an accepted one, in nats per byte."""
         lengths = np.diff(bytes_of(urls)[1]) + 1
         probability = np.full((2, lengths.sum()), 1 / 256)
         trusted = np.ones(probability.shape, bool)
-        for contexts, continuations in _cells(urls, self.max_order, self.counts.shape[1]):
-            seen = self.counts[:, contexts]
-            followed = np.minimum(self.counts[:, continuations], seen)
-            trusted &= seen >= self.min_count
-            longer = (followed + self.smoothing * probability) / (seen + self.smoothing)
+        for contexts, symbols in _events(urls, self._max_order):
+            seen = self._counts[:, self._grams.get_indexer(contexts)]
+            followed = self._counts[:, self._grams.get_indexer(contexts ^ symbols)]
+            trusted &= seen >= self._min_count
+            longer = (followed + self._smoothing * probability) / (seen + self._smoothing)
             probability = np.where(trusted, longer, probability)
         owners = np.repeat(np.arange(len(urls)), lengths)
         return np.bincount(owners, np.log(probability[1] / probability[0])) / lengths
@@ -90,10 +108,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return located.withColumns({"rule": winner[0], "verdict": winner[1]})
 
 
-def train(
-    examples: DataFrame, max_order: int = 7, min_count: int = 3, smoothing: float = 4.0, n_cells: int = 1 << 20
-) -> UrlModel:
-    """Learn from every ``url`` that has a ``verdict``. The model has ``n_cells`` per class, whatever the input.
+def train(examples: DataFrame, max_order: int = 7, min_count: int = 3, smoothing: float = 4.0) -> UrlModel:
+    """Learn from every ``url`` that has a ``verdict``. Every n-gram has counts of its own, however many there are.
 
     A fifth of the URLs is counted apart and scored by the rest to calibrate the ratio; then its counts are added.
     """
@@ -103,32 +119,84 @@ def train(
         (F.pmod(F.xxhash64(_modelled_text()), F.lit(_CALIBRATION_FOLDS)) == 0).cast("int").alias("apart"),
     )
 
-    def count(urls: pa.StringArray, tables: pa.Array) -> Sequence:
-        first_cell = np.repeat(tables.to_numpy().astype(np.int64) * n_cells, np.diff(bytes_of(urls)[1]) + 1)
-        cells = [first_cell + cell for pair in _cells(urls, max_order, n_cells) for cell in pair]
-        return np.unique(np.concatenate(cells), return_counts=True)
+    def count(urls: pa.StringArray, rejected: pa.Array, apart: pa.Array) -> Sequence:
+        tables = np.repeat(2 * apart.to_numpy() + rejected.to_numpy(), np.diff(bytes_of(urls)[1]) + 1)
+        by_order = []
+        for contexts, symbols in _events(urls, max_order):
+            numbers, distinct = pd.factorize(contexts)
+            keys, n = np.unique(numbers << 11 | symbols << 2 | tables, return_counts=True)
+            by_order.append([distinct[keys >> 11], keys >> 2 & 511, keys >> 1 & 1, n * (~keys & 1), n * (keys & 1)])
+        return np.concatenate(by_order, axis=1)
 
-    table = 2 * F.col("apart") + F.col("rejected")
-    partial = map_slices(labelled, [_modelled_text(), table], "cell long, n long", count, _SLICE_BYTES)
-    totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((2, 2, n_cells), np.float32)
-    counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
+    schema = "context long, symbol long, apart long, accepted long, rejected long"
+    partial = map_slices(labelled, [_modelled_text(), F.col("rejected"), F.col("apart")], schema, count, _SLICE_BYTES)
+    events = materialize(partial.groupBy("context", "symbol", "apart").agg(*_totals()), "url-events")
 
-    partly_trained = UrlModel(counts[0], max_order, min_count, smoothing)
+    partly_trained = UrlModel(_counts(events.where(F.col("apart") == 0), min_count), max_order, min_count, smoothing)
     unseen = score(labelled.where(F.col("apart") == 1), partly_trained)
     histogram = unseen.groupBy(F.round("log_ratio", _RATIO_DECIMALS), "rejected").count().toArrow()
     slope, intercept = _platt_scaling(*(column.to_numpy().astype(float) for column in histogram.columns))
-    return replace(partly_trained, counts=counts.sum(axis=0), slope=slope, intercept=intercept)
+    return replace(partly_trained, counts=_counts(events, min_count), slope=slope, intercept=intercept)
 
 
 def score(pages: DataFrame, model: UrlModel) -> DataFrame:
-    """Add ``log_ratio`` and ``p_block``, the calibrated probability that the ``url`` is one to reject."""
+    """Add ``log_ratio`` and ``p_block``, the calibrated probability that the ``url`` is one to reject.
+
+    The counts are broadcast while their measured size allows, and else joined. Both ways give the same result.
+    """
+    settings = model.max_order, model.min_count, model.smoothing
+    with_ratio = _ratio_by_broadcast if model.counts.is_small else _ratio_by_join
+    margin = model.slope * F.col("log_ratio") + model.intercept
+    return with_ratio(pages, model.counts, *settings).withColumn("p_block", 0.5 + 0.5 * F.tanh(margin / 2))
+
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("accepted", "rejected")]
+
+
+def _counts(events: DataFrame, min_count: int) -> Lookup:
+    """A row for each context and each continuation, but for the contexts from which both models back off."""
+    continuation = F.struct(F.col("context").bitwiseXOR(F.col("symbol")).alias("gram"), "accepted", "rejected")
+    by_symbol = events.repartition("context").groupBy("context", "symbol").agg(*_totals())
+    contexts = by_symbol.groupBy("context").agg(F.collect_list(continuation).alias("continuations"), *_totals())
+    trusted = contexts.where(F.greatest("accepted", "rejected") >= min_count)
+    context = F.struct(F.col("context").alias("gram"), "accepted", "rejected")
+    return Lookup(trusted.select(F.inline(F.array_append("continuations", context))), "url-counts")
+
+
+def _ratio_by_broadcast(pages: DataFrame, counts: Lookup, *settings: float) -> DataFrame:
+    scorer = pages.sparkSession.sparkContext.broadcast(_Scorer(counts.rows.toArrow(), *settings))
 
     def compute(urls: pa.StringArray) -> list:
-        ratio = model.log_ratio(urls)
-        return [ratio, 0.5 + 0.5 * np.tanh((model.slope * ratio + model.intercept) / 2)]
+        return [scorer.value.log_ratio(urls)]
+
+    return with_results(pages, [_modelled_text()], "log_ratio double", compute, _SLICE_BYTES)
+
+
+def _ratio_by_join(pages: DataFrame, counts: Lookup, max_order: int, *settings: float) -> DataFrame:
+    """Deal the distinct URLs into slices, and bring each slice the counts of its own n-grams, each of them once."""
+    texts = materialize(pages.select(_modelled_text().alias("text")).distinct(), "url-texts")
+    n_slices = math.ceil((texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / _SLICE_BYTES)
 
-    return with_results(pages, [_modelled_text()], "log_ratio double, p_block double", compute, _SLICE_BYTES)
+    def sliced(name: str) -> GroupedData:
+        return balance_work(texts.withColumn(name, F.pmod(F.xxhash64("text"), F.lit(n_slices))), name).groupBy(name)
+
+    def grams_of(urls: pa.Table) -> pa.Table:
+        events = _events(urls["text"].combine_chunks(), max_order)
+        grams = pd.unique(np.concatenate([pd.unique(np.r_[context, context ^ symbol]) for context, symbol in events]))
+        return pa.table({"gram": grams, "wanted_by": pa.repeat(urls["wanted_by"][0], len(grams))})
+
+    def compute(urls: pa.Table, own_counts: pa.Table) -> pa.Table:
+        ratio = _Scorer(own_counts, max_order, *settings).log_ratio(urls["text"].combine_chunks())
+        return pa.table({"text": urls["text"], "log_ratio": ratio})
+
+    wanted = sliced("wanted_by").applyInArrow(grams_of, "gram long, wanted_by long")
+    # Even the commonest n-gram comes only once per slice, so no key needs spreading.
+    found = wanted.join(counts.rows.hint("merge"), "gram").groupBy("wanted_by")
+    ratios = Lookup(sliced("slice").cogroup(found).applyInArrow(compute, "text string, log_ratio double"), "url-ratios")
+    text = unused_name(pages, "text")
+    keyed = pages.select(*columns_except(pages, ["log_ratio"]), _modelled_text().alias(text))
+    return ratios.join(keyed, text, "left").drop(text)
 
 
 def _modelled_text() -> Column:
@@ -136,14 +204,17 @@ def _modelled_text() -> Column:
     return F.lower(F.regexp_replace(or_empty("url"), r"(?s)^[A-Za-z]+://|#.*", ""))
 
 
-def _cells(urls: pa.StringArray, max_order: int, n_cells: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order from 0, the cells of every byte's context, and of that context followed by the byte."""
+def _events(urls: pa.StringArray, max_order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order from 0, the hash of every byte's context, and the byte as a symbol from 1 to 256.
+
+    The exclusive or of the two is the hash of the continuation.
+    """
     data, offsets = bytes_of(urls)
     symbols = np.insert(data, offsets[1:], _END).astype(np.uint64)
     n_before = ranges(np.zeros(len(urls), np.int64), np.diff(offsets) + 1)
     context = mix(np.ones(len(symbols), np.uint64))
     for order in range(max_order + 1):
-        yield tuple((hashes % np.uint64(n_cells)).astype(np.int64) for hashes in (context, mix(~context + symbols)))
+        yield context.view(np.int64), symbols.view(np.int64) + 1
         context = mix(context + np.where(n_before > order, np.roll(symbols, order + 1), np.uint64(_START)))
 
 

@@ -1,13 +1,14 @@
 """All URLs here are made up for the tests."""
 
 import math
+import random
+import string
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from foreglass.llm import url_filter
+from foreglass.llm import joins, url_filter
 from foreglass.llm.queries import URL_RULES
 from foreglass.llm.url_filter import ALLOW, BLOCK, Rule
 from foreglass.runtime import small_frame
@@ -35,28 +36,53 @@ def test_the_longest_rule_that_fits_a_host_or_its_subdomain_wins(spark):
     assert [row[1:] for row in ruled] == list(cases.values())
 
 
-def test_the_ratio_is_that_of_two_plain_markov_models(spark):
-    learned = {ALLOW: [f"news.test/{i}" for i in range(9)], BLOCK: [f"bet{i}.test/é" for i in range(7)]}
-    examples = small_frame(spark, [(url, v) for v in learned for url in learned[v]], "url string, verdict string")
-    model = url_filter.train(examples, max_order=3, n_cells=1 << 22)
+def examples_of(spark, learned):
+    return small_frame(spark, [(url, v) for v in learned for url in learned[v]], "url string, verdict string")
+
+
+def ratios(spark, urls, model) -> list[float]:
+    return [ratio for _, ratio in rows(url_filter.score(pages(spark, urls), model), "page_id", "log_ratio")]
 
+
+def plain_ratios(urls: list[str], learned: dict, max_order: int) -> list[float]:
     def events(url: str) -> list[list[tuple]]:
-        symbols = ["start"] * 3 + [*url.encode(), "end"]
-        return [[(tuple(symbols[i - k : i]), symbols[i]) for k in range(4)] for i in range(3, len(symbols))]
+        symbols = ("start",) * max_order + (*url.encode(), "end")
+        orders = range(max_order + 1)
+        return [[(symbols[i - k : i], symbols[i]) for k in orders] for i in range(max_order, len(symbols))]
 
-    def log_likelihood(url: str, verdict: str) -> float:
+    def log_likelihoods(verdict: str):
         seen = [event for known in learned[verdict] for orders in events(known) for event in orders]
-        followed, contexts, total = Counter(seen), Counter(context for context, _ in seen), 0.0
-        for orders in events(url):
-            p = 1 / 256
-            for event in (event for event in orders if contexts[event[0]] >= 3):
-                p = (followed[event] + 4 * p) / (contexts[event[0]] + 4)
-            total += math.log(p)
-        return total / len(events(url))
-
-    urls = ["news.test/77", "bet.test/é", "", "x"]
-    expected = [log_likelihood(url, BLOCK) - log_likelihood(url, ALLOW) for url in urls]
-    assert model.log_ratio(pa.array(urls)) == pytest.approx(expected, rel=1e-5)
+        followed, contexts = Counter(seen), Counter(context for context, _ in seen)
+        for url in urls:
+            total = 0.0
+            for orders in events(url):
+                p = 1 / 256
+                for event in (event for event in orders if contexts[event[0]] >= 3):
+                    p = (followed[event] + 4 * p) / (contexts[event[0]] + 4)
+                total += math.log(p)
+            yield total / len(events(url))
+
+    return [blocked - allowed for blocked, allowed in zip(log_likelihoods(BLOCK), log_likelihoods(ALLOW))]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_the_ratio_is_that_of_two_plain_markov_models(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    learned = {ALLOW: [f"news.test/{i}" for i in range(9)], BLOCK: [f"bet{i}.test/é" for i in range(7)]}
+    model = url_filter.train(examples_of(spark, learned), max_order=3)
+    urls = ["news.test/77", "bet.test/é", "", "x", "x"]
+    assert ratios(spark, [*urls, None], model) == pytest.approx(plain_ratios([*urls, ""], learned, 3), rel=1e-5)
+
+
+def test_millions_of_n_grams_keep_their_own_counts(spark):
+    draw = random.Random(0)
+    urls = ["a.test/" + "".join(draw.choices(string.ascii_lowercase, k=100)) for _ in range(4530)]
+    assert len({url[i : i + n] for url in urls[30:] for n in range(4, 9) for i in range(100)}) > 1.8 * 2**20
+    learned = {ALLOW: urls[30:3000], BLOCK: urls[3000:] * 3}
+    model = url_filter.train(examples_of(spark, learned))
+    scored = urls[:3100]
+    assert ratios(spark, scored, model)[::25] == pytest.approx(plain_ratios(scored[::25], learned, 7), rel=1e-9)
+    assert not model.counts.is_small
 
 
 def test_calibration_recovers_a_known_curve():
