@@ -11,19 +11,20 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreglass.llm.batches import map_slices, with_results
 from foreglass.llm.columns import or_empty, unused_name, url_host
 from foreglass.llm.html_outline import PARAGRAPHS, Block, Element, Outline, token_of
 from foreglass.llm.joins import Lookup
-from foreglass.runtime import spread
+from foreglass.runtime import materialize, spread
 
 _TOKEN_SCHEMA = (
     "host string, page long, content long, token long, parent long, is_text boolean, position long, n long,"
     " chars double, link_chars double"
 )
+_MIN_PAGES = 3
 # Text in repeated records, such as comments and teasers, counts for less in the choice of the main slot.
 _RECORD_WEIGHT = 0.25
 _MAIN_SHARE = 0.5
@@ -39,47 +40,79 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     no template, the slots are weighed on the page alone. A page that is null, empty or without an article gets
     an empty text. Every row gets a result, and an input column ``text`` is replaced.
     """
-    by_host = Lookup(deduce_templates(pages) if templates is None else templates, "templates")
-    host, template = unused_name(pages, "host"), unused_name(pages, "template")
+    occurrences = _occurrences(pages)
+    templates = _deduce(occurrences, _MIN_PAGES) if templates is None else templates
+    # A layout is the part of a host's template that a page has. Its size is bounded by the page's, not the host's.
+    parts = materialize(_tokens_by_page(occurrences, _by_token(templates, "templates")), "page-templates")
+    layout_of = Lookup(parts.select("page", F.xxhash64("tokens").alias("layout")), "page-layouts")
+    layouts = Lookup(parts.select(F.xxhash64("tokens").alias("layout"), "tokens").distinct(), "layouts")
+    page, layout, tokens = (unused_name(pages, stem) for stem in ("page", "layout", "tokens"))
 
     def compute(markups: pa.StringArray, stored: pa.StringArray) -> list:
-        stored = stored.fill_null('{"slots": [], "fixed": []}').dictionary_encode()
-        parsed = [_Template(**json.loads(text)) for text in stored.dictionary.to_pylist()]
+        stored = stored.fill_null("[]").dictionary_encode()
+        parsed = [_template_of(json.loads(text)) for text in stored.dictionary.to_pylist()]
         pairs = zip(markups.to_pylist(), stored.indices.to_pylist())
         return [[parsed[i].main_text(Outline(markup)) for markup, i in pairs]]
 
-    located = spread(pages).withColumn(host, url_host("url"))
-    joined = by_host.join(located, host, "left", spread_by="url", template=template)
-    return with_results(joined, [or_empty("html"), F.col(template)], "text string", compute).drop(host, template)
+    located = layout_of.join(spread(pages).withColumn(page, _page_key()), page, "left", layout=layout)
+    joined = layouts.join(located, layout, "left", spread_by=page, tokens=tokens)
+    return with_results(joined, [or_empty("html"), F.col(tokens)], "text string", compute).drop(page, layout, tokens)
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.1) -> DataFrame:
-    """``host, template`` (JSON) from all pages whose ``url`` has a host.
+def deduce_templates(pages: DataFrame, min_pages: int = _MIN_PAGES) -> DataFrame:
+    """A row for each ``host`` and each ``token`` that is a slot or a fixed text, from all pages that have a host.
 
-    A token can be part of the template if it is on ``min_pages`` pages and on ``min_share`` of the host's, and
-    those are not all copies of one page. So a template has at most 1 / ``min_share`` times the tokens of an
-    average page, however large the host. Occurrence vectors are compared by a sum of hashes, which is added up
-    in each task before the shuffle.
+    A token can be part of the template if it is on ``min_pages`` pages, however many more the host has, and those
+    are not all copies of one page. Occurrence vectors are compared by a sum of hashes, which is added up in each
+    task before the shuffle. No row ever gathers more tokens than one page has.
     """
+    return _deduce(_occurrences(pages), min_pages)
+
+
+def _page_key() -> Column:
+    return F.xxhash64("url", "html")
+
+
+def _token_key() -> Column:
+    return F.xxhash64("host", "token").alias("key")
+
+
+def _occurrences(pages: DataFrame) -> DataFrame:
     hosted = spread(pages.select("url", "html")).where(url_host("url") != "")
-    inputs = [or_empty("html"), url_host("url"), F.xxhash64("url", "html")]
-    occurrences = map_slices(hosted, inputs, _TOKEN_SCHEMA, _token_rows)
+    inputs = [or_empty("html"), url_host("url"), _page_key()]
+    return materialize(map_slices(hosted, inputs, _TOKEN_SCHEMA, _token_rows), "page-tokens")
+
+
+def _deduce(occurrences: DataFrame, min_pages: int) -> DataFrame:
     tokens = occurrences.groupBy("host", "token", "parent", "is_text").agg(
         F.count("*").alias("n_pages"),
+        F.min("page").alias("first_page"),
         F.sum(F.hash("page", "n").cast("long")).alias("vector"),
+        F.sum(F.hash("page", F.lit(1).cast("long")).cast("long")).alias("once_per_page"),
         (F.min("content") != F.max("content")).alias("varied"),
         *(F.sum(name).alias(name) for name in ("position", "n", "chars", "link_chars")),
     )
-    sizes = Lookup(pages.groupBy(url_host("url").alias("host")).agg(F.count("*").alias("host_pages")), "hosts")
-    shared = sizes.join(tokens.where(F.col("varied") & (F.col("n_pages") >= min_pages)), "host", spread_by="token")
-    frequent = shared.where(F.col("n_pages") >= min_share * F.col("host_pages"))
-    described = F.struct("position", "token", "parent", "is_text", "vector", "n", "chars", "link_chars")
-    per_host = frequent.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list(described))).alias("template"))
+    shared = _by_token(tokens.where(F.col("varied") & (F.col("n_pages") >= min_pages)).drop("varied"), "shared-tokens")
+    # A page that has a text has its whole class and all that encloses it, so one page is enough to nest it.
+    first_pages = Lookup(shared.rows.where("is_text").select("first_page").distinct(), "first-pages")
+    examples = _tokens_by_page(first_pages.join(occurrences, "page", spread_by="token"), shared)
+    schema = "key long, fixed_chars double, class_size long"
+    nested = map_slices(examples, [F.col("tokens"), F.col("page")], schema, _fixed_rows)
+    fixed = nested.groupBy("key").agg(*(F.sum(name).alias(name) for name in ("fixed_chars", "class_size")))
+    described = shared.rows.join(fixed, "key", "left").fillna(0, ["fixed_chars", "class_size"])
+    in_template = described.where(~F.col("is_text") | (F.col("class_size") > 0))
+    return in_template.drop("key", "parent", "first_page", "once_per_page")
+
 
-    def nest(token_lists: pa.StringArray) -> list:
-        return [[json.dumps(_nest_classes(json.loads(tokens))) for tokens in token_lists.to_pylist()]]
+def _by_token(tokens: DataFrame, purpose: str) -> Lookup:
+    return Lookup(tokens.select(_token_key(), "*"), purpose)
 
-    return with_results(per_host, [F.col("template")], "template string", nest)
+
+def _tokens_by_page(occurrences: DataFrame, known: Lookup) -> DataFrame:
+    """``page, tokens`` (JSON): the rows of ``known`` that each page has."""
+    found = known.join(occurrences.select("page", _token_key()), "key", spread_by="page")
+    described = F.struct(*(name for name in known.rows.columns if name != "host"))
+    return found.groupBy("page").agg(F.to_json(F.sort_array(F.collect_set(described))).alias("tokens"))
 
 
 @dataclass(slots=True)
@@ -137,11 +170,19 @@ def _element_tokens(outline: Outline, blocks: list[Block]) -> dict[int, _Occurre
     return tokens
 
 
-def _nest_classes(tokens: list[dict]) -> dict:
-    """Build a template from one host's frequent tokens.
+def _fixed_rows(token_lists: pa.StringArray, page_keys: pa.Array) -> list:
+    pages = zip(token_lists.to_pylist(), page_keys.to_pylist())
+    return list(zip(*(row for tokens, page in pages for row in _nest_classes(json.loads(tokens), page))))
+
+
+def _nest_classes(tokens: list[dict], page: int) -> list[tuple]:
+    """From a page's frequent tokens, each slot's fixed characters and each fixed text's class size, by key.
+
+    A text counts on its first page only, so the rows of all pages add up to those of the host.
 
     Classes are nested from the root down, so a token is left out if its parent is. Text is only fixed within an
-    element of its own class: a sentence that merely recurs in many articles is not.
+    element of its own class, or if it is once on every page that has the element, as a layout's frame is. A sentence
+    that merely recurs in many articles is not.
     """
     children = defaultdict(list)
     for token in tokens:
@@ -152,8 +193,9 @@ def _nest_classes(tokens: list[dict]) -> dict:
         token, enclosing_classes = pending.pop()
         if not token["is_text"]:
             slots.append(token)
-            pending += [(child, enclosing_classes | {token["vector"]}) for child in children[token["token"]]]
-        elif token["vector"] in enclosing_classes:
+            classes = enclosing_classes | {token["vector"], token["once_per_page"]}
+            pending += [(child, classes) for child in children[token["token"]]]
+        elif token["vector"] in enclosing_classes and token["first_page"] == page:
             fixed[token["vector"]].append(token)
 
     fixed_chars = Counter()
@@ -162,15 +204,20 @@ def _nest_classes(tokens: list[dict]) -> dict:
     for slot in reversed(slots[1:]):
         fixed_chars[slot["parent"]] += fixed_chars[slot["token"]]
 
-    def usual_content(slot: dict) -> tuple:
-        varying_chars = max(1, slot["chars"] - fixed_chars[slot["token"]])
-        return slot["token"], varying_chars / slot["n"], slot["link_chars"] / slot["n"]
+    texts = [(token["key"], 0, len(members)) for members in fixed.values() for token in members]
+    return [(slot["key"], fixed_chars[slot["token"]], 0) for slot in slots] + texts
+
 
-    in_order = (sorted(members, key=lambda token: token["position"]) for members in fixed.values())
-    return {
-        "slots": list(map(usual_content, slots)),
-        "fixed": [[token["token"] for token in members] for members in in_order],
-    }
+def _template_of(tokens: list[dict]) -> "_Template":
+    """The template of a page that has these slots and fixed texts. A class counts only if the page has all of it."""
+    slots, classes = [], defaultdict(list)
+    for token in sorted(tokens, key=lambda token: token["position"]):
+        if token["is_text"]:
+            classes[token["vector"], token["class_size"]].append(token["token"])
+        else:
+            varying_chars = max(1, token["chars"] - token["fixed_chars"])
+            slots.append((token["token"], varying_chars / token["n"], token["link_chars"] / token["n"]))
+    return _Template(slots, [members for (_, size), members in classes.items() if len(members) == size])
 
 
 class _Template:

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from foreglass.llm.html_outline import Outline
-from foreglass.llm.html_templates import _Template, extract_main_text
+from foreglass.llm.html_templates import _Template, deduce_templates, extract_main_text
 from foreglass.runtime import small_frame
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import rows
@@ -70,6 +70,16 @@ def test_a_hosts_template_finds_the_article_in_markup_without_hints(spark):
     assert "We value your privacy." in alone(pages[0][1])
 
 
+def test_a_rare_layout_of_a_large_host_has_a_template_that_also_fits_new_pages(spark):
+    rare = [(f"https://paper.test/{i}", unnamed_layout(i, [prose(100 + i, 150)])) for i in range(13)]
+    usual = [(f"https://paper.test/wiki/{i}", f"<div class=wiki><p>{prose(i)}</div>") for i in range(200)]
+    articles = [f"Title {i} {prose(100 + i, 150)}" for i in range(13)]
+    assert extracted(spark, rare[:12] + usual) == articles[:12] + [prose(i) for i in range(200)]
+
+    known, new = (small_frame(spark, pages, "url string, html string") for pages in (rare[:12] + usual, rare[12:]))
+    assert rows(extract_main_text(new, deduce_templates(known)), "text") == [(articles[12],)]
+
+
 def test_copies_nulls_and_long_pages_keep_their_text(spark, without_broadcasts):
     long_text = " ".join([prose(1)] * 3000)
     pages = [("http://copies.test/a", "<p>The same page.</p>")] * 5 + [(None, "<p>No address.")]
