@@ -30,13 +30,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter or resemble none of the languages that ``lang`` names.
 
-    If no document has a language to learn from, nothing is dropped.
+    How near a text must be is learned from the scores of each language's training documents. If no document has a
+    language to learn from, nothing is dropped.
     """
     profiles = language.learn_profiles(docs.where(~held_out()))
     if not profiles.languages:
         return docs
     identified = language.identify(docs.select("text", _whole_row(docs)), profiles)
-    return identified.where(language.is_identified()).select("row.*")
+    identified = materialize(identified.drop("text"), "language-scores")
+    training = identified.select("row.doc_id", "row.lang", "score").where(~held_out())
+    return identified.where(language.is_identified(language.learn_min_scores(training))).select("row.*")
 
 
 def remove_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

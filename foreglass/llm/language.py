@@ -24,6 +24,9 @@ UNDETERMINED = "und"
 HASH_MULTIPLIER = 0x9E3779B1
 _WINDOW_CHARS = 1 << 19
 _RANKING_SHARDS = 16
+# Sharing only a language's alphabet earns about a third of its usual score; its own texts get over half.
+_SHARE_OF_USUAL_SCORE = 0.45
+_SCORE_DECIMALS = 3
 
 
 @dataclass(frozen=True)
@@ -96,9 +99,22 @@ def identify(docs: DataFrame, profiles: Profiles, n_compared: int = 400) -> Data
     return with_results(spread(docs), [or_empty("text")], "lang_pred string, score double", compute, 1 << 17)
 
 
-def is_identified(min_score: float = 0.1) -> Column:
-    """Whether a row of ``identify`` is near enough to a learned language to be kept."""
-    return (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+def learn_min_scores(identified: DataFrame) -> dict[str, float]:
+    """The least score that counts as each ``lang``, from the rows of ``identify`` for the training documents.
+
+    It is a share of the language's median score, since profiles cover some scripts far better than others, and a
+    few junk or mislabelled documents do not move a median. Rounding bounds the values that the median holds.
+    """
+    judged = identified.where(F.col("lang").isNotNull() & (F.col("score") > 0))
+    medians = judged.groupBy("lang").agg(F.median(F.round("score", _SCORE_DECIMALS)))
+    return {lang: _SHARE_OF_USUAL_SCORE * median for lang, median in medians.collect()}
+
+
+def is_identified(min_scores: dict[str, float]) -> Column:
+    """Whether a row of ``identify`` is near enough to a learned language, by ``learn_min_scores``, to be kept."""
+    by_language = F.create_map(*(F.lit(item) for pair in min_scores.items() for item in pair))
+    min_score = F.try_element_at(by_language.cast("map<string, double>"), F.col("lang_pred"))
+    return (F.col("lang_pred") != UNDETERMINED) & min_score.isNotNull() & (F.col("score") >= min_score)
 
 
 def _document_profiles(texts: pa.StringArray, max_n: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,3 +1,5 @@
+import random
+import string
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -45,6 +47,18 @@ def test_each_stage_removes_what_it_is_for_and_the_rest_is_packed(spark, tmp_pat
         assert np.frombuffer(packed, "<u4").tolist() == [*library_ids(text), 2]
 
 
+def test_an_unlearned_latin_language_is_dropped_and_short_clean_texts_stay(spark, sample_dir):
+    sample = records(read_corpus(spark, sample_dir, "documents").orderBy("doc_id"))
+    known = [(row["doc_id"], row["text"], row["lang"]) for row in sample if row["lang"] != "de"]
+    short = [(None, " ".join(text.split()[:n_words])) for _, text, _ in known[:100] for n_words in (2, 5, 20)]
+    # A text in another language, and random letters, both made up for the test.
+    german = "Am frühen Morgen fuhr der Zug durch verschneite Wälder, während die Fahrgäste schweigend Zeitung lasen."
+    letters = "".join(random.Random(0).choices(string.ascii_lowercase + " " * 5, k=600))
+    foreign = [(None, german), (None, prose(1, 120, "bb")), (None, letters)]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, known + short + foreign), sample_dir)
+    assert sorted(row["text"] for row in records(kept)) == sorted(row[1] for row in known + short)
+
+
 def test_empty_tables_give_empty_results(spark, tiny_dir, tmp_path):
     for name in ("documents", "labels", "pages", "embeddings"):
         read_corpus(spark, tiny_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
