@@ -217,15 +217,19 @@ def _template_of(tokens: list[dict]) -> "_Template":
         else:
             varying_chars = max(1, token["chars"] - token["fixed_chars"])
             slots.append((token["token"], varying_chars / token["n"], token["link_chars"] / token["n"]))
-    return _Template(slots, [members for (_, size), members in classes.items() if len(members) == size])
+    fixed = [members for (_, size), members in classes.items() if len(members) == size]
+    return _Template(slots, fixed, frozenset(token["token"] for token in tokens if token["n"] > token["n_pages"]))
 
 
 class _Template:
-    """Each slot's usual characters of varying text and of links, and each class's fixed text in its usual order."""
+    """Each slot's usual characters of varying text and of links, and each class's fixed text in its usual order.
 
-    def __init__(self, slots: list, fixed: list[list[int]]):
+    The ``repeated`` slots are those that some page has more than once.
+    """
+
+    def __init__(self, slots: list, fixed: list[list[int]], repeated: frozenset[int] = frozenset()):
         self._slots = {role: (chars, link_chars) for role, chars, link_chars in slots}
-        self._fixed = fixed
+        self._fixed, self._repeated = fixed, repeated
 
     def main_text(self, outline: Outline) -> str:
         blocks = self._without_fixed_text([block for block in outline.blocks if not block.element.is_furniture])
@@ -235,10 +239,10 @@ class _Template:
         }
         link_lists = {role for role, (chars, links) in slots.items() if links > _MAX_LINK_SHARE * (chars + links)}
         blocks = [block for block in blocks if not (block.link_chars and block.element.role in link_lists)]
-        main = _main_slot(outline, blocks, {role: chars for role, (chars, _) in slots.items()})
+        main, *beside = self._main_slots(outline, blocks, {role: chars for role, (chars, _) in slots.items()})
 
-        inside = {main}
-        if not main.holds_headline:
+        inside = {main, *beside}
+        if not any(slot.holds_headline for slot in inside):
             headlines = [b.element for b in blocks if b.element.tag == "h1" and b.position < main.position]
             inside.update(headlines[-1:])
         for element in outline.elements:
@@ -259,32 +263,44 @@ class _Template:
                 matched.update(members)
         return [block for block, token in zip(blocks, tokens) if token not in matched]
 
+    def _main_slots(self, outline: Outline, blocks: list[Block], usual_chars: dict[int, float]) -> list[Element]:
+        """The deepest slot with most of the text, and the ``article`` with the headline if that lies beside it.
 
-def _main_slot(outline: Outline, blocks: list[Block], usual_chars: dict[int, float]) -> Element:
-    """The page's own ``article`` if it has a plausible one, else the deepest slot with most of the text."""
-    own_chars = Counter()
-    for block in blocks:
-        own_chars[block.element] += len(block.text)
-    filled = set(own_chars)
-    for element in reversed(outline.elements[1:]):
-        if element in filled:
-            filled.add(element.parent)
-
-    def weight(element: Element) -> float:
-        return usual_chars[element.role] if element in filled else 0
-
-    slot = outline.elements[0]
-    articles = [element for element in outline.elements if element.tag == "article" and not element.is_furniture]
-    if articles:
-        article = max(articles, key=lambda element: (element.holds_headline, weight(element)))
-        if article.holds_headline or weight(article) >= _MAIN_SHARE * weight(slot):
-            return article
-    while containers := [child for child in slot.children if child in filled and child.tag not in PARAGRAPHS]:
-        best = max(containers, key=weight)
-        total = own_chars[slot] + sum(map(weight, slot.children))
-        prose = own_chars[slot] + sum(weight(c) for c in slot.children if c.tag in PARAGRAPHS and c.tag != "h1")
-        is_one_of_many = sum(child.role == best.role for child in containers) > 1
-        if is_one_of_many or weight(best) < _MAIN_SHARE * total or prose > _MAX_PROSE_BESIDE * total:
-            break
-        slot = best
-    return slot
+        A plausible ``article`` is not cut up. It is also the fallback where the template singles out no other slot:
+        where that slot is unknown to it, encloses the article, or consists of repeated records such as comments.
+        """
+        own_chars = Counter()
+        for block in blocks:
+            own_chars[block.element] += len(block.text)
+        filled = set(own_chars)
+        for element in reversed(outline.elements[1:]):
+            if element in filled:
+                filled.add(element.parent)
+
+        def weight(element: Element) -> float:
+            return usual_chars[element.role] if element in filled else 0
+
+        slot = root = outline.elements[0]
+        has_records = False
+        while containers := [child for child in slot.children if child in filled and child.tag not in PARAGRAPHS]:
+            best = max(containers, key=weight)
+            total = own_chars[slot] + sum(map(weight, slot.children))
+            prose = own_chars[slot] + sum(weight(c) for c in slot.children if c.tag in PARAGRAPHS and c.tag != "h1")
+            is_one_of_many = sum(child.role == best.role for child in containers) > 1
+            has_records |= best.role in self._repeated and prose < _MAIN_SHARE * total
+            if is_one_of_many or weight(best) < _MAIN_SHARE * total or prose > _MAX_PROSE_BESIDE * total:
+                break
+            slot = best
+
+        articles = [element for element in outline.elements if element.tag == "article" and not element.is_furniture]
+        article = max(articles, key=lambda element: (element.holds_headline, weight(element)), default=None)
+        if not article or not (article.holds_headline or weight(article) >= _MAIN_SHARE * weight(root)):
+            return [slot]
+        is_apart = not _encloses(slot, article) and not _encloses(article, slot)
+        return [slot, article] if slot.role in self._slots and is_apart and not has_records else [article]
+
+
+def _encloses(outer: Element, inner: Element | None) -> bool:
+    while inner and inner is not outer:
+        inner = inner.parent
+    return inner is outer

@@ -80,6 +80,17 @@ def test_a_rare_layout_of_a_large_host_has_a_template_that_also_fits_new_pages(s
     assert rows(extract_main_text(new, deduce_templates(known)), "text") == [(articles[12],)]
 
 
+def test_the_template_finds_a_body_outside_the_article_but_takes_no_remarks_for_it(spark):
+    heads = [f"<article><h1>Title {i}</h1><p>{prose(i, 9)}</article>" for i in range(6)]
+    bodies = [f"<div class=story><p>{prose(20 + i)}</div><div class=c3><p>{prose(40 + i, 9)}</div>" for i in range(6)]
+    remarks = ["".join(f"<div class=c7><p>{prose(9 * i + j)}</div>" for j in range(1 + i % 3)) for i in range(6)]
+    pages = [(f"https://split.test/{i}", heads[i] + bodies[i]) for i in range(6)]
+    pages += [(f"https://talk.test/{i}", f"{heads[i]}<div class=talk>{remarks[i]}</div>") for i in range(6)]
+    leads = [f"Title {i} {prose(i, 9)}" for i in range(6)]
+    assert extracted(spark, pages) == [f"{leads[i]} {prose(20 + i)}" for i in range(6)] + leads
+    assert alone(pages[0][1]) == leads[0]
+
+
 def test_copies_nulls_and_long_pages_keep_their_text(spark, without_broadcasts):
     long_text = " ".join([prose(1)] * 3000)
     pages = [("http://copies.test/a", "<p>The same page.</p>")] * 5 + [(None, "<p>No address.")]
