@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.ml import Model
 from pyspark.ml import classification as ml
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,11 +131,22 @@ class Grid:
         def fit(point: tuple) -> Model:
             estimator = algorithm.estimator(**settings | self.fixed, **dict(zip(algorithm.tuned.values(), point)))
             with _FITS_IN_FLIGHT:
-                return estimator.fit(rows)
+                return _without_summary(estimator.fit(rows), rows.sparkSession)
 
         return in_parallel(rows.sparkSession, fit, points)
 
 
+def _without_summary(model: Model, spark: SparkSession) -> Model:
+    """Leave a model as it would be after saving and loading it: without its training summary.
+
+    Scoring sends the whole model to the executors. A summary holds the session, which Spark cannot serialise once
+    any job in it has used an ``Observation``.
+    """
+    if isinstance(model, HasTrainingSummary):
+        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    return model
+
+
 def _with_a_bin_per_category(rows: DataFrame) -> tuple[DataFrame, dict[str, object]]:
     """The rows and settings with which MLlib's trees can split every text feature by category.
 

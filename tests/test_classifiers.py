@@ -5,6 +5,8 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from foreglass.operators import tuning
 from foreglass.operators.classifiers import Classifier, Grid, with_score
@@ -61,6 +63,13 @@ def test_naive_bayes_explains_that_it_needs_shifted_features(data):
         tuning.tune(experiments.BAYES_GRID, data)
 
 
+@pytest.mark.parametrize("grid", [experiments.FOREST_GRID, experiments.LOGISTIC_GRID], ids=lambda grid: grid.algorithm)
+def test_a_fresh_model_scores_in_a_session_that_has_observed_metrics(spark, data, grid):
+    spark.range(3).observe(Observation(), F.count("*")).collect()
+    scores = rows(with_score(grid.fit(grid.points[0], data.train), data.test), "score")
+    assert len(scores) == data.n_test and all(0 <= score <= 1 for (score,) in scores)
+
+
 def test_ties_go_to_the_point_listed_first():
     assert tuning.best_point(experiments.BAYES_GRID, [0.7, 0.9, 0.9]) == (1.0,)
     assert tuning.best_point(experiments.BAYES_GRID, [None] * 3) == (0.1,)
