@@ -8,31 +8,32 @@ from foreglass.functions.numbers import parse_number
 from foreglass.functions.reuse import once
 from foreglass.operators.observations import PAIRED_MEASURES, is_paired_measure, latest_of_each_measure
 from foreglass.operators.ordering import highest_before, slice_by_quantile
-from foreglass.runtime import materialize, spread
+from foreglass.runtime import materialize, spread, task_count
 from foreglass.sources.archives import archive_sheets
 from foreglass.sources.csv_records import explode_records, split_files
 from foreglass.sources.sheets import has_sound_record, sheet_cells, sheet_records, with_sound_time
 
+# A cell takes a few bytes in a sheet, and well over a hundred while it is compared.
+_SHEET_BYTES_PER_TASK = 4 << 20
+
 
 def changes_between_deliveries(files: DataFrame) -> DataFrame:
     """The cells that each sheet adds, changes or withdraws against its feed's previous usable sheet.
 
-    Each cell is sent to the two comparisons that it takes part in, so cells are shuffled once and
-    never joined.
+    Each sheet is sent to the two comparisons that it takes part in, so only files are shuffled and their cells
+    never are. More text makes more tasks, not larger ones.
     """
-    usable = split_files(files).where(has_sound_record()).select("feed_id", "measure", "file_id")
-    usable = materialize(usable, "usable-sheets")
+    usable = split_files(files.withColumn("n_bytes", F.octet_length("body"))).where(has_sound_record())
+    usable = materialize(usable.select("feed_id", "measure", "file_id", "n_bytes"), "usable-sheets")
+    (n_bytes,) = usable.selectExpr("zeroifnull(sum(n_bytes))").first()
     sliced = slice_by_quantile(usable, "file_id", like=usable)
-    pairs = highest_before(sliced, ["feed_id", "measure"], ["file_id"], older="file_id")
-    comparisons = (
-        pairs.where("older IS NOT NULL")
-        .selectExpr("explode(array(file_id, older)) AS file_id", "struct(file_id AS newer, older) AS pair")
-        .groupBy("file_id")
-        .agg(F.collect_list("pair").alias("pairs"))
-    )
+    pairs = highest_before(sliced, ["feed_id", "measure"], ["file_id"], older="file_id").where("older IS NOT NULL")
+    comparisons = pairs.selectExpr("file_id AS newer", "older")
+    comparisons = comparisons.withColumn("file_id", F.explode(F.array("newer", "older")))
 
-    cells = sheet_cells(sheet_records(spread(files, "file_id").join(comparisons, "file_id")))
-    sides = cells.selectExpr("*", "inline(pairs)", "shiftleft(record_no, 32) + column_no AS place")
+    n_tasks = task_count(files.sparkSession, 2 * n_bytes, _SHEET_BYTES_PER_TASK)
+    sheets = files.join(comparisons, "file_id").repartition(n_tasks, "newer")
+    sides = sheet_cells(sheet_records(sheets)).selectExpr("*", "shiftleft(record_no, 32) + column_no AS place")
     compared = sides.groupBy("newer", "older", "measure", "city", "observed_at").agg(
         F.expr("bool_or(file_id = older) AS in_older"),
         F.expr("bool_or(file_id = newer) AS in_newer"),

@@ -1,6 +1,7 @@
 """Session helpers that all jobs share: scratch space, task counts, caching and concurrent actions."""
 
 import functools
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -88,6 +89,11 @@ def balance_work(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(max(spark.sparkContext.defaultParallelism, by_size), *keys)
 
 
+def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
+    """How many tasks keep each one's share of a measured ``amount`` within ``per_task``; at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(amount / per_task))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
