@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from foreglass.functions.clock import day_start, hours_between
 from foreglass.operators.observations import SERIES
 from foreglass.operators.series import MIN_TRAINING_VALUES, difference, in_time_order
+from foreglass.runtime import balance_work
 
 SERIES_DAY = [*SERIES, "day"]
 DAY_SUMMARY_SCHEMA = """city string, measure string, day date, n_values bigint, last_hour timestamp_ntz,
@@ -27,7 +28,7 @@ def fit_autoregression(series: DataFrame, p: int, d: int) -> DataFrame:
     """
     if p < 0 or d < 0:
         raise ValueError(f"An order cannot be negative: p={p}, d={d}.")
-    changes = series.withColumn("w", F.col("val"))
+    changes = balance_work(series, *SERIES).withColumn("w", F.col("val"))
     for _ in range(d):
         changes = changes.withColumn("w", difference("w"))
     lags = range(1, p + 1)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreglass.functions.clock import day_start
+from foreglass.functions.clock import add_hours, day_start
 from foreglass.functions.numbers import finite_or_null
 from foreglass.runtime import spread
 
@@ -41,8 +41,22 @@ def hourly_values(readings: DataFrame) -> DataFrame:
 
     A city that reports very often is thinned out here, before anything is grouped by series. From
     here on the calendar bounds a series: 8,784 rows a year at most.
+
+    Most hours have a single reading, so a group per hour would make a task hold nearly every row that it scans.
+    A group is therefore a day with a slot for each hour, which holds and shuffles the series' name only once.
     """
-    return dated_readings(readings).groupBy(*HOURLY_KEY).agg(F.max_by("val", "reading_id").alias("val"))
+    dated = readings.where("observed_at IS NOT NULL").withColumns(
+        {"day": F.to_date("observed_at"), "hour": F.hour("observed_at"), "val": finite_or_null(F.col("val"))}
+    )
+    slots = [F.expr(f"max_by(val, if(hour = {hour}, reading_id, NULL))") for hour in range(24)]
+    return (
+        spread(dated, "city", "day", size_of=readings)
+        .groupBy(*SERIES, "day")
+        .agg(F.array(*slots).alias("slots"), F.expr("bit_or(shiftleft(1, hour)) AS reported"))
+        .select(*SERIES, "day", "reported", F.posexplode("slots").alias("hour", "val"))
+        .where("bit_get(reported, hour) = 1")
+        .select(*SERIES, add_hours(day_start("day"), "hour").alias("hour_start"), "val")
+    )
 
 
 def align_readings(readings: DataFrame) -> DataFrame:

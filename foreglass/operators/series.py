@@ -41,7 +41,7 @@ def with_differences(series: DataFrame) -> DataFrame:
         "lag_1": F.lag("val").over(ordered),
         "lag_2": F.lag("val", 2).over(ordered),
     }
-    return series.withColumns(neighbours).selectExpr(
+    return balance_work(series, *SERIES).withColumns(neighbours).selectExpr(
         *SERIES, "seq", "hour_start", "val", "val - lag_1 AS diff_1", "val - lag_1 - (lag_1 - lag_2) AS diff_2"
     )
 
@@ -84,7 +84,7 @@ def profile_series(readings: DataFrame) -> DataFrame:
 def find_gaps(hourly: DataFrame) -> DataFrame:
     """The runs of hours without a value between two values. ``hourly`` still has its missing values."""
     ordered = in_time_order()
-    values = hourly.withColumn("place", F.row_number().over(ordered)).where("val IS NOT NULL")
+    values = balance_work(hourly, *SERIES).withColumn("place", F.row_number().over(ordered)).where("val IS NOT NULL")
     neighbours = values.select(
         *HOURLY_KEY,
         F.lag("hour_start").over(ordered).alias("previous_hour"),
