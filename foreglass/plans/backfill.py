@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foreglass.functions.clock import time_literal
 from foreglass.operators.observations import HOURLY_KEY, PAIRED_MEASURES, dated_readings
-from foreglass.runtime import cached, materialize, together
+from foreglass.runtime import cached, task_count, together
 from foreglass.sources.keyed_table import KeyedTable
 from foreglass.sources.store import Store, Version
 from foreglass.sources.tables import read_table
@@ -18,6 +18,8 @@ DAILY_HISTORY = KeyedTable(
 )
 _LOG_SCHEMA = """delivery_day date, observed_day date, n_inserted bigint, n_changed bigint, n_unchanged bigint,
     n_stored bigint, n_missing bigint, temp_mean double"""
+_SLOT = ["observed_day", *HOURLY_KEY]
+_ROWS_PER_TASK = 1_000_000
 
 
 def backfill_daily_history(
@@ -47,11 +49,14 @@ def backfill_daily_history(
 
 
 def _apply_loads(readings: DataFrame, store: Store, version: Version) -> None:
-    offers = materialize(_newest_per_load(dated_readings(readings)), "loads")
-    touched = DAILY_HISTORY.days_in(offers)
+    """Rows are shuffled once, into ranges of slots, which suits the grouping, the window and the folders by day."""
+    dated = dated_readings(readings)
+    touched = dict(dated.groupBy(F.expr(f"string({DAILY_HISTORY.day})")).count().collect())
     stored = DAILY_HISTORY.read(store, lambda day: day in touched)
-    with cached(_holdings(offers.unionByName(stored, allowMissingColumns=True))) as holdings:
-        current = holdings.where("until IS NULL").hint("rebalance", "observed_day")
+    offers = dated.unionByName(stored, allowMissingColumns=True).withColumn("observed_day", F.to_date("hour_start"))
+    n_tasks = task_count(store.spark, sum(touched.values()) + stored.count(), _ROWS_PER_TASK)
+    with cached(_holdings(_newest_per_load(offers.repartitionByRange(n_tasks, *_SLOT)))) as holdings:
+        current = holdings.where("until IS NULL")
         together(
             store.spark,
             lambda: DAILY_HISTORY.replace_days(store, version, current),
@@ -62,7 +67,7 @@ def _apply_loads(readings: DataFrame, store: Store, version: Version) -> None:
 def _newest_per_load(dated: DataFrame) -> DataFrame:
     """Plain aggregates keep the grouping hash-based, which a maximum of structs would not."""
     later_id = "if(is_later, reading_id, NULL)"
-    return dated.groupBy(*HOURLY_KEY, "delivery_day").agg(
+    return dated.groupBy(*_SLOT, "delivery_day").agg(
         F.expr(f"if(any(is_later), max_by(val, {later_id}), max_by(val, reading_id))").alias("val"),
         F.expr(f"coalesce(max({later_id}), max(reading_id))").alias("reading_id"),
         F.bool_or("is_later").alias("is_later"),
@@ -71,18 +76,16 @@ def _newest_per_load(dated: DataFrame) -> DataFrame:
 
 def _holdings(offers: DataFrame) -> DataFrame:
     """What each hour holds ``since`` a load that touches it ``until`` the next. What was stored has no ``since``."""
-    in_order = Window.partitionBy(*HOURLY_KEY).orderBy("delivery_day")
+    in_order = Window.partitionBy(*_SLOT).orderBy("delivery_day")
     newest = F.max(F.struct("is_later", "reading_id", "val"))
     return offers.select(
-        *HOURLY_KEY,
-        F.to_date("hour_start").alias("observed_day"),
+        *_SLOT,
         F.col("delivery_day").alias("since"),
         F.lead("delivery_day").over(in_order).alias("until"),
         newest.over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
         newest.over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("after"),
     ).selectExpr(
-        *HOURLY_KEY,
-        "observed_day",
+        *_SLOT,
         "since",
         "until",
         "after.*",
