@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -18,7 +18,7 @@ _TEXT_WEIGHT = 4
 
 
 class Lookup:
-    """A table that is stored in shared scratch space, and measured as it is written.
+    """A table that is stored in shared scratch space, and measured there.
 
     Up to ``BROADCAST_BYTES`` in memory it is broadcast, so the rows that look into it are not shuffled.
     A larger one is joined by shuffle, with every hot key spread over as many tasks as it needs.
@@ -31,10 +31,10 @@ class Lookup:
             cores = rows.sparkSession.sparkContext.defaultParallelism
             rows = rows.coalesce(max(cores, math.ceil(at_most / _ROWS_PER_FILE)))
         width = sum((_width(F.col(field.name), field.dataType) for field in rows.schema), F.lit(_HASH_ENTRY_BYTES))
-        size = Observation()
-        self.rows = materialize(rows.observe(size, F.count("*").alias("rows"), F.sum(width).alias("bytes")), purpose)
-        self.n_rows = size.get["rows"]
-        self.is_small = (size.get["bytes"] or 0) <= BROADCAST_BYTES
+        self.rows = materialize(rows, purpose)
+        # An Observation would save this scan, but would leave the session unable to score fresh MLlib models.
+        self.n_rows, n_bytes = self.rows.agg(F.count("*"), F.sum(width)).first()
+        self.is_small = (n_bytes or 0) <= BROADCAST_BYTES
 
     def join(
         self, rows: DataFrame, key: str, how: str = "inner", spread_by: str | None = None, **renamed: str

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -64,10 +65,12 @@ def test_naive_bayes_explains_that_it_needs_shifted_features(data):
 
 
 @pytest.mark.parametrize("grid", [experiments.FOREST_GRID, experiments.LOGISTIC_GRID], ids=lambda grid: grid.algorithm)
-def test_a_fresh_model_scores_in_a_session_that_has_observed_metrics(spark, data, grid):
-    spark.range(3).observe(Observation(), F.count("*")).collect()
-    scores = rows(with_score(grid.fit(grid.points[0], data.train), data.test), "score")
-    assert len(scores) == data.n_test and all(0 <= score <= 1 for (score,) in scores)
+def test_a_fresh_model_scores_in_a_session_that_has_observed_metrics(spark, grid):
+    session = spark.newSession()
+    session.range(3).observe(Observation(), F.count("*")).collect()
+    examples = session.range(40).select(array_to_vector(F.array("id")).alias("features"), F.expr("id div 20 AS label"))
+    scores = rows(with_score(grid.fit(grid.points[0], examples), examples), "label", "score")
+    assert len(scores) == 40 and scores[0][1] < 0.5 < scores[-1][1]
 
 
 def test_ties_go_to_the_point_listed_first():
