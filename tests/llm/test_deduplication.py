@@ -6,14 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from foreglass.llm import linking
+from foreglass.llm import joins, line_dedup, linking
 from foreglass.llm.joins import Lookup
 from foreglass.llm.line_dedup import LineMinHash, remove_duplicate_lines
 from foreglass.llm.line_shingles import VectorisedLineMinHash
 from foreglass.llm.near_duplicates import near_duplicate_classes
 from foreglass.llm.probminhash import ProbMinHash, Shingles, probability_jaccard, signatures, weighted_shingles
+from foreglass.llm.queries import deduplicated_texts
 from foreglass.llm.union_find import Forest
-from foreglass.runtime import small_frame
+from foreglass.runtime import materialize, small_frame
 from tests.llm.corpus import components, documents, edited, prose, with_clashing_columns
 from tests.support import records, rows
 
@@ -118,6 +119,20 @@ def test_the_default_bands_of_lines_find_pairs_at_the_threshold(spark, line_meas
     assert len(pairs) > 150 and np.mean([bool(a & b) for a, b in zip(bands[::2], bands[1::2])]) >= 0.98
 
 
+def test_the_line_job_runs_no_python_on_the_executors(spark, tmp_path, monkeypatch, capsys):
+    def explained(frame, purpose):
+        frame.explain()
+        return materialize(frame, purpose)
+
+    for module in (joins, line_dedup):
+        monkeypatch.setattr(module, "materialize", explained)
+    line = prose(1)
+    documents(spark, [(1, line), (2, edited(line, 1, 1))]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows(explained(deduplicated_texts(spark, str(tmp_path)), "result")) == [(1, line, 0), (2, "", 1)]
+    plans = capsys.readouterr().out
+    assert "array_intersect" in plans and not any(name in plans for name in ("Python", "Arrow", "Pandas"))
+
+
 @both_line_measures
 def test_the_first_line_of_each_class_stays(spark, monkeypatch, line_measure):
     monkeypatch.setattr(linking, "TILE_ROWS", 4)
