@@ -1,7 +1,10 @@
 """Removing lines that are exact or near copies of earlier lines, in built-in Spark functions only."""
 
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +21,13 @@ _CHARACTER_BYTES = 2
 _CODE_POINT_BYTES = 4
 _RANK_BITS = 24
 # Updating an aggregate costs far more than hashing, so each row that enters it stands for several shingles.
-_SHINGLES_PER_ROW = 16
+_HASHES = [f"hash_{i}" for i in range(8)]
+# Hashes with the same leading bits form a zone. One long has a bit for each zone, and a zone is seldom empty.
+_ZONE_BITS = 6
+_SHINGLES_PER_ZONE = 7
+
+# Gives the lines of the documents whose ``origin`` is in a table.
+Reread = Callable[[Lookup], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -35,28 +44,28 @@ class LineMinHash:
     band_rows: int = 4
     seed: int = 1
 
-    def sign(self, lines: DataFrame) -> DataFrame:
-        """``item, bands`` for each distinct item among rows of ``item, text``."""
-        width = self.shingle_chars * _CHARACTER_BYTES
-        last = f"greatest(1, length(characters) - {width - 1})"
-        runs = lines.selectExpr("item", "encode(text, 'UTF-16BE') AS characters").selectExpr(
-            "*", f"explode(sequence(1, {last}, {_SHINGLES_PER_ROW * _CHARACTER_BYTES})) AS start"
-        )
-        shingles = [
-            f"substring(characters, least(start + {i * _CHARACTER_BYTES}, last), {width})"
-            for i in range(_SHINGLES_PER_ROW)
-        ]
-        hashed = runs.selectExpr("*", f"{last} AS last").selectExpr(
-            "item", *(f"xxhash64({shingle}) AS hash_{i}" for i, shingle in enumerate(shingles))
-        )
-
-        # A permutation flips a hash's bits by its own mask. Each row of a band reads another stretch of the bits.
-        rows, stride = range(self.band_rows), (64 - _RANK_BITS) // max(1, self.band_rows - 1)
-        stretches = [f"shiftleft({h}, {row * stride}) AS {h}_{row}" for h in hashed.columns[1:] for row in rows]
-        masks = random.Random(self.seed)
-        lowest = [[_lowest_rank(row, masks.getrandbits(64) - 2**63) for row in rows] for _ in range(self.n_bands)]
-        bands = F.array(*(F.xxhash64(F.lit(band), *ranks) for band, ranks in enumerate(lowest)))
-        return hashed.selectExpr("item", *stretches).groupBy("item").agg(bands.alias("bands"))
+    def sign(self, lines: DataFrame, reread: Reread | None = None) -> DataFrame:
+        """``item, bands`` for each distinct item among rows of ``item, text``, stored.
+
+        The smallest of a line's many hashes nearly always lies in the lowest zone of their range, so that zone is
+        searched first. The few lines that have no hash there under some permutation are then searched in full.
+        Either way, the minima are those of all shingles.
+
+        With ``reread``, rows also have an ``origin``, and the second search reads only the origins that it needs.
+        """
+        texts = lines.select("item", "text", F.col("origin" if reread else "item").alias("origin"))
+        signed = materialize(self._bands(texts, _ZONE_BITS), "line-signatures")
+        unsigned = signed.where("NOT is_whole")
+        missed = Lookup(unsigned.select("item"), "unsigned-lines")
+        if missed.n_rows:
+            if reread:
+                texts = reread(Lookup(unsigned.select("origin").distinct(), "origins", missed.n_rows))
+            if not missed.is_small:
+                # A shuffled join would send all copies of a line to one task.
+                texts = texts.groupBy("item", "text").agg(F.min("origin").alias("origin"))
+            rest = self._bands(missed.join(texts, "item", "semi"), 0)
+            signed = signed.unionByName(materialize(rest, "line-signatures"))
+        return signed.where("is_whole").select("item", "bands")
 
     def shingles(self, lines: DataFrame) -> DataFrame:
         """Add ``hashes``, one for each distinct shingle of ``text``, and ``mass``, their number."""
@@ -68,6 +77,39 @@ class LineMinHash:
         counted = sets.withColumn("n_both", once(F.size(F.array_intersect("set_a", "set_b"))))
         return counted.selectExpr(*pairs.columns, "n_both / (size(set_a) + size(set_b) - n_both) AS similarity")
 
+    def _bands(self, lines: DataFrame, zone_bits: int) -> DataFrame:
+        """``item, bands, is_whole, origin``. Bands hold if every permutation has a hash in the line's lowest zone."""
+        hashed = self._hashed_runs(lines, zone_bits)
+
+        # A permutation flips a hash's bits by its own mask. Each row of a band reads another stretch of the bits.
+        rows, stride = range(self.band_rows), (64 - _RANK_BITS) // max(1, self.band_rows - 1)
+        stretches = [f"shiftleft({h}, {row * stride}) AS {h}_{row}" for h in _HASHES for row in rows]
+        zoned = hashed.selectExpr("*", *stretches).drop(*_HASHES).selectExpr("*", *map(_occupied_zones, rows))
+        masks = random.Random(self.seed)
+        lowest = [[_lowest_rank(row, masks.getrandbits(64) - 2**63) for row in rows] for _ in range(self.n_bands)]
+        bands = F.array(*(F.xxhash64(F.lit(band), *ranks) for band, ranks in enumerate(lowest)))
+        is_whole = reduce(and_, (rank.isNotNull() for ranks in lowest for rank in ranks))
+        return zoned.groupBy("item").agg(bands.alias("bands"), is_whole.alias("is_whole"), F.expr("min(origin) origin"))
+
+    def _hashed_runs(self, lines: DataFrame, zone_bits: int) -> DataFrame:
+        """The hashes of all shingles, several to a row, with the ``item, origin, zone_mask`` of their line.
+
+        The mask keeps as many leading bits of a hash, ``zone_bits`` at most, as leave each zone enough shingles.
+        """
+        width = self.shingle_chars * _CHARACTER_BYTES
+        n_zones = f"greatest(1, last / {_SHINGLES_PER_ZONE * _CHARACTER_BYTES})"
+        runs = (
+            lines.selectExpr("item", "origin", "encode(text, 'UTF-16BE') AS characters")
+            .selectExpr("*", f"greatest(1, length(characters) - {width - 1}) AS last")
+            .selectExpr("*", f"shiftright({-1 << _ZONE_BITS}, least({zone_bits}, int(log2({n_zones})))) AS zone_mask")
+            .selectExpr("*", f"explode(sequence(1, last, {len(_HASHES) * _CHARACTER_BYTES})) AS start")
+        )
+        hashes = [
+            f"xxhash64(substring(characters, least(start + {i * _CHARACTER_BYTES}, last), {width})) AS {name}"
+            for i, name in enumerate(_HASHES)
+        ]
+        return runs.selectExpr("item", "origin", "zone_mask", *hashes)
+
     def _shingle_set(self, text: str) -> Column:
         """The distinct shingles as 64-bit hashes, whose sets are several times faster than sets of strings."""
         width = self.shingle_chars * _CODE_POINT_BYTES
@@ -89,8 +131,10 @@ def remove_duplicate_lines(docs: DataFrame, measure: LineMinHash = LineMinHash()
     Every row is returned. Rows equal in id and text are one document, and each gets its result. Other columns
     are unchanged, except that one named ``n_removed_lines`` is replaced.
     """
-    lines = _lines(spread(docs.select("doc_id", "text")))
-    buckets = shared_buckets(materialize(measure.sign(lines), "line-signatures"))
+    sources = spread(docs.select("doc_id", "text")).withColumn("origin", F.xxhash64("doc_id", "text"))
+    lines = _lines(sources)
+    signatures = measure.sign(lines, lambda origins: _lines(origins.join(sources, "origin", "semi")))
+    buckets = shared_buckets(signatures)
     places, texts = _places_and_texts(lines, buckets.candidates)
     placed = similarity_classes(buckets, texts, measure).find(places, "item", "root", spread_by="place")
 
@@ -110,10 +154,10 @@ def remove_duplicate_lines(docs: DataFrame, measure: LineMinHash = LineMinHash()
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``key, position, text, item`` for every line that is not blank, with its text normalised and hashed."""
-    keyed = docs.select("text", once(document_key()).alias("key"))
-    split = keyed.select("key", F.posexplode(lines_of("text")).alias("position", "line"))
-    normalised = split.select("key", "position", once(F.lower(F.btrim("line", F.lit(" \t\r")))).alias("text"))
+    """``key, origin, position, text, item`` for every line that is not blank, with its text normalised and hashed."""
+    keyed = docs.select("text", "origin", once(document_key()).alias("key"))
+    split = keyed.select("key", "origin", F.posexplode(lines_of("text")).alias("position", "line"))
+    normalised = split.withColumn("text", once(F.lower(F.btrim("line", F.lit(" \t\r"))))).drop("line")
     return normalised.where(F.col("text") != "").select("*", once(F.xxhash64("text")).alias("item"))
 
 
@@ -127,7 +171,18 @@ def _places_and_texts(lines: DataFrame, candidates: Lookup) -> tuple[DataFrame,
     return stored.drop("text"), stored.drop("place").where("text IS NOT NULL")
 
 
+def _occupied_zones(band_row: int) -> str:
+    """A bit for each zone in which a row has a hash."""
+    bits = (f"shiftleft(1L, int(shiftright({h}_{band_row}, {64 - _ZONE_BITS})) & zone_mask)" for h in _HASHES)
+    return f"{' | '.join(bits)} AS zones_{band_row}"
+
+
 def _lowest_rank(band_row: int, mask: int) -> Column:
-    """The leading bits of a line's smallest permuted hash. The others would only swell the shuffle."""
-    ranks = ", ".join(f"hash_{i}_{band_row} ^ {mask}L" for i in range(_SHINGLES_PER_ROW))
-    return F.expr(f"min(shiftright(least({ranks}), {64 - _RANK_BITS}))")
+    """The leading bits of a line's smallest permuted hash; null unless it lies in the lowest zone.
+
+    The other bits would only swell the shuffle.
+    """
+    ranks = ", ".join(f"{h}_{band_row} ^ {mask}L" for h in _HASHES)
+    lowest_zone = (mask ^ -(2**63)) >> (64 - _ZONE_BITS)
+    is_occupied = f"shiftright(zones_{band_row}, {lowest_zone} & zone_mask) & 1 = 1"
+    return F.expr(f"min(shiftright(least({ranks}), {64 - _RANK_BITS})) FILTER (WHERE {is_occupied})")

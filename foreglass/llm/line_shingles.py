@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreglass.llm.batches import bytes_of, lists_of, map_slices, mix, offsets_of, with_results
-from foreglass.llm.line_dedup import LineMinHash
+from foreglass.llm.line_dedup import LineMinHash, Reread
+from foreglass.runtime import materialize
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 # Every permutation is one pass over a slice's hashes, so they should stay in the processor's cache.
@@ -20,8 +21,8 @@ _SLICE_BYTES = 1 << 16
 class VectorisedLineMinHash(LineMinHash):
     """The shingles, bands and threshold of ``LineMinHash``, computed for many lines at once."""
 
-    def sign(self, lines: DataFrame) -> DataFrame:
-        """``item, bands`` for each distinct item among rows of ``item, text``."""
+    def sign(self, lines: DataFrame, reread: Reread | None = None) -> DataFrame:
+        """``item, bands`` for each distinct item among rows of ``item, text``, stored. Nothing is reread."""
         # Multiplying by an odd number permutes the 32-bit integers.
         factors = np.random.default_rng(self.seed).integers(0, 2**32, self.n_bands * self.band_rows, np.uint32) | 1
 
@@ -35,7 +36,8 @@ class VectorisedLineMinHash(LineMinHash):
             return [items, lists_of(bands.ravel().view(np.int64), np.full(len(texts), self.n_bands))]
 
         inputs = [F.col("text"), F.col("item")]
-        return map_slices(lines, inputs, "item long, bands array<long>", compute, _SLICE_BYTES).distinct()
+        signed = map_slices(lines, inputs, "item long, bands array<long>", compute, _SLICE_BYTES)
+        return materialize(signed.distinct(), "line-signatures")
 
     def shingles(self, lines: DataFrame) -> DataFrame:
         """Add ``hashes``, one for each distinct shingle of ``text``, and ``mass``, their number."""

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from foreglass.llm import joins, line_dedup, linking
 from foreglass.llm.joins import Lookup
@@ -119,6 +120,42 @@ def test_the_default_bands_of_lines_find_pairs_at_the_threshold(spark, line_meas
     assert len(pairs) > 150 and np.mean([bool(a & b) for a, b in zip(bands[::2], bands[1::2])]) >= 0.98
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_few_lines_are_searched_in_full_yet_all_get_their_true_minima(spark, monkeypatch, broadcast_bytes):
+    texts = [prose(seed, 1 + seed) for seed in range(200)] + [prose(1, 3000), "a", "-" * 900, "😀é" * 400]
+    lines = small_frame(spark, [*enumerate(texts)] * 2, "item long, text string")
+    hashes = lines.selectExpr("item", "encode(text, 'UTF-16BE') AS bytes").selectExpr(
+        "item", "bytes", "explode(sequence(1, greatest(1, length(bytes) - 15), 2)) AS start"
+    )
+    masks = random.Random(1)
+
+    def lowest(row: int) -> str:
+        return f"shiftright(min(shiftleft(hash, {13 * row}) ^ {masks.getrandbits(64) - 2**63}L), 40)"
+
+    bands = [F.expr(f"xxhash64({band}, {', '.join(map(lowest, range(4)))})") for band in range(10)]
+    hashes = hashes.withColumn("hash", F.expr("xxhash64(substring(bytes, start, 16))"))
+    n_signed = []
+
+    def counted(frame, purpose):
+        stored = materialize(frame, purpose)
+        n_signed.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(line_dedup, "materialize", counted)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    assert rows(LineMinHash().sign(lines)) == rows(hashes.groupBy("item").agg(F.array(*bands).alias("bands")))
+    n_first, n_in_full = n_signed
+    assert n_first == len(texts) and 2 <= n_in_full < len(texts) / 10
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_a_long_line_of_few_shingles_is_linked_to_its_short_form(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    docs = documents(spark, [(1, "ab" * 5), (2, f"{'ab' * 500}\nkept"), (None, "ab" * 300), (None, "other")])
+    result = rows(remove_duplicate_lines(docs), "text", "n_removed_lines")
+    assert result == [("", 1), ("ab" * 5, 0), ("kept", 1), ("other", 0)]
+
+
 def test_the_line_job_runs_no_python_on_the_executors(spark, tmp_path, monkeypatch, capsys):
     def explained(frame, purpose):
         frame.explain()
