@@ -15,6 +15,8 @@ _ROWS_PER_FILE = 100_000
 _HASH_ENTRY_BYTES = 48
 # Text hardly compresses, and a broadcast holds it as task results, rows, a hash table and serialised blocks at once.
 _TEXT_WEIGHT = 4
+# A bulky table gets this share of the bytes of a broadcast, and of the rows of a salt.
+_BULKY_SHARE = 1 / 64
 
 
 class Lookup:
@@ -24,9 +26,12 @@ class Lookup:
     A larger one is joined by shuffle, with every hot key spread over as many tasks as it needs.
 
     Where the rows are known to be ``at_most`` so many, they are not written as a tiny file per shuffle partition.
+
+    A table ``is_bulky`` if it outweighs the rows that look into it, as texts do their ids. Sending it through the
+    driver would spare little shuffling, so it is broadcast only if it is tiny, and its hot keys are spread finely.
     """
 
-    def __init__(self, rows: DataFrame, purpose: str, at_most: int | None = None):
+    def __init__(self, rows: DataFrame, purpose: str, at_most: int | None = None, is_bulky: bool = False):
         if at_most is not None:
             cores = rows.sparkSession.sparkContext.defaultParallelism
             rows = rows.coalesce(max(cores, math.ceil(at_most / _ROWS_PER_FILE)))
@@ -34,7 +39,9 @@ class Lookup:
         self.rows = materialize(rows, purpose)
         # An Observation would save this scan, but would leave the session unable to score fresh MLlib models.
         self.n_rows, n_bytes = self.rows.agg(F.count("*"), F.sum(width)).first()
-        self.is_small = (n_bytes or 0) <= BROADCAST_BYTES
+        share = _BULKY_SHARE if is_bulky else 1
+        self.is_small = (n_bytes or 0) <= BROADCAST_BYTES * share
+        self._rows_per_salt = math.ceil(ROWS_PER_SALT * share)
 
     def join(
         self, rows: DataFrame, key: str, how: str = "inner", spread_by: str | None = None, **renamed: str
@@ -48,13 +55,15 @@ class Lookup:
         table = self.rows.toDF(key, *(renamed.get(name, name) for name in values))
         if self.is_small:
             return rows.join(F.broadcast(table), key, how)
-        return _salted_join(rows, table, key, how, spread_by) if spread_by else rows.join(table, key, how)
+        if spread_by:
+            return _salted_join(rows, table, key, how, spread_by, self._rows_per_salt)
+        return rows.join(table, key, how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, spread_by: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, spread_by: str, per_salt: int) -> DataFrame:
     n_salts, salt = unused_name(rows, "n_salts"), unused_name(rows, "salt")
-    needed = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(n_salts))
-    # There is at most one hot key per ROWS_PER_SALT rows. Stored, their size is known to the planner.
+    needed = rows.groupBy(key).agg(F.ceil(F.count("*") / per_salt).alias(n_salts))
+    # There is at most one hot key in ``per_salt`` rows. Stored, their size is known to the planner.
     hot = materialize(needed.where(F.col(n_salts) > 1), "hot-keys")
     salts = F.coalesce(n_salts, F.lit(1))
     rows = rows.join(hot, key, "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), salts))

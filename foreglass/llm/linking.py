@@ -67,14 +67,18 @@ def similarity_classes(buckets: SharedBuckets, texts: DataFrame, measure: Measur
         return Forest()
     # Whichever comes first sees every copy of a text, so it must not be a shuffled join.
     wanted = candidates.join(texts if candidates.is_small else texts.distinct(), "item", "semi")
-    text_of = Lookup(wanted.distinct(), "candidate-texts", members.n_rows)
-
-    hubs = members.rows.groupBy("bucket").agg(F.expr("min_by(item, struct(-reach, item)) AS hub"))
-    spokes = Lookup(hubs, "hubs", members.n_rows).join(members.rows, "bucket", spread_by="item").where("item <> hub")
-    pairs = Lookup(distinct_pairs(spokes, "item", "hub"), "pairs", members.n_rows)
+    text_of = Lookup(wanted.distinct(), "candidate-texts", members.n_rows, is_bulky=True)
+
+    # Most buckets hold two members. They are their own pair, which keeps them out of the table of hubs.
+    twos = members.rows.where("size = 2").groupBy("bucket").agg(F.min("item").alias("item"), F.max("item").alias("hub"))
+    crowded = members.rows.where("size > 2")
+    hubs = crowded.groupBy("bucket").agg(F.expr("min_by(item, struct(-reach, item)) AS hub"))
+    spokes = Lookup(hubs, "hubs", members.n_rows).join(crowded, "bucket", spread_by="item").where("item <> hub")
+    met = twos.unionByName(spokes.select(*twos.columns))
+    pairs = Lookup(distinct_pairs(met, "item", "hub"), "pairs", members.n_rows)
     forest = Forest().union(_verified(pairs, text_of, measure), pairs.n_rows)
 
-    placed = forest.find(forest.find(spokes.where("size > 2"), "item", "root"), "hub", "home", spread_by="item")
+    placed = forest.find(forest.find(spokes, "item", "root"), "hub", "home", spread_by="item")
     placed = placed.withColumn("outside", F.expr("root <> home")).drop("reach", "hub", "home")
     return _link_outsiders(Lookup(placed, "placed"), forest, text_of, measure)
 
@@ -93,7 +97,8 @@ def _link_outsiders(placed: Lookup, forest: Forest, text_of: Lookup, measure: Me
 
     members = unsettled.join(placed.rows, "bucket", spread_by="item")
     texts = text_of.join(balance_work(members.select("item"), "item").distinct(), "item")
-    sketched = Lookup(_sketches(measure.shingles(texts)), "sketches", placed.n_rows).join(members, "item")
+    sketches = Lookup(_sketches(measure.shingles(texts)), "sketches", placed.n_rows, is_bulky=True)
+    sketched = sketches.join(members, "item")
     left = _in_tiles(sketched.where("outside"), own="n_outside", other="size").alias("x")
     right = _in_tiles(sketched, own="size", other="n_outside").alias("y")
     is_open = F.expr("x.root <> y.root AND (NOT y.outside OR x.item < y.item)")
