@@ -4,7 +4,7 @@ import random
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +21,12 @@ _CHARACTER_BYTES = 2
 _CODE_POINT_BYTES = 4
 _RANK_BITS = 24
 # Updating an aggregate costs far more than hashing, so each row that enters it stands for several shingles.
+# Their number must be a power of two.
 _HASHES = [f"hash_{i}" for i in range(8)]
 # Hashes with the same leading bits form a zone. One long has a bit for each zone, and a zone is seldom empty.
 _ZONE_BITS = 6
 _SHINGLES_PER_ZONE = 7
+_PADDING = " \t\r"
 
 # Gives the lines of the documents whose ``origin`` is in a table.
 Reread = Callable[[Lookup], DataFrame]
@@ -69,11 +71,11 @@ class LineMinHash:
 
     def shingles(self, lines: DataFrame) -> DataFrame:
         """Add ``hashes``, one for each distinct shingle of ``text``, and ``mass``, their number."""
-        return lines.select("*", self._shingle_set("text").alias("hashes")).withColumn("mass", F.size("hashes"))
+        return self._with_shingle_set(lines, "text", "hashes").withColumn("mass", F.size("hashes"))
 
     def compare(self, pairs: DataFrame) -> DataFrame:
         """Add the exact ``similarity`` of ``text_a`` and ``text_b``, from all their shingles."""
-        sets = pairs.withColumn("set_a", self._shingle_set("text_a")).withColumn("set_b", self._shingle_set("text_b"))
+        sets = self._with_shingle_set(self._with_shingle_set(pairs, "text_a", "set_a"), "text_b", "set_b")
         counted = sets.withColumn("n_both", once(F.size(F.array_intersect("set_a", "set_b"))))
         return counted.selectExpr(*pairs.columns, "n_both / (size(set_a) + size(set_b) - n_both) AS similarity")
 
@@ -104,21 +106,27 @@ class LineMinHash:
             .selectExpr("*", f"shiftright({-1 << _ZONE_BITS}, least({zone_bits}, int(log2({n_zones})))) AS zone_mask")
             .selectExpr("*", f"explode(sequence(1, last, {len(_HASHES) * _CHARACTER_BYTES})) AS start")
         )
+        # An offset shares no bit with the start of its run, so "or" adds them without a costly check for overflow.
         hashes = [
-            f"xxhash64(substring(characters, least(start + {i * _CHARACTER_BYTES}, last), {width})) AS {name}"
+            f"xxhash64(substring(characters, least(start | {i * _CHARACTER_BYTES}, last), {width})) AS {name}"
             for i, name in enumerate(_HASHES)
         ]
         return runs.selectExpr("item", "origin", "zone_mask", *hashes)
 
-    def _shingle_set(self, text: str) -> Column:
-        """The distinct shingles as 64-bit hashes, whose sets are several times faster than sets of strings."""
+    def _with_shingle_set(self, rows: DataFrame, text: str, name: str) -> DataFrame:
+        """Add the distinct shingles as 64-bit hashes, whose sets are several times faster than sets of strings.
+
+        Spark does not compile a higher-order function, its arguments or a generator around it. Only the hashing
+        needs one, so the other steps are kept apart from it.
+        """
         width = self.shingle_chars * _CODE_POINT_BYTES
+        starts = F.expr(f"sequence(1, greatest(1, length(points) - {width - 1}), {_CODE_POINT_BYTES})")
 
         def hashes(points: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(points) - width + 1), F.lit(_CODE_POINT_BYTES))
-            return F.transform(starts, lambda start: F.xxhash64(F.substring(points, start, width)))
+            return F.transform("starts", lambda start: F.xxhash64(F.substring(points, start, width)))
 
-        return once(F.array_distinct(bind(F.encode(text, "UTF-32"), hashes)))
+        encoded = rows.withColumn("points", F.encode(text, "UTF-32")).withColumn("starts", once(starts))
+        return encoded.withColumn(name, F.array_distinct(bind(F.col("points"), hashes))).drop("points", "starts")
 
 
 def remove_duplicate_lines(docs: DataFrame, measure: LineMinHash = LineMinHash()) -> DataFrame:
@@ -132,10 +140,10 @@ def remove_duplicate_lines(docs: DataFrame, measure: LineMinHash = LineMinHash()
     are unchanged, except that one named ``n_removed_lines`` is replaced.
     """
     sources = spread(docs.select("doc_id", "text")).withColumn("origin", F.xxhash64("doc_id", "text"))
-    lines = _lines(sources)
-    signatures = measure.sign(lines, lambda origins: _lines(origins.join(sources, "origin", "semi")))
+    signatures = measure.sign(_lines(sources), lambda origins: _lines(origins.join(sources, "origin", "semi")))
     buckets = shared_buckets(signatures)
-    places, texts = _places_and_texts(lines, buckets.candidates)
+    keyed = sources.select("text", once(document_key()).alias("key"))
+    places, texts = _places_and_texts(_lines(keyed), buckets.candidates)
     placed = similarity_classes(buckets, texts, measure).find(places, "item", "root", spread_by="place")
 
     classes = placed.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("n"))
@@ -154,13 +162,18 @@ def remove_duplicate_lines(docs: DataFrame, measure: LineMinHash = LineMinHash()
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``key, origin, position, text, item`` for every line that is not blank, with its text normalised and hashed."""
-    keyed = docs.select("text", "origin", once(document_key()).alias("key"))
-    split = keyed.select("key", "origin", F.posexplode(lines_of("text")).alias("position", "line"))
-    normalised = split.withColumn("text", once(F.lower(F.btrim("line", F.lit(" \t\r"))))).drop("line")
+    """A row for every line that is not blank, with its ``position``, normalised ``text``, and its hash as ``item``."""
+    split = docs.select("*", F.posexplode(lines_of("text")).alias("position", "line"))
+    normalised = split.withColumn("text", once(F.lower(_trimmed(F.col("line"))))).drop("line")
     return normalised.where(F.col("text") != "").select("*", once(F.xxhash64("text")).alias("item"))
 
 
+def _trimmed(line: Column) -> Column:
+    """Trimming indexes every character of a line, so it is done only where an end is padded."""
+    is_padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _PADDING))
+    return F.when(is_padded, F.btrim(line, F.lit(_PADDING))).otherwise(line)
+
+
 def _places_and_texts(lines: DataFrame, candidates: Lookup) -> tuple[DataFrame, DataFrame]:
     """Every line's stored ``place``, and the candidates' texts: from the same scan if no shuffle is needed."""
     place = F.struct(F.isnull("key.doc_id").alias("has_no_id"), "key", "position").alias("place")

@@ -22,6 +22,7 @@ from foreglass.runtime import balance_work
 TILE_ROWS = 256
 _TILE = ["bucket", "size_tile", "n_outside_tile"]
 _SKETCH_WORDS = 32
+_SKETCH = [f"word_{i}" for i in range(_SKETCH_WORDS)]
 # A similarity that equals the threshold must not fail by rounding.
 _TOLERANCE = 1e-12
 
@@ -98,7 +99,8 @@ def _link_outsiders(placed: Lookup, forest: Forest, text_of: Lookup, measure: Me
     members = unsettled.join(placed.rows, "bucket", spread_by="item")
     texts = text_of.join(balance_work(members.select("item"), "item").distinct(), "item")
     sketches = Lookup(_sketches(measure.shingles(texts)), "sketches", placed.n_rows, is_bulky=True)
-    sketched = sketches.join(members, "item")
+    # No word is null, and saying so spares the code that compares two sketches a check of each.
+    sketched = sketches.join(members, "item").fillna(0, _SKETCH)
     left = _in_tiles(sketched.where("outside"), own="n_outside", other="size").alias("x")
     right = _in_tiles(sketched, own="size", other="n_outside").alias("y")
     is_open = F.expr("x.root <> y.root AND (NOT y.outside OR x.item < y.item)")
@@ -141,5 +143,6 @@ def _may_reach(threshold: float) -> Column:
     """
     share = (1 - threshold) / (1 + threshold)
     most_apart = f"{share}D * (x.n + y.n + 2 * greatest(x.extra_mass, y.extra_mass)) + 0.01D"
-    bits_apart = " + ".join(f"bit_count(x.word_{i} ^ y.word_{i})" for i in range(_SKETCH_WORDS))
+    # These sums are exact in doubles too, and escape the costly check of every integer addition for overflow.
+    bits_apart = " + ".join(f"double(bit_count(x.{word} ^ y.{word}))" for word in _SKETCH)
     return F.expr(f"abs(x.n - y.n) <= {most_apart} AND {bits_apart} <= {most_apart}")

@@ -200,3 +200,16 @@ def test_the_first_line_of_each_class_stays(spark, monkeypatch, line_measure):
 def test_documents_without_any_line_stay_as_they_are(spark, line_measure, texts):
     result = remove_duplicate_lines(documents(spark, list(enumerate(texts))), line_measure())
     assert rows(result, "doc_id", "text", "n_removed_lines") == [(i, text, 0) for i, text in enumerate(texts)]
+
+
+def test_shingle_sets_are_built_outside_generators_where_spark_compiles_them(spark, capsys):
+    pairs = spark.range(1).selectExpr("string(id) AS text_a", "hex(id) AS text_b")
+    LineMinHash().compare(pairs).explain()
+    steps = [step for step in capsys.readouterr().out.splitlines() if "array_distinct" in step]
+    assert len(steps) == 2 and not any("Generate" in step or "sequence" in step for step in steps)
+
+
+def test_padding_at_either_end_does_not_tell_lines_apart(spark):
+    padded = [line for blank in " \t\r" for line in (f"{blank}a", f"a{blank}")]
+    result = remove_duplicate_lines(documents(spark, [(1, "\n".join(["a", *padded, "\fa", "a b"]))]))
+    assert rows(result, "text", "n_removed_lines") == [("a\n\fa\na b", len(padded))]
