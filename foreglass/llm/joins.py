@@ -1,18 +1,20 @@
 """Looking rows up in a keyed table when any one key may hold most of the rows."""
 
 import math
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, StringType, StructType
 
 from foreglass.llm.columns import unused_name
-from foreglass.runtime import materialize
+from foreglass.runtime import materialize, unsplit_if_tiny
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 100_000
 _ROWS_PER_FILE = 100_000
 _HASH_ENTRY_BYTES = 48
+_NUMBER_BYTES = 8
 # Text hardly compresses, and a broadcast holds it as task results, rows, a hash table and serialised blocks at once.
 _TEXT_WEIGHT = 4
 # A bulky table gets this share of the bytes of a broadcast, and of the rows of a salt.
@@ -20,12 +22,13 @@ _BULKY_SHARE = 1 / 64
 
 
 class Lookup:
-    """A table that is stored in shared scratch space, and measured there.
+    """A table that is stored in shared scratch space, and measured there when its size is needed.
 
     Up to ``BROADCAST_BYTES`` in memory it is broadcast, so the rows that look into it are not shuffled.
     A larger one is joined by shuffle, with every hot key spread over as many tasks as it needs.
 
-    Where the rows are known to be ``at_most`` so many, they are not written as a tiny file per shuffle partition.
+    Where the rows are known to be ``at_most`` so many, they are not written as a tiny file per shuffle partition,
+    and a table of integers that this proves small is not measured.
 
     A table ``is_bulky`` if it outweighs the rows that look into it, as texts do their ids. Sending it through the
     driver would spare little shuffling, so it is broadcast only if it is tiny, and its hot keys are spread finely.
@@ -35,36 +38,65 @@ class Lookup:
         if at_most is not None:
             cores = rows.sparkSession.sparkContext.defaultParallelism
             rows = rows.coalesce(max(cores, math.ceil(at_most / _ROWS_PER_FILE)))
-        width = sum((_width(F.col(field.name), field.dataType) for field in rows.schema), F.lit(_HASH_ENTRY_BYTES))
-        self.rows = materialize(rows, purpose)
-        # An Observation would save this scan, but would leave the session unable to score fresh MLlib models.
-        self.n_rows, n_bytes = self.rows.agg(F.count("*"), F.sum(width)).first()
+        self.rows = unsplit_if_tiny(materialize(rows, purpose))
+        self.at_most = self.n_rows if at_most is None else at_most
         share = _BULKY_SHARE if is_bulky else 1
-        self.is_small = (n_bytes or 0) <= BROADCAST_BYTES * share
+        self._most_bytes = BROADCAST_BYTES * share
         self._rows_per_salt = math.ceil(ROWS_PER_SALT * share)
 
+    @property
+    def n_rows(self) -> int:
+        """The exact number of rows."""
+        return self._size.n_rows
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is broadcast."""
+        if all(isinstance(field.dataType, IntegralType) for field in self.rows.schema):
+            if self.at_most * (_HASH_ENTRY_BYTES + _NUMBER_BYTES * len(self.rows.columns)) <= self._most_bytes:
+                return True
+        return (self._size.n_bytes or 0) <= self._most_bytes
+
+    @cached_property
+    def _size(self) -> Row:
+        # An Observation would save this scan, but would leave the session unable to score fresh MLlib models.
+        widths = (_width(F.col(field.name), field.dataType) for field in self.rows.schema)
+        n_bytes = F.sum(sum(widths, F.lit(_HASH_ENTRY_BYTES)))
+        return self.rows.agg(F.count("*").alias("n_rows"), n_bytes.alias("n_bytes")).first()
+
     def join(
-        self, rows: DataFrame, key: str, how: str = "inner", spread_by: str | None = None, **renamed: str
+        self,
+        rows: DataFrame,
+        key: str,
+        how: str = "inner",
+        spread_by: str | None = None,
+        like: DataFrame | None = None,
+        **renamed: str,
     ) -> DataFrame:
         """Join ``rows`` to the table, whose first column is unique and is matched with their column ``key``.
 
-        Where rows can share a key, ``spread_by`` names a column that tells them apart. ``renamed`` gives
-        the table's other columns new names.
+        Where rows can share a key, ``spread_by`` names a column that tells them apart. Hot keys are counted in
+        ``like``, if a table that is cheaper to scan has the same keys. ``renamed`` gives the table's other columns
+        new names.
         """
         _, *values = self.rows.columns
         table = self.rows.toDF(key, *(renamed.get(name, name) for name in values))
         if self.is_small:
             return rows.join(F.broadcast(table), key, how)
         if spread_by:
-            return _salted_join(rows, table, key, how, spread_by, self._rows_per_salt)
+            return _salted_join(rows, table, key, how, spread_by, self._rows_per_salt, rows if like is None else like)
         return rows.join(table, key, how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, spread_by: str, per_salt: int) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, spread_by: str, per_salt: int, like: DataFrame
+) -> DataFrame:
     n_salts, salt = unused_name(rows, "n_salts"), unused_name(rows, "salt")
-    needed = rows.groupBy(key).agg(F.ceil(F.count("*") / per_salt).alias(n_salts))
+    needed = like.groupBy(key).agg(F.ceil(F.count("*") / per_salt).alias(n_salts))
     # There is at most one hot key in ``per_salt`` rows. Stored, their size is known to the planner.
     hot = materialize(needed.where(F.col(n_salts) > 1), "hot-keys")
+    if hot.isEmpty():
+        return rows.join(table, key, how)
     salts = F.coalesce(n_salts, F.lit(1))
     rows = rows.join(hot, key, "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), salts))
     table = table.join(hot, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -79,4 +111,4 @@ def _width(value: Column, kind: DataType) -> Column:
         return 24 + 9 * F.coalesce(F.array_size(value), F.lit(0)).cast("long")
     if isinstance(kind, (StringType, BinaryType)):
         return 16 + _TEXT_WEIGHT * F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
-    return F.lit(8)
+    return F.lit(_NUMBER_BYTES)

@@ -77,28 +77,28 @@ def similarity_classes(buckets: SharedBuckets, texts: DataFrame, measure: Measur
     spokes = Lookup(hubs, "hubs", members.n_rows).join(crowded, "bucket", spread_by="item").where("item <> hub")
     met = twos.unionByName(spokes.select(*twos.columns))
     pairs = Lookup(distinct_pairs(met, "item", "hub"), "pairs", members.n_rows)
-    forest = Forest().union(_verified(pairs, text_of, measure), pairs.n_rows)
+    forest = Forest().union(_verified(pairs, text_of, measure), pairs.at_most)
 
     placed = forest.find(forest.find(spokes, "item", "root"), "hub", "home", spread_by="item")
     placed = placed.withColumn("outside", F.expr("root <> home")).drop("reach", "hub", "home")
-    return _link_outsiders(Lookup(placed, "placed"), forest, text_of, measure)
+    return _link_outsiders(Lookup(placed, "placed", members.n_rows), forest, text_of, measure)
 
 
 def _verified(pairs: Lookup, text_of: Lookup, measure: Measure) -> DataFrame:
-    with_one = text_of.join(balance_work(pairs.rows, "a", "b"), "a", spread_by="b", text="text_a")
-    compared = measure.compare(text_of.join(with_one, "b", spread_by="a", text="text_b"))
+    with_one = text_of.join(balance_work(pairs.rows, "a", "b"), "a", spread_by="b", like=pairs.rows, text="text_a")
+    compared = measure.compare(text_of.join(with_one, "b", spread_by="a", like=pairs.rows, text="text_b"))
     return compared.where(F.col("similarity") >= measure.threshold - _TOLERANCE).select("a", "b")
 
 
 def _link_outsiders(placed: Lookup, forest: Forest, text_of: Lookup, measure: Measure) -> Forest:
     outsiders = placed.rows.where("outside").groupBy("bucket").agg(F.count("*").alias("n_outside"))
-    unsettled = Lookup(outsiders, "unsettled-buckets", placed.n_rows)
+    unsettled = Lookup(outsiders, "unsettled-buckets", placed.at_most)
     if not unsettled.n_rows:
         return forest
 
     members = unsettled.join(placed.rows, "bucket", spread_by="item")
     texts = text_of.join(balance_work(members.select("item"), "item").distinct(), "item")
-    sketches = Lookup(_sketches(measure.shingles(texts)), "sketches", placed.n_rows, is_bulky=True)
+    sketches = Lookup(_sketches(measure.shingles(texts)), "sketches", placed.at_most, is_bulky=True)
     # No word is null, and saying so spares the code that compares two sketches a check of each.
     sketched = sketches.join(members, "item").fillna(0, _SKETCH)
     left = _in_tiles(sketched.where("outside"), own="n_outside", other="size").alias("x")
@@ -111,7 +111,7 @@ def _link_outsiders(placed: Lookup, forest: Forest, text_of: Lookup, measure: Me
         return forest
     # Stored, because finding their sets in a large forest reads the links more than once.
     links = Lookup(_verified(pairs, text_of, measure), "links", pairs.n_rows)
-    return forest.union(links.rows, links.n_rows)
+    return forest.union(links.rows, links.at_most)
 
 
 def _in_tiles(members: DataFrame, own: str, other: str) -> DataFrame:

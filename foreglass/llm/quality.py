@@ -20,6 +20,7 @@ from foreglass.llm.joins import Lookup
 from foreglass.runtime import cached, spread
 
 GOOD_SCORE = 0.7
+_STATE_PARTS = 16
 
 # The kinds of character that a word's shape tells apart. All bytes outside ASCII are one more kind.
 _CHARACTER_KINDS = (
@@ -91,6 +92,8 @@ def train(
 
 
 def _train_one_pass(examples: DataFrame, start: np.ndarray, optimiser: Ftrl) -> np.ndarray:
+    """The mean of the shards' states. It is taken on the executors, part by part, so only one state is collected."""
+
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state, n_seen = start.copy(), 0
         for batch in batches:
@@ -98,10 +101,17 @@ def _train_one_pass(examples: DataFrame, start: np.ndarray, optimiser: Ftrl) ->
             for indices, values, label in zip(*batch.columns):
                 optimiser.update(*state, indices.values.to_numpy(), values.values.to_numpy(), label.as_py())
         if n_seen:
-            yield pa.record_batch({"state": [state.tobytes()]})
+            parts = [part.tobytes() for part in np.array_split(state.ravel(), _STATE_PARTS)]
+            yield pa.record_batch({"part": list(range(_STATE_PARTS)), "state": parts})
+
+    def average(shards: pa.Table) -> pa.Table:
+        states = [np.frombuffer(state) for state in shards.sort_by("shard")["state"].to_pylist()]
+        return pa.table({"part": shards["part"][:1], "state": [np.mean(states, axis=0).tobytes()]})
 
-    states = examples.mapInArrow(learn, "state binary").collect()
-    return np.mean([np.frombuffer(row.state).reshape(start.shape) for row in states], axis=0)
+    schema = "part long, state binary"
+    learned = examples.mapInArrow(learn, schema).withColumn("shard", F.spark_partition_id())
+    means = sorted(learned.groupBy("part").applyInArrow(average, schema).collect())
+    return np.concatenate([np.frombuffer(row.state) for row in means]).reshape(start.shape)
 
 
 def score(docs: DataFrame, weights: np.ndarray, threshold: float = GOOD_SCORE) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from foreglass.llm.joins import Lookup
 
+# Lookups in a broadcast table take no shuffle, so one job can climb several generations.
+_JUMPS_PER_BROADCAST = 3
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -43,14 +46,17 @@ class Forest:
         return Lookup(distinct_pairs(roots, "root_a", "root_b"), "links", at_most)
 
     def _flattened(self) -> "Forest":
-        """Jump pointers until every parent is a root. Each jump halves the height of the trees."""
+        """Jump pointers until every parent is a root. Each step at least halves the height of the trees."""
         if self.parents.join(self.parents.rows, "parent", "semi", spread_by="item", parent="above").isEmpty():
             return self
-        return _stored(self._grandparents(self.parents.rows), self.parents.n_rows)._flattened()
+        ancestors = self.parents.rows
+        for _ in range(_JUMPS_PER_BROADCAST if self.parents.is_small else 1):
+            ancestors = self._grandparents(ancestors)
+        return _stored(ancestors, self.parents.at_most)._flattened()
 
     def _followed_by(self, hooks: "Forest") -> "Forest":
         moved = hooks._grandparents(self.parents.rows)
-        return _stored(moved.unionByName(hooks.parents.rows), self.parents.n_rows + hooks.parents.n_rows)
+        return _stored(moved.unionByName(hooks.parents.rows), self.parents.at_most + hooks.parents.at_most)
 
     def _grandparents(self, parents: DataFrame) -> DataFrame:
         return self.find(parents, "parent", "parent", spread_by="item")

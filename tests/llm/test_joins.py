@@ -1,14 +1,43 @@
+import uuid
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from foreglass.llm import joins
 from foreglass.llm.joins import Lookup
 from tests.support import rows
 
 
+def with_job_count(spark, action: Callable[[], object]) -> tuple[object, int]:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    return result, len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def test_a_lookup_leaves_the_session_able_to_score_the_callers_own_models(spark):
     session = spark.newSession()
     assert Lookup(session.range(3), "numbers").n_rows == 3
     examples = session.range(4).select(array_to_vector(F.array("id")).alias("features"), F.expr("id div 2 AS label"))
     predicted = LogisticRegression(regParam=0.1).fit(examples).transform(examples)
     assert rows(predicted, "label", "prediction") == [(0, 0), (0, 0), (1, 1), (1, 1)]
+
+
+def test_a_table_that_its_bound_proves_small_is_only_written(spark):
+    assert with_job_count(spark, lambda: Lookup(spark.range(100), "numbers", at_most=500).is_small) == (True, 1)
+
+
+def test_a_tiny_table_is_measured_once_and_without_a_shuffle(spark):
+    table = Lookup(spark.range(100), "numbers", at_most=500)
+    assert with_job_count(spark, lambda: (table.n_rows, table.n_rows)) == ((100, 100), 1)
+
+
+def test_a_loose_bound_leaves_the_choice_of_join_to_the_measured_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    assert [Lookup(spark.range(n), "numbers", at_most=500).is_small for n in (10, 100)] == [True, False]

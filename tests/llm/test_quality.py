@@ -66,3 +66,18 @@ def test_held_out_documents_are_told_apart(spark, sample_dir):
     labels, scores, predicted = np.array(rows(result.where("held_out"), "quality", "score", "predicted")).T
     assert np.array_equal(predicted, scores >= 0.7)
     assert np.mean(labels == predicted) >= 0.97 and brute_force.auc(labels, scores) >= 0.98
+
+
+def test_a_pass_collects_one_state_however_many_shards_learn(examples, monkeypatch):
+    frame_type, n_bytes = type(examples[0]), []
+    collect = frame_type.collect
+
+    def measured(frame):
+        found = collect(frame)
+        if "state" in frame.columns:
+            n_bytes.append(sum(len(row.state) for row in found))
+        return found
+
+    monkeypatch.setattr(frame_type, "collect", measured)
+    weights = quality.train(*examples, n_features=1001, n_passes=1, n_shards=4)
+    assert weights.any() and n_bytes == [2 * weights.nbytes]
