@@ -4,7 +4,8 @@ import random
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_, or_
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,25 +14,34 @@ from foreglass.functions.reuse import once
 from foreglass.llm.columns import bind, document_key, lines_of, unused_name, without_positions
 from foreglass.llm.joins import Lookup
 from foreglass.llm.linking import shared_buckets, similarity_classes
-from foreglass.runtime import materialize, spread
+from foreglass.llm.scratch import materialize
+from foreglass.runtime import spread
 
 # Shingles are cut from fixed-width encodings, which need no counting of characters from the start of the line:
-# UTF-16 is close enough for signatures, and verification uses UTF-32.
+# UTF-16 is close enough for signatures, and verification uses UTF-32 unless both lines are ASCII.
 _CHARACTER_BYTES = 2
 _CODE_POINT_BYTES = 4
 _RANK_BITS = 24
 # Updating an aggregate costs far more than hashing, so each row that enters it stands for several shingles.
-# Their number must be a power of two.
-_HASHES = [f"hash_{i}" for i in range(8)]
-# Hashes with the same leading bits form a zone. One long has a bit for each zone, and a zone is seldom empty.
-_ZONE_BITS = 6
-_SHINGLES_PER_ZONE = 7
+# Their number must be a power of two. The few lines that are searched in full would not repay compiling long runs.
+_LONG_RUN = 32
+_SHORT_RUN = 8
+# The lowest zone of a line's range of hashes holds this many of them on average, so it is seldom empty.
+_SHINGLES_PER_ZONE = 10
+_HIGHEST_RANK = 2 ** (_RANK_BITS - 1) - 1
 _PADDING = " \t\r"
 
 # Gives the lines of the documents whose ``origin`` is in a table.
 Reread = Callable[[Lookup], DataFrame]
 
 
+class SignedLines(NamedTuple):
+    """The stored ``signatures``, as ``item, bands`` once each, and the items that are ``repeated`` in several rows."""
+
+    signatures: DataFrame
+    repeated: DataFrame
+
+
 @dataclass(frozen=True)
 class LineMinHash:
     """Compares lines by the Jaccard similarity of their runs of ``shingle_chars`` characters.
@@ -47,7 +57,11 @@ class LineMinHash:
     seed: int = 1
 
     def sign(self, lines: DataFrame, reread: Reread | None = None) -> DataFrame:
-        """``item, bands`` for each distinct item among rows of ``item, text``, stored.
+        """``item, bands`` for each distinct item among rows of ``item, text``, stored."""
+        return self.index(lines, reread).signatures
+
+    def index(self, lines: DataFrame, reread: Reread | None = None) -> SignedLines:
+        """Sign rows of ``item, text``, and find the repeated items in the same scan.
 
         The smallest of a line's many hashes nearly always lies in the lowest zone of their range, so that zone is
         searched first. The few lines that have no hash there under some permutation are then searched in full.
@@ -56,8 +70,8 @@ class LineMinHash:
         With ``reread``, rows also have an ``origin``, and the second search reads only the origins that it needs.
         """
         texts = lines.select("item", "text", F.col("origin" if reread else "item").alias("origin"))
-        signed = materialize(self._bands(texts, _ZONE_BITS), "line-signatures")
-        unsigned = signed.where("NOT is_whole")
+        signed = materialize(self._bands(texts, in_full=False), "line-signatures")
+        unsigned, repeated = signed.where("NOT is_whole"), signed.where("is_repeated").select("item")
         missed = Lookup(unsigned.select("item"), "unsigned-lines")
         if missed.n_rows:
             if reread:
@@ -65,68 +79,84 @@ class LineMinHash:
             if not missed.is_small:
                 # A shuffled join would send all copies of a line to one task.
                 texts = texts.groupBy("item", "text").agg(F.min("origin").alias("origin"))
-            rest = self._bands(missed.join(texts, "item", "semi"), 0)
+            rest = self._bands(missed.join(texts, "item", "semi"), in_full=True)
             signed = signed.unionByName(materialize(rest, "line-signatures"))
-        return signed.where("is_whole").select("item", "bands")
+        return SignedLines(signed.where("is_whole").select("item", "bands"), repeated)
 
     def shingles(self, lines: DataFrame) -> DataFrame:
         """Add ``hashes``, one for each distinct shingle of ``text``, and ``mass``, their number."""
-        return self._with_shingle_set(lines, "text", "hashes").withColumn("mass", F.size("hashes"))
+        return self._with_shingle_set(lines, "text", "hashes", F.lit(False)).withColumn("mass", F.size("hashes"))
 
     def compare(self, pairs: DataFrame) -> DataFrame:
         """Add the exact ``similarity`` of ``text_a`` and ``text_b``, from all their shingles."""
-        sets = self._with_shingle_set(self._with_shingle_set(pairs, "text_a", "set_a"), "text_b", "set_b")
+        is_ascii = F.expr("length(text_a) = octet_length(text_a) AND length(text_b) = octet_length(text_b)")
+        sets = pairs.withColumn("is_ascii", once(is_ascii))
+        for side in "ab":
+            sets = self._with_shingle_set(sets, f"text_{side}", f"set_{side}", F.col("is_ascii"))
         counted = sets.withColumn("n_both", once(F.size(F.array_intersect("set_a", "set_b"))))
         return counted.selectExpr(*pairs.columns, "n_both / (size(set_a) + size(set_b) - n_both) AS similarity")
 
-    def _bands(self, lines: DataFrame, zone_bits: int) -> DataFrame:
-        """``item, bands, is_whole, origin``. Bands hold if every permutation has a hash in the line's lowest zone."""
-        hashed = self._hashed_runs(lines, zone_bits)
+    def _bands(self, lines: DataFrame, in_full: bool) -> DataFrame:
+        """``item, bands, is_whole, is_repeated, origin``.
 
+        The bands are whole if every permutation has a hash in the line's lowest zone.
+        """
         # A permutation flips a hash's bits by its own mask. Each row of a band reads another stretch of the bits.
-        rows, stride = range(self.band_rows), (64 - _RANK_BITS) // max(1, self.band_rows - 1)
-        stretches = [f"shiftleft({h}, {row * stride}) AS {h}_{row}" for h in _HASHES for row in rows]
-        zoned = hashed.selectExpr("*", *stretches).drop(*_HASHES).selectExpr("*", *map(_occupied_zones, rows))
-        masks = random.Random(self.seed)
-        lowest = [[_lowest_rank(row, masks.getrandbits(64) - 2**63) for row in rows] for _ in range(self.n_bands)]
-        bands = F.array(*(F.xxhash64(F.lit(band), *ranks) for band, ranks in enumerate(lowest)))
-        is_whole = reduce(and_, (rank.isNotNull() for ranks in lowest for rank in ranks))
-        return zoned.groupBy("item").agg(bands.alias("bands"), is_whole.alias("is_whole"), F.expr("min(origin) origin"))
-
-    def _hashed_runs(self, lines: DataFrame, zone_bits: int) -> DataFrame:
-        """The hashes of all shingles, several to a row, with the ``item, origin, zone_mask`` of their line.
-
-        The mask keeps as many leading bits of a hash, ``zone_bits`` at most, as leave each zone enough shingles.
+        stride, masks = (64 - _RANK_BITS) // max(1, self.band_rows - 1), random.Random(self.seed)
+        ranks = [[f"rank_{band}_{row}" for row in range(self.band_rows)] for band in range(self.n_bands)]
+        lowest = [
+            _lowest_rank(_run(in_full), row * stride, masks.getrandbits(64) - 2**63).alias(name)
+            for of_band in ranks
+            for row, name in enumerate(of_band)
+        ]
+        ranked = self._hashed_runs(lines, in_full).groupBy("item").agg(
+            *lowest,
+            F.expr(f"shiftright(min(ceiling), {64 - _RANK_BITS}) AS ceiling"),
+            F.expr("count_if(start = 1) > 1 AS is_repeated"),
+            F.min("origin").alias("origin"),
+        )
+        bands = ", ".join(f"xxhash64({band}, {', '.join(of_band)})" for band, of_band in enumerate(ranks))
+        highest = f"greatest({~_HIGHEST_RANK}, {', '.join(name for of_band in ranks for name in of_band)})"
+        is_whole = f"{highest} < ceiling OR ceiling = {_HIGHEST_RANK} AS is_whole"
+        return ranked.selectExpr("item", f"array({bands}) AS bands", is_whole, "is_repeated", "origin")
+
+    def _hashed_runs(self, lines: DataFrame, in_full: bool) -> DataFrame:
+        """The hashes of all shingles, a run to a row, with its ``start`` and its line's ``item, origin, ceiling``.
+
+        The ceiling ends the lowest zone. For a short line or a full search, that zone is the whole range.
         """
         width = self.shingle_chars * _CHARACTER_BYTES
-        n_zones = f"greatest(1, last / {_SHINGLES_PER_ZONE * _CHARACTER_BYTES})"
+        zone_end = f"{_SHINGLES_PER_ZONE * _CHARACTER_BYTES << _RANK_BITS} div last + {~_HIGHEST_RANK}"
+        ceiling = f"{_HIGHEST_RANK}L" if in_full else f"least({_HIGHEST_RANK}L, {zone_end})"
         runs = (
             lines.selectExpr("item", "origin", "encode(text, 'UTF-16BE') AS characters")
             .selectExpr("*", f"greatest(1, length(characters) - {width - 1}) AS last")
-            .selectExpr("*", f"shiftright({-1 << _ZONE_BITS}, least({zone_bits}, int(log2({n_zones})))) AS zone_mask")
-            .selectExpr("*", f"explode(sequence(1, last, {len(_HASHES) * _CHARACTER_BYTES})) AS start")
+            .selectExpr("*", f"shiftleft({ceiling}, {64 - _RANK_BITS}) AS ceiling")
+            .selectExpr("*", f"explode(sequence(1, last, {len(_run(in_full)) * _CHARACTER_BYTES})) AS start")
         )
         # An offset shares no bit with the start of its run, so "or" adds them without a costly check for overflow.
         hashes = [
             f"xxhash64(substring(characters, least(start | {i * _CHARACTER_BYTES}, last), {width})) AS {name}"
-            for i, name in enumerate(_HASHES)
+            for i, name in enumerate(_run(in_full))
         ]
-        return runs.selectExpr("item", "origin", "zone_mask", *hashes)
+        return runs.selectExpr("item", "origin", "ceiling", "start", *hashes)
 
-    def _with_shingle_set(self, rows: DataFrame, text: str, name: str) -> DataFrame:
+    def _with_shingle_set(self, rows: DataFrame, text: str, name: str, is_ascii: Column) -> DataFrame:
         """Add the distinct shingles as 64-bit hashes, whose sets are several times faster than sets of strings.
 
         Spark does not compile a higher-order function, its arguments or a generator around it. Only the hashing
         needs one, so the other steps are kept apart from it.
         """
-        width = self.shingle_chars * _CODE_POINT_BYTES
-        starts = F.expr(f"sequence(1, greatest(1, length(points) - {width - 1}), {_CODE_POINT_BYTES})")
+        step = F.when(is_ascii, 1).otherwise(_CODE_POINT_BYTES)
+        points = F.when(is_ascii, F.col(text).cast("binary")).otherwise(F.encode(text, "UTF-32"))
+        starts = F.sequence(F.lit(1), F.expr("greatest(1, length(points) - width + 1)"), step)
 
-        def hashes(points: Column) -> Column:
-            return F.transform("starts", lambda start: F.xxhash64(F.substring(points, start, width)))
+        def hashes(bound: Column) -> Column:
+            return F.transform("starts", lambda start: F.xxhash64(F.substring(bound, start, F.col("width"))))
 
-        encoded = rows.withColumn("points", F.encode(text, "UTF-32")).withColumn("starts", once(starts))
-        return encoded.withColumn(name, F.array_distinct(bind(F.col("points"), hashes))).drop("points", "starts")
+        encoded = rows.withColumns({"points": points, "width": step * self.shingle_chars})
+        cut = encoded.withColumn("starts", once(starts))
+        return cut.withColumn(name, F.array_distinct(bind(F.col("points"), hashes))).drop("points", "width", "starts")
 
 
 def remove_duplicate_lines(docs: DataFrame, measure: LineMinHash = LineMinHash()) -> DataFrame:
@@ -140,10 +170,10 @@ def remove_duplicate_lines(docs: DataFrame, measure: LineMinHash = LineMinHash()
     are unchanged, except that one named ``n_removed_lines`` is replaced.
     """
     sources = spread(docs.select("doc_id", "text")).withColumn("origin", F.xxhash64("doc_id", "text"))
-    signatures = measure.sign(_lines(sources), lambda origins: _lines(origins.join(sources, "origin", "semi")))
-    buckets = shared_buckets(signatures)
+    signed = measure.index(_lines(sources), lambda origins: _lines(origins.join(sources, "origin", "semi")))
+    buckets = shared_buckets(signed.signatures)
     keyed = sources.select("text", once(document_key()).alias("key"))
-    places, texts = _places_and_texts(_lines(keyed), buckets.candidates)
+    places, texts = _places_and_texts(_lines(keyed), buckets.candidates, signed.repeated)
     placed = similarity_classes(buckets, texts, measure).find(places, "item", "root", spread_by="place")
 
     classes = placed.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("n"))
@@ -162,10 +192,14 @@ def remove_duplicate_lines(docs: DataFrame, measure: LineMinHash = LineMinHash()
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """A row for every line that is not blank, with its ``position``, normalised ``text``, and its hash as ``item``."""
+    """A row for every line that is not blank, with its ``position``, normalised ``text``, and a hash as ``item``.
+
+    The hash is taken before the line is put in lower case, which a scan that needs few texts can then mostly skip.
+    Lines that differ only in case get the same signature, and are linked like any near copies.
+    """
     split = docs.select("*", F.posexplode(lines_of("text")).alias("position", "line"))
-    normalised = split.withColumn("text", once(F.lower(_trimmed(F.col("line"))))).drop("line")
-    return normalised.where(F.col("text") != "").select("*", once(F.xxhash64("text")).alias("item"))
+    trimmed = split.withColumn("text", once(_trimmed(F.col("line")))).drop("line").where(F.col("text") != "")
+    return trimmed.select("*", once(F.xxhash64("text")).alias("item")).withColumn("text", F.lower("text"))
 
 
 def _trimmed(line: Column) -> Column:
@@ -174,28 +208,30 @@ def _trimmed(line: Column) -> Column:
     return F.when(is_padded, F.btrim(line, F.lit(_PADDING))).otherwise(line)
 
 
-def _places_and_texts(lines: DataFrame, candidates: Lookup) -> tuple[DataFrame, DataFrame]:
-    """Every line's stored ``place``, and the candidates' texts: from the same scan if no shuffle is needed."""
+def _places_and_texts(lines: DataFrame, candidates: Lookup, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored ``place`` of every line that may have a copy, and the candidates' texts.
+
+    If it takes no shuffle, the other lines are left out, and the texts come from the same scan.
+    """
     place = F.struct(F.isnull("key.doc_id").alias("has_no_id"), "key", "position").alias("place")
-    if not candidates.is_small:
+    flags = candidates.rows.selectExpr("item", "true AS is_candidate").union(repeated.selectExpr("item", "false"))
+    flags = flags.groupBy("item").agg(F.max("is_candidate").alias("is_candidate"))
+    if not (candidates.is_small and (copied := Lookup(flags, "copied-lines")).is_small):
         return materialize(lines.select("item", place), "line-places"), lines.select("item", "text")
-    marked = lines.join(F.broadcast(candidates.rows.withColumn("is_candidate", F.lit(True))), "item", "left")
+    marked = copied.join(lines, "item")
     stored = materialize(marked.select("item", place, F.expr("if(is_candidate, text, NULL) AS text")), "line-places")
     return stored.drop("text"), stored.drop("place").where("text IS NOT NULL")
 
 
-def _occupied_zones(band_row: int) -> str:
-    """A bit for each zone in which a row has a hash."""
-    bits = (f"shiftleft(1L, int(shiftright({h}_{band_row}, {64 - _ZONE_BITS})) & zone_mask)" for h in _HASHES)
-    return f"{' | '.join(bits)} AS zones_{band_row}"
+def _run(in_full: bool) -> list[str]:
+    """The columns that hold the hashes of a run of shingles."""
+    return [f"hash_{i}" for i in range(_SHORT_RUN if in_full else _LONG_RUN)]
 
 
-def _lowest_rank(band_row: int, mask: int) -> Column:
-    """The leading bits of a line's smallest permuted hash; null unless it lies in the lowest zone.
+def _lowest_rank(hashes: list[str], shift: int, mask: int) -> Column:
+    """The leading bits of a line's smallest permuted hash, or of its ceiling. The others would only swell the shuffle.
 
-    The other bits would only swell the shuffle.
+    Few hashes lie under the ceiling, so starting from it lets the processor predict nearly every comparison.
     """
-    ranks = ", ".join(f"{h}_{band_row} ^ {mask}L" for h in _HASHES)
-    lowest_zone = (mask ^ -(2**63)) >> (64 - _ZONE_BITS)
-    is_occupied = f"shiftright(zones_{band_row}, {lowest_zone} & zone_mask) & 1 = 1"
-    return F.expr(f"min(shiftright(least({ranks}), {64 - _RANK_BITS})) FILTER (WHERE {is_occupied})")
+    permuted = ", ".join(f"shiftleft({h}, {shift}) ^ {mask}L" for h in hashes)
+    return F.expr(f"min(shiftright(least(ceiling, {permuted}), {64 - _RANK_BITS}))")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreglass.llm.batches import bytes_of, lists_of, map_slices, mix, offsets_of, with_results
-from foreglass.llm.line_dedup import LineMinHash, Reread
+from foreglass.llm.line_dedup import LineMinHash, Reread, SignedLines
 from foreglass.runtime import materialize
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -21,8 +21,8 @@ _SLICE_BYTES = 1 << 16
 class VectorisedLineMinHash(LineMinHash):
     """The shingles, bands and threshold of ``LineMinHash``, computed for many lines at once."""
 
-    def sign(self, lines: DataFrame, reread: Reread | None = None) -> DataFrame:
-        """``item, bands`` for each distinct item among rows of ``item, text``, stored. Nothing is reread."""
+    def index(self, lines: DataFrame, reread: Reread | None = None) -> SignedLines:
+        """Sign rows of ``item, text``, and find the repeated items in the same scan. Nothing is reread."""
         # Multiplying by an odd number permutes the 32-bit integers.
         factors = np.random.default_rng(self.seed).integers(0, 2**32, self.n_bands * self.band_rows, np.uint32) | 1
 
@@ -37,7 +37,8 @@ class VectorisedLineMinHash(LineMinHash):
 
         inputs = [F.col("text"), F.col("item")]
         signed = map_slices(lines, inputs, "item long, bands array<long>", compute, _SLICE_BYTES)
-        return materialize(signed.distinct(), "line-signatures")
+        counted = materialize(signed.groupBy("item", "bands").count(), "line-signatures")
+        return SignedLines(counted.drop("count"), counted.where("count > 1").select("item"))
 
     def shingles(self, lines: DataFrame) -> DataFrame:
         """Add ``hashes``, one for each distinct shingle of ``text``, and ``mass``, their number."""

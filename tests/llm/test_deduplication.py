@@ -213,3 +213,20 @@ def test_padding_at_either_end_does_not_tell_lines_apart(spark):
     padded = [line for blank in " \t\r" for line in (f"{blank}a", f"a{blank}")]
     result = remove_duplicate_lines(documents(spark, [(1, "\n".join(["a", *padded, "\fa", "a b"]))]))
     assert rows(result, "text", "n_removed_lines") == [("a\n\fa\na b", len(padded))]
+
+
+@both_line_measures
+def test_only_lines_that_may_have_a_copy_get_a_stored_place(spark, monkeypatch, line_measure):
+    n_stored = {}
+
+    def counted(frame, purpose):
+        stored = materialize(frame, purpose)
+        n_stored[purpose] = stored.count()
+        return stored
+
+    monkeypatch.setattr(line_dedup, "materialize", counted)
+    line, others = prose(1, 100), [prose(seed) for seed in range(2, 30)]
+    texts = [line, edited(line, 1, 1), "twice\ntwice", "Home", "HOME", *others]
+    result = remove_duplicate_lines(documents(spark, list(enumerate(texts))), line_measure())
+    assert rows(result, "doc_id", "text") == list(enumerate([line, "", "twice", "Home", "", *others]))
+    assert n_stored["line-places"] == 6
