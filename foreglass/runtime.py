stream_ar_refit: size tasks by the data so they do not spill

Symptom: A task's memory grew with the batch, so large backlogs spilled while hours were grouped, joined and summarised.
Evidence: On 8.4 million readings a fixed 12 tasks held up to 218 MB to group and store the hours, then 102 MB and 172 MB to sort the same hours twice, for a semi join and for the day window.
Fix: Shuffle before grouping, into as many partitions as the input's size needs, also when merging stored days; summarise the hours after one shuffle and one sort, keeping the semi join where it is a broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1295 -> 893 s, shuffle 5.83 -> 3.14 GB, spill 1.60 -> 0.00 GB, read 2.63 -> 1.32 GB, longest task 33 -> 11 s, peak JVM execution memory of a task 1040 -> 705 MB; at 6 GB of input CPU 6485 -> 3722 s, shuffle 41.88 -> 17.68 GB, spill 9.64 -> 0.00 GB, read 17.01 -> 7.88 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 1040 -> 705 MB; with hot keys, at 1 GB of input CPU 1180 -> 868 s, shuffle 5.02 -> 3.01 GB, spill 0.59 -> 0.00 GB, read 2.52 -> 1.41 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 872 -> 671 MB.

@@ -22,6 +22,8 @@ Result = TypeVar("Result")
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _TINY_TABLE_BYTES = 1 << 20
 _CONCURRENT_ACTIONS = 8
+# A task's share of Parquet bytes, which take some twenty times as much room as rows in memory.
+_HELD_BYTES_PER_TASK = 4 << 20
 
 
 def build_session(name: str = "foreglass", settings: dict[str, str] | None = None) -> SparkSession:
@@ -104,6 +106,26 @@ def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(amount / per_task))
 
 
+def tasks_to_hold(scan: DataFrame, copies: int = 1) -> int:
+    """How many tasks can hold all rows of a scan in memory, if their sorts and hash tables make ``copies`` of each."""
+    return task_count(scan.sparkSession, copies * _estimated_bytes(scan), _HELD_BYTES_PER_TASK)
+
+
+def in_ranges(rows: DataFrame, *keys: str | Column, size_of: DataFrame | None = None) -> DataFrame:
+    """Shuffle into ranges of bounded size, ahead of a grouping by keys that seldom repeat.
+
+    On its own, such a grouping makes a task hold nearly every row that it scans, and then a fixed share
+    of the whole input. ``size_of`` names the scan to measure, where ``rows`` has been derived from it.
+    """
+    # The grouping has a partial and a final hash table, and writing its result into folders takes a sort.
+    return rows.repartitionByRange(tasks_to_hold(rows if size_of is None else size_of, copies=3), *keys)
+
+
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether rows are so few that a join broadcasts them, and leaves its other side where it is."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

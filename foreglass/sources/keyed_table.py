@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foreglass.operators.ordering import latest_per_key
-from foreglass.runtime import small_frame
+from foreglass.runtime import in_ranges, small_frame
 from foreglass.sources import filesystem
 from foreglass.sources.store import Store, Version
 
@@ -23,7 +23,8 @@ class KeyedTable:
     is the highest in ``order``, so that late arrivals lose, or without an order the one written last. In that
     second case, upserting a row that meets the condition ``removed_if`` removes its key.
 
-    ``day`` is an expression of the keys. A table without one is rewritten whole.
+    ``day`` is an expression of the keys. A table without one is rewritten whole. A large table lists its keys,
+    the day first, as ``ranges``; its days are then merged in tasks of bounded size.
     """
 
     name: str
@@ -32,6 +33,7 @@ class KeyedTable:
     order: list[str] | None = None
     removed_if: str = "false"
     day: str = "'all'"
+    ranges: list[str] | None = None
 
     def read(
         self, store: Store, wanted: Callable[[str], bool] | None = None, as_of: Version | None = None
@@ -62,7 +64,8 @@ class KeyedTable:
 
     def _merge(self, old: DataFrame, new: DataFrame) -> DataFrame:
         if self.order:
-            return latest_per_key(old.unionByName(new), self.keys, self.order)
+            both = old.unionByName(new)
+            return latest_per_key(in_ranges(both, *self.ranges) if self.ranges else both, self.keys, self.order)
         return old.join(new, self.keys, "left_anti").unionByName(new).where(f"NOT ({self.removed_if})")
 
     def _write(self, rows: DataFrame, version: Version, table: str) -> dict[str, str]:

@@ -1,12 +1,14 @@
 """Keeping forecast models current as readings arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foreglass.operators import autoregression
 from foreglass.operators.drift import ASSESSMENT_SCHEMA, challenge_drifted, measure_drift
 from foreglass.operators.models import MODEL_COLUMNS, current_models, without_model
 from foreglass.operators.observations import HOURLY_KEY, SERIES, dated_readings
 from foreglass.operators.ordering import latest_per_key
+from foreglass.runtime import in_ranges, is_broadcast, tasks_to_hold
 from foreglass.sources.keyed_table import KeyedTable
 from foreglass.sources.model_store import load_models, read_models
 from foreglass.sources.store import Store, Version
@@ -19,6 +21,7 @@ HOURS = KeyedTable(
     keys=[*HOURLY_KEY, "day"],
     order=["reading_id"],
     day="day",
+    ranges=["day", *HOURLY_KEY],
 )
 DAYS = KeyedTable(
     "days", autoregression.DAY_SUMMARY_SCHEMA, autoregression.SERIES_DAY, removed_if="n_values IS NULL", day="day"
@@ -46,12 +49,12 @@ def stream_ar_refit(
         touched_days = _upsert_hours(readings, store, version).select(*DAYS.keys).distinct()
         days = HOURS.days_in(touched_days)
         hours = HOURS.read(store, lambda day: day in days, version).where("val IS NOT NULL")
-        hours = hours.join(touched_days, DAYS.keys, "left_semi")
-        summaries = touched_days.join(autoregression.summarise_pairs_by_day(hours), DAYS.keys, "left")
+        summaries = DAYS.upsert(store, version, _summarise(touched_days, hours).hint("rebalance", "day"))
 
-        touched_series = DAYS.upsert(store, version, summaries).select(*SERIES).distinct()
-        all_days = DAYS.read(store, as_of=version).join(touched_series, SERIES, "left_semi")
-        fits = autoregression.baseline_from_days(all_days)
+        all_days = DAYS.read(store, as_of=version)
+        # Both joins, and the windows between them, take over these partitions and sort the days in them.
+        touched_series = summaries.select(*SERIES).repartition(tasks_to_hold(all_days, copies=4), *SERIES).distinct()
+        fits = autoregression.baseline_from_days(all_days.join(touched_series, SERIES, "left_semi"))
         fits = fits.selectExpr("*", "intercept + ar_1 * last_val AS next_val")
         BASELINES.upsert(store, version, touched_series.join(fits, SERIES, "left"))
 
@@ -112,6 +115,17 @@ def stream_model_retraining(
 
 
 def _upsert_hours(readings: DataFrame, store: Store, version: Version) -> DataFrame:
-    dated = dated_readings(readings).select(*HOURLY_KEY, "val", "reading_id")
-    newest = latest_per_key(dated, HOURLY_KEY, HOURS.order)
-    return HOURS.upsert(store, version, newest.selectExpr("*", "to_date(hour_start) AS day"))
+    day = F.to_date("hour_start")
+    dated = in_ranges(dated_readings(readings), day, *HOURLY_KEY, size_of=readings)
+    newest = latest_per_key(dated.select(*HOURLY_KEY, day.alias("day"), "val", "reading_id"), HOURS.keys, HOURS.order)
+    return HOURS.upsert(store, version, newest)
+
+
+def _summarise(touched_days: DataFrame, hours: DataFrame) -> DataFrame:
+    """A summary of each touched day, null where no value is left. The hours are shuffled and sorted once."""
+    n_tasks = tasks_to_hold(hours)
+    if is_broadcast(touched_days):
+        # For a larger batch, picking out its hours would sort them all, just as summarising them does.
+        hours = hours.join(touched_days, DAYS.keys, "left_semi")
+    by_day = hours.repartition(n_tasks, *SERIES, F.to_date("hour_start"))
+    return touched_days.join(autoregression.summarise_pairs_by_day(by_day), DAYS.keys, "left")
