backfill_daily_history: scan the input three times, not five

Symptom: A backfill read both tables five times and computed some of its cached holdings more than once.
Evidence: 70.2 million rows were read for 14.0 million readings (loads, touched days, range sampling, shuffle, quarantine), and 349 MB of a 290 MB shuffle were read because the writers raced for an empty cache.
Fix: One counting pass finds the missing loads, the touched days and the partition borders; the log is built once the cache is filled, in one pass over it instead of a self join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1627 -> 1478 s, shuffle 2.83 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 13.34 -> 6.60 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 705 -> 537 MB; at 6 GB of input CPU 8822 -> 8648 s, shuffle 16.88 -> 15.08 GB, spill 0.00 -> 0.00 GB, read 77.96 -> 40.91 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 1724 -> 1543 s, shuffle 2.82 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 11.87 -> 6.08 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 671 -> 470 MB.

@@ -1,11 +1,14 @@
 """Catching up on any number of nightly deliveries in one pass, as if they had been loaded night by night."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections import Counter
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foreglass.functions.clock import time_literal
-from foreglass.operators.observations import HOURLY_KEY, PAIRED_MEASURES, dated_readings
-from foreglass.runtime import cached, task_count, together
+from foreglass.operators.observations import HOURLY_KEY, PAIRED_MEASURES, SERIES, dated_readings
+from foreglass.runtime import cached, small_frame, task_count, together
 from foreglass.sources.keyed_table import KeyedTable
 from foreglass.sources.store import Store, Version
 from foreglass.sources.tables import read_table
@@ -18,7 +21,8 @@ DAILY_HISTORY = KeyedTable(
 )
 _LOG_SCHEMA = """delivery_day date, observed_day date, n_inserted bigint, n_changed bigint, n_unchanged bigint,
     n_stored bigint, n_missing bigint, temp_mean double"""
-_SLOT = ["observed_day", *HOURLY_KEY]
+# A slot has one part. Naming it among the keys tells Spark that the slot's rows are together already.
+_SLOT = [*HOURLY_KEY, "part"]
 _ROWS_PER_TASK = 1_000_000
 
 
@@ -38,30 +42,66 @@ def backfill_daily_history(
 
     due = readings.where(F.col("delivery_day") <= F.to_date(time_literal(last_day))) if last_day else readings
     applied = store.read_note("loads", [])
-    missing = {day for (day,) in due.selectExpr("string(delivery_day)").distinct().collect()}.difference(applied)
+    loads = _missing_loads(due, applied)
+    missing = {load.delivery_day for load in loads}
     if missing:
         # The bound on the time reaches the scan, which the list of days would not.
         recent = readings.where(F.col("delivered_at") >= time_literal(min(missing)))
         with store.new_version() as version:
-            _apply_loads(recent.where(F.col("delivery_day").cast("string").isin(missing)), store, version)
+            _apply_loads(recent.where(F.col("delivery_day").cast("string").isin(missing)), loads, store, version)
             version.write_note("loads", sorted([*applied, *missing]))
     return store.read_appended("log", _LOG_SCHEMA)
 
 
-def _apply_loads(readings: DataFrame, store: Store, version: Version) -> None:
-    """Rows are shuffled once, into ranges of slots, which suits the grouping, the window and the folders by day."""
+def _missing_loads(due: DataFrame, applied: list[str]) -> list[Row]:
+    """For each load not yet applied and each observed day, its ``n_readings`` and those of its ``busiest`` series."""
+    by_series = due.groupBy("delivery_day", F.to_date("observed_at").alias("day"), F.hash(*SERIES)).count()
+    by_day = by_series.groupBy(F.expr("string(delivery_day) AS delivery_day"), F.expr("string(day) AS observed_day"))
+    counts = by_day.agg(F.sum("count").alias("n_readings"), F.max("count").alias("busiest"))
+    return [load for load in counts.collect() if load.delivery_day not in applied]
+
+
+def _apply_loads(readings: DataFrame, loads: list[Row], store: Store, version: Version) -> None:
+    """Rows are shuffled once, into runs of days, which suits the grouping, the window and the folders by day."""
     dated = dated_readings(readings)
-    touched = dict(dated.groupBy(F.expr(f"string({DAILY_HISTORY.day})")).count().collect())
+    touched, busiest = Counter(), Counter()
+    for load in loads:
+        if load.observed_day is not None:
+            touched[load.observed_day] += load.n_readings
+            busiest[load.observed_day] += load.busiest
     stored = DAILY_HISTORY.read(store, lambda day: day in touched)
     offers = dated.unionByName(stored, allowMissingColumns=True).withColumn("observed_day", F.to_date("hour_start"))
-    n_tasks = task_count(store.spark, sum(touched.values()) + stored.count(), _ROWS_PER_TASK)
-    with cached(_holdings(_newest_per_load(offers.repartitionByRange(n_tasks, *_SLOT)))) as holdings:
+    sizes = touched + Counter(dict(stored.groupBy(F.expr(f"string({DAILY_HISTORY.day})")).count().collect()))
+    with cached(_holdings(_newest_per_load(_in_parts(offers, sizes, busiest)))) as holdings:
         current = holdings.where("until IS NULL")
         together(
             store.spark,
             lambda: DAILY_HISTORY.replace_days(store, version, current),
-            lambda: version.write(log=_load_log(holdings), quarantine=readings.where("observed_at IS NULL")),
+            lambda: version.write(quarantine=readings.where("observed_at IS NULL")),
         )
+        # The log waits until the cache is filled, or it would compute the holdings again on other executors.
+        version.write(log=_load_log(holdings))
+
+
+def _in_parts(offers: DataFrame, sizes: Counter[str], busiest: Counter[str]) -> DataFrame:
+    """Lay the days end to end by their ``sizes``, and shuffle each even ``part`` of that line to a task.
+
+    ``repartitionByRange`` would read all rows once more to find such borders. A hash places a series in its day, and
+    its hours follow over as much room as the day's ``busiest`` series needs. That one is thus shared among tasks,
+    while a series' hours still lie side by side in the files, which keeps those small.
+    """
+    spark, days, total = offers.sparkSession, sorted(sizes), max(sizes.total(), 1)
+    starts = accumulate((sizes[day] for day in days), initial=0)
+    line = small_frame(
+        spark,
+        [(day, start, sizes[day], busiest[day]) for day, start in zip(days, starts)],
+        "day string, start bigint, size bigint, room bigint",
+    )
+    n_parts = task_count(spark, total, _ROWS_PER_TASK)
+    place = "start + (pmod(xxhash64(city, measure), size) + room * hour(hour_start) div 24) % size"
+    placed = offers.join(F.broadcast(line), F.col("observed_day") == F.to_date("day"), "left")
+    parted = placed.withColumn("part", F.expr(f"int(({place}) * {n_parts} div {total})"))
+    return parted.select(*_SLOT, "delivery_day", "is_later", "reading_id", "val").repartitionById(n_parts, "part")
 
 
 def _newest_per_load(dated: DataFrame) -> DataFrame:
@@ -97,14 +137,17 @@ def _holdings(offers: DataFrame) -> DataFrame:
 def _load_log(holdings: DataFrame) -> DataFrame:
     """Add up what a day holds after each load. Nothing is subtracted, so a corrected outlier leaves no trace."""
     temperature = F.when(F.col("measure") == PAIRED_MEASURES["temp"], F.col("val"))
-    spans = holdings.groupBy("observed_day", "since", "until", "action").agg(
+    spans = holdings.groupBy(F.to_date("hour_start").alias("observed_day"), "since", "until", "action").agg(
         F.count("*").alias("n"),
         F.count("val").alias("n_values"),
         F.count(temperature).alias("n_temperatures"),
         F.sum(temperature).alias("temperature_sum"),
     )
-    loads = spans.where("since IS NOT NULL").selectExpr("since AS delivery_day", "observed_day").distinct()
-    held = loads.join(spans, "observed_day").where("(since > delivery_day OR until <= delivery_day) IS NOT TRUE")
+    held = (
+        spans.withColumn("loads", F.collect_set("since").over(Window.partitionBy("observed_day")))
+        .withColumn("delivery_day", F.explode("loads"))
+        .where("(since > delivery_day OR until <= delivery_day) IS NOT TRUE")
+    )
     return held.groupBy("delivery_day", "observed_day").agg(
         *(
             F.expr(f"sum(if(since = delivery_day AND action = '{action}', n, 0L)) AS n_{action}")

@@ -1,9 +1,15 @@
 """How much a backfill moves and stores on its way."""
 
+import math
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from foreglass.plans import backfill
-from tests.support import readings_of, rows
+from foreglass.plans.backfill_sql import BACKFILL_DAILY_HISTORY
+from foreglass.sources.store import Store
+from foreglass.sources.tables import read_table
+from tests.support import assert_matches_sql, hour, readings_of, rows
 
 
 def test_a_backfill_keeps_no_copy_of_its_loads_and_writes_few_files_a_day(spark, inputs, out, monkeypatch):
@@ -15,3 +21,47 @@ def test_a_backfill_keeps_no_copy_of_its_loads_and_writes_few_files_a_day(spark,
     assert rows(log, "n_inserted", "n_stored", "temp_mean") == [(48, 48, 2.0)] * 4
     assert not list(scratch.glob("loads-*"))
     assert 12 <= len(list(Path(out).glob("v*/history/*/*.parquet"))) < 12 + 4
+
+
+def test_a_backfill_reads_its_input_only_to_plan_to_load_and_to_quarantine(spark, inputs, out, monkeypatch):
+    for table in ("readings", "later_readings"):
+        inputs.add(table, readings_of({("A", "temperature"): [1.0] * 50}))
+    n_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: n_read.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(backfill, "read_table", lambda *args: read_table(*args).where(counted("reading_id")))
+    backfill.backfill_daily_history(spark, inputs.dir, out)
+    assert n_read.value == 3 * 100
+
+
+def test_one_busy_series_is_shared_among_tasks_even_within_a_day(spark, inputs, out, monkeypatch):
+    inputs.add("readings", [(i, "A", "temperature", hour(i / 60), 1.0, hour(25)) for i in range(24 * 60)])
+    monkeypatch.setattr(backfill, "task_count", lambda *_: 3)
+    backfill.backfill_daily_history(spark, inputs.add("later_readings", []).dir, out)
+    assert len(list(Path(out).glob("v*/history/*/*.parquet"))) == 3
+
+
+def test_the_day_of_an_ordinary_series_is_not_scattered_over_files(spark, inputs, out, monkeypatch):
+    inputs.add("readings", readings_of({(f"C{i}", "temperature"): [1.0] * 24 for i in range(100)}))
+    monkeypatch.setattr(backfill, "task_count", lambda *_: 4)
+    backfill.backfill_daily_history(spark, inputs.add("later_readings", []).dir, out)
+    stored = spark.read.parquet(Store(spark, out).latest().path("history"))
+    assert stored.select("city", "_metadata.file_name").distinct().count() < 115
+
+
+def test_empty_undated_and_odd_loads_are_each_applied_once(spark, inputs, out):
+    # Made up for the test: a load without any time, then no city, an infinite value and a day long ago.
+    undated = [(1, "A", "temperature", None, 1.0, hour(25))]
+    odd = [
+        (2, None, "temperature", hour(1), 2.0, hour(49)),
+        (3, "A", "temperature", hour(1), math.inf, hour(49)),
+        (4, "A", "temperature", hour(-600_000.5), 4.0, hour(49)),
+    ]
+    corrections = [(5, None, "temperature", hour(1.5), 5.0, hour(73)), (0, "A", "temperature", hour(1), 6.0, hour(73))]
+    inputs.add("later_readings", [])
+    for load in ([], undated, odd, corrections):
+        log = backfill.backfill_daily_history(spark, inputs.add("readings", load * 2).dir, out)
+        assert_matches_sql(log, BACKFILL_DAILY_HISTORY, inputs.dir)
+    store = Store(spark, out)
+    assert len(store.versions()) == 3
+    assert rows(backfill.DAILY_HISTORY.read(store), "reading_id", "val") == [(3, None), (4, 4.0), (5, 5.0)]
+    assert rows(store.read_appended("quarantine", "reading_id bigint")) == [(1,), (1,)]
