series_profile: shuffle the readings once instead of twice

Symptom: Profiling shuffled ten times the bytes that it read.
Evidence: On 41 MB of readings, dropping copies shuffled 185 MB and grouping by hour another 223 MB; neither removed many rows first, as most hours have one reading.
Fix: Shuffle once by series and day, where one sort drops copies and picks each hour's value; a counting scan finds partitions that a busy series would crowd, and only those keep the two shuffles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1066 -> 605 s, shuffle 5.52 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.94 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 872 -> 126 MB; at 6 GB of input CPU 5078 -> 2475 s, shuffle 40.25 -> 10.73 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 5.61 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 872 -> 671 MB; with hot keys, at 1 GB of input CPU 838 -> 844 s, shuffle 4.87 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.04 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 872 -> 503 MB.

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from foreglass.functions.clock import add_hours, hour_start, hours_between
 from foreglass.functions.numbers import finite_or_null
 from foreglass.operators.observations import HOURLY_KEY, SERIES, hourly_values
-from foreglass.runtime import balance_work, spread
+from foreglass.runtime import balance_work, spread, tasks_to_hold
 
 # Shorter series are not worth a fit; they get the model that repeats the last value.
 MIN_TRAINING_VALUES = 30
 
 _FLAT = 1e-9
+# A part is crowded if it has over this many times its even share of the rows.
+_CROWDED = 1.5
 
 
 def in_time_order() -> WindowSpec:
@@ -58,13 +60,20 @@ def gather_histories(series: DataFrame) -> DataFrame:
 
 
 def profile_series(readings: DataFrame) -> DataFrame:
-    """Size, range and fitness for training of every series, empty ones included."""
-    distinct = spread(readings, "reading_id").select("reading_id", *SERIES, "observed_at", "val").distinct()
-    hours = distinct.groupBy(*SERIES, hour_start("observed_at").alias("hour_start")).agg(
-        F.count("*").alias("n_readings"),
-        finite_or_null(F.expr("max_by(val, nvl2(observed_at, reading_id, NULL))")).alias("val"),
-    )
-    return hours.groupBy(*SERIES).agg(
+    """Size, range and fitness for training of every series, empty ones included.
+
+    The series' days are dealt into parts, in each of which one task drops copies and picks every hour's value.
+    Parts are counted first, so that one which a busy series crowds can be shared among all tasks instead.
+    """
+    n_parts = tasks_to_hold(readings, copies=2)
+    part = F.pmod(F.hash(*SERIES, F.to_date("observed_at")), n_parts)
+    sizes = dict(readings.groupBy(part).count().collect())
+    limit = _CROWDED * sum(sizes.values()) / n_parts
+    is_crowded = part.isin([number for number, size in sizes.items() if size > limit])
+
+    usual = _hours_in_one_shuffle(readings.where(~is_crowded), part, n_parts)
+    crowded = _hours_in_two_shuffles(readings.where(is_crowded))
+    return usual.unionByName(crowded).groupBy(*SERIES).agg(
         F.sum("n_readings").alias("n_readings"),
         F.count("val").alias("n_values"),
         F.expr("count(hour_start) - count(val) AS n_dropped"),
@@ -81,6 +90,32 @@ def profile_series(readings: DataFrame) -> DataFrame:
     )
 
 
+def _hours_in_one_shuffle(readings: DataFrame, part: Column, n_parts: int) -> DataFrame:
+    """A row per distinct reading; only the newest of an hour has that ``hour_start`` and a ``val``."""
+    dealt = readings.select(*SERIES, "observed_at", "reading_id", "val").repartitionById(n_parts, part)
+    in_hour = Window.partitionBy(*HOURLY_KEY, "part").orderBy(F.desc("reading_id"), "observed_at", "val")
+    ranked = dealt.withColumns({"hour_start": hour_start("observed_at"), "part": part}).withColumns(
+        {"place": F.row_number().over(in_hour), "first_copy": F.rank().over(in_hour)}
+    )
+    gives_value = F.expr("place = 1 AND hour_start IS NOT NULL AND reading_id IS NOT NULL")
+    return ranked.where("place = first_copy").select(
+        *SERIES,
+        F.when(F.col("place") == 1, F.col("hour_start")).alias("hour_start"),
+        F.lit(1).alias("n_readings"),
+        # Adding zero turns -0.0 into 0.0, as a grouping does.
+        F.when(gives_value, finite_or_null(F.col("val")) + 0.0).alias("val"),
+    )
+
+
+def _hours_in_two_shuffles(readings: DataFrame) -> DataFrame:
+    """A row per hour, and one for a series' undated readings. No task gathers an hour's readings, however many."""
+    distinct = spread(readings, "reading_id").select("reading_id", *SERIES, "observed_at", "val").distinct()
+    return distinct.groupBy(*SERIES, hour_start("observed_at").alias("hour_start")).agg(
+        F.count("*").alias("n_readings"),
+        finite_or_null(F.expr("max_by(val, nvl2(observed_at, reading_id, NULL))")).alias("val"),
+    )
+
+
 def find_gaps(hourly: DataFrame) -> DataFrame:
     """The runs of hours without a value between two values. ``hourly`` still has its missing values."""
     ordered = in_time_order()
